@@ -9,24 +9,23 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import DEFAULT_SEED
+from likemind.functions.hashing import DEFAULT_SEED, hash_bucket
 from likemind.functions.numeric import Scale
 from likemind.functions.vectors import dot
 from likemind.operators.factor_model import FactorModel
 from likemind.operators.interactions import CONFIDENCE_PER_STRENGTH
 from likemind.operators.least_squares import CHUNK_CELLS, RidgeSide, gram_matrix
-from likemind.operators.ordering import with_position
 from likemind.operators.ratings import global_mean
-from likemind.session import concurrently, parallelism
+from likemind.session import concurrently, partitions_for
 from likemind.storage import materialize
 
 AXES = ("user", "item")
 _CELLS_PER_BLOCK = (15_000, 5_000_000)
-_MAX_MLLIB_IDS = 2**31 - 1
-_BIAS_PASSES = 2
+_MAX_MLLIB_ID = 2**31 - 1
+_NUMBERING_LANES = 4_099
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,7 @@ def fit_with_implicit_feedback(
     mean, user_biases, item_biases, residuals = _remove_biases(cells, scale, settings)
     by_user, by_item = concurrently(cells.sparkSession, lambda axis: RidgeSide(residuals, axis), AXES)
     own, items = _alternate(residuals, settings)
-    counts = residuals.groupBy("user").agg(F.count("*").alias("n"))
+    counts = materialize(residuals.groupBy("user").agg(F.count("*").alias("n")))
     rated = materialize(residuals.select("user", "item").join(counts, "user"))
 
     def per_factor(template: str, name: str):
@@ -133,14 +132,12 @@ def _remove_biases(cells: DataFrame, scale: Scale, settings: Settings) -> tuple[
         return rows.join(biases, axis).selectExpr("user", "item", "rating - bias AS rating")
 
     def damped_means(rows: DataFrame, axis: str) -> DataFrame:
-        return rows.groupBy(axis).agg((F.sum("rating") / (F.count("*") + settings.bias_damping)).alias("bias"))
+        bias = F.sum("rating") / (F.count("*") + settings.bias_damping)
+        return materialize(rows.groupBy(axis).agg(bias.alias("bias")))
 
     items = damped_means(centred, "item")
-    for _ in range(_BIAS_PASSES - 1):
-        users = damped_means(without(centred, items, "item"), "user")
-        items = damped_means(without(centred, users, "user"), "item")
-    items = materialize(items)
-    users = materialize(damped_means(without(centred, items, "item"), "user"))
+    users = damped_means(without(centred, items, "item"), "user")
+    items = damped_means(without(centred, users, "user"), "item")
     residuals = without(without(centred, items, "item"), users, "user")
     return mean, users, items, materialize(residuals.withColumn("rating", F.col("rating") / _unit(scale)))
 
@@ -163,18 +160,20 @@ def _alternate(
     spark = cells.sparkSession
 
     def number(axis: str):
-        ids = materialize(with_position(cells.groupBy(axis).count(), [axis]))
-        return ids, *ids.agg(F.count("*"), F.max("count"), F.sum("count")).first()
+        # Numbers must be unique, small and reproducible, but neither sorted nor free of gaps.
+        lane = hash_bucket(_NUMBERING_LANES, axis)
+        place = F.row_number().over(Window.partitionBy(lane).orderBy(axis)).cast("long")
+        ids = materialize(cells.groupBy(axis).count().withColumn("number", place * _NUMBERING_LANES + lane))
+        return ids, *ids.agg(F.max("number"), F.max("count"), F.sum("count")).first()
 
-    ids, n_ids, largest, (n_cells, _) = zip(*concurrently(spark, number, AXES))
+    ids, highest, largest, (n_cells, _) = zip(*concurrently(spark, number, AXES))
     if not n_cells:
         return [table.select(axis, F.array(F.lit(0.0)).alias("factors")) for table, axis in zip(ids, AXES)]
-    if max(largest) > settings.max_entity_cells or max(n_ids) > _MAX_MLLIB_IDS:
+    if max(largest) > settings.max_entity_cells or max(highest) > _MAX_MLLIB_ID:
         return _alternate_in_chunks(cells, settings, implicit, nonnegative)
 
-    fewest, most = _CELLS_PER_BLOCK
-    blocks = max(min(parallelism(spark), math.ceil(n_cells / fewest)), math.ceil(n_cells / most))
-    user_ids, item_ids = (table.selectExpr(axis, f"int(position) AS {axis}_no") for table, axis in zip(ids, AXES))
+    blocks = partitions_for(spark, n_cells, *_CELLS_PER_BLOCK)
+    user_ids, item_ids = (table.selectExpr(axis, f"int(number) AS {axis}_no") for table, axis in zip(ids, AXES))
     model = ALS(
         rank=settings.factors,
         maxIter=settings.iterations,

@@ -26,7 +26,7 @@ class RidgeSide:
     """
 
     def __init__(self, cells: DataFrame, axis: str, chunk_cells: int = CHUNK_CELLS):
-        sizes = cells.groupBy(axis).agg(F.ceil(F.count("*") / chunk_cells).alias("n_chunks"))
+        sizes = materialize(cells.groupBy(axis).agg(F.ceil(F.count("*") / chunk_cells).alias("n_chunks")))
         chunked = cells.join(sizes, axis).withColumn("chunk", hash_bucket(F.col("n_chunks"), "user", "item"))
         self.axis, self.partner = axis, "item" if axis == "user" else "user"
         self.cells = materialize(chunked)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import each_bucket, hash_bucket
+from likemind.functions.numeric import finite_or_null
 from likemind.functions.similarity import AggregateMeasure, Measure, required_sums
 from likemind.session import spread
 from likemind.storage import materialize
@@ -76,7 +77,7 @@ class Profiles:
 
         A subject is paired with itself too. ``subjects`` restricts the left side before the join.
         """
-        left = self.cells if subjects is None else self.cells.join(subjects, "subject", "left_semi")
+        left = self.cells if subjects is None else self.cells.join(materialize(subjects.distinct()), "subject")
         left = left.selectExpr("link", "is_hot", "subject", "rating AS x", "anchor", "anchor_rating AS anchor_x")
         right = self.cells.selectExpr(
             "link", "is_hot", "subject AS other", "rating AS y", "anchor AS other_anchor", "anchor_rating AS anchor_y"
@@ -139,10 +140,8 @@ def neighbours(
         pairs = similarities(profiles, [measure], subjects, min_common=measure.min_common)
     else:
         grouped = profiles.co_ratings(subjects).groupBy("subject", "other")
-        pairs = grouped.agg(F.count("*"), measure(F.col("x"), F.col("y")).cast("double"))
-    return pairs.toDF("subject", "other", "n_common", "similarity").where(
-        "subject != other AND similarity IS NOT NULL AND NOT isnan(similarity)"
-    )
+        pairs = grouped.agg(F.count("*"), finite_or_null(measure(F.col("x"), F.col("y")).cast("double")))
+    return pairs.toDF("subject", "other", "n_common", "similarity").where("subject != other AND similarity IS NOT NULL")
 
 
 def _mirrored(half: DataFrame) -> DataFrame:

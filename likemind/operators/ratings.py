@@ -1,15 +1,15 @@
 """Cleaning, collapsing, filtering and profiling of explicit ratings."""
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.numeric import Scale
+from likemind.session import concurrently
 from likemind.storage import materialize
 
-_PEELS_PER_PASS = 3
-
 
 def rating_status(scale: Scale) -> Column:
     """Why a rating row cannot be used: ``missing_id``, ``missing_rating``, ``off_scale``, or else ``ok``."""
@@ -39,7 +39,7 @@ def global_mean(cells: DataFrame) -> float | None:
 
 def with_mean(cells: DataFrame, by: str = "user") -> DataFrame:
     """Add ``mean``, the mean of the cells of the same user or item."""
-    return cells.join(cells.groupBy(by).agg(F.avg("rating").alias("mean")), by)
+    return cells.join(materialize(cells.groupBy(by).agg(F.avg("rating").alias("mean"))), by)
 
 
 def support_filter(ratings: DataFrame, min_user: int, min_item: int) -> DataFrame:
@@ -47,35 +47,33 @@ def support_filter(ratings: DataFrame, min_user: int, min_item: int) -> DataFram
 
     Both counts are taken once, before filtering, so a survivor may be left below its threshold.
     """
-    active = _supported(ratings, "user", F.count("*"), min_user)
-    popular = _supported(ratings, "item", F.count("*"), min_item)
+    minimums = {"user": min_user, "item": min_item}
+    counts = ratings.withColumn("count", F.lit(1))
+    active, popular = concurrently(ratings.sparkSession, lambda axis: _supported(counts, axis, minimums), minimums)
     return ratings.join(active, "user").join(popular, "item")
 
 
 def support_core(ratings: DataFrame, min_user: int, min_item: int) -> DataFrame:
     """The largest subset in which every user and item really meets its threshold.
 
-    Weak users and weak items are peeled off in turn until a pass removes nothing. The work is done
-    on per-cell counts, and each pass starts from the survivors of the last.
+    Users are counted on the surviving items, and items on the surviving users, until a count loses
+    nobody. Only the survivors' ids are written at each step, never the ratings.
     """
-    cells = materialize(ratings.groupBy("user", "item").count())
-    previous, remaining = None, cells.count()
-    while remaining and remaining != previous:
-        surviving = cells
-        for _ in range(_PEELS_PER_PASS):
-            active = cells.join(_supported(surviving, "user", F.sum("count"), min_user), "user", "left_semi")
-            popular = _supported(active, "item", F.sum("count"), min_item)
-            surviving = cells.join(popular, "item", "left_semi")
-        cells = materialize(active.join(popular, "item", "left_semi"))
-        previous, remaining = remaining, cells.count()
-    active = _supported(cells, "user", F.sum("count"), min_user)
-    popular = _supported(cells, "item", F.sum("count"), min_item)
-    return ratings.join(active, "user").join(popular, "item")
-
-
-def _supported(rows: DataFrame, axis: str, support: Column, minimum: int) -> DataFrame:
+    minimums = {"user": min_user, "item": min_item}
+    cells = remaining = materialize(ratings.groupBy("user", "item").count())
+    survivors, sizes = {}, {}
+    for axis in cycle(minimums):
+        survivors[axis] = _supported(remaining, axis, minimums)
+        previous, sizes[axis] = sizes.get(axis), survivors[axis].count()
+        if sizes[axis] == previous:
+            break
+        remaining = cells.join(survivors[axis], axis, "left_semi")
+    return ratings.join(survivors["user"], "user").join(survivors["item"], "item")
+
+
+def _supported(counts: DataFrame, axis: str, minimums: dict[str, int]) -> DataFrame:
     name = f"{axis}_ratings"
-    return rows.groupBy(axis).agg(support.alias(name)).where(F.col(name) >= minimum)
+    return materialize(counts.groupBy(axis).agg(F.sum("count").alias(name)).where(F.col(name) >= minimums[axis]))
 
 
 def sparsity(cells: str, users: str, items: str) -> Column:

@@ -16,7 +16,6 @@ from likemind.operators.matrix import unrated_pairs
 from likemind.operators.ordering import top_per_group, with_position
 from likemind.operators.overlaps import HOT_DEGREE, Profiles, neighbours
 from likemind.operators.prediction import predict
-from likemind.operators.ratings import with_mean
 from likemind.session import concurrently, spread
 from likemind.storage import materialize
 
@@ -47,16 +46,16 @@ class Recommender:
 
         With ``centred``, each user's mean is taken off their ratings and the target's is added back.
         """
-        levelled = materialize(with_mean(cells)) if centred else cells.withColumn("mean", F.lit(0.0))
         sources = user_neighbours.where("similarity > 0").selectExpr(
             "subject AS user", "other AS source", "similarity AS trust"
         )
         if centred:
-            sources = materialize(sources.join(cells.groupBy("user").agg(F.avg("rating").alias("base")), "user"))
+            means = materialize(cells.groupBy("user").agg(F.avg("rating").alias("base")))
+            sources, levelled = sources.join(means, "user"), cells.join(means, "user")
         else:
-            sources = materialize(sources).withColumn("base", F.lit(0.0))
-        offers = levelled.selectExpr("user AS source", "item", "1D AS weight", "rating - mean AS value")
-        return cls(sources, offers, cells.select("user", "item"))
+            sources, levelled = (rows.withColumn("base", F.lit(0.0)) for rows in (sources, cells))
+        offers = levelled.selectExpr("user AS source", "item", "1D AS weight", "rating - base AS value")
+        return cls(materialize(sources), offers, cells.select("user", "item"))
 
     @classmethod
     def item_based(cls, cells: DataFrame, item_neighbours: DataFrame) -> "Recommender":
@@ -82,47 +81,49 @@ class Recommender:
 
     def scores(self) -> DataFrame:
         """``(user, item, score, n_neighbours)`` for every unseen item that some path reaches."""
-        return self._scored(self._path_sums(self.sources, *self._prepare()))
+        long_sources, heavy_users = self._find_skew()
+        return self._scored(self._path_sums(self.sources, self._pack(long_sources), heavy_users))
 
     def top(self, n: int) -> DataFrame:
         """Each user's ``n`` best unseen items as ``(user, rank, item, score, n_neighbours)``; lower ids win ties."""
-        lists, heavy_users = self._prepare()
-        long_sources = lists.where(F.col("length") > self.long_list).select("source", "length")
-        if long_sources.isEmpty():
-            scored = self._scored(self._path_sums(self.sources, lists, heavy_users))
-        else:
-            longest = materialize(
-                self.sources.join(long_sources.distinct(), "source")
-                .groupBy("user")
-                .agg(F.max(F.struct("length", "source", "trust", "base")).alias("longest"))
-                .select("user", "longest.*")
-            )
-            unaffected = self.sources.join(longest, "user", "left_anti")
-            rest = self.sources.join(longest, "user", "left_semi").join(longest, ["user", "source"], "left_anti")
-            partial = materialize(self._path_sums(rest, lists, heavy_users))
-            scored = self._scored(self._path_sums(unaffected, lists, heavy_users)).unionByName(
-                self._scored(self._with_longest(partial, longest, n))
-            )
-        return _best(scored, n)
-
-    def _prepare(self) -> list:
-        """The offers packed into bounded lists, and the users with very many sources (``None`` if nobody has)."""
-
-        def pack() -> DataFrame:
-            lengths = self.offers.groupBy("source").agg(F.count("*").alias("length"))
+        long_sources, heavy_users = self._find_skew()
+        lists = self._pack(long_sources)
+        if long_sources is None:
+            return _best(self._scored(self._path_sums(self.sources, lists, heavy_users)), n)
+        longest = materialize(
+            self.sources.join(long_sources, "source")
+            .groupBy("user")
+            .agg(F.max(F.struct("length", "source", "trust", "base")).alias("longest"))
+            .select("user", "longest.*")
+        )
+        unaffected = self._path_sums(self.sources.join(longest, "user", "left_anti"), lists, heavy_users)
+        rest = self.sources.join(longest.selectExpr("user", "source AS skipped"), "user").where("source != skipped")
+        partial = materialize(self._path_sums(rest, lists, heavy_users))
+        affected = self._with_longest(partial, longest, self.offers.join(long_sources, "source", "left_semi"), n)
+        return _best(self._scored(unaffected).unionByName(self._scored(affected)), n)
+
+    def _find_skew(self) -> list[DataFrame | None]:
+        """The sources with a long list of offers and the users with a long list of sources, where there are any."""
+
+        def oversized(key: str) -> DataFrame | None:
+            rows = self.offers if key == "source" else self.sources
+            long = rows.groupBy(key).agg(F.count("*").alias("length")).where(F.col("length") > self.long_list)
+            return None if long.isEmpty() else materialize(long)
+
+        return concurrently(self.sources.sparkSession, oversized, ("source", "user"))
+
+    def _pack(self, long_sources: DataFrame | None) -> DataFrame:
+        """Each source's offers as parallel arrays; a long list comes in several parts."""
+        offers = self.offers.withColumn("part", F.lit(0))
+        if long_sources is not None:
             part = hash_bucket(F.ceil(F.col("length") / self.long_list), "item")
-            return materialize(
-                self.offers.join(lengths, "source")
-                .groupBy("source", "length", part)
-                .agg(F.collect_list(F.struct("item", "weight", "value")).alias("list"))
-                .selectExpr("source", "length", "list.item AS items", "list.weight AS weights", "list.value AS worths")
-            )
-
-        def find_heavy_users() -> DataFrame | None:
-            heavy = self.sources.groupBy("user").count().where(F.col("count") > self.long_list).select("user")
-            return None if heavy.isEmpty() else materialize(heavy)
-
-        return concurrently(self.sources.sparkSession, lambda step: step(), (pack, find_heavy_users))
+            offers = self.offers.join(long_sources, "source", "left").withColumn("part", part)
+        return materialize(
+            spread(offers, "source", "part")
+            .groupBy("source", "part")
+            .agg(F.collect_list(F.struct("item", "weight", "value")).alias("list"))
+            .selectExpr("source", "list.item AS items", "list.weight AS weights", "list.value AS worths")
+        )
 
     @staticmethod
     def _path_sums(sources: DataFrame, lists: DataFrame, heavy_users: DataFrame | None) -> DataFrame:
@@ -138,6 +139,7 @@ class Recommender:
             sources, home = flagged.withColumn("salt", F.when(F.col("is_heavy"), F.col("source"))), ["user", "salt"]
         return (
             spread(spread(sources, *home).join(lists, "source"), *home)
+            .sortWithinPartitions("user")
             .select("user", "trust", "base", "weights", "worths", F.posexplode("items").alias("i", "item"))
             .groupBy("user", "item")
             .agg(
@@ -147,7 +149,7 @@ class Recommender:
             )
         )
 
-    def _with_longest(self, partial: DataFrame, longest: DataFrame, n: int) -> DataFrame:
+    def _with_longest(self, partial: DataFrame, longest: DataFrame, offers: DataFrame, n: int) -> DataFrame:
         """Add each user's longest list to the sums over their other sources, without reading all of it.
 
         A blockbuster is similar to nearly everything, and its list would be unpacked for most users.
@@ -155,13 +157,13 @@ class Recommender:
         such items rank in the same order for every user, and it is enough to read the list in that
         order until ``n`` of them must have come up. Items reached otherwise look up their one term.
         """
-        offers = self.offers.join(longest, "source", "left_semi")
+        offers = materialize(offers)
         ranked = with_position(
             offers.where(F.abs("weight") > SCORE_UNIT / 2), [round_score(F.col("value")).desc(), "item"], ["source"]
         )
         blocked = partial.select("user").union(self.seen.select("user")).groupBy("user").count()
         heads = (
-            spread(longest.join(blocked, "user", "left"), "user")
+            spread(longest.join(blocked, "user", "left"))
             .withColumn("position", each_bucket(F.least("length", F.zeroifnull("count") + n)))
             .join(materialize(ranked.select("source", "position", "item")), ["source", "position"])
             .selectExpr("user", "item", "0D AS total", "0D AS total_weight", "0L AS n_neighbours")
@@ -183,6 +185,7 @@ class Recommender:
 
     def _scored(self, sums: DataFrame) -> DataFrame:
         score = round_score(F.try_divide("total", "total_weight"))
+        # An anti join would be pushed below the aggregation and probed once per path.
         return (
             sums.where(F.abs("total_weight") > SCORE_UNIT / 2)
             .select("user", "item", score.alias("score"), "n_neighbours")

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from likemind.storage import materialize
 # An int is a number of rows; a float is a share of them, rounded up.
 TestSize = int | float
 
+MAX_STRATA = 100
 _COPIES_PER_RUN = 65_536
 
 
@@ -31,27 +33,28 @@ def hold_out(
     The table is neither sorted nor shuffled. Counting rows per hash prefix shows which prefix holds
     the last test row; only that sliver is ranked, and its hash is the cut for all other rows.
     """
-    digits = 1 + math.ceil(math.log(parallelism(frame.sparkSession), 16))
-    hashed = materialize(
-        frame.withColumns({"_stratum": F.struct(*strata) if strata else F.lit(0), "_hash": shuffle_key(seed, *key)})
-    ).withColumn("_prefix", F.substring("_hash", 1, digits))
-    stratum = Window.partitionBy("_stratum")
-    before = F.sum("count").over(stratum.orderBy("_prefix")) - F.col("count")
-    last_prefix = (
-        hashed.groupBy("_stratum", "_prefix")
-        .count()
-        .withColumn("_place", _test_rows(size, F.sum("count").over(stratum)) - before)
-        .where(F.col("_place").between(1, F.col("count")))
+    if size < 0 or isinstance(size, float) and size > 1:
+        raise ValueError(f"a test size is a row count or a share between 0 and 1, not {size}")
+    digits = min(4, 1 + math.ceil(math.log(parallelism(frame.sparkSession), 16)))
+    hashed = materialize(frame.withColumn("_hash", shuffle_key(seed, *key))).withColumns(
+        {"_stratum": F.to_json(F.struct(*strata)) if strata else F.lit(""), "_prefix": F.substring("_hash", 1, digits)}
     )
+    histogram = _prefix_counts(hashed, MAX_STRATA * 16**digits)
+    places = {}
+    for stratum, prefixes in histogram.items():
+        missing = _test_rows(size, sum(count for _, count in prefixes))
+        for prefix, count in prefixes:
+            if 0 < missing <= count:
+                places[stratum + prefix] = missing
+            missing -= count
     cuts = (
-        hashed.select("_stratum", "_prefix", "_hash")
-        .join(materialize(last_prefix), ["_stratum", "_prefix"])
-        .withColumn("_rank", F.row_number().over(stratum.orderBy("_hash")))
-        .where(F.col("_rank") == F.col("_place"))
-        .select("_stratum", F.col("_hash").alias("_cut"))
+        hashed.withColumn("_place", _look_up(places, F.concat("_stratum", "_prefix")))
+        .where("_place IS NOT NULL")
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("_stratum", "_prefix").orderBy("_hash")))
+        .where("_rank = _place")
     )
-    is_test = F.coalesce(F.col("_hash") <= F.col("_cut"), F.lit(False))
-    return hashed.join(materialize(cuts), "_stratum", "left").select(*frame.columns, is_test.alias("is_test"))
+    cut = _look_up(dict(cuts.select("_stratum", "_hash").collect()), F.col("_stratum"))
+    return hashed.select(*frame.columns, F.coalesce(F.col("_hash") <= cut, F.lit(False)).alias("is_test"))
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,12 +108,29 @@ def sample_rows(frame: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame
     return hold_out(numbered, ["_row", "_copy"], n, seed).where("is_test").select(*columns)
 
 
-def _test_rows(size: TestSize, total: Column) -> Column:
-    if isinstance(size, int) and size >= 0:
-        return F.least(F.lit(size), total)
-    if not 0 <= size <= 1:
-        raise ValueError(f"a test size is a row count or a share between 0 and 1, not {size}")
-    # Whole numbers keep 7% of 100 rows at 7, where floating point would round 7.000000000000001 up.
-    share = Fraction(size).limit_denominator(10**12)
-    scaled = total.cast("decimal(20)") * share.numerator + (share.denominator - 1)
-    return F.call_function("div", scaled, F.lit(share.denominator))
+def lowest_hashes(frame: DataFrame, key: Sequence[str], n: int, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A small reproducible sample of a table of ``n_rows``, such as a model needs for landmarks or thresholds.
+
+    Hashes are uniform, so all but a few times ``n`` rows are ruled out before any are brought together.
+    """
+    ceiling = min(16**32 * (2 * n + 100) // max(n_rows, 1), 16**32 - 1)
+    shuffle = shuffle_key(seed, *key)
+    return frame.where(shuffle <= f"{ceiling:032x}").orderBy(shuffle).limit(n)
+
+
+def _prefix_counts(hashed: DataFrame, limit: int) -> dict[str, list[tuple[str, int]]]:
+    rows = hashed.groupBy("_stratum", "_prefix").count().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"cannot stratify by more than {MAX_STRATA} classes")
+    return {stratum: [row[1:] for row in group] for stratum, group in groupby(sorted(rows), lambda row: row[0])}
+
+
+def _look_up(values: dict, key: Column) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[key] if values else F.lit(None)
+
+
+def _test_rows(size: TestSize, total: int) -> int:
+    if isinstance(size, int):
+        return min(size, total)
+    # A fraction keeps 7% of 100 rows at 7, where floating point would round 7.000000000000001 up.
+    return math.ceil(Fraction(size).limit_denominator(10**12) * total)

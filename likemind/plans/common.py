@@ -1,6 +1,7 @@
 """Steps that the movie, joke, book and article jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from likemind.operators.prediction import predict, with_fallback
 from likemind.operators.rating_metrics import error_summary
 from likemind.operators.ratings import support_filter
 from likemind.operators.splits import TestSize, hold_out, train_and_test
+from likemind.session import concurrently
 from likemind.sources.output import Output
 from likemind.storage import materialize
 
@@ -35,6 +37,12 @@ def target_users(spark: SparkSession, targets: Targets) -> DataFrame | None:
     return targets.select(targets.columns[0]).toDF("user")
 
 
+def side_by_side(spark: SparkSession, label: str, variants: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Build several results at the same time and stack them, with their names in a first column ``label``."""
+    named = concurrently(spark, lambda name: variants[name]().select(F.lit(name).alias(label), "*"), variants)
+    return reduce(DataFrame.unionByName, named)
+
+
 def split_cells(cells: DataFrame, test_size: TestSize, seed: int) -> DataFrame:
     """The cells with ``is_test``, stored for the many scans that follow."""
     return materialize(hold_out(cells, CELL, test_size, seed))

@@ -1,7 +1,6 @@
 """Fitting, comparing and deploying classifiers of screenings."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,8 @@ from likemind.operators.classifiers import (
 from likemind.operators.knn import vote
 from likemind.operators.scaling import Scaler
 from likemind.operators.splits import TestSize
-from likemind.operators.trees import UNLIMITED_DEPTH, feature_importance, fit_tree, tree_rules
+from likemind.operators.trees import feature_importance, fit_tree, full_tree_probabilities
+from likemind.plans.common import side_by_side
 from likemind.plans.screening_neighbours import NEIGHBOURS
 from likemind.plans.screenings import (
     IS_TEST,
@@ -106,13 +106,12 @@ def screening_decision_trees(
 ) -> DataFrame:
     """Score every row with a full and a shallow tree; their reported accuracies show the full one overfit."""
     output, rows = Output(spark, output_dir), _read_unscaled(spark, data_dir, test_size, seed)
-    depths = {"full": UNLIMITED_DEPTH, f"depth_{depth}": depth}
-
-    def score(name: str) -> DataFrame:
-        tree = fit_tree(rows.where(IS_TRAIN), depths[name], seed)
-        return with_probability(tree, rows.select(F.lit(name).alias("tree_name"), "*"))
-
-    predictions = _store_predictions(reduce(DataFrame.union, concurrently(spark, score, depths)), output)
+    train = rows.where(IS_TRAIN)
+    trees = {
+        "full": lambda: full_tree_probabilities(train, rows, seed),
+        f"depth_{depth}": lambda: fit_tree(train, depth, seed).score(rows).drop("leaf"),
+    }
+    predictions = _store_predictions(side_by_side(spark, "tree_name", trees), output)
     report_quality(predictions, output, ["tree_name"])
     return as_screenings(predictions)
 
@@ -126,10 +125,9 @@ def screening_tree_rules(
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Save a shallow ``tree``, describe it as ``rules`` in the measurements' own units, and report ``importance``."""
+    """Describe a shallow tree as ``rules`` in the measurements' own units, and report ``importance``."""
     output, rows = Output(spark, output_dir), _read_unscaled(spark, data_dir, test_size, seed)
-    fit_tree(rows.where(IS_TRAIN), depth, seed).write().overwrite().save(output.path("tree"))
-    rules = tree_rules(spark, output.path("tree"), MEASUREMENTS)
+    rules = fit_tree(rows.where(IS_TRAIN), depth, seed).rules(spark, MEASUREMENTS)
     return output.tables(rules=rules, importance=feature_importance(rules, MEASUREMENTS))[0]
 
 
@@ -201,11 +199,10 @@ def screening_model_comparison(
         "logistic": lambda: with_probability(fit_logistic(train, LOGISTIC_C), test),
         "knn": lambda: vote(train, test, NEIGHBOURS),
         "naive_bayes": lambda: naive_bayes(train, test, len(MEASUREMENTS)),
-        "tree": lambda: with_probability(fit_tree(train, PRUNED_DEPTH, seed), test),
+        "tree": lambda: fit_tree(train, PRUNED_DEPTH, seed).score(test).drop("leaf"),
         "network": lambda: with_probability(fit_network(train, HIDDEN_LAYERS, MAX_ITERATIONS, seed), test),
     }
-    scored = concurrently(spark, lambda name: models[name]().withColumn("model_name", F.lit(name)), models)
-    predictions = _store_predictions(reduce(DataFrame.unionByName, scored), output)
+    predictions = _store_predictions(side_by_side(spark, "model_name", models), output)
     _, areas = output.tables(**roc_reports(predictions, ["model_name"]))
     summary = predictions.groupBy("model_name").agg(
         F.count("*").alias("n_test"),

@@ -1,5 +1,6 @@
 """Session set-up, and the two ways jobs keep a cluster busy."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,6 +29,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def partitions_for(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
+    """Partitions for an iterative fit: none above ``most`` rows, and no idle core while each gets ``fewest``."""
+    return max(1, min(parallelism(spark), math.ceil(rows / fewest)), math.ceil(rows / most))
+
+
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by ``keys`` ahead of a step that multiplies rows.
 

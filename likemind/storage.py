@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which this also makes MLlib's checkpoint folder.
@@ -32,11 +35,13 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """Compute ``frame`` once into a scratch table and return a scan of it.
 
     This cuts the lineage and gives the planner a measured size, so Spark broadcasts the table only
-    if it really is small. The scratch table is removed when the application ends.
+    if it really is small. It also matters for skew: adaptive execution splits a hot key in a join
+    with a stored table, but not in a join with an aggregation on that key. The scratch table is
+    removed when the application ends.
     """
     spark = frame.sparkSession
     scratch = new_folder(spark, "scratch")
-    frame.write.parquet(scratch, partitionBy=list(partition_by) or None)
+    frame.write.option(_SUCCESS_MARKER, "false").parquet(scratch, partitionBy=list(partition_by) or None)
     filesystem, path = _locate(spark, scratch)
     filesystem.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(scratch)
@@ -67,5 +72,5 @@ def complete_versions(spark: SparkSession, folder: str, label: str) -> list[int]
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, _HADOOP_PATH)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
