@@ -75,7 +75,7 @@ class FactorModel:
             self.items.select("item", item_vector).toDF("point", "vector"),
             DotProduct(*(self.scale or ())),
             n,
-            seen.select("user", "item").toDF("query", "point"),
+            seen.select("user", "item").toDF("query", "point").distinct(),
         )
         return found.withColumn("score", round_score(F.col("score"))).toDF("user", "rank", "item", "score")
 
@@ -92,7 +92,7 @@ class FactorModel:
         if self.is_biased:
             raise ValueError("ranks are defined for models without biases")
         points = self.items.select("item", "factors").toDF("point", "vector")
-        excluded = seen.join(self.items, "item", "left_semi").select("user", "item").toDF("query", "point")
+        excluded = seen.select("user", "item").toDF("query", "point").distinct().join(points.select("point"), "point")
         targets = (
             pairs.join(self.users.selectExpr("user", "factors AS vector"), "user")
             .join(self.items, "item")
@@ -101,7 +101,7 @@ class FactorModel:
         )
         return (
             count_ahead(targets, points, DotProduct(), excluded)
-            .join(excluded.groupBy("query").agg(F.count_distinct("point").alias("n_seen")), "query", "left")
+            .join(excluded.groupBy("query").agg(F.count("*").alias("n_seen")), "query", "left")
             .select("query", "point", self.items.count() - F.zeroifnull("n_seen"), F.col("n_ahead") + 1)
             .toDF("user", "item", "n_candidates", "rank")
         )

@@ -26,13 +26,16 @@ def usable_events(events: DataFrame, weights: Mapping[str, float] = EVENT_WEIGHT
     return events.where(F.col("user").isNotNull() & F.col("item").isNotNull() & F.col("event_type").isin(*weights))
 
 
-def event_strengths(events: DataFrame, weights: Mapping[str, float] = EVENT_WEIGHTS) -> DataFrame:
-    """Per user and item: ``rating``, the summed weights of the distinct event types, and ``n_events``.
+def event_strengths(
+    events: DataFrame, weights: Mapping[str, float] = EVENT_WEIGHTS, *, count_repeats: bool = False
+) -> DataFrame:
+    """Per user and item: ``rating``, the summed weights of the event types, and ``n_events``.
 
-    One flag per type stands in for de-duplication, so this is a single pre-aggregated shuffle and
-    works on a stream as well.
+    Ten views weigh as much as one, unless ``count_repeats``. A counter per type stands in for
+    de-duplication, so this is a single pre-aggregated shuffle and works on a stream as well.
     """
-    earned = (F.bool_or(F.col("event_type") == kind).cast("int") * weight for kind, weight in weights.items())
+    tally = F.sum if count_repeats else F.max
+    earned = (tally((F.col("event_type") == kind).cast("int")) * weight for kind, weight in weights.items())
     return (
         usable_events(events, weights)
         .groupBy("user", "item")

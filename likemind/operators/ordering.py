@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from likemind.session import parallelism
 from likemind.storage import materialize
 
 Order = Sequence[str | Column]
@@ -52,7 +53,8 @@ def running_totals(
     )
     so_far = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        ranged.repartitionById(parallelism(frame.sparkSession), "_range")
+        .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         .join(offsets, ["_group", "_range"])
         .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
         .drop("_group", "_range", *(f"_before_{name}" for name in amounts))

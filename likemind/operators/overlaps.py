@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import finite_or_null
 from likemind.functions.similarity import AggregateMeasure, Measure, required_sums
-from likemind.session import spread
+from likemind.session import parallelism, spread
 from likemind.storage import materialize
 
 HOT_DEGREE = 1_024
+_SMALL_TABLE = 2_000_000
 _OPPOSITE_AXIS = {"user": "item", "item": "user"}
 
 
@@ -44,25 +45,33 @@ class Profiles:
         cells: ``subject``, ``link``, ``rating``, ``value`` (what a prediction averages), ``is_hot``,
             and the subject's ``anchor`` and ``anchor_rating``, which are NULL without a hot link.
         hot_links: The links with more than ``hot_degree`` cells, or ``None`` if there are none.
+        spread_by: How the left side of the self-join is partitioned.
     """
 
     cells: DataFrame
     hot_links: DataFrame | None
     hot_degree: int
+    spread_by: str
 
     @classmethod
     def of(cls, cells: DataFrame, by: str, value: str = "rating", hot_degree: int = HOT_DEGREE) -> "Profiles":
         """Prepare ``(user, item, rating)`` cells, best a stored table, for comparing users or items."""
         cells = cells.select(by, opposite(by), "rating", value).toDF("subject", "link", "rating", "value")
-        hot_links = cells.groupBy("link").count().where(F.col("count") > hot_degree)
-        if hot_links.isEmpty():
+        degrees = cells.groupingSets([["subject"], ["link"]], "subject", "link").agg(F.count("*").alias("n"))
+        figures = ("max(nvl2(subject, n, 0))", "max(nvl2(link, n, 0))", "sum(nvl2(link, n, 0))")
+        largest_subject, largest_link, n_cells = (figure or 0 for figure in degrees.selectExpr(*figures).first())
+        # Spark broadcasts a small table, and pairs that start out with their subject are then summed
+        # without a shuffle. A large or lopsided table has to meet on the link.
+        is_even = largest_subject * parallelism(cells.sparkSession) <= n_cells
+        spread_by = "subject" if n_cells <= _SMALL_TABLE and is_even else "link"
+        if largest_link <= hot_degree:
             no_anchor = {
                 "is_hot": F.lit(False),
                 "anchor": F.lit(None).cast(cells.schema["link"].dataType),
                 "anchor_rating": F.lit(None).cast("double"),
             }
-            return cls(cells.withColumns(no_anchor), None, hot_degree)
-        hot_links = materialize(hot_links)
+            return cls(cells.withColumns(no_anchor), None, hot_degree, spread_by)
+        hot_links = materialize(cells.groupBy("link").count().where(F.col("count") > hot_degree))
         anchors = (
             cells.join(hot_links, "link")
             .groupBy("subject")
@@ -70,7 +79,8 @@ class Profiles:
             .selectExpr("subject", "hottest.link AS anchor", "hottest.rating AS anchor_rating")
         )
         flagged = cells.join(hot_links, "link", "left").withColumn("is_hot", F.col("count").isNotNull())
-        return cls(materialize(flagged.drop("count").join(anchors, "subject", "left")), hot_links, hot_degree)
+        anchored = materialize(flagged.drop("count").join(materialize(anchors), "subject", "left"))
+        return cls(anchored, hot_links, hot_degree, spread_by)
 
     def co_ratings(self, subjects: DataFrame | None = None, *, skip_anchors: bool = False) -> DataFrame:
         """One row per link shared by ``subject`` and ``other``, with their ratings ``x`` and ``y``.
@@ -82,7 +92,7 @@ class Profiles:
         right = self.cells.selectExpr(
             "link", "is_hot", "subject AS other", "rating AS y", "anchor AS other_anchor", "anchor_rating AS anchor_y"
         )
-        pairs = spread(left.where("NOT is_hot"), "subject").join(right.where("NOT is_hot").drop("is_hot"), "link")
+        pairs = spread(left.where("NOT is_hot"), self.spread_by).join(right.where("NOT is_hot").drop("is_hot"), "link")
         if self.hot_links is None:
             return pairs
         left, right = left.where("is_hot"), right.where("is_hot").drop("is_hot")

@@ -5,7 +5,7 @@ its most promising region. The k-th score found there is a floor, and the query
 regions whose bound reaches that floor. Tasks score with matrix products and return at most ``k`` rows
 per query, so pairs of vectors never pass through Spark. The result is exact unless the geometry has slack.
 
-Queries are ``(query, vector)``, points ``(point, vector)`` and exclusions ``(query, point)``.
+Queries are ``(query, vector)``, points ``(point, vector)`` and exclusions distinct ``(query, point)`` pairs.
 """
 
 import math
@@ -32,7 +32,7 @@ from likemind.storage import materialize
 SHARD_ROWS = 131_072
 MAX_REGION_DEPTH = 12
 _SAMPLE_PER_REGION = 32
-_QUERIES_PER_TASK = (256, 65_536)
+_QUERIES_PER_TASK = 65_536
 _QUERIES_PER_BATCH = 4_096
 
 
@@ -155,18 +155,17 @@ class _Index:
         self, visits: DataFrame, demand: dict[int, int], answer: Callable, schema: StructType, excluded: DataFrame | None
     ) -> DataFrame:
         """Run ``answer`` on every pairing of a shard with a slice of the queries that visit its region."""
-        layout, n_tasks = self._layout(demand)
+        shards, parts, first_task, n_tasks = self._layout(demand)
 
         def in_tasks(rows: DataFrame, shard: Column, part: Column) -> DataFrame:
-            placed = rows.join(F.broadcast(layout), "region").withColumn("shard", shard).withColumn("part", part)
-            return placed.selectExpr("int(first_task + shard * parts + part) AS task", *rows.drop("region").columns)
+            task = (first_task + F.col("shard") * parts + F.col("part")).alias("task")
+            return rows.withColumn("shard", shard).withColumn("part", part).select(task, *rows.drop("region").columns)
 
-        own_shard, own_part = hash_bucket(F.col("shards"), "point"), hash_bucket(F.col("parts"), "query")
-        asking = in_tasks(visits, each_bucket(F.col("shards")), own_part)
-        offered = in_tasks(self.points, own_shard, each_bucket(F.col("parts")))
+        own_shard, own_part = hash_bucket(shards, "point"), hash_bucket(parts, "query")
+        asking = in_tasks(visits, each_bucket(shards), own_part)
+        offered = in_tasks(self.points, own_shard, each_bucket(parts))
         if excluded is not None:
-            located = excluded.join(self.points.select("point", "region"), "point")
-            pairs = in_tasks(located, own_shard, own_part).distinct()
+            pairs = in_tasks(excluded.join(self.points.select("point", "region"), "point"), own_shard, own_part)
             hidden = pairs.groupBy("task", "query").agg(F.collect_list("point").alias("hidden"))
             asking = asking.join(hidden, ["task", "query"], "left")
         geometry, columns = self.geometry, schema.names
@@ -182,16 +181,18 @@ class _Index:
         asking, offered = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (asking, offered))
         return asking.cogroup(offered).applyInArrow(run_task, schema)
 
-    def _layout(self, demand: dict[int, int]) -> tuple[DataFrame, int]:
-        """Per region, into how many ``parts`` its queries are cut and where its task numbers start."""
-        spark = self.points.sparkSession
-        shards = np.array(list(self.shards.values()))
-        visits = np.array([demand.get(region, 0) for region in self.shards])
-        per_task = np.clip(math.ceil(visits @ shards / parallelism(spark)), *_QUERIES_PER_TASK)
-        parts = np.maximum(1, -(-visits // per_task))
+    def _layout(self, demand: dict[int, int]) -> tuple[Column, Column, Column, int]:
+        """For a row's region: its shards, the parts its queries are cut into and its first task. Then all tasks."""
+        regions = range(max(self.shards) + 1)
+        shards, visits = (np.array([counts.get(region, 0) for region in regions]) for counts in (self.shards, demand))
+        per_task = np.clip(math.ceil(visits @ shards / parallelism(self.points.sparkSession)), 1, _QUERIES_PER_TASK)
+        parts = np.maximum(1, np.ceil(visits / per_task)).astype(int)
         tasks = shards * parts
-        columns = {"region": list(self.shards), "shards": shards, "parts": parts, "first_task": tasks.cumsum() - tasks}
-        return spark.createDataFrame(pa.table(columns)), int(tasks.sum())
+
+        def by_region(values: np.ndarray) -> Column:
+            return F.expr(f"array({', '.join(map(str, values))})[region]")
+
+        return by_region(shards), by_region(parts), by_region(tasks.cumsum() - tasks), int(tasks.sum())
 
 
 def _top(shard: Shard, points: pa.Table, queries: pa.Table, k: int) -> list:

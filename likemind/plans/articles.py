@@ -57,13 +57,13 @@ def read_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(item, title)`` for every article that was shared under a title, with its first one."""
     titled = read_shares(spark, data_dir).where(F.col("title").isNotNull())
-    return titled.groupBy("item").agg(earliest_title().alias("title"))
+    return materialize(titled.groupBy("item").agg(earliest_title().alias("title")))
 
 
 def read_strengths(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = EVENT_WEIGHTS) -> DataFrame:
-    """The implicit ``rating`` of each person and titled article."""
-    strengths = event_strengths(read_events(spark, data_dir), weights).drop("n_events")
-    return strengths.join(read_titles(spark, data_dir), "item").select(*CELL, "rating")
+    """The implicit ``rating`` of each person and titled article, with the ``title``."""
+    strengths = event_strengths(read_events(spark, data_dir), weights)
+    return strengths.join(read_titles(spark, data_dir), "item").select(*CELL, "rating", "title")
 
 
 def load_catalogue_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,7 +126,7 @@ def article_implicit_ratings(
     alpha: float = CONFIDENCE_PER_STRENGTH,
 ) -> DataFrame:
     """Write ``ratings`` with a rating and a confidence per person, article and title, and ``quarantine`` odd events."""
-    titles = read_shares(spark, data_dir).select("item", "title").dropna().distinct()
+    titles = materialize(read_shares(spark, data_dir).select("item", "title").dropna().distinct())
     rating = F.col("rating").cast("double")
     ratings = (
         event_strengths(read_events(spark, data_dir), weights)
@@ -140,13 +140,12 @@ def article_implicit_ratings(
 def article_top_history(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
     """List the articles that each person engaged with most, to judge their recommendations against."""
     strongest = top_per_group(read_strengths(spark, data_dir), ["user"], [F.desc("rating"), "item"], n)
-    titled = strongest.join(read_titles(spark, data_dir), "item")
-    return as_articles(titled.selectExpr("user", "rank", "item", "title", "rating AS strength"))
+    return as_articles(strongest.selectExpr("user", "rank", "item", "title", "rating AS strength"))
 
 
 def article_sparse_row_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the implicit rating matrix by person and by article, in pieces that stay small for any audience."""
-    strengths = materialize(read_strengths(spark, data_dir))
+    strengths = materialize(read_strengths(spark, data_dir).drop("title"))
     persons, articles = index_axes(strengths)
     entries = (
         strengths.join(persons, "user")
@@ -214,7 +213,7 @@ def article_implicit_holdout_ranks(
     alpha: float = CONFIDENCE_PER_STRENGTH,
 ) -> DataFrame:
     """Test the implicit model by how high it ranks held-out interactions among each person's unseen articles."""
-    train, test = train_and_test(split_cells(read_strengths(spark, data_dir), test_size, settings.seed))
+    train, test = train_and_test(split_cells(read_strengths(spark, data_dir).drop("title"), test_size, settings.seed))
     model = fit_implicit(train, settings, alpha).save(Output(spark).path("model"))
     return as_articles(with_percentile(model.ranks(test, train)))
 
@@ -226,7 +225,7 @@ def _unknown_events(spark: SparkSession, data_dir: str, weights: Mapping[str, fl
 def _screened_strengths(spark: SparkSession, data_dir: str, weights: Mapping[str, float], output: Output) -> DataFrame:
     """The stored strengths; events of an unknown type go to ``quarantine`` meanwhile."""
     steps = (
-        lambda: materialize(read_strengths(spark, data_dir, weights)),
+        lambda: materialize(read_strengths(spark, data_dir, weights).drop("title")),
         lambda: output.table("quarantine", _unknown_events(spark, data_dir, weights)),
     )
     return concurrently(spark, lambda step: step(), steps)[0]

@@ -41,9 +41,10 @@ def follow_article_strengths(
     events = read_stream(spark, landing_dir, "article_events", files_per_batch)
     # The catalogue is joined to the changed pairs, where a hot article is no longer a heap of events.
     changes = event_strengths(as_interactions(events), weights).withColumnRenamed("rating", "strength")
+    titles = read_titles(spark, catalogue_dir)
 
     def upsert_catalogued(batch: DataFrame, batch_id: int) -> None:
-        titled = batch.join(read_titles(batch.sparkSession, catalogue_dir), "item", "left_semi")
+        titled = batch.join(titles, "item", "left_semi")
         table.upsert(as_articles(titled.select(*batch.columns)), batch_id)
 
     unknown = events.where(~is_known_event(weights))

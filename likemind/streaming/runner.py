@@ -27,19 +27,17 @@ def upserts(changes: DataFrame, table: UpsertTable) -> DataStreamWriter:
 
 
 def each_batch(stream: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A sink that computes each batch in full before ``handle`` gets it.
+    """A sink that stores each batch and gives it to ``handle`` as an ordinary table of the caller's session.
 
-    A join may read a batch twice or skip it, whereas stateful operators must run exactly to their end.
+    That is what a join needs: it may read its input twice or not at all, which stateful operators do not
+    allow, and a stateful stream's own session runs without the adaptive execution that splits hot keys.
     """
+    staging = Output(stream.sparkSession)
 
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist().count()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        handle(staging.table("batch", batch), batch_id)
 
-    return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
+    return stream.writeStream.outputMode(mode).foreachBatch(handle_stored)
 
 
 def run_streams(output: Output, interval: str | None, **writers: DataStreamWriter) -> None:

@@ -6,9 +6,39 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from likemind.sources.tables import SCHEMAS
+from likemind.storage import materialize
+
+
+def frame(spark: SparkSession, schema: str, values) -> DataFrame:
+    """A small DataFrame from tuples."""
+    return spark.createDataFrame(_arrow_table(schema, values), schema)
+
+
+def cells_of(spark: SparkSession, cells: dict, id_type: str = "long") -> DataFrame:
+    """A stored table of cells from ``{(user, item): rating}``."""
+    schema = f"user {id_type}, item {id_type}, rating double"
+    return materialize(frame(spark, schema, [(*pair, rating) for pair, rating in cells.items()]))
+
+
+def write_table(folder: str, name: str, values, file_name: str | None = None) -> None:
+    """Write tuples as one of the input tables; trailing columns that are left out are NULL."""
+    pq.write_table(_arrow_table(SCHEMAS[name], values), Path(folder, f"{file_name or name}.parquet"))
+
+
+def rows(result: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, NULLs first."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def _arrow_table(schema: str, values) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in values], fields)
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
