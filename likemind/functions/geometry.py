@@ -1,140 +1,172 @@
 """The per-task side of vector search: cutting a space into regions and bounding the scores inside them.
 
 Higher scores are always better. A region is described by a centre and by its *extent*, the
-column-wise maximum of what :meth:`extents` returns for its points. Maxima can be merged, so the same
-description serves a block inside one task and a region spread over the cluster.
+column-wise maximum of what :meth:`Geometry.extents` returns for its points. Maxima can be merged, so
+the same description serves a block inside one task and a region spread over the cluster.
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 
+_LLOYD_PASSES = 3
+# Against direction; short vectors can often be ruled out by their length alone.
+_LENGTH_WEIGHT = 2.5
+_POINTS_PER_PRODUCT = 1_024
+
+
+class Geometry(Protocol):
+    """A way of scoring queries against points. All scores lie between ``low`` and ``high``."""
+
+    low: float
+    high: float
+
+    def pair_scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The score of each query with the point in the same row, by the direct formula."""
+
+    def lift_queries(self, queries: np.ndarray) -> np.ndarray:
+        """Rows whose dot products with :meth:`lift_points` are the unclipped scores."""
+
+    def lift_points(self, points: np.ndarray) -> np.ndarray:
+        """See :meth:`lift_queries`."""
+
+    def coordinates(self, points: np.ndarray) -> np.ndarray:
+        """The space in which near points make a region with tight bounds."""
+
+    def extents(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """How far each point reaches from its region's centre."""
+
+    def promise(self, queries: np.ndarray, centres: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """Regions by queries: a guess at the best score, for deciding where to look first."""
+
+    def bounds(self, queries: np.ndarray, centres: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """Regions by queries: a score that no point of the region exceeds."""
+
 
 @dataclass(frozen=True)
 class DotProduct:
-    """Scores ``q . x``, clipped to ``low..high``. A region is a cone with a longest vector.
-
-    With ``slack`` above 0 cones count as narrower than they are, which trades recall for speed.
-    """
+    """Scores ``q . x``, clipped to ``low..high``. A region is a cone with a longest vector."""
 
     low: float = -np.inf
     high: float = np.inf
-    slack: float = 0.0
 
-    def pair_scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    def pair_scores(self, queries, points):
         return np.clip((queries * points).sum(axis=1), self.low, self.high)
 
-    def lift_queries(self, queries: np.ndarray) -> np.ndarray:
+    def lift_queries(self, queries):
         return queries
 
-    def lift_points(self, points: np.ndarray) -> np.ndarray:
+    def lift_points(self, points):
         return points
 
-    def coordinates(self, points: np.ndarray) -> np.ndarray:
+    def coordinates(self, points):
         directions, lengths = _polar(points)
-        return np.column_stack([directions, 0.5 * np.log(lengths + 1e-6)])
-
-    def split_direction(self, centred: np.ndarray) -> np.ndarray:
-        return np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1]
+        return np.column_stack([directions, _LENGTH_WEIGHT * np.log(lengths + 1e-6)])
 
-    def extents(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    def extents(self, points, centres):
         directions, lengths = _polar(points)
         chords = np.linalg.norm(directions - _polar(centres)[0], axis=1)
         angles = np.where(centres.any(axis=1), 2 * np.arcsin(np.minimum(chords / 2, 1)), np.pi)
         return np.column_stack([angles, lengths])
 
-    def promise(self, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return queries @ centres.T
+    def promise(self, queries, centres, extents):
+        return (_polar(centres)[0] * extents[:, 1:]) @ queries.T
 
-    def bounds(self, queries: np.ndarray, centres: np.ndarray, extents: np.ndarray) -> np.ndarray:
+    def bounds(self, queries, centres, extents):
         directions, lengths = _polar(queries)
-        opening = np.minimum(extents[:, :1] / (1 + self.slack) + 1e-7, np.pi)
-        cosine = np.clip(_polar(centres)[0] @ directions.T, -1, 1)
-        to_rim = cosine * np.cos(opening) + np.sqrt(1 - cosine * cosine) * np.sin(opening)
+        opening, cosine = extents[:, :1], _polar(centres)[0] @ directions.T
+        # The sine is rounded up, which keeps the bound safe where the cosine has lost its last digits.
+        to_rim = cosine * np.cos(opening) + np.sqrt(1 + 1e-14 - cosine * cosine) * np.sin(opening)
         nearest = np.where(cosine >= np.cos(opening), 1, np.maximum(to_rim, 0))
         return np.clip(nearest * extents[:, 1:] * lengths, self.low, self.high)
 
 
-@dataclass(frozen=True)
 class Distance:
-    """Scores minus the squared Euclidean distance. A region is a box.
-
-    With ``slack`` above 0 boxes count as farther than they are: no neighbour found is then more
-    than ``1 + slack`` times as far away as the true one of the same rank.
-    """
+    """Scores minus the squared Euclidean distance. A region is a box."""
 
-    slack: float = 0.0
     low = -np.inf
     high = 0.0
 
-    def pair_scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    def pair_scores(self, queries, points):
         return -np.square(queries - points).sum(axis=1)
 
-    def lift_queries(self, queries: np.ndarray) -> np.ndarray:
+    def lift_queries(self, queries):
         return np.column_stack([2 * queries, np.ones(len(queries)), -np.square(queries).sum(axis=1)])
 
-    def lift_points(self, points: np.ndarray) -> np.ndarray:
+    def lift_points(self, points):
         return np.column_stack([points, -np.square(points).sum(axis=1), np.ones(len(points))])
 
-    def coordinates(self, points: np.ndarray) -> np.ndarray:
+    def coordinates(self, points):
         return points
 
-    def split_direction(self, centred: np.ndarray) -> np.ndarray:
-        return np.eye(centred.shape[1])[np.square(centred).sum(axis=0).argmax()]
-
-    def extents(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    def extents(self, points, centres):
         return np.column_stack([points - centres, centres - points])
 
-    def promise(self, queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        return self.lift_queries(queries) @ self.lift_points(centres).T
+    def promise(self, queries, centres, extents):
+        return closeness(centres, queries)
 
-    def bounds(self, queries: np.ndarray, centres: np.ndarray, extents: np.ndarray) -> np.ndarray:
+    def bounds(self, queries, centres, extents):
         above, below = np.split(extents, 2, axis=1)
-        squared = np.zeros((len(centres), len(queries)))
-        for values, low, high in zip(queries.T.copy(), (centres - below).T, (centres + above).T):
-            squared += np.square(values - np.minimum(np.maximum(values, low[:, None]), high[:, None]))
-        return -squared * (1 + self.slack) ** 2
-
-
-Geometry = DotProduct | Distance
+        columns = queries.T.copy()
+        boxes = zip((centres - below)[:, :, None], (centres + above)[:, :, None])
+        gaps = (columns - np.minimum(np.maximum(columns, low), high) for low, high in boxes)
+        return -np.array([np.einsum("ij,ij->j", gap, gap) for gap in gaps])
 
 
 @dataclass(frozen=True)
 class Partition:
-    """A complete binary tree of hyperplanes, whose ``2 ** depth`` leaves are the regions."""
+    """Regions around k-means centroids, which follow the clusters in the data."""
 
     geometry: Geometry
-    depth: int
-    directions: np.ndarray
-    cuts: np.ndarray
+    centroids: np.ndarray
     centres: np.ndarray
 
     @classmethod
-    def fit(cls, geometry: Geometry, points: np.ndarray, depth: int) -> "Partition":
-        """Halve the points ``depth`` times, each time through their mean and across their widest direction."""
+    def fit(cls, geometry: Geometry, points: np.ndarray, n_regions: int) -> "Partition":
+        """Learn at most ``n_regions`` regions from points in memory."""
         coordinates = geometry.coordinates(points)
-        n_regions = 2**depth
-        directions, cuts = np.zeros((n_regions, coordinates.shape[1])), np.zeros(n_regions)
-        members = {1: np.arange(len(points))}
-        for node in range(1, n_regions):
-            rows = members.pop(node)
-            inside = coordinates[rows]
-            if len(rows):
-                middle = inside.mean(axis=0)
-                directions[node] = geometry.split_direction(inside - middle)
-                cuts[node] = middle @ directions[node]
-            beyond = inside @ directions[node] > cuts[node]
-            members[2 * node], members[2 * node + 1] = rows[~beyond], rows[beyond]
-        centres = np.array([points[rows].sum(axis=0) / max(len(rows), 1) for rows in members.values()])
-        return cls(geometry, depth, directions, cuts, centres)
+        centroids = np.unique(np.random.default_rng(0).permutation(coordinates)[:n_regions], axis=0)
+        for _ in range(_LLOYD_PASSES):
+            regions = _closest(coordinates, centroids)
+            centroids = _means(coordinates, regions)
+        return cls(geometry, centroids, _means(points, regions))
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The region of each point."""
-        coordinates = self.geometry.coordinates(points)
-        nodes = np.ones(len(points), dtype=np.int32)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (np.einsum("ij,ij->i", coordinates, self.directions[nodes]) > self.cuts[nodes])
-        return nodes - 2**self.depth
+        return _closest(self.geometry.coordinates(points), self.centroids)
+
+
+def closeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Minus the squared distance between every row of ``left`` and every row of ``right``."""
+    return Distance().lift_queries(left) @ Distance().lift_points(right).T
+
+
+def probes_needed(promise: np.ndarray, queries: np.ndarray, regions: np.ndarray, recall: float) -> int:
+    """How many of their most promising regions queries must visit to find the share ``recall`` of true results.
+
+    ``queries`` and ``regions`` say where the true results of a sample lie.
+    """
+    places = (promise[:, queries] > promise[regions, queries]).sum(axis=0)
+    return int(np.quantile(np.append(places, 0), recall, method="higher")) + 1
+
+
+def most_promising(promise: np.ndarray, probes: int | None) -> np.ndarray:
+    """Regions by queries: whether the region is among the query's first ``probes``; ``None`` allows all."""
+    if probes is None:
+        return np.broadcast_to(True, promise.shape)
+    return promise >= np.partition(promise, -probes, axis=0)[-probes]
+
+
+def _closest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) // _POINTS_PER_PRODUCT + 1)
+    return np.concatenate([closeness(part, centroids).argmax(axis=1) for part in parts]).astype(np.int32)
+
+
+def _means(points: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    sizes = np.bincount(regions)
+    sums = np.column_stack([np.bincount(regions, column) for column in points.T])
+    return sums[sizes > 0] / sizes[sizes > 0, None]
 
 
 def _polar(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

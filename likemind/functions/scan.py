@@ -4,13 +4,14 @@ import math
 
 import numpy as np
 
-from likemind.functions.geometry import Geometry, Partition
+from likemind.functions.geometry import Geometry, Partition, most_promising, probes_needed
 from likemind.functions.numeric import SCORE_UNIT, STEPS_PER_UNIT, STEPS_PER_UNIT_UP
 
 BLOCK_ROWS = 256
 
 # Two aligned arrays: the query and the point of each pair that must be left out.
 Excluded = tuple[np.ndarray, np.ndarray]
+NOTHING = (np.empty(0, dtype=int), np.empty(0, dtype=int))
 
 
 def rounded(scores: np.ndarray) -> np.ndarray:
@@ -22,42 +23,58 @@ class Shard:
     """Points in ascending id order, grouped into blocks of near neighbours. A lower row wins a tie."""
 
     def __init__(self, geometry: Geometry, points: np.ndarray, block_rows: int = BLOCK_ROWS):
-        depth = max(0, math.ceil(math.log2(len(points) / block_rows)))
-        regions = Partition.fit(geometry, points, depth).locate(points)
+        regions = Partition.fit(geometry, points, math.ceil(len(points) / block_rows)).locate(points)
         by_region = np.split(np.argsort(regions, kind="stable"), np.cumsum(np.bincount(regions))[:-1])
-        limit = 2 * block_rows
+        limit = 4 * block_rows
         self.blocks = [rows[start : start + limit] for rows in by_region for start in range(0, len(rows), limit)]
-        self.geometry, self.points, self.lifted = geometry, points, geometry.lift_points(points)
-        self.centres = np.array([points[rows].mean(axis=0) for rows in self.blocks])
-        self.extents = np.array(
-            [geometry.extents(points[rows], centre[None]).max(axis=0) for rows, centre in zip(self.blocks, self.centres)]
-        )
         self.block_of = np.empty(len(points), dtype=np.int64)
         for block, rows in enumerate(self.blocks):
             self.block_of[rows] = block
+        self.centres = np.array([points[rows].mean(axis=0) for rows in self.blocks])
+        reach = geometry.extents(points, self.centres[self.block_of])
+        self.extents = np.array([reach[rows].max(axis=0) for rows in self.blocks])
+        self.geometry, self.points, self.lifted = geometry, points, geometry.lift_points(points)
+        self.noise = np.array([_noise(points[rows]).max() for rows in self.blocks])
+
+    def probes_for(self, sample: np.ndarray, k: int, floors: np.ndarray, recall: float) -> int:
+        """How many blocks per query reach ``recall``, judged by an exact search for a sample of the queries."""
+        best = self.top(sample, k, floors)
+        promise = self.geometry.promise(sample, self.centres, self.extents)
+        return probes_needed(promise, np.nonzero(best >= 0)[0], self.block_of[best[best >= 0]], recall)
 
-    def top(self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: Excluded) -> np.ndarray:
+    def top(
+        self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: Excluded = NOTHING, probes: int | None = None
+    ) -> np.ndarray:
         """Each query's ``k`` best points that reach its floor, best first; -1 fills the remaining places.
 
-        A query first scans its most promising block. Its k-th score from there rules out most of the rest.
+        A query first scans its most promising block, and its k-th score from there rules out most of the
+        rest. With ``probes`` it looks beyond that many blocks only while it has fewer than ``k`` points.
         """
         nobody = len(self.points)
         best_scores, best_points = np.repeat(floors[:, None], k, axis=1), np.full((len(queries), k), nobody)
-        lifted, noise = self.geometry.lift_queries(queries), self._noise(queries)
+        lifted, own_noise, hidden = self.geometry.lift_queries(queries), _noise(queries), self._by_block(excluded)
         bounds = self.geometry.bounds(queries, self.centres, self.extents)
-        home = self.geometry.promise(queries, self.centres).argmax(axis=1)
-        hidden = self._by_block(excluded)
-        for at_home in (True, False):
-            for block, members in enumerate(self.blocks):
+        promise = self.geometry.promise(queries, self.centres, self.extents)
+
+        def scan(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=1)):
+                members, asking = self.blocks[block], np.flatnonzero(wanted[block])
                 # A tie with the k-th best only helps a lower id. This is what makes heaps of copies cheap.
-                margin = np.where(members[0] < best_points[:, -1], -SCORE_UNIT / 2, SCORE_UNIT / 2)
-                needed = best_scores[:, -1] + margin - noise
-                asking = np.flatnonzero(((home == block) == at_home) & (bounds[block] >= needed))
-                scores = self._block_scores(lifted, asking, block, hidden[block])
-                rows, columns = self._contenders(scores, needed[asking], noise[asking], k)
-                rows, points = asking[rows], members[columns]
+                margin = np.where(members[0] < best_points[asking, -1], -SCORE_UNIT / 2, SCORE_UNIT / 2)
+                noise = own_noise[asking] + self.noise[block]
+                needed = best_scores[asking, -1] + margin - noise
+                hopeful = bounds[block, asking] >= needed
+                scores = self._block_scores(lifted, asking[hopeful], block, hidden[block])
+                rows, columns = self._contenders(scores, needed[hopeful], noise[hopeful], k)
+                rows, points = asking[hopeful][rows], members[columns]
                 exact = rounded(self.geometry.pair_scores(queries[rows], self.points[points]))
                 _merge(best_scores, best_points, rows, exact, points)
+
+        at_home = np.arange(len(self.blocks))[:, None] == promise.argmax(axis=0)
+        scan(at_home)
+        kth = best_scores[:, -1].copy()
+        within_reach = bounds >= kth - SCORE_UNIT - own_noise - self.noise[:, None]
+        scan(within_reach & ~at_home & (most_promising(promise, probes) | np.isneginf(kth)))
         return np.where(best_points == nobody, -1, best_points)
 
     def count_ahead(
@@ -75,10 +92,6 @@ class Shard:
             counts[asking] += (above | reaching & (members < tie_rows[asking, None])).sum(axis=1)
         return counts
 
-    def _noise(self, queries: np.ndarray) -> np.ndarray:
-        """A generous limit on the rounding error of a matrix product's entries."""
-        return 1e-13 * (1 + np.square(queries).sum(axis=1) + np.square(self.points).sum(axis=1).max())
-
     def _by_block(self, excluded: Excluded) -> list[Excluded]:
         queries, points = excluded
         blocks = self.block_of[points]
@@ -109,6 +122,11 @@ class Shard:
         return np.divmod(found, scores.shape[1])
 
 
+def _noise(vectors: np.ndarray) -> np.ndarray:
+    """A generous limit on the rounding error that each vector brings into a matrix product."""
+    return 1e-13 * (1 + np.square(vectors).sum(axis=1))
+
+
 def _merge(
     best_scores: np.ndarray, best_points: np.ndarray, rows: np.ndarray, scores: np.ndarray, points: np.ndarray
 ) -> None:

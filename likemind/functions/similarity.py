@@ -48,8 +48,8 @@ _SQUARED_GAP = {"squared_gap": "(x - y) * (x - y)"}
 PEARSON = Measure(
     "pearson",
     {"sum_x": "x", "sum_y": "y", **_PRODUCTS},
-    """CASE WHEN n_common * sum_xx - sum_x * sum_x > 1e-14 * n_common * sum_xx
-             AND n_common * sum_yy - sum_y * sum_y > 1e-14 * n_common * sum_yy
+    """CASE WHEN n_common * sum_xx - sum_x * sum_x > 4e-15 * n_common * n_common * sum_xx
+             AND n_common * sum_yy - sum_y * sum_y > 4e-15 * n_common * n_common * sum_yy
        THEN CASE WHEN n_common = 2 THEN signum(n_common * sum_xy - sum_x * sum_y)
             ELSE greatest(-1D, least(1D, (n_common * sum_xy - sum_x * sum_y)
                  / sqrt((n_common * sum_xx - sum_x * sum_x) * (n_common * sum_yy - sum_y * sum_y)))) END

@@ -143,15 +143,16 @@ class FactorModel:
         return model
 
 
-def similar_items(items: DataFrame, n: int, *, itself_first: bool = False, slack: float = 0.0) -> DataFrame:
+def similar_items(items: DataFrame, n: int, *, itself_first: bool = False, recall: float = 1.0) -> DataFrame:
     """``(item, rank, similar, similarity)``: each item's ``n`` nearest by cosine of ``factors``, itself included.
 
     A zero vector has similarity 0 to everything. ``itself_first`` puts the item at rank 1 with
-    similarity 1 even so, and ahead of its copies. ``slack`` above 0 makes the search approximate.
+    similarity 1 even so, and ahead of its copies. A ``recall`` below 1 makes the search approximate.
     """
     unit = F.transform("factors", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
     directions = items.withColumn("length", F.explode(F.array(norm("factors")))).select("item", unit)
-    found = nearest(directions.toDF("query", "vector"), directions.toDF("point", "vector"), DotProduct(-1, 1, slack), n)
+    queries, points = directions.toDF("query", "vector"), directions.toDF("point", "vector")
+    found = nearest(queries, points, DotProduct(-1, 1), n, recall=recall)
     if itself_first:
         own = items.selectExpr("item AS query", "0 AS rank", "item AS point", "1D AS score")
         found = top_per_group(found.where("query != point").unionByName(own), ["query"], ["rank"], n)

@@ -88,9 +88,8 @@ def fit_with_implicit_feedback(
         )
         step = "zip_with(implicit_factors, pull, (y, pull) -> (load * y + pull) / (load + m)) AS implicit_factors"
         implicit = materialize(implicit.join(pull, "item").selectExpr("item", step))
-        implied = materialize(
-            rated.join(implicit, "item").groupBy("user").agg(per_factor("sum(implicit_factors[{i}] / sqrt(n))", "implied"))
-        )
+        scaled_sum = per_factor("sum(implicit_factors[{i}] / sqrt(n))", "implied")
+        implied = materialize(rated.join(implicit, "item").groupBy("user").agg(scaled_sum))
         unexplained = F.col("rating") - dot("implied", "factors")
         own = by_user.solve(items, settings.penalty, target=unexplained, weight=F.lit(1.0), own=implied)
         users = own.join(implied, "user").selectExpr(
@@ -168,7 +167,7 @@ def _alternate(
 
     ids, highest, largest, (n_cells, _) = zip(*concurrently(spark, number, AXES))
     if not n_cells:
-        return [table.select(axis, F.array(F.lit(0.0)).alias("factors")) for table, axis in zip(ids, AXES)]
+        return [cells.selectExpr(axis, f"array_repeat(0D, {settings.factors}) AS factors") for axis in AXES]
     if max(largest) > settings.max_entity_cells or max(highest) > _MAX_MLLIB_ID:
         return _alternate_in_chunks(cells, settings, implicit, nonnegative)
 

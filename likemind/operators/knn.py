@@ -9,17 +9,17 @@ from likemind.functions.geometry import Distance
 from likemind.operators.vector_search import nearest
 
 
-def nearest_rows(train: DataFrame, rows: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
+def nearest_rows(train: DataFrame, rows: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
     """``(id, rank, neighbour, neighbour_label, distance)`` for each row's ``k`` nearest training rows.
 
-    Distance is Euclidean and lower ids win ties. With ``slack``, the search skips more and a
-    neighbour may be up to ``1 + slack`` times as far as the true one.
+    Distance is Euclidean and lower ids win ties. A ``recall`` below 1 makes the search approximate.
     """
     found = nearest(
         rows.select("id", "features").toDF("query", "vector"),
         train.select("id", "features", "label").toDF("point", "vector", "label"),
-        Distance(slack),
+        Distance(),
         k,
+        recall=recall,
     )
     return found.selectExpr(
         "query AS id", "rank", "point AS neighbour", "label AS neighbour_label", "sqrt(abs(score)) AS distance"

@@ -22,6 +22,7 @@ from likemind.storage import materialize
 
 DEFAULT_NEIGHBOURS = 40
 
+_ROUNDING_NOISE = 1e-12
 _PAIR = ["subject", "link"]
 # Cells of one link whose subjects gave the same rating ``y`` to the same anchor.
 _CROWD = ["link", "anchor", "y"]
@@ -111,7 +112,7 @@ def predict_normalised(
     """
     moments = [
         F.avg("rating").alias("mean"),
-        F.when(F.max("rating") > F.min("rating"), F.stddev_pop("rating")).alias("deviation"),
+        F.when(F.max("rating") - F.min("rating") > _ROUNDING_NOISE, F.stddev_pop("rating")).alias("deviation"),
     ]
     overall = cells.agg(*moments).first()
     deviation = F.coalesce("deviation", F.lit(overall.deviation or 1.0)) if z_scores else F.lit(1.0)

@@ -1,9 +1,9 @@
 """Top-k search between two tables of vectors, without a cross join.
 
-Points are cut into regions of space, and a region into shards that fit a task. A query first visits
+Points are clustered into regions, and a region is cut into shards that fit a task. A query first visits
 its most promising region. The k-th score found there is a floor, and the query then visits only the
 regions whose bound reaches that floor. Tasks score with matrix products and return at most ``k`` rows
-per query, so pairs of vectors never pass through Spark. The result is exact unless the geometry has slack.
+per query, so pairs of vectors never pass through Spark.
 
 Queries are ``(query, vector)``, points ``(point, vector)`` and exclusions distinct ``(query, point)`` pairs.
 """
@@ -20,20 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from likemind.functions.geometry import Geometry, Partition
+from likemind.functions.geometry import Geometry, Partition, most_promising, probes_needed
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import SCORE_UNIT, round_score
-from likemind.functions.scan import Excluded, Shard
+from likemind.functions.scan import NOTHING, Excluded, Shard
 from likemind.functions.vectors import from_matrix, to_matrix
 from likemind.operators.ordering import top_per_group
+from likemind.operators.splits import lowest_hashes
 from likemind.session import concurrently, parallelism
 from likemind.storage import materialize
 
 SHARD_ROWS = 131_072
-MAX_REGION_DEPTH = 12
-_SAMPLE_PER_REGION = 32
+MAX_REGIONS = 4_096
+_CLUSTERING_SAMPLE = 131_072
+_CALIBRATION_SAMPLE = 256
 _QUERIES_PER_TASK = 65_536
-_QUERIES_PER_BATCH = 4_096
+_QUERIES_PER_SCAN = 8_192
+_QUERIES_PER_ROUTING = 512
+
+# Answers the queries of one task from its shard and the shard's rows, as batches of result columns.
+Answer = Callable[[Shard, pa.Table, pa.Table], Iterator[list]]
 
 
 def nearest(
@@ -43,10 +49,13 @@ def nearest(
     k: int,
     excluded: DataFrame | None = None,
     shard_rows: int = SHARD_ROWS,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Each query's ``k`` best points as ``(query, rank, point, score)``, followed by any other columns of ``points``.
 
-    Scores are ranked at nine decimals, and the lower point id wins a tie.
+    Scores are ranked at nine decimals, and the lower point id wins a tie. The search is exact unless
+    ``recall`` is below 1. Queries then visit only as many regions and blocks as an exact search for a
+    sample of them shows to be needed for about that share of the true results.
     """
     (queries, n_queries), (points, n_points) = _stored(queries, points)
     if n_points > shard_rows and excluded is None:
@@ -55,18 +64,20 @@ def nearest(
     index = _Index.build(points, n_points, geometry, shard_rows)
     schema = StructType([queries.schema["query"]]).add("rank", "integer").add(points.schema["point"])
     schema = StructType([*schema.add("score", "double"), *points.drop("point", "vector").schema])
-    search = partial(index.visit, answer=partial(_top, k=k), schema=schema, excluded=excluded)
+    search = partial(index.visit, answer=partial(_top, k=k, recall=recall), schema=schema, excluded=excluded)
     unbounded = queries.withColumn("floor", F.lit(-math.inf))
     if index.is_single_shard:
-        return search(*index.everywhere(unbounded, n_queries))
+        return search(_Visits.to_only_region(unbounded, n_queries))
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query"], [round_score(F.col("score")).desc(), "point"], k)
 
-    at_home = materialize(best(search(*index.route(unbounded, home=True, away=False))))
+    sample = lowest_hashes(unbounded, ["query"], _CALIBRATION_SAMPLE, n_queries)
+    probes = index.probes_for(sample, k, schema, recall) if recall < 1 and n_queries else None
+    at_home = materialize(best(search(index.route(unbounded, home=True, away=False))))
     floors = at_home.where(F.col("rank") == k).select("query", round_score(F.col("score")).alias("floor"))
     bounded = queries.join(floors, "query", "left").fillna(-math.inf, "floor")
-    return best(at_home.unionByName(search(*index.route(bounded, home=False, away=True))))
+    return best(at_home.unionByName(search(index.route(bounded, home=False, away=True, probes=probes))))
 
 
 def count_ahead(
@@ -78,19 +89,31 @@ def count_ahead(
 ) -> DataFrame:
     """For ``(query, vector, point, floor)`` rows, how many points would be ranked before ``point``.
 
-    ``floor`` is the rounded score of ``point``. Returns ``(query, point, n_ahead)``.
+    ``floor`` is the rounded, unclipped score of ``point``. Returns ``(query, point, n_ahead)``.
     """
     (targets, n_targets), (points, n_points) = _stored(targets, points)
     index = _Index.build(points, n_points, geometry, shard_rows)
-    routed = index.everywhere(targets, n_targets) if index.is_single_shard else index.route(targets, True, True)
+    visits = _Visits.to_only_region(targets, n_targets) if index.is_single_shard else index.route(targets)
     schema = StructType([targets.schema["query"], targets.schema["point"]]).add("n_ahead", "long")
-    counts = index.visit(*routed, answer=_count_ahead, schema=schema, excluded=excluded)
+    counts = index.visit(visits, _count_ahead, schema, excluded)
     return counts.groupBy("query", "point").agg(F.sum("n_ahead").alias("n_ahead"))
 
 
+@dataclass(frozen=True)
+class _Visits:
+    """One row per query and ``region`` to visit, and the number of visits to each region."""
+
+    rows: DataFrame
+    demand: dict[int, int]
+
+    @classmethod
+    def to_only_region(cls, queries: DataFrame, n_queries: int) -> "_Visits":
+        return cls(queries.withColumn("region", F.lit(0)), {0: n_queries})
+
+
 @dataclass(frozen=True)
 class _Index:
-    """Points with their ``region``. The arrays describe the non-empty regions, at most 2 ** MAX_REGION_DEPTH."""
+    """Points with their ``region``, and for each of at most ``MAX_REGIONS`` regions its shard count and shape."""
 
     points: DataFrame
     geometry: Geometry
@@ -106,9 +129,8 @@ class _Index:
     def build(cls, points: DataFrame, n_points: int, geometry: Geometry, shard_rows: int) -> "_Index":
         if n_points <= shard_rows:
             return cls(points.withColumn("region", F.lit(0)), geometry, {0: 1})
-        depth = min(MAX_REGION_DEPTH, math.ceil(math.log2(2 * n_points / shard_rows)))
-        sample = points.sample(min(1.0, _SAMPLE_PER_REGION * 2**depth / n_points), seed=0).union(points.limit(1))
-        partition = Partition.fit(geometry, to_matrix(sample.toArrow()["vector"]), depth)
+        sample = to_matrix(lowest_hashes(points, ["point"], _CLUSTERING_SAMPLE, n_points).toArrow()["vector"])
+        partition = Partition.fit(geometry, sample, min(MAX_REGIONS, math.ceil(2 * n_points / shard_rows)))
 
         @F.arrow_udf("region int, extent array<double>")
         def place(vectors: pa.Array) -> pa.Array:
@@ -117,52 +139,58 @@ class _Index:
             extents = from_matrix(geometry.extents(matrix, partition.centres[regions]))
             return pa.StructArray.from_arrays([pa.array(regions), extents], ["region", "extent"])
 
-        placed = materialize(points.withColumn("place", place("vector")).select("point", "vector", "place.*"))
+        placed = materialize(points.withColumn("place", place("vector")).select(*points.columns, "place.*"))
         width = geometry.extents(partition.centres, partition.centres).shape[1]
         widest = F.array(*(F.max(F.col("extent")[i]) for i in range(width)))
         regions, sizes, extents = zip(*sorted(placed.groupBy("region").agg(F.count("*"), widest).collect()))
         shards = {region: math.ceil(size / shard_rows) for region, size in zip(regions, sizes)}
         return cls(placed.drop("extent"), geometry, shards, partition.centres[list(regions)], np.array(extents))
 
-    @staticmethod
-    def everywhere(queries: DataFrame, n_queries: int) -> tuple[DataFrame, dict[int, int]]:
-        """Send all queries to the only region."""
-        return queries.withColumn("region", F.lit(0)), {0: n_queries}
-
-    def route(self, queries: DataFrame, home: bool, away: bool) -> tuple[DataFrame, dict[int, int]]:
-        """One row per query and ``region`` to visit, and the number of visits to each region."""
-        geometry, centres, extents = self.geometry, self.centres, self.extents
+    def route(self, queries: DataFrame, home: bool = True, away: bool = True, probes: int | None = None) -> _Visits:
+        """Send queries to their most promising region, to the others that can reach their ``floor``, or to both."""
+        geometry, shapes = self.geometry, (self.centres, self.extents)
         regions = np.array(list(self.shards), dtype=np.int32)
 
         def choose(vectors: np.ndarray, floors: np.ndarray) -> pa.Array:
-            wanted = np.zeros((len(vectors), len(regions)), dtype=bool)
+            promise = geometry.promise(vectors, *shapes)
+            wanted = np.zeros(promise.shape, dtype=bool)
             if away:
-                wanted |= (geometry.bounds(vectors, centres, extents) >= floors - SCORE_UNIT).T
-            wanted[np.arange(len(vectors)), geometry.promise(vectors, centres).argmax(axis=1)] = home
-            offsets = np.append(0, np.cumsum(wanted.sum(axis=1))).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, regions[wanted.nonzero()[1]])
+                allowed = most_promising(promise, probes) | np.isneginf(floors)
+                wanted = allowed & (geometry.bounds(vectors, *shapes) >= floors - SCORE_UNIT * (1 + np.abs(floors)))
+            wanted[promise.argmax(axis=0), np.arange(len(vectors))] = home
+            offsets = np.append(0, np.cumsum(wanted.sum(axis=0))).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, regions[wanted.T.nonzero()[1]])
 
         @F.arrow_udf("array<int>")
         def destinations(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             matrix, limits = to_matrix(vectors), floors.to_numpy()
-            return pa.concat_arrays([choose(matrix[rows], limits[rows]) for rows in _batches(len(matrix), 512)])
+            batches = _batches(len(matrix), _QUERIES_PER_ROUTING)
+            return pa.concat_arrays([choose(matrix[rows], limits[rows]) for rows in batches])
 
         routed = materialize(queries.withColumn("region", destinations("vector", "floor")))
         visits = routed.withColumn("region", F.explode("region"))
-        return visits, dict(visits.groupBy("region").count().collect())
-
-    def visit(
-        self, visits: DataFrame, demand: dict[int, int], answer: Callable, schema: StructType, excluded: DataFrame | None
-    ) -> DataFrame:
-        """Run ``answer`` on every pairing of a shard with a slice of the queries that visit its region."""
-        shards, parts, first_task, n_tasks = self._layout(demand)
+        return _Visits(visits, dict(visits.groupBy("region").count().collect()))
+
+    def probes_for(self, sample: DataFrame, k: int, schema: StructType, recall: float) -> int:
+        """How many regions per query reach ``recall``, judged by an exact search for a small sample."""
+        sample = materialize(sample)
+        found = self.visit(self.route(sample), partial(_top, k=k, recall=1.0), schema, None)
+        truth = materialize(top_per_group(found, ["query"], [F.desc("score"), "point"], k).select("query", "point"))
+        located = truth.join(self.points.select("point", "region"), "point").join(sample, "query").toArrow()
+        promise = self.geometry.promise(to_matrix(located["vector"]), self.centres, self.extents)
+        regions = np.searchsorted(list(self.shards), located["region"])
+        return probes_needed(promise, np.arange(len(located)), regions, recall)
+
+    def visit(self, visits: _Visits, answer: Answer, schema: StructType, excluded: DataFrame | None) -> DataFrame:
+        """Run ``answer`` on every pairing of a shard with a part of the queries that visit its region."""
+        shards, parts, first_task, n_tasks = self._layout(visits.demand)
 
         def in_tasks(rows: DataFrame, shard: Column, part: Column) -> DataFrame:
             task = (first_task + F.col("shard") * parts + F.col("part")).alias("task")
             return rows.withColumn("shard", shard).withColumn("part", part).select(task, *rows.drop("region").columns)
 
         own_shard, own_part = hash_bucket(shards, "point"), hash_bucket(parts, "query")
-        asking = in_tasks(visits, each_bucket(shards), own_part)
+        asking = in_tasks(visits.rows, each_bucket(shards), own_part)
         offered = in_tasks(self.points, own_shard, each_bucket(parts))
         if excluded is not None:
             pairs = in_tasks(excluded.join(self.points.select("point", "region"), "point"), own_shard, own_part)
@@ -174,9 +202,8 @@ class _Index:
             if not len(queries) or not len(points):
                 return pa.table({})
             points = points.sort_by("point")
-            shard = Shard(geometry, to_matrix(points["vector"]))
-            batches = (queries[rows] for rows in _batches(len(queries), _QUERIES_PER_BATCH))
-            return pa.concat_tables(pa.table(answer(shard, points, batch), columns) for batch in batches)
+            batches = answer(Shard(geometry, to_matrix(points["vector"])), points.drop(["task", "vector"]), queries)
+            return pa.concat_tables(pa.table(batch, columns) for batch in batches)
 
         asking, offered = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (asking, offered))
         return asking.cogroup(offered).applyInArrow(run_task, schema)
@@ -195,27 +222,32 @@ class _Index:
         return by_region(shards), by_region(parts), by_region(tasks.cumsum() - tasks), int(tasks.sum())
 
 
-def _top(shard: Shard, points: pa.Table, queries: pa.Table, k: int) -> list:
-    vectors = to_matrix(queries["vector"])
-    best = shard.top(vectors, k, queries["floor"].to_numpy(), _excluded(queries, points))
-    rows, places = np.nonzero(best >= 0)
-    scores = shard.geometry.pair_scores(vectors[rows], shard.points[best[rows, places]])
-    found = points.drop("task").drop("vector").take(best[rows, places])
-    return [queries["query"].take(rows), places.astype(np.int32) + 1, found["point"], scores, *found.drop("point").columns]
+def _top(shard: Shard, points: pa.Table, queries: pa.Table, k: int, recall: float) -> Iterator[list]:
+    queries = queries.sort_by("query")
+    vectors, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
+    sample = slice(None, None, max(1, len(queries) // _CALIBRATION_SAMPLE))
+    probes = shard.probes_for(vectors[sample], k, floors[sample], recall) if recall < 1 else None
+    for batch in _batches(len(queries), _QUERIES_PER_SCAN):
+        best = shard.top(vectors[batch], k, floors[batch], _excluded(queries[batch], points), probes)
+        rows, places = np.nonzero(best >= 0)
+        scores = shard.geometry.pair_scores(vectors[batch][rows], shard.points[best[rows, places]])
+        asking, found = queries["query"][batch].take(rows), points.take(best[rows, places])
+        yield [asking, places.astype(np.int32) + 1, found["point"], scores, *found.drop("point").columns]
 
 
-def _count_ahead(shard: Shard, points: pa.Table, targets: pa.Table) -> list:
-    tie_rows = np.searchsorted(points["point"].to_numpy(), targets["point"].to_numpy())
-    vectors, floors = to_matrix(targets["vector"]), targets["floor"].to_numpy()
-    counts = shard.count_ahead(vectors, floors, tie_rows, _excluded(targets, points))
-    return [targets["query"], targets["point"], counts]
+def _count_ahead(shard: Shard, points: pa.Table, targets: pa.Table) -> Iterator[list]:
+    for batch in (targets[rows] for rows in _batches(len(targets), _QUERIES_PER_SCAN)):
+        tie_rows = np.searchsorted(points["point"].to_numpy(), batch["point"].to_numpy())
+        vectors, floors = to_matrix(batch["vector"]), batch["floor"].to_numpy()
+        yield [batch["query"], batch["point"], shard.count_ahead(vectors, floors, tie_rows, _excluded(batch, points))]
 
 
 def _excluded(queries: pa.Table, points: pa.Table) -> Excluded:
     if "hidden" not in queries.column_names:
-        return np.empty(0, dtype=int), np.empty(0, dtype=int)
+        return NOTHING
     hidden = queries["hidden"].combine_chunks()
-    return pc.list_parent_indices(hidden).to_numpy(), pc.index_in(hidden.flatten(), points["point"]).to_numpy()
+    owners = np.repeat(np.arange(len(hidden)), hidden.value_lengths().fill_null(0))
+    return owners, pc.index_in(hidden.flatten(), points["point"]).to_numpy()
 
 
 def _stored(*tables: DataFrame) -> list[tuple[DataFrame, int]]:

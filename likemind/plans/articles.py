@@ -75,7 +75,11 @@ def load_catalogue_files(spark: SparkSession, csv_dir: str, output_dir: str | No
     catalogue = (
         rows.where(F.col("event_type") == SHARED)
         .groupBy("content_id", "title")
-        .agg(F.min("event_time").alias("event_time"), F.count("*").alias("n"), F.max(F.length("body_text")).alias("chars"))
+        .agg(
+            F.min("event_time").alias("event_time"),
+            F.count("*").alias("n"),
+            F.max(F.length("body_text")).alias("chars"),
+        )
         .groupBy("content_id")
         .agg(
             earliest_title().alias("title"),
@@ -201,7 +205,8 @@ def article_implicit_similar_articles(
     model = implicit_model(_screened_strengths(spark, data_dir, weights, output), settings, alpha, output)
     titles = read_titles(spark, data_dir).withColumnRenamed("item", "similar")
     titled = similar_items(model.items, n, itself_first=True).join(titles, "similar")
-    return output.table("similar_articles", as_articles(titled.select("item", "rank", "similar", "title", "similarity")))
+    listed = titled.select("item", "rank", "similar", "title", "similarity")
+    return output.table("similar_articles", as_articles(listed))
 
 
 def article_implicit_holdout_ranks(

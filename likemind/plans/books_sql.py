@@ -1,6 +1,6 @@
 """What the jobs in :mod:`likemind.plans.books` return, in DuckDB SQL."""
 
-from likemind.plans.common_sql import item_knn_evaluation
+from likemind.plans.common_sql import item_knn_evaluation, method_comparison, pairs
 
 BOOK_ROWS = """
 book_texts AS (
@@ -25,6 +25,7 @@ supported AS (
     SELECT *, count(*) OVER (PARTITION BY u) AS user_ratings, count(*) OVER (PARTITION BY i) AS book_ratings
     FROM books QUALIFY user_ratings >= 10 AND book_ratings >= 10
 )"""
+_CELLS = f"{_SUPPORTED},\ncells AS (SELECT u, i, avg(r) AS r FROM supported GROUP BY u, i)"
 
 BOOK_RATINGS_INGEST = f"""
 WITH {BOOK_ROWS}
@@ -43,6 +44,10 @@ BOOK_SUPPORT_FILTER = f"""
 WITH {_SUPPORTED}
 SELECT line_no, u AS user_id, i AS isbn, r AS rating, user_ratings, book_ratings FROM supported"""
 
-BOOK_KNN_EVALUATION = f"""
-WITH {_SUPPORTED},
-cells AS (SELECT u, i, avg(r) AS r FROM supported GROUP BY u, i), {item_knn_evaluation("isbn")}"""
+BOOK_ITEM_SIMILARITIES = f"""
+WITH {_CELLS}
+SELECT a AS isbn, b AS similar_isbn, n_common, euclid_squared AS similarity FROM ({pairs("cells", "i")}) WHERE a <> b"""
+
+BOOK_METHOD_COMPARISON = f"WITH {_CELLS}, {method_comparison()}"
+
+BOOK_KNN_EVALUATION = f"WITH {_CELLS}, {item_knn_evaluation('isbn')}"

@@ -1,7 +1,7 @@
 """Steps that the movie, joke, book and article jobs share."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from likemind.functions.numeric import Scale
 from likemind.functions.similarity import Measure, get_measure
 from likemind.operators.factor_model import FactorModel
 from likemind.operators.factorization import Settings, fit_biased, fit_implicit
-from likemind.operators.prediction import predict, with_fallback
-from likemind.operators.rating_metrics import error_summary
+from likemind.operators.prediction import predict, predict_grid, with_fallback
+from likemind.operators.rating_metrics import error_summary, for_every
 from likemind.operators.ratings import support_filter
 from likemind.operators.splits import TestSize, hold_out, train_and_test
 from likemind.session import concurrently
@@ -21,6 +21,7 @@ from likemind.storage import materialize
 
 CELL = ("user", "item")
 TEST_SHARE = 0.002
+HOLDOUT_CELLS = 100
 
 # A list of ids, or a DataFrame or Parquet path whose first column holds them. None means everybody.
 Targets = Sequence[int] | DataFrame | str | None
@@ -56,6 +57,23 @@ def report_support_filter(ratings: DataFrame, min_user: int, min_item: int, outp
     return kept
 
 
+def compare_measures(split: DataFrame, by: str, measures: Sequence[Measure]) -> DataFrame:
+    """Per measure, the coverage and mean absolute error of predicting the test cells from all neighbours.
+
+    Users of opposite taste are left out, whereas negatively similar items count with their sign.
+    """
+    predictions = predict_grid(*train_and_test(split), by, measures, positive_only=by == "user")
+    errors = error_summary(predictions, ["measure"]).drop("rmse")
+    return for_every(errors, "measure", [measure.name for measure in measures])
+
+
+def compare_methods(split: DataFrame, measures: Sequence[str | Measure]) -> DataFrame:
+    """:func:`compare_measures` for the ``method`` values ``user_based`` and ``item_based``."""
+    rounded = [get_measure(measure).rounded() for measure in measures]
+    methods = {f"{by}_based": partial(compare_measures, split, by, rounded) for by in CELL}
+    return side_by_side(split.sparkSession, "method", methods)
+
+
 def evaluate_item_neighbours(split: DataFrame, measure: str | Measure, k: int, output: Output) -> DataFrame:
     """Predict test cells from the ``k`` most similar items, or else the training mean, and report ``errors``."""
     train, test = train_and_test(split)

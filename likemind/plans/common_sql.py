@@ -49,6 +49,22 @@ def ranked_unseen(table: str, subject: str, weight: str) -> str:
     ) ANTI JOIN {table} USING (u, i)"""
 
 
+def method_comparison() -> str:
+    """Finish a statement that defines ``cells`` with the errors of both methods under two measures."""
+    settings = (
+        f"""
+SELECT '{method}' AS method, '{measure}' AS measure, count(*) AS n_total, count(miss) AS n_scored, avg(miss) AS mae
+FROM (
+    SELECT CASE WHEN abs(sum(w)) > 1e-9 THEN abs(sum(w * p.r) / sum(w) - t.r) END AS miss
+    FROM test t LEFT JOIN (FROM ({paths("train", subject, f"round({measure}, 9)")}) WHERE {kept}) p USING (u, i)
+    GROUP BY u, i, t.r
+)"""
+        for method, subject, kept in (("user_based", "u", "w > 0"), ("item_based", "i", "true"))
+        for measure in ("cosine", "euclid")
+    )
+    return split("100") + " UNION ALL ".join(settings)
+
+
 def item_knn_evaluation(item_column: str) -> str:
     """Finish a statement that defines ``cells`` with predictions from the 40 most correlated items."""
     return f"""{split(TEST_SHARE)},

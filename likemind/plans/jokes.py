@@ -17,7 +17,15 @@ from likemind.operators.rating_metrics import for_every
 from likemind.operators.ratings import global_mean, mean_cells
 from likemind.operators.recommendation import recommend
 from likemind.operators.splits import TestSize, train_and_test
-from likemind.plans.common import CELL, TEST_SHARE, evaluate_factors, report_support_filter, split_cells
+from likemind.plans.common import (
+    CELL,
+    HOLDOUT_CELLS,
+    TEST_SHARE,
+    compare_methods,
+    evaluate_factors,
+    report_support_filter,
+    split_cells,
+)
 from likemind.sources.lines import OK, REJECTED, parse_spaced_ratings, read_lines
 from likemind.sources.output import Output
 from likemind.sources.tables import read_table
@@ -101,6 +109,18 @@ def joke_custom_similarity(
     return as_jokes(recommend(_read_cells(spark, data_dir), "item", get_measure(measure), n).drop("n_neighbours"))
 
 
+def joke_method_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_size: TestSize = HOLDOUT_CELLS,
+    measures: Sequence[str | Measure] = ("cosine", "euclid"),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Compare user-based with item-based filtering on blanked joke ratings, without any support filter."""
+    return compare_methods(split_cells(mean_cells(read_ratings(spark, data_dir)), test_size, seed), measures)
+
+
 def joke_knn_similarity_comparison(
     spark: SparkSession,
     data_dir: str,

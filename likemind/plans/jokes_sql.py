@@ -1,6 +1,6 @@
 """What the jobs in :mod:`likemind.plans.jokes` return, in DuckDB SQL."""
 
-from likemind.plans.common_sql import TEST_SHARE, pairs, ranked_unseen, split
+from likemind.plans.common_sql import TEST_SHARE, method_comparison, pairs, ranked_unseen, split
 
 JOKE_ROWS = r"""
 joke_fields AS (
@@ -43,6 +43,8 @@ JOKE_CUSTOM_SIMILARITY = f"""
 WITH {_CELLS}
 SELECT u AS user_id, rank, i AS joke_id, score FROM ({ranked_unseen("cells", "i", "mean_absolute")}) WHERE rank <= 5"""
 
+JOKE_METHOD_COMPARISON = f"WITH {_CELLS}, {method_comparison()}"
+
 JOKE_KNN_SIMILARITY_COMPARISON = f"""
 WITH {JOKE_ROWS},
 supported AS (

@@ -71,9 +71,9 @@ def saved_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10) -
     return as_articles(similar_items(_directed_articles(spark, data_dir), n))
 
 
-def approx_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10, slack: float = 0.3) -> DataFrame:
-    """Find similar articles while looking at a fraction of them. More ``slack`` is faster and misses more."""
-    return as_articles(similar_items(_directed_articles(spark, data_dir), n, slack=slack))
+def approx_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10, recall: float = 0.99) -> DataFrame:
+    """Find about the share ``recall`` of the truly nearest articles, while looking at a small part of all."""
+    return as_articles(similar_items(_directed_articles(spark, data_dir), n, recall=recall))
 
 
 def saved_article_recommendations(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:

@@ -37,7 +37,7 @@ def screening_knn_classifier(
 def screening_knn_k_sweep(
     spark: SparkSession, data_dir: str, *, max_k: int = 14, test_size: TestSize = TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Compare training and test accuracy for every ``k``. A training row is its own neighbour, so small ``k`` overfit."""
+    """Compare training and test accuracy for every ``k``. A training row is its own nearest neighbour."""
     rows, _ = read_scaled(spark, data_dir, test_size, seed)
     sweep = accuracy_by_k(rows.where(IS_TRAIN), rows, max_k, ["split_name"])
     return mark_best(sweep, [F.desc("n_correct")], ["split_name"])
@@ -65,12 +65,12 @@ def approx_screening_neighbours(
     data_dir: str,
     *,
     k: int = NEIGHBOURS,
-    slack: float = 0.5,
+    recall: float = 0.99,
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Find near training rows for each test row; none is over ``1 + slack`` times as far as the true one."""
+    """Find near training rows for each test row, about the share ``recall`` of them among the truly nearest."""
     rows, _ = read_scaled(spark, data_dir, test_size, seed)
-    found = nearest_rows(rows.where(IS_TRAIN), rows.where(IS_TEST), k, slack)
+    found = nearest_rows(rows.where(IS_TRAIN), rows.where(IS_TEST), k, recall)
     by_distance = top_per_group(found, ["id"], ["distance", "neighbour"], k)
     return by_distance.toDF("screening_id", "rank", "neighbour_id", "neighbour_outcome", "distance")

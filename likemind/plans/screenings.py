@@ -29,8 +29,9 @@ def as_screenings(result: DataFrame) -> DataFrame:
 
 def read_measured(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id``, ``label`` and measurements of the screenings whose measurements are all finite. Zeros stay."""
-    screenings = read_table(spark, data_dir, "screenings").withColumnsRenamed({"screening_id": "id", "outcome": "label"})
-    return screenings.where(reduce(and_, (is_finite(F.col(name)) for name in MEASUREMENTS)))
+    all_finite = reduce(and_, (is_finite(F.col(name)) for name in MEASUREMENTS))
+    measured = read_table(spark, data_dir, "screenings").where(all_finite)
+    return measured.withColumnsRenamed({"screening_id": "id", "outcome": "label"})
 
 
 def read_split(spark: SparkSession, data_dir: str, test_size: TestSize, seed: int) -> DataFrame:
@@ -74,7 +75,8 @@ def report_quality(
 
 def roc_reports(predictions: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The tables ``roc_curve`` and ``roc_auc`` of the test rows."""
-    thresholds = class_metrics.threshold_counts(predictions.where(IS_TEST).withColumnRenamed("probability", "score"), by)
+    scores = predictions.where(IS_TEST).withColumnRenamed("probability", "score")
+    thresholds = class_metrics.threshold_counts(scores, by)
     return {"roc_curve": class_metrics.roc_curve(thresholds, by), "roc_auc": class_metrics.roc_auc(thresholds, by)}
 
 

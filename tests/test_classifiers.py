@@ -53,9 +53,11 @@ def test_logistic_regression_finds_the_minimiser_and_reports_on_it(spark, small_
     assert listed.train_mean.isna().tolist() == (listed.index == "intercept").tolist()
 
     found = screening_models.screening_logistic_regression(spark, small_dir, output_dir).toPandas()
-    np.testing.assert_allclose(found.sort_values("screening_id").probability, 1 / (1 + np.exp(-design @ weights)), atol=1e-6)
+    expected = 1 / (1 + np.exp(-design @ weights))
+    np.testing.assert_allclose(found.sort_values("screening_id").probability, expected, atol=1e-6)
     test = found[found.split_name == "test"]
-    assert report(spark, output_dir, "accuracy").set_index("split_name").accuracy["test"] == pytest.approx(accuracy(test))
+    reported = report(spark, output_dir, "accuracy").set_index("split_name")
+    assert reported.accuracy["test"] == pytest.approx(accuracy(test))
     assert report(spark, output_dir, "roc_auc").auc[0] == pytest.approx(auc(test.outcome, test.probability))
     assert report(spark, output_dir, "gain_and_lift").groupby("target_class").gain.max().tolist() == [1, 1]
     assert len(report(spark, output_dir, "confusion_matrix")) == 2 * 9
@@ -100,7 +102,8 @@ def test_a_deployed_model_scores_from_its_folder_alone(spark, tiny_dir, output_d
 
 
 def test_tree_rules_reproduce_their_counts(spark, small_dir, output_dir):
-    rules = {rule.node_path: rule for rule in screening_models.screening_tree_rules(spark, small_dir, output_dir).collect()}
+    table = screening_models.screening_tree_rules(spark, small_dir, output_dir)
+    rules = {rule.node_path: rule for rule in table.collect()}
     train = screenings.read_split(spark, small_dir, screenings.TEST_SHARE, 42).where(screenings.IS_TRAIN).toPandas()
     reaching = {"root": train}
     for path, rule in sorted(rules.items()):
@@ -180,8 +183,8 @@ def test_naive_bayes_stays_finite_on_extreme_rows(spark):
 @pytest.mark.parametrize("label", [0, 1])
 def test_models_that_met_one_label_predict_it(spark, label):
     train = frame(spark, LABELLED, [(n, [float(n)], label) for n in range(4)])
-    logistic = with_probability(fit_logistic(train, 1.0), train)
-    for scored in (logistic, naive_bayes(train, train, 1), vote(train, train, 3), full_tree_probabilities(train, train)):
+    logistic, tree = with_probability(fit_logistic(train, 1.0), train), full_tree_probabilities(train, train)
+    for scored in (logistic, naive_bayes(train, train, 1), vote(train, train, 3), tree):
         assert rows(scored.select("probability")) == [(label,)] * 4
 
 

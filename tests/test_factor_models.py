@@ -1,6 +1,7 @@
 """Factor models: the solvers against NumPy, the fits on planted structure, and the jobs on sample tables."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,8 @@ QUICK_IMPLICIT = Settings(factors=20, iterations=6)
 def planted(spark):
     """Training and test cells of a noisy rank-2 matrix with biases, under 64-bit ids."""
     rng = np.random.default_rng(2)
-    truth = 3 + rng.normal(0, 0.3, (80, 1)) + rng.normal(0, 0.3, 40) + rng.normal(size=(80, 2)) @ rng.normal(0, 0.5, (2, 40))
+    levels = 3 + rng.normal(0, 0.3, (80, 1)) + rng.normal(0, 0.3, 40)
+    truth = levels + rng.normal(size=(80, 2)) @ rng.normal(0, 0.5, (2, 40))
     ratings = np.clip(truth + rng.normal(0, 0.1, truth.shape), 1, 5)
     is_test = rng.random(truth.shape) < 0.3
     return [
@@ -52,7 +54,8 @@ def test_a_half_step_solves_the_normal_equations(spark, chunk_cells):
     shared = gram_matrix(partners)
     np.testing.assert_allclose(shared, vectors.T @ vectors)
     side = RidgeSide(cells_of(spark, cells), "item", chunk_cells)
-    solved = dict(side.solve(partners, 0.1, target=1 + F.col("rating"), weight=F.col("rating"), shared=shared).collect())
+    rating = F.col("rating")
+    solved = dict(side.solve(partners, 0.1, target=1 + rating, weight=rating, shared=shared).collect())
     for item, raters in brute_force.profiles(cells, "item").items():
         v, r = vectors[list(raters)], np.array(list(raters.values()))
         expected = np.linalg.solve(shared + v.T @ (v * r[:, None]) + 0.1 * len(r) * np.eye(3), v.T @ (1 + r))
@@ -108,7 +111,8 @@ def test_a_saved_model_reloads_unchanged_and_only_under_its_provenance(spark, ou
 
 
 def test_an_item_leads_its_own_list_even_as_a_copy_or_a_zero_vector(spark):
-    items = frame(spark, "item long, factors array<double>", enumerate([[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [0.0, 0.0]]))
+    vectors = [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [0.0, 0.0]]
+    items = frame(spark, "item long, factors array<double>", enumerate(vectors))
     found = rows(similar_items(items, 2, itself_first=True).where("item >= 2"))
     assert found == [(2, 1, 2, 1.0), (2, 2, 0, 1.0), (3, 1, 3, 1.0), (3, 2, 0, 0.0)]
 
@@ -145,7 +149,8 @@ def test_cross_validation_tests_every_cell_once(spark, small_dir):
 
 
 def test_recommenders_are_compared_on_the_same_cells(spark, tiny_dir, output_dir):
-    result = {row.method: row for row in movie_evaluation.movie_recommender_comparison(spark, tiny_dir, output_dir, test_size=60).collect()}
+    comparison = movie_evaluation.movie_recommender_comparison(spark, tiny_dir, output_dir, test_size=60)
+    result = {row.method: row for row in comparison.collect()}
     split = common.split_cells(read_cells(spark, tiny_dir), 60, 42).collect()
     train, test = ({(row.user, row.item): row.rating for row in split if row.is_test == side} for side in (False, True))
     for by, measure in (("user", "cosine"), ("item", "euclid")):
@@ -197,14 +202,13 @@ def test_listed_factor_tables_reproduce_the_ratings(spark, tiny_dir):
 
 
 def test_article_recommendations_resume_from_the_saved_model(spark, small_dir, output_dir, monkeypatch):
-    def run(**options):
-        return articles.article_implicit_recommendations(spark, small_dir, output_dir, settings=QUICK_IMPLICIT, **options)
-
+    run = partial(articles.article_implicit_recommendations, spark, small_dir, output_dir, settings=QUICK_IMPLICIT)
     result = run()
     first = rows(result)
     pairs = articles.as_interactions(result)
     assert pairs.join(articles.read_strengths(spark, small_dir), ["user", "item"]).isEmpty()
-    assert FactorModel.load(spark, f"{output_dir}/model").predict(pairs).where("abs(prediction - score) > 1e-8").isEmpty()
+    rescored = FactorModel.load(spark, f"{output_dir}/model").predict(pairs)
+    assert rescored.where("abs(prediction - score) > 1e-8").isEmpty()
     assert spark.read.parquet(f"{output_dir}/quarantine").where("event_type = 'UNFOLLOW'").count() > 0
 
     def refuse(*_):
@@ -226,12 +230,14 @@ def test_similar_articles_share_readers(spark, small_dir):
     found = articles.article_implicit_similar_articles(spark, small_dir, settings=QUICK_IMPLICIT).collect()
     readers = dict(articles.read_strengths(spark, small_dir).groupBy("item").agg(F.collect_set("user")).collect())
     assert all((row.content_id == row.similar_id) == (row.rank == 1) and row.title is not None for row in found)
-    assert np.mean([bool({*readers[row.content_id]} & {*readers[row.similar_id]}) for row in found if row.rank > 1]) > 0.6
+    shared = [{*readers[row.content_id]} & {*readers[row.similar_id]} for row in found if row.rank > 1]
+    assert np.mean([bool(persons) for persons in shared]) > 0.6
 
 
 def test_book_jobs_serve_three_lists_from_one_saved_model(spark, tiny_dir, output_dir):
     jobs = (books.book_implicit_recommendations, books.book_implicit_new_readers, books.book_implicit_similar_books)
-    for_users, for_books, similar = (job(spark, tiny_dir, output_dir, settings=QUICK_IMPLICIT).toPandas() for job in jobs)
+    results = (job(spark, tiny_dir, output_dir, settings=QUICK_IMPLICIT) for job in jobs)
+    for_users, for_books, similar = (result.toPandas() for result in results)
     model = FactorModel.load(spark, f"{output_dir}/model")
     users, items = model.users.toPandas(), model.items.toPandas().sort_values("item")
     scores = pd.DataFrame(matrix(users) @ matrix(items).T, users.user, items.item).stack()

@@ -2,15 +2,12 @@
 
 import importlib
 import importlib.util
-from datetime import datetime
 
-import numpy as np
 import pytest
 
 from likemind.cli import find_jobs
-from tests.support import assert_same_rows, run_sql, write_table
-
-NAN, INF = float("nan"), float("inf")
+from tests import awkward_tables
+from tests.support import assert_same_rows, run_sql
 
 
 def stated_jobs():
@@ -22,56 +19,8 @@ def stated_jobs():
 
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
-    """Tables made up for this test: a few ordinary rows among nulls, repeats, ties, extremes and corrupted text."""
-    folder, rng = str(tmp_path_factory.mktemp("awkward")), np.random.default_rng(5)
-
-    def draw(count, *choices):
-        return [tuple(options[rng.integers(len(options))] for options in choices) for _ in range(count)]
-
-    ids = [-(2**63), -7, 0, 1, 2, 3, 4, 5, 6, 2**40, 2**63 - 1]
-    times = [datetime(2024, month, 1) for month in (1, 6, 12)]
-    stars = [1.0, 2.0, 2.5, 3.0, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0, None, NAN, INF, 0.5]
-    odd_raters = [(77, item, 3.0) for item in (1, 2, 3)] + [(78, 999, 5.0)]
-    write_table(folder, "movie_ratings", draw(170, [*ids, None], [*ids, 7, 8, None], stars, [*times, None]) + odd_raters)
-    pairs = draw(120, [*ids, 77, 78, 555, None], [*ids, 999, 555, None])
-    write_table(folder, "rating_requests", [(n, *pair, times[0]) for n, pair in enumerate(pairs)] * 2)
-
-    spaced = [f" {u}\t{j}  {r}" for u, j, r in draw(60, range(9), ["1", "02", "3", "4", "5"], [99, 0, -10, 3.25, "-0.0"])]
-    spaced += ["", "user item rating", "1 2", "1 2 3 4", "1 2 10.5", "1 2 1e1", "1 2 3\n", "1 2 .5", "٣ 2 1", "50 60 1"]
-    write_table(folder, "joke_rating_lines", enumerate([*spaced, "1" * 19 + " 2 3", "51 61 99.00"]))
-    books = [b"%d;%s;%d" % line for line in draw(200, range(9), [b"a", b"A", b'"a;b"', b"\xe9", b"a "], range(11))]
-    books += [b"", b'"1";"x";"7"', b'1;"x;7', b"1;;7", b'1;"";7', b"1;x;07", b"1;x;11", b"1;x;7;", b"1;\x85\r;7", b"1;x;7\n"]
-    write_table(folder, "book_rating_lines", enumerate(books))
-
-    kinds = ["VIEW", "VIEW", "LIKE", "BOOKMARK", "FOLLOW", "COMMENT CREATED", "view", "LIKE ", "", None]
-    write_table(folder, "article_events", draw(150, [*ids, 50, None], [*ids, None], kinds, times))
-    texts = [None, "", " padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf", "\U0001f642", "￮", '"', "#"]
-    shares = draw(30, ids, ["CONTENT SHARED"] * 3 + ["CONTENT REMOVED"], times, texts, texts)
-    write_table(folder, "article_shares", [*shares, (50, "CONTENT SHARED", times[0])])
-
-    saved = []
-    for kind, size in (("user", 50), ("movie", 50), ("person", 20), ("article", 20)):
-        broken = [[NAN] * size, [None] * size, [1.0], [], [INF] * size]
-        vectors = [[0.0] * size, [0.5] * size, [0.5] * size, [-1.0] * size, *rng.integers(-4, 5, (12, size)) / 8, *broken]
-        for entity, vector in zip([*ids, *range(70, 90)], vectors):
-            saved.append((entity, kind, {3: None, 4: NAN}.get(entity, entity % 3 / 4), list(vector)))
-    write_table(folder, "saved_factors", saved)
-
-    measured = draw(70, [0, 1], [90, 140, 140], [70], [0, 20], [0, 1500], [20.0, 30.0] * 4 + [NAN], [0.1], [30] * 9 + [None])
-    write_table(folder, "screenings", [(n - 5, *row, [0, 0, 0, 1, 1, 2, None][n % 7]) for n, row in enumerate(measured)])
-
-    lists = [[0.5, 0.5], [0.2, 0.8], [1.0, 0.0], [1.0, -0.0], [0.3, 0.3, 0.3], [NAN, 0.5], [0.5, None], [2.0, 0.0], [], None]
-    cases = draw(200, [1], ["a", "A", ""], ["train", "test"], [0, 1, 2, -1, None], lists)
-    write_table(folder, "scored_cases", [*cases, (2, "one class", "test", 1, [0.9, 0.1])])
-
-    curves = draw(40, *[[0.5, 0.7, 0.9, 0.0, None, NAN, INF]] * 4)
-    logs = [(f"run {n % 4}", n * 9_000 - 20_000, *values) for n, values in enumerate(curves)]
-    write_table(folder, "training_logs", [*logs, *logs[::3], ("never validated", 0, 1.0, 0.1, NAN, NAN)])
-
-    tensors = [*rng.integers(0, 256, (8, 3072)).tolist(), [0] * 3072, [256] * 3072, [None] + [1] * 3071, [1], [], None]
-    images = draw(50, ["train", "test", "Test"], [32] * 9 + [0], [32], [3] * 9 + [1], tensors, [5, 2, 9, 4, None])
-    write_table(folder, "labelled_images", [(n, *image) for n, image in enumerate(images)])
-    write_table(folder, "image_classes", [(n, f"class {n}", 0.25, rng.normal(0, 0.05, 3072).tolist()) for n in (9, 2, 5)])
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    awkward_tables.write_all(folder)
     return folder
 
 

@@ -11,8 +11,9 @@ from likemind.operators.overlaps import HOT_DEGREE, Profiles, neighbours, simila
 from likemind.operators.prediction import predict, predict_grid, predict_normalised
 from likemind.operators.recommendation import LONG_LIST, Recommender, recommend
 from likemind.operators.similarity_store import SimilarityStore
+from likemind.plans.movie_neighbours import merge_rating_delivery
 from tests import brute_force
-from tests.support import assert_same_rows, cells_of, frame, rows
+from tests.support import assert_same_rows, cells_of, frame, rows, write_table
 
 # The textbook example of eight critics and six films; None is a film not rated.
 FILMS = ("lady", "snakes", "luck", "superman", "dupree", "night")
@@ -67,7 +68,9 @@ def test_textbook_recommendations_from_centred_ratings(critics):
 
 
 @pytest.mark.parametrize("hot_degree", [HOT_DEGREE, LOW_DEGREE])
-@pytest.mark.parametrize(("by", "name"), [("user", "pearson"), ("item", "pearson"), ("user", "msd"), ("item", "cosine")])
+@pytest.mark.parametrize(
+    ("by", "name"), [("user", "pearson"), ("item", "pearson"), ("user", "msd"), ("item", "cosine")]
+)
 def test_similarities_match_brute_force(lopsided, by, name, hot_degree):
     known = brute_force.profiles(LOPSIDED, by)
     values = {(a, b): brute_force.similarity(name, known[a], known[b]) for a, b in product(known, known) if a != b}
@@ -128,6 +131,11 @@ def test_undefined_similarities_are_null(spark):
     assert rows(found) == [(1, 2, 3, None, pytest.approx(7 / 63**0.5)), (1, 3, 1, None, None), (2, 3, 1, None, None)]
 
 
+def test_a_long_constant_profile_has_no_correlation(spark):
+    cells = {(user, item): (0.1, 2.531, user % 7)[item] for user in range(5_000) for item in range(3)}
+    assert neighbours(Profiles.of(cells_of(spark, cells), "item"), PEARSON).isEmpty()
+
+
 def test_weights_that_cancel_give_no_prediction(spark):
     cells = {(1, 1): 1.0, (1, 2): 1.0, (1, 3): 5.0, (2, 1): 5.0, (2, 2): 5.0, (2, 3): 1.0, (3, 2): 4.0, (3, 3): 2.0}
     asked = frame(spark, "user long, item long", [(3, 1), (None, 1)])
@@ -137,9 +145,8 @@ def test_weights_that_cancel_give_no_prediction(spark):
 
 def test_a_measure_of_your_own_may_be_sums_or_any_aggregate(critics):
     as_sums = Measure("manhattan", {"gap": "abs(x - y)"}, "1 / (1 + gap)")
-    assert_same_rows(
-        recommend(critics, "item", lambda x, y: 1 / (1 + F.sum(F.abs(x - y))), 2), recommend(critics, "item", as_sums, 2)
-    )
+    from_aggregate = recommend(critics, "item", lambda x, y: 1 / (1 + F.sum(F.abs(x - y))), 2)
+    assert_same_rows(from_aggregate, recommend(critics, "item", as_sums, 2))
 
 
 def test_unusable_settings_are_refused(critics):
@@ -159,7 +166,15 @@ def test_merged_similarities_equal_a_rebuild(spark, output_dir, name):
     for number in (0, 1, 1, 2, 1):
         store.merge(frame(spark, schema, deliveries[number]), number)
     cells = frame(spark, schema, sum(deliveries, [])).groupBy("user", "item").agg(F.avg("rating").alias("rating"))
-    assert_same_rows(store.similarities().dropna(), neighbours(Profiles.of(cells, "item"), MEASURES[name]).where("subject < other"))
+    rebuilt = neighbours(Profiles.of(cells, "item"), MEASURES[name])
+    assert_same_rows(store.similarities().dropna(), rebuilt.where("subject < other"))
+
+
+def test_deliveries_are_merged_from_their_data_folders(spark, data_dir, output_dir):
+    for delivery, ratings in enumerate([[(1, 1, 1.0), (1, 2, 3.0)], [(2, 1, 4.0), (2, 2, 5.0), (2, 3, 45.0)]]):
+        write_table(data_dir, "movie_ratings", ratings)
+        merged = merge_rating_delivery(spark, data_dir, output_dir, delivery=delivery)
+    assert rows(merged) == [(1, 2, 2, 1 / 6)]
 
 
 def test_a_merge_that_stopped_halfway_is_completed_by_the_next(spark, output_dir, monkeypatch):

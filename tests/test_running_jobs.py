@@ -75,6 +75,6 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, capsys, configu
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         }
     )
-    result = with_mean(spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS user", "id AS item", "rand(1) AS rating"))
+    result = with_mean(spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS user", "rand(1) AS rating"))
     assert len(result.collect()) == 30_000
     assert "skew=true" in plan_of(result, capsys)

@@ -91,6 +91,16 @@ def test_counted_ranks_equal_sorted_ranks(spark, vectors, shard_rows):
     assert rows(counts) == expected
 
 
+def test_approximate_search_across_regions_meets_its_recall(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(60, 12))[rng.integers(60, size=3_000)] + rng.normal(0, 0.6, (3_000, 12))
+    table = frame(spark, "point long, vector array<double>", enumerate(points))
+    found = rows(nearest(table.toDF("query", "vector"), table, Distance(), 5, shard_rows=400, recall=0.95))
+    truth = np.argsort(-all_scores(Distance(), points, points))[:, :5]
+    assert len(found) == 5 * len(points)
+    assert 0.9 < np.mean([point in truth[query] for query, _, point, _ in found]) < 1
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one = frame(spark, "id long, vector array<double>", [(1, [1.0])])
     for queries, points in ((one, one.limit(0)), (one.limit(0), one)):
@@ -105,7 +115,7 @@ def test_approximate_similar_articles_are_nearly_all_true_ones(spark, medium_dir
     assert (found.similarity >= tenth - 1e-6).mean() > 0.97
 
 
-def test_approximate_neighbours_have_true_distances_within_the_slack(spark, medium_dir):
+def test_approximate_neighbours_have_true_distances_and_are_nearly_all_true_ones(spark, medium_dir):
     scaled = screening_standard_scaling(spark, medium_dir).toPandas().set_index("screening_id")
     train = np.stack(scaled[scaled.split_name == "train"].features)
     found = approx_screening_neighbours(spark, medium_dir).toPandas().sort_values(["screening_id", "rank"])
@@ -113,6 +123,5 @@ def test_approximate_neighbours_have_true_distances_within_the_slack(spark, medi
     true = np.array([np.sort(np.linalg.norm(train - row, axis=1))[:11] for row in own[::11]])
     distances = found.distance.to_numpy().reshape(-1, 11)
     np.testing.assert_allclose(distances.ravel(), np.linalg.norm(own - theirs, axis=1), atol=1e-7)
-    assert (distances <= 1.5 * true + 1e-6).all()
     assert (distances <= true[:, -1:] + 1e-6).mean() > 0.97
     assert found.neighbour_outcome.tolist() == scaled.outcome[found.neighbour_id].tolist()
