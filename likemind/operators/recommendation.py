@@ -114,13 +114,13 @@ class Recommender:
 
     def _pack(self, long_sources: DataFrame | None) -> DataFrame:
         """Each source's offers as parallel arrays; a long list comes in several parts."""
-        offers = self.offers.withColumn("part", F.lit(0))
+        offers, key = self.offers, ["source"]
         if long_sources is not None:
             part = hash_bucket(F.ceil(F.col("length") / self.long_list), "item")
-            offers = self.offers.join(long_sources, "source", "left").withColumn("part", part)
+            offers, key = offers.join(long_sources, "source", "left").withColumn("part", part), ["source", "part"]
         return materialize(
-            spread(offers, "source", "part")
-            .groupBy("source", "part")
+            spread(offers, *key)
+            .groupBy(*key)
             .agg(F.collect_list(F.struct("item", "weight", "value")).alias("list"))
             .selectExpr("source", "list.item AS items", "list.weight AS weights", "list.value AS worths")
         )
