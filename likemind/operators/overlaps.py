@@ -9,7 +9,7 @@ Two exact measures deal with such *hot* links:
 * A subject's hottest link is its *anchor*, and the rating on it travels with all the subject's
   cells. Two subjects are not joined through an anchor they share: if they meet on any other link,
   the anchor's term is added afterwards. Pairs that share nothing else are either not needed
-  (a correlation takes two points) or are handled in bulk, see :mod:`likemind.operators.prediction`.
+  (a correlation takes two points) or are handled in bulk, see :mod:`likemind.operators.neighbourhoods`.
 * Whatever still has to be joined on a hot link is cut into tiles of bounded size.
 """
 
@@ -87,7 +87,7 @@ class Profiles:
 
         A subject is paired with itself too. ``subjects`` restricts the left side before the join.
         """
-        left = self.cells if subjects is None else self.cells.join(materialize(subjects.distinct()), "subject")
+        left = self.cells if subjects is None else self.cells.join(subjects, "subject", "left_semi")
         left = left.selectExpr("link", "is_hot", "subject", "rating AS x", "anchor", "anchor_rating AS anchor_x")
         right = self.cells.selectExpr(
             "link", "is_hot", "subject AS other", "rating AS y", "anchor AS other_anchor", "anchor_rating AS anchor_y"

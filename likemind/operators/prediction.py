@@ -2,30 +2,24 @@
 
 User-based, a prediction averages the item's cells, weighted by how similar their users are to the
 user in question. Item-based, it averages the user's cells, weighted by how similar their items are.
-In the terms of :mod:`likemind.operators.overlaps`, both ask about a subject and a link and average
-the link's other cells. A pair's own cell counts in the similarities but is never averaged.
+A pair's own cell counts in the similarities but is never averaged.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import each_bucket
 from likemind.functions.numeric import Scale, clip, weighted_mean
-from likemind.functions.similarity import Measure, required_sums
-from likemind.operators.ordering import top_per_group, with_position
+from likemind.functions.similarity import Measure
+from likemind.operators.neighbourhoods import PAIR, Neighbourhoods
 from likemind.operators.overlaps import HOT_DEGREE, Profiles, opposite
 from likemind.operators.ratings import global_mean
-from likemind.session import spread
 from likemind.storage import materialize
 
 DEFAULT_NEIGHBOURS = 40
 
 _ROUNDING_NOISE = 1e-12
-_PAIR = ["subject", "link"]
-# Cells of one link whose subjects gave the same rating ``y`` to the same anchor.
-_CROWD = ["link", "anchor", "y"]
 
 
 def predict_grid(
@@ -45,29 +39,15 @@ def predict_grid(
     and ``k`` is 0; otherwise the ``k`` most similar do, ties going to the lower id. The prediction is
     NULL where there is no neighbour or where signed weights cancel out.
     """
-    if ks and any(measure.disjoint is not None for measure in measures):
-        raise ValueError("a measure that rates disjoint profiles cannot be limited to k neighbours")
-    profiles = Profiles.of(cells, by, value, hot_degree)
-    asked = pairs.select(by, opposite(by)).toDF(*_PAIR).dropna().distinct()
-    stacked = [part for i, measure in enumerate(measures) for part in (F.lit(i), F.col(f"similarity_{i}"))]
-    weighted = (
-        _candidates(profiles, asked, measures, max(ks) if ks else None)
-        .withColumns({f"similarity_{i}": measure.value() for i, measure in enumerate(measures)})
-        .select(*_PAIR, "other", "value", "copies", F.stack(F.lit(len(measures)), *stacked).alias("slot", "weight"))
-        .where(F.col("weight") > 0 if positive_only else F.col("weight").isNotNull())
-    )
+    asked = materialize(pairs.select(by, opposite(by)).toDF(*PAIR).dropna().distinct())
+    found = Neighbourhoods(Profiles.of(cells, by, value, hot_degree), asked, measures, positive_only)
     each_k = F.explode(F.lit(list(ks or [0])))
     if ks:
-        nearest = top_per_group(weighted, [*_PAIR, "slot"], [F.desc("weight"), "other"], max(ks))
-        weighted = nearest.withColumn("k", each_k).where("rank <= k")
+        weighted = found.nearest(max(ks)).withColumn("k", each_k).where("rank <= k")
     else:
-        weighted = weighted.withColumn("k", F.lit(0))
-    if any(measure.disjoint is not None for measure in measures):
-        weighted = materialize(weighted)
-        weighted = weighted.unionByName(_disjoint_rest(profiles, asked, weighted, measures), True)
+        weighted = found.everybody().withColumn("k", F.lit(0))
     means = weighted.groupBy(F.col("subject").alias(by), F.col("link").alias(opposite(by)), "slot", "k").agg(
-        weighted_mean(F.col("value"), F.col("weight") * F.col("copies")).alias("prediction"),
-        F.sum("copies").alias("n_neighbours"),
+        weighted_mean(F.col("value"), F.col("weight")).alias("prediction"), F.sum("n").alias("n_neighbours")
     )
     names = F.lit([measure.name for measure in measures])
     return (
@@ -148,96 +128,3 @@ def predict_from_item_table(cells: DataFrame, item_neighbours: DataFrame, pairs:
     )
     answered = pairs.join(means, ["user", "item"], "left")
     return answered.select(*pairs.columns, "prediction", F.zeroifnull("n").alias("n_neighbours"))
-
-
-def _candidates(profiles: Profiles, asked: DataFrame, measures: Sequence[Measure], k: int | None) -> DataFrame:
-    """For each asked pair, the other cells of its link whose subjects overlap with its own.
-
-    A row holds ``other``, its ``value``, the sums over the overlap, and how many ``copies`` it stands for.
-    """
-    sums = required_sums(measures)
-    overlaps = profiles.overlap_sums(sums, asked.select("subject"), skip_anchors=True)
-    min_common = min(measure.min_common for measure in measures)
-    overlaps = overlaps.where((F.col("subject") != F.col("other")) & (F.col("n_common") >= min_common))
-    others = profiles.cells.selectExpr("subject AS other", "link", "value", "1L AS copies")
-    if profiles.hot_links is None:
-        return spread(asked, "subject").join(others, "link").join(overlaps, ["subject", "other"])
-
-    # Start from the shorter list: the cells of an ordinary link, or the subject's overlaps for a hot one.
-    overlaps = materialize(overlaps)
-    ordinary = spread(asked.join(profiles.hot_links, "link", "left_anti"), "subject")
-    hot = asked.join(profiles.hot_links, "link", "left_semi")
-    direct = ordinary.join(others, "link").join(overlaps, ["subject", "other"])
-    direct = direct.unionByName(hot.join(overlaps, "subject").join(others, ["other", "link"]))
-    if min_common > 1:
-        return direct
-    direct = materialize(direct)
-    return direct.unionByName(_anchor_only(profiles, asked, direct, sums, k), allowMissingColumns=True)
-
-
-def _anchor_only(
-    profiles: Profiles, asked: DataFrame, direct: DataFrame, sums: Mapping[str, str], k: int | None
-) -> DataFrame:
-    """The candidates that share nothing with the asking subject but the anchor.
-
-    Their similarity depends on the two anchor ratings alone, so they form a few *crowds* of equally
-    similar members. A mean over all neighbours needs only a crowd's size and total. The ``k`` nearest
-    can only be among its lowest ids. Either way, members accounted for elsewhere are taken out.
-    """
-    anchored = profiles.cells.where("anchor IS NOT NULL")
-    members = anchored.selectExpr("subject AS other", "link", "value", "anchor", "anchor_rating AS y")
-    anchors = anchored.where("link = anchor").selectExpr("subject", "anchor", "anchor_rating AS x")
-    elsewhere = direct.select(*_PAIR, "other").union(asked.select(*_PAIR, "subject"))
-    taken = (
-        elsewhere.join(members, ["other", "link"])
-        .groupBy("subject", *_CROWD)
-        .agg(F.count("*").alias("n_taken"), F.sum("value").alias("total_taken"))
-    )
-    crowds = members.groupBy(*_CROWD).agg(F.count("*").alias("size"), F.sum("value").alias("total"))
-    left_over = (
-        asked.join(anchors, "subject")
-        .join(crowds, ["link", "anchor"])
-        .join(taken, ["subject", *_CROWD], "left")
-        .fillna(0, ["n_taken", "total_taken"])
-        .where("size > n_taken")
-    )
-    terms = [f"{term} AS {name}" for name, term in sums.items()]
-    if k is None:
-        return left_over.selectExpr(
-            *_PAIR, "(total - total_taken) / (size - n_taken) AS value", "size - n_taken AS copies", *terms
-        )
-    return (
-        spread(left_over, *_PAIR)
-        .withColumn("position", each_bucket(F.least("size", F.col("n_taken") + k)))
-        .join(with_position(members, ["other"], _CROWD), [*_CROWD, "position"])
-        .join(elsewhere, [*_PAIR, "other"], "left_anti")
-        .selectExpr(*_PAIR, "other", "value", "1L AS copies", *terms)
-    )
-
-
-def _disjoint_rest(
-    profiles: Profiles, asked: DataFrame, weighted: DataFrame, measures: Sequence[Measure]
-) -> DataFrame:
-    """One row standing for all cells of the link whose subjects share nothing with the asking one.
-
-    It is the link's total less the overlapping cells and the pair's own, so nobody is compared.
-    """
-    weights = [
-        F.struct(F.lit(slot).alias("slot"), F.lit(measure.disjoint).alias("weight"))
-        for slot, measure in enumerate(measures)
-        if measure.disjoint is not None
-    ]
-    links = profiles.cells.groupBy("link").agg(F.count("*").alias("size"), F.sum("value").alias("total"))
-    overlapping = weighted.groupBy(*_PAIR, "slot").agg(
-        F.sum("copies").alias("n_taken"), F.sum(F.col("value") * F.col("copies")).alias("total_taken")
-    )
-    return (
-        asked.join(links, "link")
-        .join(profiles.cells.selectExpr(*_PAIR, "1 AS n_own", "value AS own"), _PAIR, "left")
-        .select("*", F.inline(F.array(*weights)))
-        .join(overlapping, [*_PAIR, "slot"], "left")
-        .fillna(0, ["n_taken", "total_taken", "n_own", "own"])
-        .withColumn("copies", F.expr("size - n_taken - n_own"))
-        .where("copies > 0")
-        .selectExpr(*_PAIR, "slot", "weight", "0 AS k", "copies", "(total - total_taken - own) / copies AS value")
-    )

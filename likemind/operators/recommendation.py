@@ -76,7 +76,8 @@ class Recommender:
         """Compute the similarities that ``users`` (by default all) need, and no others."""
         profiles = Profiles.of(cells, by, hot_degree=hot_degree)
         own_cells = cells if users is None else cells.join(users, "user", "left_semi")
-        similar = neighbours(profiles, measure, None if users is None else own_cells.select(by).toDF("subject"))
+        subjects = None if users is None else materialize(own_cells.select(by).toDF("subject").distinct())
+        similar = neighbours(profiles, measure, subjects)
         return cls.user_based(cells, similar) if by == "user" else cls.item_based(own_cells, materialize(similar))
 
     def scores(self) -> DataFrame:

@@ -27,7 +27,7 @@ from likemind.functions.scan import NOTHING, Excluded, Shard
 from likemind.functions.vectors import from_matrix, to_matrix
 from likemind.operators.ordering import top_per_group
 from likemind.operators.splits import lowest_hashes
-from likemind.session import concurrently, parallelism
+from likemind.session import concurrently, partitions_for
 from likemind.storage import materialize
 
 SHARD_ROWS = 131_072
@@ -212,7 +212,8 @@ class _Index:
         """For a row's region: its shards, the parts its queries are cut into and its first task. Then all tasks."""
         regions = range(max(self.shards) + 1)
         shards, visits = (np.array([counts.get(region, 0) for region in regions]) for counts in (self.shards, demand))
-        per_task = np.clip(math.ceil(visits @ shards / parallelism(self.points.sparkSession)), 1, _QUERIES_PER_TASK)
+        work = max(1, int(visits @ shards))
+        per_task = math.ceil(work / partitions_for(self.points.sparkSession, work, 1, _QUERIES_PER_TASK))
         parts = np.maximum(1, np.ceil(visits / per_task)).astype(int)
         tasks = shards * parts
 

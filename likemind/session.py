@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -24,14 +25,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions for a stage whose cost is far above the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of partitions for a stage that adaptive execution cannot size.
+
+    It is ``spark.sql.shuffle.partitions`` and at least one per core. Spark's default of 200 is meant
+    for a cluster, so a local session that leaves the setting open gets just one per core.
+    """
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, "1") if is_local(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(spark.sparkContext.defaultParallelism, int(configured))
 
 
 def partitions_for(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
-    """Partitions for an iterative fit: none above ``most`` rows, and no idle core while each gets ``fewest``."""
-    return max(1, min(parallelism(spark), math.ceil(rows / fewest)), math.ceil(rows / most))
+    """Partitions for costly tasks: none above ``most`` rows, and no idle core while each gets ``fewest``."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest)), math.ceil(rows / most))
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:

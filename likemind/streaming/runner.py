@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from likemind.session import SHUFFLE_PARTITIONS, parallelism
 from likemind.sources.output import Output
 from likemind.sources.upserts import UpsertTable
 
@@ -61,9 +62,10 @@ def run_streams(output: Output, interval: str | None, **writers: DataStreamWrite
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them as it starts."""
-    missing = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,8 +25,23 @@ def awkward_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, started ahead of their tests and several at a time, since each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
 @pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-def test_job_returns_what_its_sql_states(spark, request, folder, job, statement):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, statement))
+def test_job_returns_what_its_sql_states(results, request, folder, job, statement):
+    assert_same_rows(results[job, folder].result(), run_sql(request.getfixturevalue(folder), statement))
