@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 
-def shuffle_key(seed: int, *key: str) -> Column:
+def shuffle_key(seed: int | str, *key: str) -> Column:
     """The hexadecimal MD5 of ``seed:key1:key2...``. Sorting by it is a reproducible shuffle."""
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *(F.col(name).cast("string") for name in key)))
 

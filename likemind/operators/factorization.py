@@ -39,7 +39,7 @@ class Settings:
     """
 
     factors: int = 50
-    iterations: int = 8
+    iterations: int = 5
     penalty: float = 0.1
     seed: int = DEFAULT_SEED
     bias_damping: float = 3.0
@@ -47,6 +47,7 @@ class Settings:
 
 
 IMPLICIT_SETTINGS = Settings(factors=20, iterations=50, penalty=0.1)
+NONNEGATIVE_SETTINGS = Settings(factors=15, iterations=8, penalty=0.06)
 
 
 def fit_biased(cells: DataFrame, scale: Scale, settings: Settings = Settings()) -> FactorModel:
@@ -100,7 +101,7 @@ def fit_with_implicit_feedback(
     return _biased_model(users.join(user_biases, "user"), items, mean, scale)
 
 
-def fit_nonnegative(cells: DataFrame, settings: Settings = Settings(factors=15, penalty=0.06)) -> FactorModel:
+def fit_nonnegative(cells: DataFrame, settings: Settings = NONNEGATIVE_SETTINGS) -> FactorModel:
     """Factorise the observed cells into non-negative vectors, without a mean or biases."""
     return FactorModel(*_alternate(cells, settings, nonnegative=True))
 

@@ -174,7 +174,7 @@ class Recommender:
             .groupBy("user", "item")
             .agg(*(F.sum(name).alias(name) for name in ("total", "total_weight", "n_neighbours")))
             .join(longest, "user")
-            .join(materialize(offers), ["source", "item"], "left")
+            .join(offers, ["source", "item"], "left")
             .selectExpr(
                 "user",
                 "item",

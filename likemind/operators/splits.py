@@ -108,14 +108,15 @@ def sample_rows(frame: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame
     return hold_out(numbered, ["_row", "_copy"], n, seed).where("is_test").select(*columns)
 
 
-def lowest_hashes(frame: DataFrame, key: Sequence[str], n: int, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def small_sample(frame: DataFrame, key: Sequence[str], n: int, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A small reproducible sample of a table of ``n_rows``, such as a model needs for landmarks or thresholds.
 
     Hashes are uniform, so all but a few times ``n`` rows are ruled out before any are brought together.
     """
     ceiling = min(16**32 * (2 * n + 100) // max(n_rows, 1), 16**32 - 1)
-    shuffle = shuffle_key(seed, *key)
-    return frame.where(shuffle <= f"{ceiling:032x}").orderBy(shuffle).limit(n)
+    # A hash of its own: under the split's hash, training rows are exactly those without a low one.
+    hashed = frame.withColumn("_hash", shuffle_key(f"sample:{seed}", *key))
+    return hashed.where(F.col("_hash") <= f"{ceiling:032x}").orderBy("_hash").limit(n).drop("_hash")
 
 
 def _prefix_counts(hashed: DataFrame, limit: int) -> dict[str, list[tuple[str, int]]]:

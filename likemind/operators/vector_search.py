@@ -26,13 +26,15 @@ from likemind.functions.numeric import SCORE_UNIT, round_score
 from likemind.functions.scan import NOTHING, Excluded, Shard
 from likemind.functions.vectors import from_matrix, to_matrix
 from likemind.operators.ordering import top_per_group
-from likemind.operators.splits import lowest_hashes
+from likemind.operators.splits import small_sample
 from likemind.session import concurrently, partitions_for
 from likemind.storage import materialize
 
 SHARD_ROWS = 131_072
 MAX_REGIONS = 4_096
-_CLUSTERING_SAMPLE = 131_072
+# Regions come out uneven, so the average one is kept well below a shard.
+_REGIONS_PER_SHARD = 4
+_SAMPLE_PER_REGION = 64
 _CALIBRATION_SAMPLE = 256
 _QUERIES_PER_TASK = 65_536
 _QUERIES_PER_SCAN = 8_192
@@ -72,7 +74,7 @@ def nearest(
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query"], [round_score(F.col("score")).desc(), "point"], k)
 
-    sample = lowest_hashes(unbounded, ["query"], _CALIBRATION_SAMPLE, n_queries)
+    sample = small_sample(unbounded, ["query"], _CALIBRATION_SAMPLE, n_queries)
     probes = index.probes_for(sample, k, schema, recall) if recall < 1 and n_queries else None
     at_home = materialize(best(search(index.route(unbounded, home=True, away=False))))
     floors = at_home.where(F.col("rank") == k).select("query", round_score(F.col("score")).alias("floor"))
@@ -129,8 +131,9 @@ class _Index:
     def build(cls, points: DataFrame, n_points: int, geometry: Geometry, shard_rows: int) -> "_Index":
         if n_points <= shard_rows:
             return cls(points.withColumn("region", F.lit(0)), geometry, {0: 1})
-        sample = to_matrix(lowest_hashes(points, ["point"], _CLUSTERING_SAMPLE, n_points).toArrow()["vector"])
-        partition = Partition.fit(geometry, sample, min(MAX_REGIONS, math.ceil(2 * n_points / shard_rows)))
+        n_regions = min(MAX_REGIONS, math.ceil(_REGIONS_PER_SHARD * n_points / shard_rows))
+        sample = small_sample(points, ["point"], _SAMPLE_PER_REGION * n_regions, n_points)
+        partition = Partition.fit(geometry, to_matrix(sample.toArrow()["vector"]), n_regions)
 
         @F.arrow_udf("region int, extent array<double>")
         def place(vectors: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ supported AS (
     SELECT *, count(*) OVER (PARTITION BY u) AS user_ratings, count(*) OVER (PARTITION BY i) AS book_ratings
     FROM books QUALIFY user_ratings >= 10 AND book_ratings >= 10
 )"""
-_CELLS = f"{_SUPPORTED},\ncells AS (SELECT u, i, avg(r) AS r FROM supported GROUP BY u, i)"
+SUPPORTED_CELLS = f"{_SUPPORTED},\ncells AS (SELECT u, i, avg(r) AS r FROM supported GROUP BY u, i)"
 
 BOOK_RATINGS_INGEST = f"""
 WITH {BOOK_ROWS}
@@ -45,9 +45,9 @@ WITH {_SUPPORTED}
 SELECT line_no, u AS user_id, i AS isbn, r AS rating, user_ratings, book_ratings FROM supported"""
 
 BOOK_ITEM_SIMILARITIES = f"""
-WITH {_CELLS}
+WITH {SUPPORTED_CELLS}
 SELECT a AS isbn, b AS similar_isbn, n_common, euclid_squared AS similarity FROM ({pairs("cells", "i")}) WHERE a <> b"""
 
-BOOK_METHOD_COMPARISON = f"WITH {_CELLS}, {method_comparison()}"
+BOOK_METHOD_COMPARISON = f"WITH {SUPPORTED_CELLS}, {method_comparison()}"
 
-BOOK_KNN_EVALUATION = f"WITH {_CELLS}, {item_knn_evaluation('isbn')}"
+BOOK_KNN_EVALUATION = f"WITH {SUPPORTED_CELLS}, {item_knn_evaluation('isbn')}"

@@ -1,12 +1,12 @@
 """What the jobs in :mod:`likemind.plans.images` return, in DuckDB SQL."""
 
 _IN_RANGE = "len(list_filter(pixels, lambda x: x BETWEEN 0 AND 255)) = len(pixels)"
-_SOUND = f"""
+SOUND = f"""
 sound AS MATERIALIZED (
     SELECT image_id, split_name, class_id, list_transform(pixels, lambda x: x::DOUBLE / 255) AS v FROM labelled_images
     WHERE height = 32 AND width = 32 AND channels = 3 AND len(pixels) = 3072 AND {_IN_RANGE}
 )"""
-_SCORED = f"""{_SOUND},
+_SCORED = f"""{SOUND},
 scores AS (
     SELECT image_id, c.class_id, class_name, bias::DOUBLE + list_dot_product(v, weights::DOUBLE[]) AS score
     FROM sound, image_classes c
@@ -27,7 +27,7 @@ SELECT split_name, height, width, channels, count(*) AS n_images, count(DISTINCT
 FROM labelled_images GROUP BY ALL"""
 
 IMAGE_TENSOR_PREPARATION = f"""
-WITH {_SOUND},
+WITH {SOUND},
 encodings AS (
     SELECT a.class_id, list((a.class_id = b.class_id)::INT ORDER BY b.class_id) AS one_hot
     FROM image_classes a, image_classes b GROUP BY a.class_id

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from likemind.functions.hashing import DEFAULT_SEED
 from likemind.functions.numeric import Scale
 from likemind.operators.factor_model import FactorModel
-from likemind.operators.factorization import Settings, fit_biased, fit_nonnegative, fit_with_implicit_feedback
+from likemind.operators.factorization import (
+    NONNEGATIVE_SETTINGS,
+    Settings,
+    fit_biased,
+    fit_nonnegative,
+    fit_with_implicit_feedback,
+)
 from likemind.operators.splits import TestSize, assign_folds, cross_validate
 from likemind.plans.common import CELL, TEST_SHARE, Targets, evaluate_factors, split_cells, target_users
 from likemind.plans.movie_ratings import MOVIE_SCALE, as_movies, read_cells
@@ -88,11 +94,11 @@ def movie_implicit_feedback_factors(
 
 
 def movie_nonnegative_factors(
-    spark: SparkSession, data_dir: str, *, factors: int = 15, penalty: float = 0.06, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, settings: Settings = NONNEGATIVE_SETTINGS
 ) -> DataFrame:
     """Factorise the ratings into non-negative vectors, whose parts can be read as additive tastes."""
     cells = materialize(read_cells(spark, data_dir))
-    return _entities(fit_nonnegative(cells, Settings(factors, penalty=penalty, seed=seed)), cells, "factors")
+    return _entities(fit_nonnegative(cells, settings), cells, "factors")
 
 
 def _entities(model: FactorModel, cells: DataFrame, *columns) -> DataFrame:

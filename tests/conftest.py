@@ -1,10 +1,12 @@
 """One local Spark session for all tests, and the folders that hold the sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from likemind.session import build_session
+from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +14,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
@@ -38,6 +39,29 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    awkward_tables.write_all(folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Futures of a module's selected ``job`` and ``folder`` parameters, run several at a time to use idle cores."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(job, folder):
+        return job(spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     """An empty data folder for tables that a test makes."""

@@ -2,12 +2,10 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from likemind.cli import find_jobs
-from tests import awkward_tables
 from tests.support import assert_same_rows, run_sql
 
 
@@ -18,29 +16,6 @@ def stated_jobs():
             yield pytest.param(job, getattr(importlib.import_module(module), name.upper()), id=name)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("awkward"))
-    awkward_tables.write_all(folder)
-    return folder
-
-
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected jobs, started ahead of their tests and several at a time, since each leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def run(job, data_dir):
-        return job(spark, data_dir).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
 @pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
 def test_job_returns_what_its_sql_states(results, request, folder, job, statement):

@@ -15,7 +15,7 @@ from likemind.plans.movie_neighbours import merge_rating_delivery
 from tests import brute_force
 from tests.support import assert_same_rows, cells_of, frame, rows, write_table
 
-# The textbook example of eight critics and six films; None is a film not rated.
+# The textbook example of critics and films, with a newcomer who shares no film with Toby. None is not rated.
 FILMS = ("lady", "snakes", "luck", "superman", "dupree", "night")
 CRITICS = {
     "Rose": (2.5, 3.5, 3.0, 3.5, 2.5, 3.0),
@@ -25,7 +25,7 @@ CRITICS = {
     "LaSalle": (3.0, 4.0, 2.0, 3.0, 2.0, 3.0),
     "Matthews": (3.0, 4.0, None, 5.0, 3.5, 3.0),
     "Toby": (None, 4.5, None, 4.0, 1.0, None),
-    "Barry": (3.0, None, 2.0, None, None, 1.0),
+    "Newcomer": (3.0, None, 2.0, None, None, 1.0),
 }
 LOPSIDED = brute_force.lopsided_cells()
 # At this degree the blockbusters and heavy users of LOPSIDED count as hot.
