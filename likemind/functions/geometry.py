@@ -77,7 +77,7 @@ class DotProduct:
         directions, lengths = _polar(queries)
         opening, cosine = extents[:, :1], _polar(centres)[0] @ directions.T
         # The sine is rounded up, which keeps the bound safe where the cosine has lost its last digits.
-        to_rim = cosine * np.cos(opening) + np.sqrt(1 + 1e-14 - cosine * cosine) * np.sin(opening)
+        to_rim = cosine * np.cos(opening) + np.sqrt(np.abs(1 - cosine * cosine) + 1e-14) * np.sin(opening)
         nearest = np.where(cosine >= np.cos(opening), 1, np.maximum(to_rim, 0))
         return np.clip(nearest * extents[:, 1:] * lengths, self.low, self.high)
 

@@ -11,7 +11,7 @@ from likemind.operators.splits import TestSize, assign_folds, hold_out, sample_r
 from likemind.plans.common import CELL, TEST_SHARE
 from likemind.sources.delimited import read_csv, write_csv
 from likemind.sources.output import Output
-from likemind.sources.tables import read_table
+from likemind.sources.tables import SCHEMAS, read_table
 from likemind.storage import materialize
 
 MOVIE_SCALE = (1.0, 5.0)
@@ -45,7 +45,7 @@ def load_rating_files(
 
     Usable rows become the table ``ratings``; the others go to ``quarantine`` with the reason.
     """
-    rows = read_csv(spark, csv_dir, "user bigint, item bigint, rating double")
+    rows = as_ratings(read_csv(spark, csv_dir, SCHEMAS["movie_ratings"]))
     rating = F.when(~F.isnan("rating"), F.col("rating")).alias("rating")
     checked = materialize(as_movies(rows.select(*CELL, rating, rating_status(scale).alias("status"))))
     is_ok = F.col("status") == "ok"

@@ -13,11 +13,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark would write milliseconds only.
+_FULL_PRECISION = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write or replace a folder of CSV files. NULL becomes an empty field and empty text ``""``."""
-    frame.write.mode("overwrite").options(**_DIALECT).csv(path)
+    frame.write.mode("overwrite").options(**_DIALECT, **_FULL_PRECISION).csv(path)
 
 
 def read_csv(

@@ -38,8 +38,8 @@ def draw(count: int, *choices) -> list[tuple]:
 
 def movie_ratings():
     stars = [1.0, 2.0, 2.5, 3.0, 3.0, 4.0, 4.0, 4.5, 5.0, 5.0, None, nan, inf, 0.5]
-    constant_rater, loner = [(77, item, 3.0) for item in (1, 2, 3)], [(78, 999, 5.0)]
-    return draw(170, [*IDS, None], [*IDS, 7, 8, None], stars, [*TIMES, None]) + constant_rater + loner
+    constant_rater, loner, blank = [(77, item, 3.0) for item in (1, 2, 3)], [(78, 999, 5.0)], [()]
+    return draw(170, [*IDS, None], [*IDS, 7, 8, None], stars, [*TIMES, None]) + constant_rater + loner + blank
 
 
 def rating_requests():

@@ -1,13 +1,22 @@
 """The command line, job options, and the shape of the plans that jobs hand to Spark."""
 
 import re
+import threading
 
 import pytest
 
 from likemind.cli import build_parser, find_jobs, main
 from likemind.operators.ratings import with_mean
-from likemind.plans import articles, movie_neighbours, movie_ratings, movie_requests, saved_models, scores
-from tests.support import rows
+from likemind.plans import (
+    articles,
+    movie_factors,
+    movie_neighbours,
+    movie_ratings,
+    movie_requests,
+    saved_models,
+    scores,
+)
+from tests.support import assert_same_rows, rows
 
 
 def plan_of(result, capsys) -> str:
@@ -78,3 +87,24 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, capsys, configu
     result = with_mean(spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS user", "rand(1) AS rating"))
     assert len(result.collect()) == 30_000
     assert "skew=true" in plan_of(result, capsys)
+
+
+@pytest.mark.parametrize("job", [movie_ratings.movie_train_test_split, movie_factors.movie_nonnegative_factors])
+def test_jobs_survive_the_loss_of_everything_an_executor_holds(spark, tiny_dir, job):
+    context, finished = spark.sparkContext._jsc, threading.Event()
+    environment = context.sc().env()
+
+    def lose_shuffle_output_and_cached_blocks():
+        while not finished.wait(0.7):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+
+    undisturbed = job(spark, tiny_dir).toArrow()
+    losses = threading.Thread(target=lose_shuffle_output_and_cached_blocks)
+    losses.start()
+    try:
+        assert_same_rows(job(spark, tiny_dir), undisturbed)
+    finally:
+        finished.set()
+        losses.join()

@@ -26,6 +26,12 @@ def test_any_text_survives_a_trip_through_csv(spark, output_dir):
     assert rows(read_csv(spark, output_dir, table.schema, multi_line=True)) == rows(table)
 
 
+def test_microseconds_decide_which_title_came_first(spark, data_dir):
+    shares = [(1, "CONTENT SHARED", datetime(2024, 1, 1, microsecond=n), title) for n, title in enumerate("za", 1)]
+    write_table(data_dir, "article_shares", shares)
+    assert rows(articles.article_catalogue_ingest(spark, data_dir)) == [(1, "z", 2, 2, None)]
+
+
 def test_rating_files_are_read_by_position_and_bad_rows_are_set_aside(spark, data_dir, output_dir):
     # Made-up file with deliberately broken rows.
     Path(data_dir, "a.csv").write_text("who,what,stars,when\n9007199254740993,2,4.5,x\n,2,3\n1,2,NaN\n1,2,7\nx,2,3\n")
