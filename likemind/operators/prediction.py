@@ -53,7 +53,7 @@ def predict_grid(
     return (
         pairs.select("*", F.posexplode(names).alias("slot", "measure"))
         .withColumn("k", each_k)
-        .join(means, ["user", "item", "slot", "k"], "left")
+        .join(materialize(means), ["user", "item", "slot", "k"], "left")
         .select(*pairs.columns, "measure", "k", "prediction", F.zeroifnull("n_neighbours").alias("n_neighbours"))
     )
 
@@ -100,7 +100,7 @@ def predict_normalised(
     normalised = materialize(
         cells.join(levels, by).selectExpr("user", "item", "rating", "(rating - mean) / deviation AS offset")
     )
-    links = cells.select(opposite(by)).distinct().withColumn("has_cells", F.lit(True))
+    links = materialize(cells.select(opposite(by)).distinct()).withColumn("has_cells", F.lit(True))
     impossible = F.col("mean").isNull() | F.col("has_cells").isNull()
     restored = clip(F.col("mean") + F.col("deviation") * F.zeroifnull("prediction"), scale)
     return (
