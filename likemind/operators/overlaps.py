@@ -130,12 +130,14 @@ def similarities(
     subjects: DataFrame | None = None,
     *,
     min_common: int = 1,
+    skip_anchors: bool = False,
 ) -> DataFrame:
     """``subject``, ``other``, ``n_common`` and one column per measure, for every overlapping pair.
 
     Pairs come in both orders, and each subject with itself. Half of them are computed and mirrored.
+    ``skip_anchors`` leaves out the pairs that share only their anchor.
     """
-    sums = profiles.overlap_sums(required_sums(measures), subjects, skip_anchors=min_common > 1)
+    sums = profiles.overlap_sums(required_sums(measures), subjects, skip_anchors=skip_anchors or min_common > 1)
     values = sums.where(F.col("n_common") >= min_common).select(
         "subject", "other", "n_common", *(measure.value().alias(measure.name) for measure in measures)
     )

@@ -4,7 +4,7 @@ Both orientations are a product of two sparse tables. A user draws on *sources*
 the items the user rated), and each source *offers* items (its ratings, or its similar items).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import SCORE_UNIT, round_score
 from likemind.functions.similarity import AggregateMeasure, Measure
+from likemind.operators.crowds import sources_and_offers
 from likemind.operators.matrix import unrated_pairs
 from likemind.operators.ordering import top_per_group, with_position
 from likemind.operators.overlaps import HOT_DEGREE, Profiles, neighbours
@@ -26,11 +27,11 @@ LONG_LIST = 4_096
 class Recommender:
     """Scores are weighted means over the paths from a user through a source to an item.
 
-    A path weighs ``trust * weight`` and is worth ``base + value``.
+    A path weighs ``trust * weight``, is worth ``base + value`` and stands for ``counts * size`` neighbours.
 
     Attributes:
-        sources: ``(user, source, trust, base)``.
-        offers: ``(source, item, weight, value)``.
+        sources: ``(user, source, trust, base, counts)``.
+        offers: ``(source, item, weight, value, size)``.
         seen: The ``(user, item)`` pairs that are never recommended.
         long_list: The length beyond which a user's sources or a source's offers count as skewed.
     """
@@ -41,27 +42,35 @@ class Recommender:
     long_list: int = LONG_LIST
 
     @classmethod
-    def user_based(cls, cells: DataFrame, user_neighbours: DataFrame, *, centred: bool = False) -> "Recommender":
-        """Average the ratings of all positively similar users.
+    def user_based(
+        cls, profiles: Profiles, measure: Measure | AggregateMeasure, subjects: DataFrame | None = None
+    ) -> "Recommender":
+        """Average the values in the profiles of all positively similar users."""
+        seen = profiles.cells.selectExpr("subject AS user", "link AS item")
+        if profiles.hot_links is not None and isinstance(measure, Measure) and measure.min_common == 1:
+            return cls(*sources_and_offers(profiles, measure, subjects), seen)
+        similar = materialize(neighbours(profiles, measure, subjects).where("similarity > 0").drop("n_common"))
+        sources = similar.toDF("user", "source", "trust").selectExpr("*", "0D AS base", "1 AS counts")
+        offers = profiles.cells.selectExpr("subject AS source", "link AS item", "1Y AS weight", "value", "1Y AS size")
+        return cls(sources, offers, seen)
 
-        With ``centred``, each user's mean is taken off their ratings and the target's is added back.
-        """
-        sources = user_neighbours.where("similarity > 0").selectExpr(
-            "subject AS user", "other AS source", "similarity AS trust"
-        )
-        if centred:
-            means = materialize(cells.groupBy("user").agg(F.avg("rating").alias("base")))
-            sources, levelled = sources.join(means, "user"), cells.join(means, "user")
-        else:
-            sources, levelled = (rows.withColumn("base", F.lit(0.0)) for rows in (sources, cells))
-        offers = levelled.selectExpr("user AS source", "item", "1D AS weight", "rating - base AS value")
-        return cls(materialize(sources), offers, cells.select("user", "item"))
+    @classmethod
+    def mean_centred(
+        cls, cells: DataFrame, measure: Measure | AggregateMeasure, hot_degree: int = HOT_DEGREE
+    ) -> "Recommender":
+        """Average how far similar users rated an item from their own means, and add the target user's mean."""
+        means = materialize(cells.groupBy("user").agg(F.avg("rating").alias("base")))
+        centred = materialize(cells.join(means, "user").withColumn("offset", F.col("rating") - F.col("base")))
+        offsets = cls.user_based(Profiles.of(centred, "user", "offset", hot_degree), measure)
+        return replace(offsets, sources=offsets.sources.drop("base").join(means, "user"))
 
     @classmethod
     def item_based(cls, cells: DataFrame, item_neighbours: DataFrame) -> "Recommender":
         """Average each user's own ``cells`` under a stored similarity table. Negative similarities count."""
-        sources = cells.selectExpr("user", "item AS source", "1D AS trust", "rating AS base")
-        offers = item_neighbours.selectExpr("subject AS source", "other AS item", "similarity AS weight", "0D AS value")
+        sources = cells.selectExpr("user", "item AS source", "1D AS trust", "rating AS base", "1 AS counts")
+        offers = item_neighbours.selectExpr(
+            "subject AS source", "other AS item", "similarity AS weight", "0Y AS value", "1Y AS size"
+        )
         return cls(sources, offers, cells.select("user", "item"))
 
     @classmethod
@@ -77,8 +86,9 @@ class Recommender:
         profiles = Profiles.of(cells, by, hot_degree=hot_degree)
         own_cells = cells if users is None else cells.join(users, "user", "left_semi")
         subjects = None if users is None else materialize(own_cells.select(by).toDF("subject").distinct())
-        similar = neighbours(profiles, measure, subjects)
-        return cls.user_based(cells, similar) if by == "user" else cls.item_based(own_cells, materialize(similar))
+        if by == "user":
+            return cls.user_based(profiles, measure, subjects)
+        return cls.item_based(own_cells, materialize(neighbours(profiles, measure, subjects)))
 
     def scores(self) -> DataFrame:
         """``(user, item, score, n_neighbours)`` for every unseen item that some path reaches."""
@@ -94,7 +104,7 @@ class Recommender:
         longest = materialize(
             self.sources.join(long_sources, "source")
             .groupBy("user")
-            .agg(F.max(F.struct("length", "source", "trust", "base")).alias("longest"))
+            .agg(F.max(F.struct("length", "source", "trust", "base", "counts")).alias("longest"))
             .select("user", "longest.*")
         )
         unaffected = self._path_sums(self.sources.join(longest, "user", "left_anti"), lists, heavy_users)
@@ -122,8 +132,9 @@ class Recommender:
         return materialize(
             spread(offers, *key)
             .groupBy(*key)
-            .agg(F.collect_list(F.struct("item", "weight", "value")).alias("list"))
-            .selectExpr("source", "list.item AS items", "list.weight AS weights", "list.value AS worths")
+            .agg(F.collect_list(F.struct("item", "weight", "value", "size")).alias("list"))
+            .select("source", "list.item", "list.weight", "list.value", "list.size")
+            .toDF("source", "items", "weights", "values", "sizes")
         )
 
     @staticmethod
@@ -141,12 +152,12 @@ class Recommender:
         return (
             spread(spread(sources, *home).join(lists, "source"), *home)
             .sortWithinPartitions("user")
-            .select("user", "trust", "base", "weights", "worths", F.posexplode("items").alias("i", "item"))
+            .select("*", F.posexplode("items").alias("i", "item"))
             .groupBy("user", "item")
             .agg(
-                F.expr("sum(trust * weights[i] * (base + worths[i])) AS total"),
+                F.expr("sum(trust * weights[i] * (base + `values`[i])) AS total"),
                 F.expr("sum(trust * weights[i]) AS total_weight"),
-                F.count("*").alias("n_neighbours"),
+                F.expr("sum(counts * sizes[i]) AS n_neighbours"),
             )
         )
 
@@ -180,7 +191,7 @@ class Recommender:
                 "item",
                 "total + coalesce(trust * weight * (base + value), 0) AS total",
                 "total_weight + coalesce(trust * weight, 0) AS total_weight",
-                "n_neighbours + int(weight IS NOT NULL) AS n_neighbours",
+                "n_neighbours + coalesce(counts * size, 0) AS n_neighbours",
             )
         )
 

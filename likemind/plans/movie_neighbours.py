@@ -60,9 +60,8 @@ def movie_mean_centered_recommendations(
     spark: SparkSession, data_dir: str, *, measure: str | Measure = "pearson", n: int = 10
 ) -> DataFrame:
     """Recommend by how far like-minded users rated a movie above their own mean; scores may leave the scale."""
-    cells = materialize(read_cells(spark, data_dir))
-    similar = neighbours(Profiles.of(cells, "user"), get_measure(measure).rounded())
-    return as_movies(Recommender.user_based(cells, similar, centred=True).top(n).drop("n_neighbours"))
+    recommender = Recommender.mean_centred(materialize(read_cells(spark, data_dir)), get_measure(measure).rounded())
+    return as_movies(recommender.top(n).drop("n_neighbours"))
 
 
 def movie_recommendation_overlap(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:

@@ -62,7 +62,7 @@ def test_textbook_recommendations(spark, critics, by, measure, expected):
 
 
 def test_textbook_recommendations_from_centred_ratings(critics):
-    recommender = Recommender.user_based(critics, neighbours(Profiles.of(critics, "user"), PEARSON), centred=True)
+    recommender = Recommender.mean_centred(critics, PEARSON)
     scores = dict(recommender.top(5).where("user = 'Toby'").select("item", "score").collect())
     assert scores == pytest.approx({"night": 3.293360, "lady": 2.862307, "luck": 2.576052}, abs=1e-6)
 
@@ -125,6 +125,18 @@ def test_raters_of_a_blockbuster_are_not_paired_through_it(spark):
     assert joined.count() == 3 * users
 
 
+def test_centred_recommendations_do_not_depend_on_what_counts_as_hot(lopsided):
+    anchored = replace(Recommender.mean_centred(lopsided, MSD.rounded(), LOW_DEGREE), long_list=5)
+    assert_same_rows(anchored.top(3), Recommender.mean_centred(lopsided, MSD.rounded()).top(3))
+
+
+def test_target_users_get_the_same_recommendations_through_a_crowd(spark, lopsided):
+    targets = frame(spark, "user long", [(0,), (5,), (17,), (90,)])
+    found = rows(Recommender.fit(lopsided, "user", COSINE.rounded(), targets, LOW_DEGREE).top(4))
+    expected = [row for row in brute_force.recommend(LOPSIDED, "user", "cosine", 4) if row[0] in (0, 5, 17, 90)]
+    assert found == [pytest.approx(row, abs=2e-9) for row in expected]
+
+
 def test_undefined_similarities_are_null(spark):
     cells = {(1, 1): 10 / 3, (1, 2): 10 / 3, (1, 3): 10 / 3, (2, 1): 1.0, (2, 2): 2.0, (2, 3): 4.0, (3, 1): 0.0}
     found = similarities(Profiles.of(cells_of(spark, cells), "user"), [PEARSON, COSINE]).where("subject < other")
