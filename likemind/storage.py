@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from likemind.session import is_local
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,14 +41,34 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     This cuts the lineage and gives the planner a measured size, so Spark broadcasts the table only
     if it really is small. It also matters for skew: adaptive execution splits a hot key in a join
     with a stored table, but not in a join with an aggregation on that key. The scratch table is
-    removed when the application ends.
+    removed by :func:`release`, or else when the application ends.
     """
     spark = frame.sparkSession
     scratch = new_folder(spark, "scratch")
     frame.write.option(_SUCCESS_MARKER, "false").parquet(scratch, partitionBy=list(partition_by) or None)
     filesystem, path = _locate(spark, scratch)
     filesystem.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(scratch)
+    stored = spark.read.schema(frame.schema).parquet(scratch)
+    _scratch_folders[stored] = scratch
+    return stored
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows."""
+    stored = materialize(frame)
+    return stored, stored.count()
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the scratch tables behind results of :func:`materialize`, which nothing may read again.
+
+    Any other DataFrame is left alone.
+    """
+    for frame in frames:
+        if scratch := _scratch_folders.pop(frame, None):
+            filesystem, path = _locate(frame.sparkSession, scratch)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -61,6 +83,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of a location as Spark understands it."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString()
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether Spark finished writing the table in this folder."""
     return exists(spark, f"{table}/_SUCCESS")
