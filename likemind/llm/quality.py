@@ -23,6 +23,7 @@ from likemind.llm.arrays import (
     flat_lists,
     list_array,
     owners,
+    ranges,
     slices,
     sums,
     text_slices,
@@ -47,11 +48,12 @@ _SHAPES = bytes.maketrans(
 class Features:
     """N-grams of up to ``words`` words and of up to ``shapes`` word shapes, hashed into ``2 ** bits`` places.
 
-    The shape of ``Hello,`` is ``Aa,``. It also tells whether the word repeats the one before it.
+    The shape of ``Hello,`` is ``Aa,``. It also counts how often, up to ``repeats``, the word has just occurred.
     """
 
     words: int = 2
     shapes: int = 4
+    repeats: int = 16
     bits: int = 20
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,14 +63,15 @@ class Features:
         classes = np.frombuffer(words.data.tobytes().translate(_SHAPES), np.uint8)
         in_run = (classes == ord("a")) | (classes == ord("A")) | (classes == ord("0"))
         shapes = Words(classes[changes(classes) | ~in_run], words.first)
-        shape_hashes = ~np.take(*shapes.hashed()) + (changes(word_hashes) | changes(owner))
+        run_lengths = np.diff(np.flatnonzero(changes(word_hashes) | changes(owner)), append=len(owner))
+        shape_hashes = ~np.take(*shapes.hashed()) + np.minimum(ranges(0, run_lengths), self.repeats).view(np.uint64)
         grams = [*self._grams(word_hashes, owner, self.words), *self._grams(shape_hashes, owner, self.shapes)]
         return distinct_per_owner(*map(np.concatenate, zip(*grams)), len(texts))
 
     def _grams(self, hashes: np.ndarray, owner: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         gram = np.zeros_like(hashes)
-        for skipped in range(min(longest, len(hashes))):
-            gram = gram[: len(hashes) - skipped]
+        for skipped in range(longest):
+            gram = gram[: len(hashes[skipped:])]
             gram = (gram ^ gram >> 29 ^ hashes[skipped:]) * _GOLDEN_RATIO
             in_one_text = owner[: len(gram)] == owner[skipped:]
             yield owner[skipped:][in_one_text], (gram[in_one_text] >> 64 - self.bits).view(np.int64)
