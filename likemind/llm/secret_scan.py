@@ -93,7 +93,7 @@ def scan_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
 class _Scanner:
     def __init__(self, novelty: Novelty):
         self.novelty = novelty
-        self.candidates = re.compile(rf"[A-Za-z0-9][A-Za-z0-9+/_.~!#$%^&*-]{{{novelty.min_length - 2},}}[\w+/-]=*", re.A)
+        self.candidates = re.compile(rf"[\w+/][\w+/.~!#$%^&*-]{{{novelty.min_length - 2},}}[\w+/-]=*", re.ASCII)
         spellings = (f"{word.title()}_{word}_{word.upper()}_-{word}-" for word in novelty.identifiers)
         self.identifiers = "".join(spellings).encode()
 

@@ -7,9 +7,16 @@ variants finds every link, and the full distance verifies it.
 What is joined are blocks: the fingerprints that share a segment's value, at most about ``block_size`` of
 them. A crowd of near copies therefore becomes many small tasks, and each task passes on only as many
 links as keep its fingerprints connected.
+
+A segment has only about 21 bits, so in a very large corpus many fingerprints share its value by chance.
+The key is then lengthened: the bits outside the segment are cut into d + g pieces, of which g must be equal
+in a linked pair, and there is one table for each choice of g *guard* pieces. This never changes the links.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +30,24 @@ from likemind.llm.arrays import Words, bounds_of, flat_lists, owners, ranges, sl
 from likemind.llm.components import TASK_EDGES, connected_components, gather, lowest_linked
 from likemind.llm.documents import ROW_KEY, keep_rows, row_key, whole_text
 from likemind.session import spread
-from likemind.storage import materialize
+from likemind.storage import materialize, materialize_counted
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_SIZE = 768
 _SEED = 42
+_CHANCE_MEMBERS = 64
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
+class _Table(NamedTuple):
+    """A key made of the bits in ``mask``, of which those from ``low`` up to ``high`` may be the wildcard."""
+
+    low: int
+    high: int
+    mask: int
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(row_key, fingerprint)`` for every row: the bits that are set in over half of its shingles' hashes.
 
@@ -48,9 +64,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select(row_key(), whole_text()).mapInArrow(fingerprint, f"row_key {ROW_KEY}, fingerprint bigint")
 
 
-def spanning_links(values: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Edges ``(a, b)`` that connect the values of ``fingerprint`` just as all pairs within ``max_distance`` do."""
-    blocks = _blocks(materialize(values.select("fingerprint").distinct()), max_distance // 2 + 1, block_size)
+def spanning_links(
+    values: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE, guards: int | None = None
+) -> DataFrame:
+    """Edges ``(a, b)`` that connect the values of ``fingerprint`` just as all pairs within ``max_distance`` do.
+
+    Unless ``guards`` says otherwise, keys get as many guard pieces as keep chance collisions rare.
+    """
+    distinct, count = materialize_counted(values.select("fingerprint").distinct())
+    tables = _tables(max_distance, guards_for(count, max_distance) if guards is None else guards)
+    blocks = _blocks(distinct, tables, block_size)
     members = blocks.select("block", "members")
     pairs = (
         _block_pairs(blocks, max_distance)
@@ -61,6 +84,13 @@ def spanning_links(values: DataFrame, max_distance: int = MAX_DISTANCE, block_si
     return tasks.mapInArrow(lambda batches: _verify(batches, max_distance), "a bigint, b bigint").distinct()
 
 
+def guards_for(n_fingerprints: int, max_distance: int) -> int:
+    """The fewest guard pieces, up to three, under which random fingerprints make small blocks."""
+    needed_bits = math.log2(max(1, n_fingerprints) / _CHANCE_MEMBERS)
+    shortest_keys = (min(table.mask.bit_count() for table in _tables(max_distance, guards)) for guards in range(3))
+    return next((guards for guards, bits in enumerate(shortest_keys) if bits >= needed_bits), 3)
+
+
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -109,23 +139,33 @@ def _majority_bits(hashes: np.ndarray, n_shingles: np.ndarray) -> np.ndarray:
     return np.packbits(2 * np.hstack(votes) > n_shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _blocks(distinct: DataFrame, n_segments: int, block_size: int) -> DataFrame:
+def _tables(max_distance: int, guards: int) -> list[_Table]:
+    tables = []
+    for segment in np.array_split(np.arange(64), max_distance // 2 + 1):
+        pieces = np.array_split(np.setdiff1d(np.arange(64), segment), max(1, max_distance + guards))
+        for chosen in combinations(pieces, guards):
+            mask = sum(1 << bit for bit in np.concatenate([segment, *chosen]).tolist())
+            tables.append(_Table(int(segment[0]), int(segment[-1]) + 1, mask))
+    return tables
+
+
+def _blocks(distinct: DataFrame, tables: list[_Table], block_size: int) -> DataFrame:
     """The ``members`` of each block, with the bits that are set in ``all`` and in ``any`` of them."""
-    cuts = [64 * number // n_segments for number in range(n_segments + 1)]
-    segments = [
+    keys = [
         F.struct(
-            F.lit(low).alias("segment"),
-            F.lit(high - low).alias("width"),
-            F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("value"),
+            F.lit(number).alias("table"),
+            F.lit(low).alias("low"),
+            F.lit(high).alias("high"),
+            F.col("fingerprint").bitwiseAND(int(np.uint64(mask).view(np.int64))).alias("value"),
         )
-        for low, high in zip(cuts, cuts[1:])
+        for number, (low, high, mask) in enumerate(tables)
     ]
-    cut = distinct.select("fingerprint", F.inline(F.array(*segments)))
-    crowded = materialize(cut.groupBy("segment", "value").count().where(F.col("count") > block_size))
+    keyed = distinct.select("fingerprint", F.inline(F.array(*keys)))
+    crowded = materialize(keyed.groupBy("table", "value").count().where(F.col("count") > block_size))
     tile = hash_bucket(F.ceil(F.coalesce("count", F.lit(1)) / block_size), "fingerprint")
     return materialize(
-        cut.join(crowded, ["segment", "value"], "left")
-        .groupBy("segment", "width", "value", tile.alias("tile"))
+        keyed.join(crowded, ["table", "value"], "left")
+        .groupBy("table", "low", "high", "value", tile.alias("tile"))
         .agg(
             F.collect_list("fingerprint").alias("members"),
             F.bit_and("fingerprint").alias("all"),
@@ -138,29 +178,22 @@ def _blocks(distinct: DataFrame, n_segments: int, block_size: int) -> DataFrame:
 def _block_pairs(blocks: DataFrame, max_distance: int) -> DataFrame:
     """Each pair of blocks whose values are equal or one bit apart, once, unless no two members can be close.
 
-    A variant is the segment's value with one bit blanked. Blocks that had a 0 there meet those that had a 1.
-    Blocks of equal value meet under one more variant, whose wildcard lies just outside the segment.
+    A variant is the value with one bit of the segment blanked. Blocks that had a 0 there meet those that had
+    a 1. Blocks of equal value meet under one more variant, whose wildcard lies just outside the segment.
     """
-    bit, is_outside = F.expr("shiftleft(1L, wildcard)"), F.col("wildcard") == F.col("width")
-    variants = blocks.withColumn("wildcard", F.explode(F.sequence(F.lit(0), "width"))).withColumn(
-        "variant", F.when(is_outside, F.col("value")).otherwise(F.col("value").bitwiseAND(F.bitwise_not(bit)))
+    variants = blocks.selectExpr("*", "explode(sequence(low, high)) AS wildcard").selectExpr(
+        "*", "if(wildcard = high, value, value & ~shiftleft(1L, wildcard)) AS variant", "wildcard = high AS is_exact"
     )
-    key, had_one = ["segment", "wildcard", "variant"], F.col("variant") != F.col("value")
+    key = ["table", "wildcard", "variant"]
     left, right = (
-        variants.where(belongs).select(*key, *(F.col(name).alias(f"{side}_{name}") for name in ("block", "all", "any")))
-        for side, belongs in (("left", ~had_one), ("right", had_one | is_outside))
+        variants.where(belongs).select(*key, F.struct("block", "all", "any", "is_exact").alias(side))
+        for side, belongs in (("a", "variant = value"), ("b", "variant != value OR is_exact"))
     )
-    right = right.withColumnsRenamed({name: f"right_{name}" for name in key})
-    sure_to_differ = F.expr("bit_count((left_all & ~right_any) | (right_all & ~left_any))")
     return (
-        left.join(right, [F.col(name) == F.col(f"right_{name}") for name in key])
-        .where(sure_to_differ <= max_distance)
-        .where("left_block != right_block OR left_all != left_any")
-        .select(
-            F.least("left_block", "right_block").alias("left_block"),
-            F.greatest("left_block", "right_block").alias("right_block"),
-        )
-        .distinct()
+        left.join(right, key)
+        .where(F.expr("bit_count((a.all & ~b.any) | (b.all & ~a.any))") <= max_distance)
+        .where("NOT a.is_exact OR a.block < b.block OR a.block = b.block AND a.all != a.any")
+        .selectExpr("a.block AS left_block", "b.block AS right_block")
     )
 
 
