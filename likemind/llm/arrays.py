@@ -42,7 +42,9 @@ def owners(bounds: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges from each start, laid end to end."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    steps = np.arange(bounds[-1])
+    steps += np.repeat(starts - bounds[:-1], lengths)
+    return steps
 
 
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -92,12 +92,12 @@ def write_token_files(
     """
     spark = docs.sparkSession
     location = _arrow_uri(spark, folder)
-    definition = spark.sparkContext.broadcast(encoding.read_definition())
+    vocabulary = spark.sparkContext.broadcast(encoding.read_vocabulary())
     total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 1
     n_shards = math.ceil(total / shard_bytes)
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _write_shard(location, key[0].as_py(), Encoder(definition.value, encoding), batches).to_batches()
+        yield from _write_shard(location, key[0].as_py(), Encoder(vocabulary.value, encoding), batches).to_batches()
 
     dealt = docs.select(doc_id(), whole_text()).withColumn("shard", hash_bucket(n_shards, "doc_id", "text"))
     segments = dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(write_shard, _SEGMENTS)

@@ -4,20 +4,23 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from likemind.llm.arrays import SPACE, binary_array, bounds_of, flat_bytes, owners, ranges, slices
+from likemind.llm.arrays import SPACE, binary_array, bounds_of, flat_bytes, owners, ranges, slices, sums
 from likemind.llm.documents import doc_id, whole_text
 
 CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+# How a byte-level BPE splits a text before it merges, and the bytes that its files write as themselves.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def vocabulary_file(name: str) -> Path:
@@ -33,15 +36,25 @@ class Encoding:
     end_id: int = 2
     sequence_length: int = 1024
 
-    def read_definition(self) -> str:
-        """The file's content, which travels to the tasks, so executors need no copy of the file."""
+    def read_vocabulary(self) -> dict:
+        """What an :class:`Encoder` needs of the file. It travels to the tasks, so executors need no copy."""
         definition = vocabulary_file(self.tokenizer_file).read_text(encoding="utf-8")
         parsed = json.loads(definition)
         split = parsed["pre_tokenizer"] or {}
         is_byte_level = split.get("type") == "ByteLevel" and split.get("use_regex", True)
         if parsed["normalizer"] or not is_byte_level or split["add_prefix_space"]:
             raise ValueError(f"{self.tokenizer_file} is not a byte-level BPE that keeps texts as they are")
-        return definition
+        ids, added = parsed["model"]["vocab"], {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        merged = [ids["".join(pair).replace(" ", "")] for pair in parsed["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{self.tokenizer_file} does not number its tokens in the order of their merges")
+
+        as_bytes = dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 256))
+        ranks = {token.translate(as_bytes).encode("latin-1"): ids[token] for token in ids.keys() - added}
+        lengths = {rank: len(token) for token, rank in ranks.items()}
+        lengths |= {number: len(token.encode()) for token, number in added.items()}
+        token_bytes = np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)], np.int32)
+        return {"definition": definition, "ranks": ranks, "added": list(added), "token_bytes": token_bytes}
 
 
 def token_pieces(docs: DataFrame, encoding: Encoding = Encoding()) -> DataFrame:
@@ -51,33 +64,37 @@ def token_pieces(docs: DataFrame, encoding: Encoding = Encoding()) -> DataFrame:
     full. ``start`` counts the document's ids before the piece, and ``ids`` holds little-endian unsigned
     32-bit numbers. An empty text is one piece that holds only the end id.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(encoding.read_definition())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(encoding.read_vocabulary())
     return docs.select(doc_id(), whole_text()).mapInArrow(
-        lambda batches: Encoder(definition.value, encoding).pieces(batches),
+        lambda batches: Encoder(vocabulary.value, encoding).pieces(batches),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
 
 
 class Encoder:
-    """Gives the tokenizer's ids, but shows it each distinct word only once, which is several times faster."""
-
-    def __init__(self, definition: str, encoding: Encoding):
-        # Spark already runs one task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encoding = encoding
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.token_bytes = np.fromiter(map(len, tokens), np.int32)
-        for number, added in self.tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[number] = len(added.content.encode())
+    """Gives the ids of the ``tokenizers`` library at a fraction of its cost.
+
+    Each distinct word is encoded only once, and by ``tiktoken``, which applies the same merges faster. Words
+    with added tokens, or with characters that the two might class differently, are left to ``tokenizers``.
+    """
+
+    def __init__(self, vocabulary: dict, encoding: Encoding):
+        self.vocabulary, self.encoding, self.token_bytes = vocabulary, encoding, vocabulary["token_bytes"]
+        self.merger = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=vocabulary["ranks"], special_tokens={})
         self._forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The file as ``tokenizers`` reads it, loaded only if some word needs it."""
+        tokenizer = Tokenizer.from_str(self.vocabulary["definition"])
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def pieces(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of :func:`token_pieces` for batches of ``(doc_id, text)``."""
         limit = self.encoding.sequence_length
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, 6 << 20):
             ids, bounds = self.encode(batch["text"])
             ids, sizes = np.insert(ids, bounds[1:], self.encoding.end_id), np.diff(bounds) + 1
             n_pieces = -(-sizes // limit)
@@ -100,20 +117,18 @@ class Encoder:
         is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        starts = self.id_bounds[entries]
-        lengths = self.id_bounds[entries + 1] - starts
+        entries = self._entries(binary_array(data, cuts))
+        starts, lengths = self.id_bounds[entries], np.diff(self.id_bounds)[entries]
         return self.ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         if len(self.words) > CACHED_WORDS or len(self.ids) > 8 * CACHED_WORDS:
             self._forget()
-        entries = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self.words) + np.arange(len(unknown))
-        self._learn(words.take(unknown))
-        return entries
+        n_known = len(self.words)
+        coded = pa.concat_arrays([self.words, words]).dictionary_encode()
+        self.words = coded.dictionary
+        self._learn(self.words[n_known:])
+        return coded.indices.to_numpy()[n_known:]
 
     def _learn(self, words: pa.Array) -> None:
         """Encode runs of words as one text, and tell the words' ids apart by the bytes that tokens stand for."""
@@ -121,13 +136,18 @@ class Encoder:
         is_break = ~_safe_cuts(data)[bounds]
         is_break[::_WORDS_PER_CALL] = True
         runs = binary_array(data, bounds[is_break]).cast(pa.string()).to_pylist()
-        encoded = (self.tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        # Unicode keeps adding characters, but only from U+0800 on, where they take three bytes or more.
+        has_recent = sums(data >= 0xE0, bounds[is_break])
+        ids = np.concatenate([self.ids[:0], *map(self._encode_run, runs, has_recent)])
         id_ends = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds[1:])
-        self.words = pa.concat_arrays([self.words, words])
         self.id_bounds = np.concatenate([self.id_bounds, len(self.ids) + id_ends])
         self.ids = np.concatenate([self.ids, ids])
 
+    def _encode_run(self, run: str, has_recent: bool) -> np.ndarray:
+        if has_recent or any(token in run for token in self.vocabulary["added"]):
+            return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4")
+        return self.merger.encode_to_numpy(run)
+
     def _forget(self) -> None:
         self.words, self.ids, self.id_bounds = pa.array([], pa.binary()), np.empty(0, "<u4"), np.zeros(1, np.int64)
 

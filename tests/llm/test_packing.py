@@ -25,7 +25,7 @@ FRAGMENTS = [*" \n\t\r\x1c'sA1.é漢🙂 \u0085 　", "'ll", "  ", "word", "<
 
 @pytest.fixture(scope="module")
 def encoder():
-    return Encoder(Encoding().read_definition(), Encoding())
+    return Encoder(Encoding().read_vocabulary(), Encoding())
 
 
 def ids_of(tokenizer, text):
@@ -80,7 +80,7 @@ def test_a_full_word_cache_starts_afresh(encoder, tokenizer, monkeypatch):
 
 def test_a_tokenizer_that_changes_texts_is_refused():
     with pytest.raises(ValueError, match="not a byte-level BPE"):
-        Encoding("word_bpe_49k.json").read_definition()
+        Encoding("word_bpe_49k.json").read_vocabulary()
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
