@@ -1,53 +1,54 @@
-"""Fit latent factor models to cells by alternating least squares.
-
-MLlib's ALS does the work where it can. It keeps all cells of a user or item in one task and needs
-32-bit ids, so a table with a giant user or item, or with too many of them, gets the same updates
-from :mod:`likemind.operators.least_squares` instead.
-"""
+"""Fit latent factor models to cells. All of them use the solver in :mod:`likemind.operators.least_squares`."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import DEFAULT_SEED, hash_bucket
+from likemind.functions.hashing import DEFAULT_SEED
 from likemind.functions.numeric import Scale
-from likemind.functions.vectors import dot
+from likemind.functions.ridge import RatedRidge, RaterRidge, Ridge
 from likemind.operators.factor_model import FactorModel
 from likemind.operators.interactions import CONFIDENCE_PER_STRENGTH
-from likemind.operators.least_squares import CHUNK_CELLS, RidgeSide, gram_matrix
+from likemind.operators.least_squares import AXES, CHUNK_CELLS, BlockedCells
 from likemind.operators.ratings import global_mean
-from likemind.session import concurrently, partitions_for
+from likemind.session import concurrently
 from likemind.storage import materialize
 
-AXES = ("user", "item")
-_CELLS_PER_BLOCK = (15_000, 5_000_000)
-_MAX_MLLIB_ID = 2**31 - 1
-_NUMBERING_LANES = 4_099
-
 
 @dataclass(frozen=True)
 class Settings:
     """How a factor model is fitted.
 
     Attributes:
-        penalty: The ridge penalty, per cell of the user or item (Zhou et al. 2008).
+        iterations: The most iterations. The fit ends sooner once one of them lowers the penalised error by
+            less than the share ``tolerance``.
+        penalty: The ridge penalty, per cell of the user or item (Zhou et al. 2008) unless ``flat_penalty``.
         bias_damping: Biases are means with this many zeros added, which keeps those of rare ids small.
-        max_entity_cells: The most cells of a single user or item that one task may be given.
+        chunk_cells: A user or item with more cells is shared among tasks. This does not change the model.
     """
 
     factors: int = 50
-    iterations: int = 5
+    iterations: int = 100
     penalty: float = 0.1
     seed: int = DEFAULT_SEED
+    tolerance: float = 2e-3
+    flat_penalty: bool = False
     bias_damping: float = 3.0
-    max_entity_cells: int = 2_000_000
+    chunk_cells: int = CHUNK_CELLS
+
+    def sized(self, factors: int, seed: int) -> "Settings":
+        """The same way of fitting, for another number of factors and seed."""
+        return replace(self, factors=factors, seed=seed)
+
+    def ridge(self, **options: bool) -> Ridge:
+        """The regression that each half-step solves."""
+        return Ridge(self.factors, self.penalty, self.flat_penalty, **options)
 
 
-IMPLICIT_SETTINGS = Settings(factors=20, iterations=50, penalty=0.1)
-NONNEGATIVE_SETTINGS = Settings(factors=15, iterations=8, penalty=0.06)
+IMPLICIT_SETTINGS = Settings(factors=20, iterations=50, penalty=0.1, tolerance=0, flat_penalty=True)
+NONNEGATIVE_SETTINGS = Settings(factors=15, penalty=0.06)
 
 
 def fit_biased(cells: DataFrame, scale: Scale, settings: Settings = Settings()) -> FactorModel:
@@ -57,53 +58,30 @@ def fit_biased(cells: DataFrame, scale: Scale, settings: Settings = Settings())
     in quarters of the scale, so one penalty suits five stars and -10..10 alike.
     """
     mean, user_biases, item_biases, residuals = _remove_biases(cells, scale, settings)
-    users, items = _alternate(residuals, settings)
+    users, items = _factorise(residuals, settings)
     return _biased_model(users.join(user_biases, "user"), items.join(item_biases, "item"), mean, scale)
 
 
-def fit_with_implicit_feedback(
-    cells: DataFrame, scale: Scale, settings: Settings = Settings(), sweeps: int = 2
-) -> FactorModel:
+def fit_with_implicit_feedback(cells: DataFrame, scale: Scale, settings: Settings = Settings()) -> FactorModel:
     """Learn a biased model in which a user's vector also reflects which items they rated (SVD++, Koren 2008).
 
     The model's user ``factors`` are complete: ``own_factors`` plus the rated items' ``implicit_factors``
-    over the root of their number. Starting from the plain model, each sweep moves what the raters of an
-    item have in common into its implicit factors, then solves again for users and for items.
+    over the root of their number. The penalty is always per cell.
     """
     mean, user_biases, item_biases, residuals = _remove_biases(cells, scale, settings)
-    by_user, by_item = concurrently(cells.sparkSession, lambda axis: RidgeSide(residuals, axis), AXES)
-    own, items = _alternate(residuals, settings)
-    counts = materialize(residuals.groupBy("user").agg(F.count("*").alias("n")))
-    rated = materialize(residuals.select("user", "item").join(counts, "user"))
-
-    def per_factor(template: str, name: str):
-        return F.expr(f"array({', '.join(template.format(i=i) for i in range(settings.factors))}) AS {name}")
-
-    implicit = items.select("item", F.array_repeat(F.lit(0.0), settings.factors).alias("implicit_factors"))
-    for _ in range(sweeps):
-        # A gradient step on both penalties; dividing by the Hessian's row sum guarantees descent.
-        pull = (
-            rated.join(own, "user")
-            .groupBy("item")
-            .agg(per_factor("sum(sqrt(n) * factors[{i}])", "pull"), F.sum("n").alias("load"), F.count("*").alias("m"))
-        )
-        step = "zip_with(implicit_factors, pull, (y, pull) -> (load * y + pull) / (load + m)) AS implicit_factors"
-        implicit = materialize(implicit.join(pull, "item").selectExpr("item", step))
-        scaled_sum = per_factor("sum(implicit_factors[{i}] / sqrt(n))", "implied")
-        implied = materialize(rated.join(implicit, "item").groupBy("user").agg(scaled_sum))
-        unexplained = F.col("rating") - dot("implied", "factors")
-        own = by_user.solve(items, settings.penalty, target=unexplained, weight=F.lit(1.0), own=implied)
-        users = own.join(implied, "user").selectExpr(
-            "user", "factors AS own_factors", "zip_with(factors, implied, (p, y) -> p + y) AS factors"
-        )
-        items = by_item.solve(users, settings.penalty, target=F.col("rating"), weight=F.lit(1.0))
-    items = items.join(implicit, "item").join(item_biases, "item")
-    return _biased_model(users.join(user_biases, "user"), items, mean, scale)
+    width = settings.factors
+    rules = {"user": RaterRidge(width, settings.penalty), "item": RatedRidge(width, settings.penalty)}
+    users, items = _alternate(residuals, rules, settings)
+    first, second = F.slice("vector", 1, width).alias("factors"), F.slice("vector", width + 1, width)
+    own = F.transform(second, lambda value: value / F.sqrt(F.element_at("vector", -1)))
+    users = users.select("user", first, own.alias("own_factors")).join(user_biases, "user")
+    items = items.select("item", first, second.alias("implicit_factors")).join(item_biases, "item")
+    return _biased_model(users, items, mean, scale)
 
 
 def fit_nonnegative(cells: DataFrame, settings: Settings = NONNEGATIVE_SETTINGS) -> FactorModel:
     """Factorise the observed cells into non-negative vectors, without a mean or biases."""
-    return FactorModel(*_alternate(cells, settings, nonnegative=True))
+    return FactorModel(*_factorise(cells, settings, nonnegative=True))
 
 
 def fit_implicit(
@@ -114,9 +92,27 @@ def fit_implicit(
     Every absent pair is a 0 with confidence 1, and every cell a 1 with confidence ``alpha * rating``,
     though never less than an absent pair has.
     """
-    extra_confidence = F.greatest(alpha * F.col("rating") - 1, F.lit(1e-6))
-    cells = strengths.select("user", "item", extra_confidence.alias("rating"))
-    return FactorModel(*_alternate(cells, settings, implicit=True))
+    return FactorModel(*_factorise(_confidences(strengths, alpha), settings, implicit=True))
+
+
+def fold_in_users(
+    strengths: DataFrame,
+    items: DataFrame,
+    settings: Settings = IMPLICIT_SETTINGS,
+    alpha: float = CONFIDENCE_PER_STRENGTH,
+) -> DataFrame:
+    """``(user, n_items, factors)``: each user's best vector under :func:`fit_implicit`'s loss for fixed ``items``.
+
+    Strengths for items without factors are ignored, and a user who has no others gets no row.
+    """
+    cells = materialize(_confidences(strengths, alpha).join(items, "item", "left_semi"))
+    blocked = BlockedCells(cells, chunk_cells=settings.chunk_cells)
+    solved = blocked.solve("user", settings.ridge(implicit=True), items)
+    return cells.groupBy("user").count().join(solved, "user").toDF("user", "n_items", "factors")
+
+
+def _confidences(strengths: DataFrame, alpha: float) -> DataFrame:
+    return strengths.select(*AXES, F.greatest(alpha * F.col("rating"), F.lit(1.0)).alias("rating"))
 
 
 def _unit(scale: Scale) -> float:
@@ -153,66 +149,12 @@ def _biased_model(users: DataFrame, items: DataFrame, mean: float, scale: Scale)
     return FactorModel(*concurrently(users.sparkSession, finish, (users, items)), mean, scale)
 
 
-def _alternate(
-    cells: DataFrame, settings: Settings, *, implicit: bool = False, nonnegative: bool = False
-) -> list[DataFrame]:
+def _factorise(cells: DataFrame, settings: Settings, **options: bool) -> list[DataFrame]:
     """The tables ``(user, factors)`` and ``(item, factors)``."""
-    spark = cells.sparkSession
-
-    def number(axis: str):
-        # Numbers must be unique, small and reproducible, but neither sorted nor free of gaps.
-        lane = hash_bucket(_NUMBERING_LANES, axis)
-        place = F.row_number().over(Window.partitionBy(lane).orderBy(axis)).cast("long")
-        ids = materialize(cells.groupBy(axis).count().withColumn("number", place * _NUMBERING_LANES + lane))
-        return ids, *ids.agg(F.max("number"), F.max("count"), F.sum("count")).first()
-
-    ids, highest, largest, (n_cells, _) = zip(*concurrently(spark, number, AXES))
-    if not n_cells:
-        return [cells.selectExpr(axis, f"array_repeat(0D, {settings.factors}) AS factors") for axis in AXES]
-    if max(largest) > settings.max_entity_cells or max(highest) > _MAX_MLLIB_ID:
-        return _alternate_in_chunks(cells, settings, implicit, nonnegative)
-
-    blocks = partitions_for(spark, n_cells, *_CELLS_PER_BLOCK)
-    user_ids, item_ids = (table.selectExpr(axis, f"int(number) AS {axis}_no") for table, axis in zip(ids, AXES))
-    model = ALS(
-        rank=settings.factors,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        seed=settings.seed,
-        implicitPrefs=implicit,
-        alpha=1.0,
-        nonnegative=nonnegative,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_no",
-        itemCol="item_no",
-        checkpointInterval=5 if implicit else 10,
-    ).fit(cells.join(user_ids, "user").join(item_ids, "item"))
-    return [
-        table.join(factors, F.col("id") == F.col(f"{axis}_no")).select(
-            axis, F.col("features").cast("array<double>").alias("factors")
-        )
-        for axis, table, factors in zip(AXES, (user_ids, item_ids), (model.userFactors, model.itemFactors))
-    ]
-
-
-def _alternate_in_chunks(cells: DataFrame, settings: Settings, implicit: bool, nonnegative: bool) -> list[DataFrame]:
-    chunk_cells = min(CHUNK_CELLS, settings.max_entity_cells)
-    by_user, by_item = concurrently(cells.sparkSession, lambda axis: RidgeSide(cells, axis, chunk_cells), AXES)
-    rating = F.col("rating")
-    terms = {"target": 1 + rating, "weight": rating} if implicit else {"target": rating, "weight": F.lit(1.0)}
-
-    def half_step(side: RidgeSide, partners: DataFrame) -> DataFrame:
-        shared = gram_matrix(partners) if implicit else 0.0
-        return side.solve(partners, settings.penalty, shared=shared, nonnegative=nonnegative, **terms)
-
-    def draw(position):
-        value = F.xxhash64(F.lit(settings.seed), "user", position) / 2.0**63 * math.sqrt(3 / settings.factors)
-        return F.abs(value) if nonnegative else value
-
-    start = F.transform(F.sequence(F.lit(1), F.lit(settings.factors)), draw)
-    users = cells.select("user").distinct().withColumn("factors", start)
-    for _ in range(settings.iterations):
-        items = half_step(by_item, users)
-        users = half_step(by_user, items)
-    return [users, items]
+    sides = _alternate(cells, dict.fromkeys(AXES, settings.ridge(**options)), settings)
+    return [side.withColumnRenamed("vector", "factors") for side in sides]
+
+
+def _alternate(cells: DataFrame, rules: dict[str, Ridge], settings: Settings) -> list[DataFrame]:
+    blocked = BlockedCells(cells, settings.seed, settings.chunk_cells)
+    return blocked.alternate(rules, settings.iterations, settings.tolerance)

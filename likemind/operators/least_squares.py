@@ -1,110 +1,326 @@
-"""One half-step of alternating least squares that holds up however many cells a user or item has.
+"""Alternating least squares over blocks of cells: one solver for every model and every size.
 
-An entity's cells are cut into chunks. An entity with one chunk is solved on the spot. For the others
-each chunk yields normal equations of fixed size, which Spark adds up before the solve.
+The cells are packed once into blocks by user and once into blocks by item. In a half-step, each block
+receives the vectors of its partners, solves all its entities in batches, and sends each new vector once to
+every block of the other side that needs it. So a half-step is one shuffle, of vectors and not of cells.
+
+The cells of a giant user or item are spread over several blocks. Those send their sums to a relay, which
+adds them up and solves. Block and chunk sizes therefore change the result only by rounding.
 """
 
+import io
+import logging
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import hash_bucket
+from likemind.functions.hashing import DEFAULT_SEED, hash_bucket
+from likemind.functions.ridge import Ridge
 from likemind.functions.vectors import from_matrix, to_matrix
-from likemind.session import spread
-from likemind.storage import materialize
+from likemind.operators.overlaps import opposite
+from likemind.session import concurrently, partitions_for
+from likemind.storage import materialize, release
+
+log = logging.getLogger(__name__)
 
-CHUNK_CELLS = 4_096
-_DESCENT_SWEEPS = 50
+AXES = ("user", "item")
+CHUNK_CELLS = 65_536
+# Vectors are stored, and convergence is judged, after this many iterations. Those between are one Spark query.
+ITERATIONS_PER_CHECK = 5
+_BLOCK_CELLS = (40_000, 500_000)
+_BATCH_CELLS = 32_768
+# Up to this many blocks send their part of the Gram matrix to each other; more send it through the relay.
+_DIRECT_GRAM_BLOCKS = 256
+_MESSAGES = "kind string, block int, keys binary, values binary, iteration int, objective double"
 
 
-class RidgeSide:
-    """The cells of one axis, laid out once for repeated solves.
+class _Message(NamedTuple):
+    """Rows of ``values`` under 64-bit ``keys``, for one block.
 
-    Each entity gets the vector ``f`` that solves ``(G + sum(w v v') + penalty n I) f = sum(t v)`` over
-    its ``n`` cells, where ``v`` is the partner's vector, ``w`` the cell's weight and ``t`` its target.
+    The kinds are ``partners``; ``user`` and ``item``, for vectors that a block keeps; ``gram``; ``split_sums``
+    and ``split_gram``, for the relay; and ``objective``, for the log. A block passes on what is not meant for it.
     """
 
-    def __init__(self, cells: DataFrame, axis: str, chunk_cells: int = CHUNK_CELLS):
-        sizes = materialize(cells.groupBy(axis).agg(F.ceil(F.count("*") / chunk_cells).alias("n_chunks")))
-        chunked = cells.join(sizes, axis).withColumn("chunk", hash_bucket(F.col("n_chunks"), "user", "item"))
-        self.axis, self.partner = axis, "item" if axis == "user" else "user"
-        self.cells = materialize(chunked)
-        self.has_heavy = not self.cells.where("n_chunks > 1").isEmpty()
+    kind: str
+    block: int
+    keys: bytes = b""
+    values: bytes = b""
+    iteration: int = 0
+    objective: float = 0.0
 
-    def solve(
-        self,
-        partners: DataFrame,
-        penalty: float,
-        *,
-        target: Column,
-        weight: Column,
-        shared: np.ndarray | float = 0.0,
-        nonnegative: bool = False,
-        own: DataFrame | None = None,
-    ) -> DataFrame:
-        """``(<axis>, factors)`` given the partners' ``factors``. ``own`` adds per-entity columns for ``target``."""
-        rows = self.cells if own is None else self.cells.join(own, self.axis)
-        rows = rows.join(partners.select(self.partner, "factors"), self.partner)
-        line = F.concat(F.col("factors").cast("array<double>"), F.array(weight, target).cast("array<double>"))
+    @classmethod
+    def of(cls, kind: str, block: int, keys: Iterable[int], values: np.ndarray) -> "_Message":
+        return cls(kind, int(block), np.asarray(keys, np.int64).tobytes(), values.tobytes())
+
+
+class _Block(NamedTuple):
+    """Sorted ``entities`` with their cells end to end. A partner is a place among the block's sorted partners."""
+
+    entities: np.ndarray
+    draws: np.ndarray
+    is_split: np.ndarray
+    counts: np.ndarray
+    partners: np.ndarray
+    ratings: np.ndarray
+    route_blocks: np.ndarray
+    route_entities: np.ndarray
+
+    @classmethod
+    def read(cls, packed: pa.Scalar) -> "_Block":
+        return cls(**np.load(io.BytesIO(packed.as_py())))
+
+    def sums(self, rule: Ridge, partners: np.ndarray, previous: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of entities with about equally many cells, and their sums."""
+        order, first_cells = np.argsort(self.counts, kind="stable"), np.cumsum(self.counts) - self.counts
+        lengths, start = self.counts[order], 0
+        padded_partners = np.vstack([partners, np.zeros(partners.shape[1])])
+        places, ratings = np.append(self.partners, -1), np.append(self.ratings, 0)
+        while start < len(order):
+            longest = lengths[start] * 3 // 2 + 2
+            room = max(1, _BATCH_CELLS // max(longest, rule.factors))
+            batch = order[start : min(start + room, np.searchsorted(lengths, longest, "right"))]
+            steps = np.arange(self.counts[batch[-1]])
+            cells = np.where(steps < self.counts[batch, None], first_cells[batch, None] + steps, -1)
+            before = None if previous is None else previous[batch]
+            yield batch, rule.sums(padded_partners[places[cells]], ratings[cells], self.counts[batch], before)
+            start += len(batch)
+
+    def send(self, vectors: np.ndarray, is_ready: np.ndarray) -> Iterator[_Message]:
+        """One message for each block of the other side that needs any of the vectors that are ready."""
+        is_open = is_ready[self.route_entities]
+        blocks, firsts = np.unique(self.route_blocks[is_open], return_index=True)
+        for block, rows in zip(blocks, np.split(self.route_entities[is_open], firsts[1:])):
+            yield _Message.of("partners", block, self.entities[rows], vectors[rows])
+
+
+class BlockedCells:
+    """``(user, item, rating)`` cells, best a stored table, laid out for repeated solves. Ids may be of any type."""
+
+    def __init__(self, cells: DataFrame, seed: int = DEFAULT_SEED, chunk_cells: int = CHUNK_CELLS):
+        def number(axis: str) -> tuple[DataFrame, int, int]:
+            ids = materialize(cells.groupBy(axis).count().withColumn("number", F.monotonically_increasing_id()))
+            return ids, *ids.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+
+        self.spark = cells.sparkSession
+        ids, largest, (self.n_cells, _) = zip(*concurrently(self.spark, number, AXES))
+        self.ids, self.has_split = dict(zip(AXES, ids)), {axis: n > chunk_cells for axis, n in zip(AXES, largest)}
+        self.n_blocks = partitions_for(self.spark, self.n_cells, min(chunk_cells, _BLOCK_CELLS[0]), _BLOCK_CELLS[1])
+        self.cells, self.stored = cells.select(*AXES, F.col("rating").cast("double")), []
+        for axis in AXES:
+            chunk = hash_bucket(F.ceil(F.col("count") / chunk_cells), opposite(axis))
+            place = F.struct(
+                "number",
+                F.xxhash64(F.lit(seed), axis).alias("draw"),
+                (F.col("count") > chunk_cells).alias("is_split"),
+                ((hash_bucket(self.n_blocks, axis) + chunk) % self.n_blocks).alias("block"),
+            )
+            self.cells = self.cells.join(self.ids[axis], axis).select(*self.cells.columns, place.alias(f"{axis}_at"))
+
+    def alternate(self, rules: Mapping[str, Ridge], iterations: int, tolerance: float) -> list[DataFrame]:
+        """``(user, vector)`` and ``(item, vector)``, from random users, by solving for items and users in turn.
+
+        It ends after ``iterations``, or once an iteration lowers the penalised error by less than the share
+        ``tolerance``.
+        """
+        if iterations < 1:
+            raise ValueError(f"a fit needs at least one iteration, not {iterations}")
+        blocks = dict(zip(AXES, concurrently(self.spark, lambda axis: materialize(self._pack(axis)), AXES)))
+        messages = _start(blocks["user"], rules["user"])
+        for iteration in range(1, iterations + 1):
+            is_check = iteration % ITERATIONS_PER_CHECK == 0 or iteration == iterations or not self.n_cells
+            for axis in reversed(AXES):
+                messages = self._half_step(messages, blocks[axis], axis, rules[axis], iteration, is_check)
+            if is_check:
+                messages = self._store(messages)
+                if not self.n_cells or tolerance and _has_converged(messages, iteration, tolerance):
+                    break
+                messages = messages.where("kind != 'objective'")
+        release(*blocks.values())
+        return [self._vectors(messages, axis) for axis in AXES]
+
+    def solve(self, axis: str, rule: Ridge, partners: DataFrame) -> DataFrame:
+        """``(<axis>, vector)`` from one half-step. ``partners`` must hold ``factors`` for the partner of every cell."""
+        other, gram = opposite(axis), gram_matrix(partners, rule.factors) if rule.implicit else 0.0
+
+        def address(rows: pa.Table) -> pa.Table:
+            vectors = to_matrix(rows["factors"]).astype(float)
+            return _to_table([_Message.of("partners", rows["block"][0].as_py(), rows["number"], vectors)])
 
-        def chunks(condition: str) -> DataFrame:
-            lines = spread(rows.where(condition).select(self.axis, "chunk", line.alias("line")), self.axis, "chunk")
-            return lines.groupBy(self.axis, "chunk").agg(F.collect_list("line").alias("lines"))
+        needed = self.cells.select(other, f"{other}_at.number", f"{axis}_at.block").distinct().join(partners, other)
+        messages = self._by_block(needed.select("block", "number", "factors")).applyInArrow(address, _MESSAGES)
+        return self._vectors(self._half_step(messages, materialize(self._pack(axis)), axis, rule, 1, True, gram), axis)
 
-        @F.arrow_udf("array<double>")
-        def solve_lines(lists: pa.Array) -> pa.Array:
-            return from_matrix(np.array([_solve(each, shared, nonnegative) for each in _equations(lists, penalty)]))
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.n_blocks, "block").groupBy("block")
 
-        @F.arrow_udf("array<double>")
-        def equations(lists: pa.Array) -> pa.Array:
-            return from_matrix(np.array([each.ravel() for each in _equations(lists, penalty)]))
+    def _pack(self, axis: str) -> DataFrame:
+        partner = F.col(f"{opposite(axis)}_at")
+        cells = self.cells.select(f"{axis}_at.*", "rating", partner.number.alias("partner"), partner.block.alias("to"))
+        return self._by_block(cells).applyInArrow(_pack_block, "block int, cells binary")
 
-        @F.arrow_udf("array<double>")
-        def solve_equations(sums: pa.Array) -> pa.Array:
-            flat = to_matrix(sums)
-            systems = flat.reshape(len(flat), int(np.sqrt(flat.shape[1])), -1)
-            return from_matrix(np.array([_solve(each, shared, nonnegative) for each in systems]))
+    def _store(self, messages: DataFrame) -> DataFrame:
+        superseded, self.stored = self.stored, [materialize(messages)]
+        release(*superseded)
+        return self.stored[0]
 
-        solved = chunks("n_chunks = 1").select(self.axis, solve_lines("lines").alias("factors"))
-        if self.has_heavy:
-            parts = chunks("n_chunks > 1").select(self.axis, equations("lines").alias("values"))
-            sums = _sum_arrays(parts, [self.axis])
-            solved = solved.union(sums.select(self.axis, solve_equations("values")))
-        return materialize(solved)
+    def _half_step(
+        self,
+        messages: DataFrame,
+        blocks: DataFrame,
+        axis: str,
+        rule: Ridge,
+        iteration: int,
+        keep: bool,
+        given_gram: np.ndarray | float = 0.0,
+    ) -> DataFrame:
+        relayed = self.has_split[axis] or rule.implicit and self.n_blocks > _DIRECT_GRAM_BLOCKS
+        step = _HalfStep(axis, rule, iteration, keep or rule.needs_previous, given_gram, self.n_blocks, relayed)
+        sent = self._by_block(messages).cogroup(self._by_block(blocks)).applyInArrow(
+            lambda received, cells: _to_table(step.solve_block(_from_table(received), cells)), _MESSAGES
+        )
+        if not relayed:
+            return sent
+        sent, is_split = self._store(sent), F.col("kind").isin("split_sums", "split_gram")
+        solved = self._by_block(sent.where(is_split)).applyInArrow(
+            lambda received: _to_table(step.relay(_from_table(received))), _MESSAGES
+        )
+        return sent.where(~is_split).union(solved)
+
+    def _vectors(self, messages: DataFrame, axis: str) -> DataFrame:
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbers, vectors = _gather(_from_table(batch), axis)
+                yield pa.record_batch({"number": numbers, "vector": from_matrix(vectors)})
 
+        kept = messages.where(F.col("kind") == axis).mapInArrow(unpack, "number long, vector array<double>")
+        return kept.join(self.ids[axis], "number").select(axis, "vector")
 
-def gram_matrix(table: DataFrame) -> np.ndarray:
-    """The sum of ``v v'`` over the ``factors`` of a non-empty table."""
 
-    def per_batch(batches):
+def gram_matrix(table: DataFrame, width: int) -> np.ndarray:
+    """The sum of ``v v'`` over the ``factors`` of a table."""
+
+    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_matrix(batch["factors"]).astype(float)
-            yield pa.record_batch([from_matrix((vectors.T @ vectors).reshape(1, -1))], ["values"])
+            yield pa.record_batch({"cell": np.arange(width * width), "value": (vectors.T @ vectors).ravel()})
+
+    parts = table.select("factors").mapInArrow(per_batch, "cell long, value double")
+    totals = dict(parts.groupBy("cell").sum("value").collect())
+    return np.reshape([totals.get(cell, 0.0) for cell in range(width * width)], (width, width))
+
+
+class _HalfStep(NamedTuple):
+    """What the tasks of one half-step do."""
+
+    axis: str
+    rule: Ridge
+    iteration: int
+    keep: bool
+    given_gram: np.ndarray | float
+    n_blocks: int
+    relayed: bool
+
+    def solve_block(self, received: list[_Message], cells: pa.Table) -> Iterator[_Message]:
+        yield from (message for message in received if message.kind not in ("partners", "gram", self.axis))
+        if not len(cells):
+            return
+        number, block, width = cells["block"][0].as_py(), _Block.read(cells["cells"][0]), self.rule.factors
+        partners, previous, grams = (_gather(received, kind)[1] for kind in ("partners", self.axis, "gram"))
+        gram = self.given_gram + (np.zeros(width * width) if grams is None else grams.sum(axis=0)).reshape(width, width)
+        vectors, objective = None, 0.0
+        for batch, sums in block.sums(self.rule, partners, previous):
+            is_split = block.is_split[batch]
+            for row, part in zip(batch[is_split], sums[is_split]):
+                keys = [block.entities[row], number, *block.route_blocks[block.route_entities == row]]
+                yield _Message.of("split_sums", block.draws[row] % self.n_blocks, keys, np.append(gram, part))
+            solved, error, penalty = self.rule.solve(sums[~is_split], gram)
+            if vectors is None:
+                vectors = np.zeros((len(block.entities), solved.shape[1]))
+            vectors[batch[~is_split]], objective = solved, objective + self._objective(error, penalty)
+
+        is_solved = ~block.is_split
+        yield from block.send(vectors, is_solved)
+        if self.keep and is_solved.any():
+            yield _Message.of(self.axis, number, block.entities[is_solved], vectors[is_solved])
+        if self.rule.implicit:
+            kind, blocks = ("split_gram", [0]) if self.relayed else ("gram", range(self.n_blocks))
+            yield from self._to_each(kind, blocks, number, vectors.T @ vectors)
+        yield _Message("objective", number, iteration=self.iteration, objective=objective)
+
+    def relay(self, received: list[_Message]) -> Iterator[_Message]:
+        if (grams := _gather(received, "split_gram")[1]) is not None:
+            yield from self._to_each("gram", range(self.n_blocks), -1, grams.sum(axis=0))
+        sums, homes, routes, width = defaultdict(float), defaultdict(list), defaultdict(set), self.rule.factors
+        for message in sorted(message for message in received if message.kind == "split_sums"):
+            entity, home, *blocks = np.frombuffer(message.keys, np.int64).tolist()
+            gram, part = np.split(np.frombuffer(message.values), [width * width])
+            sums[entity] += part
+            homes[entity].append(home)
+            routes[entity].update(blocks)
+        for entity, total in sums.items():
+            vector, error, penalty = self.rule.solve(total[None], gram.reshape(width, width))
+            yield from self._to_each("partners", routes[entity], entity, vector)
+            yield from self._to_each(self.axis, homes[entity] if self.keep else [], entity, vector)
+            yield from self._to_each("gram", range(self.n_blocks * self.rule.implicit), entity, vector.T @ vector)
+            yield _Message("objective", 0, iteration=self.iteration, objective=self._objective(error, penalty))
+
+    def _objective(self, error: float, penalty: float) -> float:
+        """An iteration ends with the users, so theirs is the error that counts."""
+        return penalty + (error if self.axis == "user" else 0.0)
+
+    @staticmethod
+    def _to_each(kind: str, blocks: Iterable[int], key: int, values: np.ndarray) -> Iterator[_Message]:
+        return (_Message.of(kind, block, [key], values) for block in blocks)
+
+
+def _pack_block(cells: pa.Table) -> pa.Table:
+    cells = cells.sort_by([("number", "ascending"), ("partner", "ascending")])
+    entities, first, rows, counts = np.unique_all(cells["number"].to_numpy())
+    routes = np.unique(cells["to"].to_numpy().astype(np.int64) * len(entities) + rows)
+    block = _Block(
+        entities,
+        cells["draw"].to_numpy()[first],
+        cells["is_split"].to_numpy()[first],
+        counts,
+        np.unique_inverse(cells["partner"].to_numpy()).inverse_indices.astype(np.int32),
+        cells["rating"].to_numpy(),
+        *np.int32(np.divmod(routes, len(entities))),
+    )
+    np.savez(packed := io.BytesIO(), **block._asdict())
+    return pa.table({"block": cells["block"][:1], "cells": [packed.getvalue()]})
+
+
+def _start(blocks: DataFrame, rule: Ridge) -> DataFrame:
+    def send_random_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (_Block.read(packed) for batch in batches for packed in batch["cells"]):
+            yield from _to_table(block.send(rule.start(block.draws), np.ones(len(block.draws), bool))).to_batches()
+
+    return blocks.mapInArrow(send_random_vectors, _MESSAGES)
+
 
-    flat = np.array(_sum_arrays(table.select("factors").mapInArrow(per_batch, "values array<double>"), []).first()[0])
-    return flat.reshape(int(np.sqrt(len(flat))), -1)
+def _has_converged(messages: DataFrame, iteration: int, tolerance: float) -> bool:
+    objectives = dict(messages.where("kind = 'objective'").groupBy("iteration").sum("objective").collect())
+    log.info("penalised error after %d iterations: %g", iteration, objectives[iteration])
+    return objectives[iteration] >= (1 - tolerance) * objectives.get(iteration - 1, np.inf)
 
 
-def _sum_arrays(parts: DataFrame, by: list[str]) -> DataFrame:
-    entries = parts.select(*by, F.posexplode("values")).groupBy(*by, "pos").agg(F.sum("col").alias("col"))
-    return entries.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("values"))
+def _gather(messages: list[_Message], kind: str) -> tuple[np.ndarray, np.ndarray | None]:
+    """The keys and rows of all messages of one kind, in the order of the keys."""
+    chosen = [message for message in messages if message.kind == kind]
+    keys = np.frombuffer(b"".join(message.keys for message in chosen), np.int64)
+    values, order = np.frombuffer(b"".join(message.values for message in chosen)), np.argsort(keys)
+    return keys[order], values.reshape(len(keys), -1)[order] if chosen else None
 
 
-def _equations(lists: pa.ListArray, penalty: float):
-    """Per list of ``[vector..., weight, target]`` lines, the matrix with its right-hand side appended."""
-    for lines in np.split(to_matrix(lists.flatten()), np.cumsum(lists.value_lengths())[:-1]):
-        vectors, weights, targets = lines[:, :-2], lines[:, -2:-1], lines[:, -1:]
-        system = vectors.T @ np.hstack([vectors * weights, targets])
-        system[np.diag_indices(len(system))] += penalty * len(lines)
-        yield system
+def _from_table(table: pa.Table | pa.RecordBatch) -> list[_Message]:
+    return [_Message(**row) for row in table.to_pylist()]
 
 
-def _solve(system: np.ndarray, shared: np.ndarray | float, nonnegative: bool) -> np.ndarray:
-    matrix, right = system[:, :-1] + shared, system[:, -1]
-    solution = np.linalg.solve(matrix, right)
-    if nonnegative and solution.min() < 0:
-        solution = np.maximum(solution, 0)
-        for i in list(range(len(solution))) * _DESCENT_SWEEPS:
-            solution[i] = max(0.0, solution[i] + (right[i] - matrix[i] @ solution) / matrix[i, i])
-    return solution
+def _to_table(messages: Iterable[_Message]) -> pa.Table:
+    types = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.float64())
+    return pa.Table.from_pylist([message._asdict() for message in messages], pa.schema(zip(_Message._fields, types)))

@@ -1,17 +1,22 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likemind.session import is_local
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +55,7 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     filesystem.deleteOnExit(path)
     stored = spark.read.schema(frame.schema).parquet(scratch)
     _scratch_folders[stored] = scratch
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -71,12 +77,30 @@ def release(*frames: DataFrame) -> None:
             filesystem.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, :func:`release` all that this thread has materialized within."""
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*made)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage like :func:`materialize`, but keep the partitions and the order within them."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def fingerprint(frame: DataFrame, *settings: object) -> str:
+    """A digest of the rows, in any order, and of the settings. Work is resumed only under the same one."""
+    row_hash = F.xxhash64(*frame.columns, *map(F.isnull, frame.columns)).cast("decimal(38, 0)")
+    summary = tuple(frame.agg(F.count("*"), F.sum(row_hash)).first())
+    return hashlib.sha256(repr((summary, settings)).encode()).hexdigest()[:20]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can read."""
     filesystem, path = _locate(spark, location)
