@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from likemind.functions.hashing import DEFAULT_SEED
 from likemind.operators.classifiers import (
+    NetworkTraining,
     fit_kernel_machines,
     fit_logistic,
     fit_network,
@@ -40,8 +41,6 @@ from likemind.sources.delimited import read_csv, write_csv
 from likemind.sources.output import Output
 
 LOGISTIC_C = 0.01
-HIDDEN_LAYERS = (10, 10)
-MAX_ITERATIONS = 1_000
 PRUNED_DEPTH = 3
 
 
@@ -107,9 +106,10 @@ def screening_decision_trees(
     """Score every row with a full and a shallow tree; their reported accuracies show the full one overfit."""
     output, rows = Output(spark, output_dir), _read_unscaled(spark, data_dir, test_size, seed)
     train = rows.where(IS_TRAIN)
+    shallow = fit_tree(train, depth)
     trees = {
-        "full": lambda: full_tree_probabilities(train, rows, seed),
-        f"depth_{depth}": lambda: fit_tree(train, depth, seed).score(rows).drop("leaf"),
+        "full": lambda: full_tree_probabilities(train, rows, top=shallow),
+        f"depth_{depth}": lambda: shallow.score(rows).drop("leaf"),
     }
     predictions = _store_predictions(side_by_side(spark, "tree_name", trees), output)
     report_quality(predictions, output, ["tree_name"])
@@ -127,7 +127,7 @@ def screening_tree_rules(
 ) -> DataFrame:
     """Describe a shallow tree as ``rules`` in the measurements' own units, and report ``importance``."""
     output, rows = Output(spark, output_dir), _read_unscaled(spark, data_dir, test_size, seed)
-    rules = fit_tree(rows.where(IS_TRAIN), depth, seed).rules(spark, MEASUREMENTS)
+    rules = fit_tree(rows.where(IS_TRAIN), depth).rules(spark, MEASUREMENTS)
     return output.tables(rules=rules, importance=feature_importance(rules, MEASUREMENTS))[0]
 
 
@@ -136,15 +136,14 @@ def screening_neural_network(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    hidden: Sequence[int] = HIDDEN_LAYERS,
-    max_iterations: int = MAX_ITERATIONS,
+    training: NetworkTraining = NetworkTraining(),
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a feed-forward network and score every row; report quality, ``loss_curve`` and ``weights``."""
     output = Output(spark, output_dir)
     rows, _ = read_scaled(spark, data_dir, test_size, seed)
-    network = fit_network(rows.where(IS_TRAIN), hidden, max_iterations, seed)
+    network = fit_network(rows.where(IS_TRAIN), training, seed)
     predictions = _store_predictions(with_probability(network, rows), output)
     output.tables(loss_curve=loss_curve(spark, network), weights=network_weights(spark, network))
     report_quality(predictions, output)
@@ -188,6 +187,7 @@ def screening_model_comparison(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    training: NetworkTraining = NetworkTraining(),
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -199,8 +199,8 @@ def screening_model_comparison(
         "logistic": lambda: with_probability(fit_logistic(train, LOGISTIC_C), test),
         "knn": lambda: vote(train, test, NEIGHBOURS),
         "naive_bayes": lambda: naive_bayes(train, test, len(MEASUREMENTS)),
-        "tree": lambda: fit_tree(train, PRUNED_DEPTH, seed).score(test).drop("leaf"),
-        "network": lambda: with_probability(fit_network(train, HIDDEN_LAYERS, MAX_ITERATIONS, seed), test),
+        "tree": lambda: fit_tree(train, PRUNED_DEPTH).score(test).drop("leaf"),
+        "network": lambda: with_probability(fit_network(train, training, seed), test),
     }
     predictions = _store_predictions(side_by_side(spark, "model_name", models), output)
     _, areas = output.tables(**roc_reports(predictions, ["model_name"]))
@@ -223,6 +223,7 @@ def screening_model_deployment(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    training: NetworkTraining = NetworkTraining(),
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -234,7 +235,7 @@ def screening_model_deployment(
     split = read_split(spark, data_dir, test_size, seed)
     scaler = Scaler.fit(split.where(IS_TRAIN), MEASUREMENTS)
     train = split.where(IS_TRAIN).withColumn("features", scaler.features())
-    network = fit_network(train, HIDDEN_LAYERS, MAX_ITERATIONS, seed)
+    network = fit_network(train, training, seed)
     output.table("model/scaling", scaler.to_table(spark))
     network.write().overwrite().save(output.path("model/network"))
 

@@ -37,7 +37,7 @@ def read_measured(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_split(spark: SparkSession, data_dir: str, test_size: TestSize, seed: int) -> DataFrame:
     """The labelled screenings with a ``split_name`` that keeps the share of each outcome."""
     labelled = read_measured(spark, data_dir).where(F.col("label").isin(0, 1))
-    return materialize(hold_out(labelled, ["id"], test_size, seed, ["label"]).select(*labelled.columns, split_name()))
+    return hold_out(labelled, ["id"], test_size, seed, ["label"]).select(*labelled.columns, split_name())
 
 
 def read_scaled(spark: SparkSession, data_dir: str, test_size: TestSize, seed: int) -> tuple[DataFrame, Scaler]:

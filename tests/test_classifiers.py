@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from likemind.operators.classifiers import fit_kernel_machines, fit_logistic, naive_bayes, with_probability
+from likemind.operators.classifiers import (
+    NetworkTraining,
+    fit_kernel_machines,
+    fit_logistic,
+    fit_network,
+    naive_bayes,
+    with_probability,
+)
 from likemind.operators.knn import accuracy_by_k, vote
 from likemind.operators.scaling import Scaler
 from likemind.operators.trees import TASK_ROWS, fit_tree, full_tree_probabilities
@@ -70,7 +77,8 @@ def test_the_neighbour_vote_reports_its_roc_area(spark, small_dir, output_dir):
 
 
 def test_reported_network_weights_reproduce_its_probabilities(spark, small_dir, output_dir, scaled):
-    found = screening_models.screening_neural_network(spark, small_dir, output_dir, max_iterations=25).toPandas()
+    training = NetworkTraining(max_iterations=25)
+    found = screening_models.screening_neural_network(spark, small_dir, output_dir, training=training).toPandas()
     signal = np.stack(scaled.features)
     for _, layer in report(spark, output_dir, "weights").fillna(99).groupby("layer"):
         weights = layer.pivot(index="from_unit", columns="to_unit", values="weight").to_numpy()
@@ -149,6 +157,32 @@ def test_a_full_tree_fits_all_but_contradicting_copies(spark, rings, task_rows):
     assert (unknown.probability == unknown.label).mean() > 0.9
 
 
+def test_a_full_tree_does_not_depend_on_where_it_is_grown(spark):
+    rng = np.random.default_rng(9)
+    points = np.vstack([rng.integers(0, 5, (200, 3)), rng.uniform(-1, 6, (200, 3))])
+    labels = (points.sum(axis=1) + rng.normal(0, 2, 400) > 6).astype(int)
+    table = frame(spark, LABELLED, zip(range(400), points, labels))
+    train = table.where("id < 200")
+    in_one_task = rows(full_tree_probabilities(train, table))
+    assert rows(full_tree_probabilities(train, table, task_rows=60)) == in_one_task
+    assert rows(full_tree_probabilities(train, table, top=fit_tree(train, 2))) == in_one_task
+
+
+def test_a_few_separable_rows_are_found_in_a_node_too_large_for_a_task(spark):
+    train = spark.range(TASK_ROWS + 1).selectExpr("id", "array(double(id)) AS features", "int(id < 5) AS label")
+    scored = full_tree_probabilities(train, train.where("id < 7"))
+    assert [row[-1] for row in rows(scored)] == [1, 1, 1, 1, 1, 0, 0]
+
+
+def test_training_a_network_beyond_convergence_does_not_help(spark):
+    rng = np.random.default_rng(10)
+    points = rng.normal(size=(800, 2))
+    table = frame(spark, LABELLED, zip(range(800), points, (points[:, 0] + rng.normal(0, 1, 800) > 0).astype(int)))
+    networks = (fit_network(table, NetworkTraining([2], 200, limit)) for limit in (NetworkTraining().tolerance, 1e-12))
+    converged, longer = (network.summary().objectiveHistory for network in networks)
+    assert converged[-1] < 1.005 * longer[-1]
+
+
 def test_the_full_tree_overfits_and_the_shallow_one_does_not(spark, medium_dir):
     found = screening_models.screening_decision_trees(spark, medium_dir).toPandas()
     scores = {group: accuracy(part) for group, part in found.groupby(["tree_name", "split_name"])}
