@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from likemind.plans import (
     articles,
@@ -18,6 +19,7 @@ from likemind.plans import (
     movie_ratings,
     movie_requests,
     profiles,
+    rating_files,
     saved_models,
     scores,
     screening_models,
@@ -35,6 +37,7 @@ _MODULES = (
     movie_factors,
     jokes,
     books,
+    rating_files,
     articles,
     saved_models,
     profiles,
@@ -47,11 +50,11 @@ _MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that take a session, other than the ``read_*`` helpers."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
@@ -59,11 +62,11 @@ def find_jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="likemind", description="Option values are JSON, or else plain text.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -83,9 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Parse the arguments, run the job, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result_dir, master = options.pop("job"), options.pop("result"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("likemind").setLevel(logging.INFO)

@@ -142,18 +142,24 @@ def closeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return Distance().lift_queries(left) @ Distance().lift_points(right).T
 
 
-def probes_needed(promise: np.ndarray, queries: np.ndarray, regions: np.ndarray, recall: float) -> int:
-    """How many of their most promising regions queries must visit to find the share ``recall`` of true results.
+def places_by_promise(promise: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """For each query, how many regions look more promising than the one given for it."""
+    return (promise > promise[regions, np.arange(len(regions))]).sum(axis=0)
 
-    ``queries`` and ``regions`` say where the true results of a sample lie.
+
+def probes_needed(places: np.ndarray, recall: float) -> list[int]:
+    """How far queries must look on each level of a search for all levels together to find the share ``recall``.
+
+    ``places`` has one row per level, with :func:`places_by_promise` for the true results of a sample.
     """
-    places = (promise[:, queries] > promise[regions, queries]).sum(axis=0)
-    return int(np.quantile(np.append(places, 0), recall, method="higher")) + 1
+    limits = np.unique(np.sort(places, axis=1), axis=1).T
+    enough = (limit for limit in limits if (places <= limit[:, None]).all(axis=0).mean() >= recall)
+    return (next(enough, np.zeros(len(places), int)) + 1).tolist()
 
 
 def most_promising(promise: np.ndarray, probes: int | None) -> np.ndarray:
     """Regions by queries: whether the region is among the query's first ``probes``; ``None`` allows all."""
-    if probes is None:
+    if probes is None or probes >= len(promise):
         return np.broadcast_to(True, promise.shape)
     return promise >= np.partition(promise, -probes, axis=0)[-probes]
 

@@ -42,7 +42,12 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """Aggregate: the weighted mean of the non-null values, NULL where their weights cancel out."""
+def has_weight(total: Column, signed: bool | Column) -> Column:
+    """Whether a sum of weights counts. Of ``signed`` weights, a sum below 1e-9 is taken for rounding error."""
+    return F.when(F.lit(signed), F.abs(total) >= SCORE_UNIT).otherwise(total > 0)
+
+
+def weighted_mean(value: Column, weight: Column, signed: bool | Column = True) -> Column:
+    """Aggregate: the weighted mean of the non-null values, NULL where their weights are 0 or cancel out."""
     total_weight = F.sum(F.when(value.isNotNull(), weight))
-    return F.when(F.abs(total_weight) > SCORE_UNIT, F.try_divide(F.sum(value * weight), total_weight))
+    return F.when(has_weight(total_weight, signed), F.try_divide(F.sum(value * weight), total_weight))

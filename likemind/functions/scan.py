@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from likemind.functions.geometry import Geometry, Partition, most_promising, probes_needed
+from likemind.functions.geometry import Geometry, Partition, most_promising, places_by_promise
 from likemind.functions.numeric import SCORE_UNIT, STEPS_PER_UNIT, STEPS_PER_UNIT_UP
 
 BLOCK_ROWS = 256
@@ -36,11 +36,9 @@ class Shard:
         self.geometry, self.points, self.lifted = geometry, points, geometry.lift_points(points)
         self.noise = np.array([_noise(points[rows]).max() for rows in self.blocks])
 
-    def probes_for(self, sample: np.ndarray, k: int, floors: np.ndarray, recall: float) -> int:
-        """How many blocks per query reach ``recall``, judged by an exact search for a sample of the queries."""
-        best = self.top(sample, k, floors)
-        promise = self.geometry.promise(sample, self.centres, self.extents)
-        return probes_needed(promise, np.nonzero(best >= 0)[0], self.block_of[best[best >= 0]], recall)
+    def block_places(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """For each query and point, how many blocks look more promising than the point's."""
+        return places_by_promise(self.geometry.promise(queries, self.centres, self.extents), self.block_of[points])
 
     def top(
         self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: Excluded = NOTHING, probes: int | None = None
@@ -55,9 +53,11 @@ class Shard:
         lifted, own_noise, hidden = self.geometry.lift_queries(queries), _noise(queries), self._by_block(excluded)
         bounds = self.geometry.bounds(queries, self.centres, self.extents)
         promise = self.geometry.promise(queries, self.centres, self.extents)
+        # Blocks of long vectors come first, since they raise the scores that later blocks have to beat.
+        order = np.argsort(-promise.max(axis=1), kind="stable")
 
         def scan(wanted: np.ndarray) -> None:
-            for block in np.flatnonzero(wanted.any(axis=1)):
+            for block in order[wanted.any(axis=1)[order]]:
                 members, asking = self.blocks[block], np.flatnonzero(wanted[block])
                 # A tie with the k-th best only helps a lower id. This is what makes heaps of copies cheap.
                 margin = np.where(members[0] < best_points[asking, -1], -SCORE_UNIT / 2, SCORE_UNIT / 2)

@@ -22,6 +22,7 @@ class Measure:
         formula: A SQL expression in those sums and ``n_common``; NULL where there is no similarity.
         min_common: The smallest overlap at which the formula can be defined.
         disjoint: The similarity of two profiles with nothing in common, if they are to have one.
+        is_signed: Whether values can be negative, so that a sum of them can cancel out.
         is_rounded: Whether values are rounded to nine decimals, which makes ties between neighbours exact.
     """
 
@@ -30,6 +31,7 @@ class Measure:
     formula: str
     min_common: int = 1
     disjoint: float | None = None
+    is_signed: bool = True
     is_rounded: bool = False
 
     def rounded(self) -> "Measure":
@@ -57,9 +59,9 @@ PEARSON = Measure(
     min_common=2,
 )
 COSINE = Measure("cosine", _PRODUCTS, "try_divide(sum_xy, sqrt(sum_xx * sum_yy))")
-EUCLID = Measure("euclid", _SQUARED_GAP, "1 / (1 + sqrt(squared_gap))")
-EUCLID_SQUARED = Measure("euclid_squared", _SQUARED_GAP, "1 / (1 + squared_gap)")
-MSD = Measure("msd", _SQUARED_GAP, "1 / (1 + squared_gap / n_common)")
+EUCLID = Measure("euclid", _SQUARED_GAP, "1 / (1 + sqrt(squared_gap))", is_signed=False)
+EUCLID_SQUARED = Measure("euclid_squared", _SQUARED_GAP, "1 / (1 + squared_gap)", is_signed=False)
+MSD = Measure("msd", _SQUARED_GAP, "1 / (1 + squared_gap / n_common)", is_signed=False)
 # An empty overlap has distance 0; these two take that literally and call such profiles identical.
 EUCLID_ALL = replace(EUCLID, name="euclid_all", disjoint=1.0)
 EUCLID_SQUARED_ALL = replace(EUCLID_SQUARED, name="euclid_squared_all", disjoint=1.0)

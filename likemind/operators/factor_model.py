@@ -62,9 +62,13 @@ class FactorModel:
         """Add just the ``prediction``."""
         return self.score(pairs).select(*pairs.columns, "prediction")
 
-    def recommend(self, seen: DataFrame, n: int, users: DataFrame | None = None) -> DataFrame:
-        """``(user, rank, item, score)``: the exact ``n`` best items outside ``seen``; lower ids win ties."""
+    def recommend(self, seen: DataFrame, n: int, users: DataFrame | None = None, recall: float = 1.0) -> DataFrame:
+        """``(user, rank, item, score)``: the ``n`` best items outside ``seen``; lower ids win ties.
+
+        The search is exact unless ``recall`` is below 1.
+        """
         targets = self.users if users is None else self.users.join(users, "user", "left_semi")
+        seen = seen if users is None else seen.join(users, "user", "left_semi")
         user_vector = item_vector = F.col("factors").cast("array<double>")
         if self.is_biased:
             # Two more coordinates make the mean and both biases part of the dot product.
@@ -76,15 +80,17 @@ class FactorModel:
             DotProduct(*(self.scale or ())),
             n,
             seen.select("user", "item").toDF("query", "point").distinct(),
+            recall=recall,
         )
         return found.withColumn("score", round_score(F.col("score"))).toDF("user", "rank", "item", "score")
 
-    def audiences(self, seen: DataFrame, n: int) -> DataFrame:
-        """``(item, rank, user, score)``: for every item, the ``n`` best users who have not seen it."""
+    def audiences(self, seen: DataFrame, n: int, items: DataFrame | None = None) -> DataFrame:
+        """``(item, rank, user, score)``: for ``items`` (by default all), the ``n`` best users who have not seen it."""
         mirrored = replace(
             self, users=self.items.withColumnRenamed("item", "user"), items=self.users.withColumnRenamed("user", "item")
         )
-        found = mirrored.recommend(seen.select("item", "user").toDF("user", "item"), n)
+        targets = None if items is None else items.selectExpr("item AS user")
+        found = mirrored.recommend(seen.select("item", "user").toDF("user", "item"), n, targets)
         return found.toDF("item", "rank", "user", "score")
 
     def ranks(self, pairs: DataFrame, seen: DataFrame) -> DataFrame:
@@ -143,17 +149,21 @@ class FactorModel:
         return model
 
 
-def similar_items(items: DataFrame, n: int, *, itself_first: bool = False, recall: float = 1.0) -> DataFrame:
+def similar_items(
+    items: DataFrame, n: int, targets: DataFrame | None = None, *, itself_first: bool = False, recall: float = 1.0
+) -> DataFrame:
     """``(item, rank, similar, similarity)``: each item's ``n`` nearest by cosine of ``factors``, itself included.
 
+    With ``targets``, only those items get a list.
     A zero vector has similarity 0 to everything. ``itself_first`` puts the item at rank 1 with
     similarity 1 even so, and ahead of its copies. A ``recall`` below 1 makes the search approximate.
     """
     unit = F.transform("factors", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
     directions = items.withColumn("length", F.explode(F.array(norm("factors")))).select("item", unit)
-    queries, points = directions.toDF("query", "vector"), directions.toDF("point", "vector")
+    asking = directions if targets is None else directions.join(targets, "item", "left_semi")
+    queries, points = asking.toDF("query", "vector"), directions.toDF("point", "vector")
     found = nearest(queries, points, DotProduct(-1, 1), n, recall=recall)
     if itself_first:
-        own = items.selectExpr("item AS query", "0 AS rank", "item AS point", "1D AS score")
+        own = asking.selectExpr("item AS query", "0 AS rank", "item AS point", "1D AS score")
         found = top_per_group(found.where("query != point").unionByName(own), ["query"], ["rank"], n)
     return found.withColumn("score", round_score(F.col("score"))).toDF("item", "rank", "similar", "similarity")

@@ -1,12 +1,12 @@
-"""The weighted neighbours behind predictions, found without pairing up the raters of a blockbuster.
+"""The weighted neighbours behind predictions, found without pairing up the raters of blockbusters.
 
 In the terms of :mod:`likemind.operators.overlaps`, a prediction is asked for a subject and a link. Its
 neighbours are the link's other cells, and they are of three kinds:
 
 * *Direct* neighbours meet the subject in the self-join.
-* Others share only its anchor. Their weight depends on the two anchor ratings alone, so it is worked out
-  once per *viewpoint* (all who ask about a link and gave one anchor the same rating ``x``) and *crowd*
-  (all the link's cells whose subjects gave that anchor the same rating ``y``).
+* Others share only anchors with it. Their weight depends on the anchor ratings alone, so it is worked out
+  once per *viewpoint* (all who ask about a link and gave their anchors the same ratings ``x``) and *crowd*
+  (all the link's cells whose subjects gave those anchors the same ratings ``y``).
 * The rest share nothing, and count only under a measure that rates disjoint profiles.
 """
 
@@ -71,16 +71,16 @@ class Neighbourhoods:
 
     @property
     def _anchors_count(self) -> bool:
-        return self.profiles.hot_links is not None and self._min_common == 1
+        return self._min_common <= self.profiles.n_anchors
 
-    @property
+    @cached_property
     def _anchors(self) -> DataFrame:
-        return self.profiles.cells.where("link = anchor").selectExpr("subject", "anchor", "anchor_rating AS x")
+        return materialize(self.profiles.anchors)
 
     @property
     def _members(self) -> DataFrame:
         anchored = self.profiles.cells.where("anchor IS NOT NULL")
-        return anchored.selectExpr("subject AS other", "link", "value", "anchor", "anchor_rating AS y")
+        return anchored.selectExpr("subject AS other", "link", "value", "anchor", "anchor_ratings AS y")
 
     @cached_property
     def _direct(self) -> DataFrame:
@@ -121,8 +121,9 @@ class Neighbourhoods:
         )
 
     def _weigh_by_anchor(self, ratings: DataFrame) -> DataFrame:
-        terms = (f"{term} AS {name}" for name, term in required_sums(self.measures).items())
-        return self._weigh(ratings.selectExpr("*", *terms))
+        sums = self.profiles.anchor_sums(required_sums(self.measures))
+        enough = F.when(sums["n_common"] >= self._min_common, sums["n_common"])
+        return self._weigh(ratings.withColumns(sums | {"n_common": enough}).where("n_common IS NOT NULL"))
 
     def _crowds_from(self, viewpoints: DataFrame) -> DataFrame:
         """Every crowd that a viewpoint faces, with its ``size``, mean ``value`` and ``weight``."""
@@ -144,7 +145,7 @@ class Neighbourhoods:
         return asking.join(materialize(merged), _VIEWPOINT)
 
     def _nearest_in_crowds(self, k: int) -> DataFrame:
-        """The candidates among those who share only the anchor.
+        """The candidates among those who share only anchors.
 
         All pairs of a viewpoint rank the crowds' members alike, so one list serves them all. A pair
         reads ``k`` entries of it, and one more for each member that it must skip.

@@ -6,17 +6,19 @@ compared are *subjects*, and what they can have in common are *links*.
 A link with ``d`` cells yields ``d * d`` pairs, so one blockbuster would outweigh everything else.
 Two exact measures deal with such *hot* links:
 
-* A subject's hottest link is its *anchor*, and the rating on it travels with all the subject's
-  cells. Two subjects are not joined through an anchor they share: if they meet on any other link,
-  the anchor's term is added afterwards. Pairs that share nothing else are either not needed
-  (a correlation takes two points) or are handled in bulk, see :mod:`likemind.operators.neighbourhoods`.
+* A subject's *anchors* are those it has of the few hottest links of all, or else its own hottest link.
+  Its ratings on them travel with all its cells. Two subjects are not joined through anchors they share:
+  if they meet on any other link, the anchors' terms are added afterwards. Pairs that share nothing
+  else are either not needed (a correlation takes two points) or are handled in bulk, once for each
+  two patterns of anchor ratings, see :mod:`likemind.operators.neighbourhoods`.
 * Whatever still has to be joined on a hot link is cut into tiles of bounded size.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import each_bucket, hash_bucket
@@ -26,6 +28,7 @@ from likemind.session import parallelism, spread
 from likemind.storage import materialize
 
 HOT_DEGREE = 1_024
+MAX_ANCHORS = 8
 _SMALL_TABLE = 2_000_000
 _OPPOSITE_AXIS = {"user": "item", "item": "user"}
 
@@ -43,7 +46,9 @@ class Profiles:
 
     Attributes:
         cells: ``subject``, ``link``, ``rating``, ``value`` (what a prediction averages), ``is_hot``,
-            and the subject's ``anchor`` and ``anchor_rating``, which are NULL without a hot link.
+            ``is_anchor``, and the subject's ``anchor`` and ``anchor_ratings``, which are NULL without a hot link.
+            All subjects with any of the ``n_anchors`` hottest links have the first of those as their
+            ``anchor``, and one rating or NULL for each of them.
         hot_links: The links with more than ``hot_degree`` cells, or ``None`` if there are none.
         spread_by: How the left side of the self-join is partitioned.
     """
@@ -52,10 +57,16 @@ class Profiles:
     hot_links: DataFrame | None
     hot_degree: int
     spread_by: str
+    n_anchors: int = 0
 
     @classmethod
-    def of(cls, cells: DataFrame, by: str, value: str = "rating", hot_degree: int = HOT_DEGREE) -> "Profiles":
-        """Prepare ``(user, item, rating)`` cells, best a stored table, for comparing users or items."""
+    def of(
+        cls, cells: DataFrame, by: str, value: str = "rating", hot_degree: int = HOT_DEGREE, max_anchors: int = 1
+    ) -> "Profiles":
+        """Prepare ``(user, item, rating)`` cells, best a stored table, for comparing users or items.
+
+        More than one anchor helps only work that need not list the pairs, such as predictions.
+        """
         cells = cells.select(by, opposite(by), "rating", value).toDF("subject", "link", "rating", "value")
         degrees = cells.groupingSets([["subject"], ["link"]], "subject", "link").agg(F.count("*").alias("n"))
         figures = ("max(nvl2(subject, n, 0))", "max(nvl2(link, n, 0))", "sum(nvl2(link, n, 0))")
@@ -68,19 +79,21 @@ class Profiles:
             no_anchor = {
                 "is_hot": F.lit(False),
                 "anchor": F.lit(None).cast(cells.schema["link"].dataType),
-                "anchor_rating": F.lit(None).cast("double"),
+                "anchor_ratings": F.lit(None).cast("array<double>"),
+                "is_anchor": F.lit(False),
             }
             return cls(cells.withColumns(no_anchor), None, hot_degree, spread_by)
         hot_links = materialize(cells.groupBy("link").count().where(F.col("count") > hot_degree))
-        anchors = (
-            cells.join(hot_links, "link")
-            .groupBy("subject")
-            .agg(F.max(F.struct("count", "link", "rating")).alias("hottest"))
-            .selectExpr("subject", "hottest.link AS anchor", "hottest.rating AS anchor_rating")
-        )
+        anchors, shared = _choose_anchors(cells, hot_links, max_anchors)
         flagged = cells.join(hot_links, "link", "left").withColumn("is_hot", F.col("count").isNotNull())
-        anchored = materialize(flagged.drop("count").join(materialize(anchors), "subject", "left"))
-        return cls(anchored, hot_links, hot_degree, spread_by)
+        is_anchor = F.col("link").eqNullSafe(F.col("anchor")) | F.col("link").isin(shared)
+        anchored = flagged.drop("count").join(anchors, "subject", "left").withColumn("is_anchor", is_anchor)
+        return cls(materialize(anchored), hot_links, hot_degree, spread_by, len(shared))
+
+    @property
+    def anchors(self) -> DataFrame:
+        """``(subject, anchor, x)`` for every subject with anchors, where ``x`` is its ratings on them."""
+        return self.cells.where("is_anchor").selectExpr("subject", "anchor", "anchor_ratings AS x").distinct()
 
     def co_ratings(self, subjects: DataFrame | None = None, *, skip_anchors: bool = False) -> DataFrame:
         """One row per link shared by ``subject`` and ``other``, with their ratings ``x`` and ``y``.
@@ -88,10 +101,9 @@ class Profiles:
         A subject is paired with itself too. ``subjects`` restricts the left side before the join.
         """
         left = self.cells if subjects is None else self.cells.join(subjects, "subject", "left_semi")
-        left = left.selectExpr("link", "is_hot", "subject", "rating AS x", "anchor", "anchor_rating AS anchor_x")
-        right = self.cells.selectExpr(
-            "link", "is_hot", "subject AS other", "rating AS y", "anchor AS other_anchor", "anchor_rating AS anchor_y"
-        )
+        left = left.drop("value").withColumnsRenamed({"rating": "x", "anchor_ratings": "anchor_x"})
+        theirs = {"subject": "other", "rating": "y", "anchor": "other_anchor", "anchor_ratings": "anchor_y"}
+        right = self.cells.drop("value").withColumnsRenamed(theirs | {"is_anchor": "other_is_anchor"})
         pairs = spread(left.where("NOT is_hot"), self.spread_by).join(right.where("NOT is_hot").drop("is_hot"), "link")
         if self.hot_links is None:
             return pairs
@@ -99,8 +111,8 @@ class Profiles:
         keys = ["link"]
         if skip_anchors:
             # A cell on its subject's anchor only looks for cells that are not on theirs.
-            left = left.selectExpr("*", "explode(if(link = anchor, array(false), array(false, true))) AS on_anchor")
-            right = right.selectExpr("*", "link = other_anchor AS on_anchor")
+            left = left.selectExpr("*", "explode(if(is_anchor, array(false), array(false, true))) AS on_anchor")
+            right = right.selectExpr("*", "other_is_anchor AS on_anchor")
             keys.append("on_anchor")
         return pairs.unionByName(tiled_join(left, right, keys, self.hot_degree).drop("on_anchor"))
 
@@ -110,7 +122,7 @@ class Profiles:
         """Sum terms in ``x`` and ``y`` over the whole overlap of each ``(subject, other)``.
 
         Without ``subjects`` each pair comes once, with ``subject <= other``. With ``skip_anchors``,
-        pairs that have only their anchor in common are absent; all other sums are complete.
+        pairs that have only anchors in common are absent; all other sums are complete.
         """
         pairs = self.co_ratings(subjects, skip_anchors=skip_anchors)
         if subjects is None:
@@ -118,10 +130,17 @@ class Profiles:
         totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
         if not skip_anchors or self.hot_links is None:
             return pairs.groupBy("subject", "other").agg(*totals)
-        shared_anchor = [F.expr(f"max(if(anchor = other_anchor, anchor_{side}, NULL)) AS {side}") for side in "xy"]
-        completed = (f"{name} + if(x IS NULL, 0, {term}) AS {name}" for name, term in sums.items())
-        grouped = pairs.groupBy("subject", "other").agg(*totals, *shared_anchor)
-        return grouped.selectExpr("subject", "other", *completed)
+        shared = "max(if(anchor = other_anchor, anchor_{}[{}], NULL))"
+        slots = range(self.n_anchors)
+        shared_anchors = [F.array(*(F.expr(shared.format(side, slot)) for slot in slots)).alias(side) for side in "xy"]
+        grouped = pairs.groupBy("subject", "other").agg(*totals, *shared_anchors)
+        added = self.anchor_sums(sums)
+        return grouped.select("subject", "other", *((F.col(name) + added[name]).alias(name) for name in sums))
+
+    def anchor_sums(self, sums: Mapping[str, str]) -> dict[str, Column]:
+        """The sums over the anchors that the two arrays of ratings ``x`` and ``y`` both have."""
+        terms = {name: f"zip_with(x, y, (x, y) -> if(x + y IS NULL, 0, {term}))" for name, term in sums.items()}
+        return {name: sum(F.expr(term)[slot] for slot in range(self.n_anchors)) for name, term in terms.items()}
 
 
 def similarities(
@@ -135,9 +154,10 @@ def similarities(
     """``subject``, ``other``, ``n_common`` and one column per measure, for every overlapping pair.
 
     Pairs come in both orders, and each subject with itself. Half of them are computed and mirrored.
-    ``skip_anchors`` leaves out the pairs that share only their anchor.
+    ``skip_anchors`` leaves out the pairs that share only anchors.
     """
-    sums = profiles.overlap_sums(required_sums(measures), subjects, skip_anchors=skip_anchors or min_common > 1)
+    skip_anchors = skip_anchors or min_common > profiles.n_anchors
+    sums = profiles.overlap_sums(required_sums(measures), subjects, skip_anchors=skip_anchors)
     values = sums.where(F.col("n_common") >= min_common).select(
         "subject", "other", "n_common", *(measure.value().alias(measure.name) for measure in measures)
     )
@@ -156,6 +176,38 @@ def neighbours(
     return pairs.toDF("subject", "other", "n_common", "similarity").where("subject != other AND similarity IS NOT NULL")
 
 
+def _choose_anchors(cells: DataFrame, hot_links: DataFrame, max_anchors: int) -> tuple[DataFrame, list]:
+    """``(subject, anchor, anchor_ratings)``, and the hottest links, which are anchors for all who have them.
+
+    One more of those saves pairing its cells, but makes more patterns of ratings, each of which faces all
+    anchored subjects. As many are taken as make the sum of the two least.
+    """
+    links, degrees = zip(*hot_links.orderBy(F.desc("count"), F.desc("link")).limit(max_anchors).collect())
+    rating = F.col("rating").cast("double")
+    subjects = materialize(
+        cells.join(hot_links, "link")
+        .groupBy("subject")
+        .agg(
+            F.max(F.struct("count", "link", rating.alias("rating"))).alias("hottest"),
+            F.array(*(F.max(F.when(F.col("link") == link, rating)) for link in links)).alias("pattern"),
+        )
+    )
+
+    def pattern(width: int) -> Column:
+        return F.when(F.col("hottest.link").isin(*links[:width]), F.slice("pattern", 1, width))
+
+    def cost(width: int) -> Column:
+        patterns, members = F.count_distinct(pattern(width)), F.count(pattern(width)).cast("double")
+        paired = sum(float(degree) ** 2 for degree in degrees[width:])
+        return F.when((2 * patterns <= members) | F.lit(width == 1), patterns * members + paired).otherwise(math.inf)
+
+    costs = subjects.select(*map(cost, range(1, len(links) + 1))).first() if len(links) > 1 else [0]
+    width = costs.index(min(costs)) + 1
+    anchor = F.when(pattern(width).isNotNull(), links[0]).otherwise(F.col("hottest.link"))
+    ratings = F.coalesce(pattern(width), F.array("hottest.rating", *[F.lit(None)] * (width - 1)))
+    return subjects.select("subject", anchor.alias("anchor"), ratings.alias("anchor_ratings")), list(links[:width])
+
+
 def _mirrored(half: DataFrame) -> DataFrame:
     both = half.selectExpr("*", "explode(if(subject = other, array(false), array(false, true))) AS swap")
     return both.selectExpr(

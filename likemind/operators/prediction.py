@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from likemind.functions.numeric import Scale, clip, weighted_mean
 from likemind.functions.similarity import Measure
+from likemind.operators import dense_neighbours
 from likemind.operators.neighbourhoods import PAIR, Neighbourhoods
-from likemind.operators.overlaps import HOT_DEGREE, Profiles, opposite
+from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, opposite, tiled_join
 from likemind.operators.ratings import global_mean
 from likemind.storage import materialize
 
@@ -32,22 +33,30 @@ def predict_grid(
     positive_only: bool = True,
     value: str = "rating",
     hot_degree: int = HOT_DEGREE,
+    dense: bool = False,
 ) -> DataFrame:
     """Predict every row of ``pairs`` under each measure and neighbour count, from one self-join.
 
     Adds ``measure``, ``k``, ``prediction`` and ``n_neighbours``. Without ``ks`` all neighbours count
     and ``k`` is 0; otherwise the ``k`` most similar do, ties going to the lower id. The prediction is
-    NULL where there is no neighbour or where signed weights cancel out.
+    NULL where there is no neighbour or where signed weights cancel out. ``dense`` says that most profiles
+    overlap; the same neighbours are then found by matrix products where the settings allow it.
     """
     asked = materialize(pairs.select(by, opposite(by)).toDF(*PAIR).dropna().distinct())
-    found = Neighbourhoods(Profiles.of(cells, by, value, hot_degree), asked, measures, positive_only)
-    each_k = F.explode(F.lit(list(ks or [0])))
-    if ks:
-        weighted = found.nearest(max(ks)).withColumn("k", each_k).where("rank <= k")
+    profiles = cells.select(by, opposite(by), "rating", value).toDF(*PAIR, "rating", "value")
+    if dense and ks and positive_only and dense_neighbours.suits(profiles, measures):
+        weighted = dense_neighbours.nearest(profiles, asked, measures, max(ks))
     else:
-        weighted = found.everybody().withColumn("k", F.lit(0))
-    means = weighted.groupBy(F.col("subject").alias(by), F.col("link").alias(opposite(by)), "slot", "k").agg(
-        weighted_mean(F.col("value"), F.col("weight")).alias("prediction"), F.sum("n").alias("n_neighbours")
+        found = Neighbourhoods(Profiles.of(cells, by, value, hot_degree, MAX_ANCHORS), asked, measures, positive_only)
+        weighted = found.nearest(max(ks)) if ks else found.everybody().withColumn("rank", F.lit(0))
+    each_k = F.explode(F.lit(list(ks or [0])))
+    signed = F.lit([measure.is_signed and not positive_only for measure in measures])[F.col("slot")]
+    mean = F.when(F.sum("n") > 0, weighted_mean(F.col("value"), F.col("weight"), signed))
+    means = (
+        weighted.withColumn("k", each_k)
+        .where("rank <= k")
+        .groupBy(F.col("subject").alias(by), F.col("link").alias(opposite(by)), "slot", "k")
+        .agg(mean.alias("prediction"), F.sum("n").alias("n_neighbours"))
     )
     names = F.lit([measure.name for measure in measures])
     return (
@@ -74,11 +83,19 @@ def with_fallback(predictions: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def predict_normalised(
+    cells: DataFrame, pairs: DataFrame, by: str, measure: Measure, k: int | None, scale: Scale, **options
+) -> DataFrame:
+    """Add ``prediction``, ``n_neighbours`` and ``was_impossible`` for one setting of :func:`normalised_grid`."""
+    ks = None if k is None else [k]
+    return normalised_grid(cells, pairs, by, [measure], ks, scale, **options).drop("measure", "k")
+
+
+def normalised_grid(
     cells: DataFrame,
     pairs: DataFrame,
     by: str,
-    measure: Measure,
-    k: int | None,
+    measures: Sequence[Measure],
+    ks: Sequence[int] | None,
     scale: Scale,
     *,
     z_scores: bool = False,
@@ -104,11 +121,13 @@ def predict_normalised(
     impossible = F.col("mean").isNull() | F.col("has_cells").isNull()
     restored = clip(F.col("mean") + F.col("deviation") * F.zeroifnull("prediction"), scale)
     return (
-        predict(normalised, pairs, by, measure, k, value="offset", hot_degree=hot_degree)
+        predict_grid(normalised, pairs, by, measures, ks, value="offset", hot_degree=hot_degree)
         .join(levels, by, "left")
         .join(links, opposite(by), "left")
         .select(
             *pairs.columns,
+            "measure",
+            "k",
             F.when(impossible, overall.mean).otherwise(restored).alias("prediction"),
             "n_neighbours",
             impossible.alias("was_impossible"),
@@ -116,15 +135,16 @@ def predict_normalised(
     )
 
 
-def predict_from_item_table(cells: DataFrame, item_neighbours: DataFrame, pairs: DataFrame) -> DataFrame:
+def predict_from_item_table(
+    cells: DataFrame, item_neighbours: DataFrame, pairs: DataFrame, signed: bool = True
+) -> DataFrame:
     """Add an item-based ``prediction`` and ``n_neighbours`` from a stored ``(subject, other, similarity)`` table."""
+    asked = pairs.selectExpr("user", "item AS subject").distinct()
     means = (
-        pairs.select("user", "item")
-        .distinct()
-        .join(cells.withColumnRenamed("item", "other"), "user")
-        .join(item_neighbours.withColumnRenamed("subject", "item"), ["item", "other"])
-        .groupBy("user", "item")
-        .agg(weighted_mean(F.col("rating"), F.col("similarity")).alias("prediction"), F.count("*").alias("n"))
+        tiled_join(asked, cells.withColumnRenamed("item", "other"), ["user"], HOT_DEGREE)
+        .join(item_neighbours, ["subject", "other"])
+        .groupBy("user", F.col("subject").alias("item"))
+        .agg(weighted_mean(F.col("rating"), F.col("similarity"), signed).alias("prediction"), F.count("*").alias("n"))
     )
     answered = pairs.join(means, ["user", "item"], "left")
     return answered.select(*pairs.columns, "prediction", F.zeroifnull("n").alias("n_neighbours"))

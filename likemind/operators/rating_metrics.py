@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from likemind.functions.numeric import ratio_or_zero
 from likemind.operators.ordering import top_per_group
+from likemind.operators.overlaps import HOT_DEGREE, tiled_join
 from likemind.storage import materialize
 
 
@@ -43,21 +44,21 @@ def percentile_ranks(scores: DataFrame, train: DataFrame, test: DataFrame, catal
         catalogue: Every ``item`` with its ``position`` and ``group_size``, as from ``with_position``.
     """
     scores = materialize(scores.select("user", "item", "score"))
-    targets = test.select("user", "item").join(scores, ["user", "item"], "left")
-    rivals = scores.toDF("user", "rival", "rival_score").unionByName(
-        train.selectExpr("user", "item AS rival"), allowMissingColumns=True
+    targets = materialize(test.select("user", "item").join(scores, ["user", "item"], "left"))
+    rivals = scores.toDF("user", "other", "other_score").unionByName(
+        train.selectExpr("user", "item AS other"), allowMissingColumns=True
     )
-    counts = (
-        materialize(targets)
-        .join(rivals.join(test, "user", "left_semi"), "user", "left")
-        .groupBy("user", "item", "score")
+    tallies = (
+        tiled_join(targets.withColumnRenamed("item", "subject"), rivals, ["user"], HOT_DEGREE)
+        .groupBy("user", F.col("subject").alias("item"))
         .agg(
-            F.expr("count_if(rival_score > score OR rival_score = score AND rival < item) AS n_better"),
-            F.expr("count(rival_score) AS n_scored"),
-            F.expr("count(rival) - count(rival_score) AS n_seen"),
-            F.expr("count_if(rival < item) AS n_listed_before"),
+            F.expr("count_if(other_score > score OR other_score = score AND other < subject) AS n_better"),
+            F.expr("count(other_score) AS n_scored"),
+            F.expr("count(other) - count(other_score) AS n_seen"),
+            F.expr("count_if(other < subject) AS n_listed_before"),
         )
     )
+    counts = targets.join(tallies, ["user", "item"], "left").fillna(0, tallies.columns[2:])
     ranks = counts.join(catalogue, "item").selectExpr(
         "user",
         "item",

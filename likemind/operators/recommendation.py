@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import each_bucket, hash_bucket
-from likemind.functions.numeric import SCORE_UNIT, round_score
+from likemind.functions.numeric import has_weight, round_score
 from likemind.functions.similarity import AggregateMeasure, Measure
 from likemind.operators.crowds import sources_and_offers
-from likemind.operators.matrix import unrated_pairs
 from likemind.operators.ordering import top_per_group, with_position
-from likemind.operators.overlaps import HOT_DEGREE, Profiles, neighbours
+from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, neighbours
 from likemind.operators.prediction import predict
 from likemind.session import concurrently, spread
 from likemind.storage import materialize
@@ -33,12 +32,14 @@ class Recommender:
         sources: ``(user, source, trust, base, counts)``.
         offers: ``(source, item, weight, value, size)``.
         seen: The ``(user, item)`` pairs that are never recommended.
+        signed: Whether true weights can be negative and cancel out.
         long_list: The length beyond which a user's sources or a source's offers count as skewed.
     """
 
     sources: DataFrame
     offers: DataFrame
     seen: DataFrame
+    signed: bool = False
     long_list: int = LONG_LIST
 
     @classmethod
@@ -47,7 +48,7 @@ class Recommender:
     ) -> "Recommender":
         """Average the values in the profiles of all positively similar users."""
         seen = profiles.cells.selectExpr("subject AS user", "link AS item")
-        if profiles.hot_links is not None and isinstance(measure, Measure) and measure.min_common == 1:
+        if isinstance(measure, Measure) and measure.min_common <= profiles.n_anchors:
             return cls(*sources_and_offers(profiles, measure, subjects), seen)
         similar = materialize(neighbours(profiles, measure, subjects).where("similarity > 0").drop("n_common"))
         sources = similar.toDF("user", "source", "trust").selectExpr("*", "0D AS base", "1 AS counts")
@@ -56,22 +57,26 @@ class Recommender:
 
     @classmethod
     def mean_centred(
-        cls, cells: DataFrame, measure: Measure | AggregateMeasure, hot_degree: int = HOT_DEGREE
+        cls,
+        cells: DataFrame,
+        measure: Measure | AggregateMeasure,
+        hot_degree: int = HOT_DEGREE,
+        users: DataFrame | None = None,
     ) -> "Recommender":
         """Average how far similar users rated an item from their own means, and add the target user's mean."""
         means = materialize(cells.groupBy("user").agg(F.avg("rating").alias("base")))
         centred = materialize(cells.join(means, "user").withColumn("offset", F.col("rating") - F.col("base")))
-        offsets = cls.user_based(Profiles.of(centred, "user", "offset", hot_degree), measure)
+        offsets = cls.fit(centred, "user", measure, users, hot_degree, "offset")
         return replace(offsets, sources=offsets.sources.drop("base").join(means, "user"))
 
     @classmethod
-    def item_based(cls, cells: DataFrame, item_neighbours: DataFrame) -> "Recommender":
+    def item_based(cls, cells: DataFrame, item_neighbours: DataFrame, signed: bool = True) -> "Recommender":
         """Average each user's own ``cells`` under a stored similarity table. Negative similarities count."""
         sources = cells.selectExpr("user", "item AS source", "1D AS trust", "rating AS base", "1 AS counts")
         offers = item_neighbours.selectExpr(
             "subject AS source", "other AS item", "similarity AS weight", "0Y AS value", "1Y AS size"
         )
-        return cls(sources, offers, cells.select("user", "item"))
+        return cls(sources, offers, cells.select("user", "item"), signed)
 
     @classmethod
     def fit(
@@ -81,14 +86,21 @@ class Recommender:
         measure: Measure | AggregateMeasure,
         users: DataFrame | None = None,
         hot_degree: int = HOT_DEGREE,
+        value: str = "rating",
+        signed: bool = True,
     ) -> "Recommender":
-        """Compute the similarities that ``users`` (by default all) need, and no others."""
-        profiles = Profiles.of(cells, by, hot_degree=hot_degree)
+        """Compute the similarities that ``users`` (by default all) need, and no others, to average ``value``.
+
+        Without ``signed``, negatively similar items are left out just as such users always are.
+        """
+        profiles = Profiles.of(cells, by, value, hot_degree, MAX_ANCHORS if by == "user" else 1)
         own_cells = cells if users is None else cells.join(users, "user", "left_semi")
         subjects = None if users is None else materialize(own_cells.select(by).toDF("subject").distinct())
         if by == "user":
             return cls.user_based(profiles, measure, subjects)
-        return cls.item_based(own_cells, materialize(neighbours(profiles, measure, subjects)))
+        similar = materialize(neighbours(profiles, measure, subjects).where(F.lit(signed) | (F.col("similarity") > 0)))
+        can_cancel = signed and (not isinstance(measure, Measure) or measure.is_signed)
+        return cls.item_based(own_cells.withColumn("rating", F.col(value)), similar, can_cancel)
 
     def scores(self) -> DataFrame:
         """``(user, item, score, n_neighbours)`` for every unseen item that some path reaches."""
@@ -100,7 +112,7 @@ class Recommender:
         long_sources, heavy_users = self._find_skew()
         lists = self._pack(long_sources)
         if long_sources is None:
-            return _best(self._scored(self._path_sums(self.sources, lists, heavy_users)), n)
+            return best_per_user(self._scored(self._path_sums(self.sources, lists, heavy_users)), n)
         longest = materialize(
             self.sources.join(long_sources, "source")
             .groupBy("user")
@@ -111,7 +123,7 @@ class Recommender:
         rest = self.sources.join(longest.selectExpr("user", "source AS skipped"), "user").where("source != skipped")
         partial = materialize(self._path_sums(rest, lists, heavy_users))
         affected = self._with_longest(partial, longest, self.offers.join(long_sources, "source", "left_semi"), n)
-        return _best(self._scored(unaffected).unionByName(self._scored(affected)), n)
+        return best_per_user(self._scored(unaffected).unionByName(self._scored(affected)), n)
 
     def _find_skew(self) -> list[DataFrame | None]:
         """The sources with a long list of offers and the users with a long list of sources, where there are any."""
@@ -170,9 +182,8 @@ class Recommender:
         order until ``n`` of them must have come up. Items reached otherwise look up their one term.
         """
         offers = materialize(offers)
-        ranked = with_position(
-            offers.where(F.abs("weight") > SCORE_UNIT / 2), [round_score(F.col("value")).desc(), "item"], ["source"]
-        )
+        weighty = offers.where(has_weight(F.col("weight"), self.signed))
+        ranked = with_position(weighty, [round_score(F.col("value")).desc(), "item"], ["source"])
         blocked = partial.select("user").union(self.seen.select("user")).groupBy("user").count()
         heads = (
             spread(longest.join(blocked, "user", "left"))
@@ -199,7 +210,7 @@ class Recommender:
         score = round_score(F.try_divide("total", "total_weight"))
         # An anti join would be pushed below the aggregation and probed once per path.
         return (
-            sums.where(F.abs("total_weight") > SCORE_UNIT / 2)
+            sums.where(has_weight(F.col("total_weight"), self.signed) & (F.col("n_neighbours") > 0))
             .select("user", "item", score.alias("score"), "n_neighbours")
             .join(self.seen.withColumn("is_seen", F.lit(True)), ["user", "item"], "left")
             .where("is_seen IS NULL")
@@ -211,12 +222,37 @@ def recommend(
     cells: DataFrame, by: str, measure: Measure | AggregateMeasure, n: int, users: DataFrame | None = None
 ) -> DataFrame:
     """The ``n`` best unseen items of ``users`` (by default all), by ``"user"`` or ``"item"`` neighbourhoods."""
+    recommender = Recommender.fit(cells, by, measure, users)
     if isinstance(measure, Measure) and measure.disjoint is not None:
-        predictions = predict(cells, unrated_pairs(cells, users), by, measure, positive_only=by == "user")
-        return _best(predictions.dropna().withColumn("score", round_score(F.col("prediction"))), n)
-    return Recommender.fit(cells, by, measure, users).top(n)
+        return with_disjoint(recommender, cells, by, measure, n, users)
+    return recommender.top(n)
+
+
+def with_disjoint(
+    overlapping: Recommender, cells: DataFrame, by: str, measure: Measure, n: int, users: DataFrame | None = None
+) -> DataFrame:
+    """The top lists under a measure that also gives profiles with nothing in common a weight.
+
+    An item that no ``overlapping`` profile leads to scores a plain mean: of its own cells if ``by`` user, and of
+    the user's if by item. So only the first few such items can make a list, and the others are never scored.
+    """
+    reached = materialize(overlapping.scores().select("user", "item"))
+    own_cells = (cells if users is None else cells.join(users, "user", "left_semi")).select("user", "item")
+    catalogue = cells.groupBy("item").agg((F.avg("rating") if by == "user" else F.lit(0)).alias("level"))
+    candidates = materialize(reached.union(first_unlisted(catalogue, own_cells.union(reached), n)))
+    predictions = predict(cells, candidates, by, measure, positive_only=by == "user").dropna()
+    return best_per_user(predictions.withColumn("score", round_score(F.col("prediction"))), n)
+
+
+def first_unlisted(catalogue: DataFrame, listed: DataFrame, n: int) -> DataFrame:
+    """For each user in ``listed``, at least the first ``n`` other items by descending ``level``, then id."""
+    ranked = materialize(with_position(catalogue, [round_score(F.col("level")).desc(), "item"]))
+    depth = F.least(F.col("count") + n, F.lit(max(1, ranked.count())))
+    heads = spread(listed.groupBy("user").count(), "user").select("user", each_bucket(depth).alias("position"))
+    return heads.join(ranked, "position").join(listed, ["user", "item"], "left_anti").select("user", "item")
 
 
-def _best(scored: DataFrame, n: int) -> DataFrame:
+def best_per_user(scored: DataFrame, n: int) -> DataFrame:
+    """Rank each user's ``(item, score, n_neighbours)`` and keep ``n``; the lower item wins a tie."""
     ranked = top_per_group(scored, ["user"], [F.desc("score"), "item"], n)
     return ranked.select("user", "rank", "item", "score", "n_neighbours")

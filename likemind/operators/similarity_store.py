@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from likemind.functions.similarity import Measure, required_sums
 from likemind.operators.overlaps import HOT_DEGREE, Profiles, tiled_join
 from likemind.sources.upserts import UpsertTable
-from likemind.storage import materialize
+from likemind.storage import complete_versions, fingerprint, materialize
 
 
 class SimilarityStore:
@@ -17,7 +17,7 @@ class SimilarityStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, measure: Measure):
-        self.measure, self.sums = measure, required_sums([measure])
+        self.spark, self.folder, self.measure, self.sums = spark, folder, measure, required_sums([measure])
         self.cells = UpsertTable(spark, f"{folder}/cells", ["user", "item"])
         self.pairs = UpsertTable(spark, f"{folder}/similarities", ["subject", "other"])
 
@@ -25,8 +25,10 @@ class SimilarityStore:
         """Add valid ratings under an ascending delivery number. Repeating a delivery changes nothing.
 
         Pairs are written before cells, so a merge that stopped between the two is completed by running it again.
+        Other ratings under a number that is taken or passed, or another measure, raise a ``ValueError``.
         """
         merged_up_to = self.cells.latest_version()
+        self._sign_for(ratings, delivery)
         if merged_up_to is not None and merged_up_to >= delivery:
             return
         arrived = ratings.groupBy("user", "item").agg(F.sum("rating").alias("total"), F.count("*").alias("n"))
@@ -42,6 +44,25 @@ class SimilarityStore:
         """``(subject, other, n_common, similarity)`` with ``subject < other``, now or ``before`` a delivery."""
         return self.pairs.read(before).where("subject < other").select("subject", "other", "n_common", "similarity")
 
+    def _sign_for(self, ratings: DataFrame, delivery: int) -> None:
+        """Keep a receipt for each delivery, and refuse what contradicts the receipts."""
+        receipts = f"{self.folder}/receipts"
+        measure, content = repr(self.measure), fingerprint(ratings.select("user", "item", "rating"))
+        numbers = complete_versions(self.spark, receipts, "delivery")
+        if numbers:
+            nearest = delivery if delivery in numbers else numbers[-1]
+            known = self.spark.read.parquet(f"{receipts}/delivery={nearest}").first()
+            if known.measure != measure:
+                raise ValueError(f"the store in {self.folder} was built for another measure")
+            if delivery in numbers and known.content == content:
+                return
+            if delivery <= numbers[-1]:
+                raise ValueError(f"delivery number {delivery} is used up in {self.folder}; these ratings are new")
+            if self.cells.latest_version() != numbers[-1]:
+                raise ValueError(f"delivery {numbers[-1]} must be completed first")
+        receipt = self.spark.range(1, numPartitions=1).select(F.lit(measure), F.lit(content)).toDF("measure", "content")
+        receipt.write.mode("overwrite").parquet(f"{receipts}/delivery={delivery}")
+
     def _changes(self, arrived: DataFrame, delivery: int) -> tuple[DataFrame, DataFrame]:
         stored = self.cells.read().join(arrived, "user", "left_semi")
         cells = materialize(

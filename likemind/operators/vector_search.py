@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from likemind.functions.geometry import Geometry, Partition, most_promising, probes_needed
+from likemind.functions.geometry import Geometry, Partition, most_promising, places_by_promise, probes_needed
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import SCORE_UNIT, round_score
 from likemind.functions.scan import NOTHING, Excluded, Shard
@@ -57,7 +57,8 @@ def nearest(
 
     Scores are ranked at nine decimals, and the lower point id wins a tie. The search is exact unless
     ``recall`` is below 1. Queries then visit only as many regions and blocks as an exact search for a
-    sample of them shows to be needed for about that share of the true results.
+    sample of them shows to be needed for about that share of the true results. That is settled once for
+    the whole search, so results depend neither on the layout of the input nor on the number of tasks.
     """
     (queries, n_queries), (points, n_points) = _stored(queries, points)
     if n_points > shard_rows and excluded is None:
@@ -66,20 +67,22 @@ def nearest(
     index = _Index.build(points, n_points, geometry, shard_rows)
     schema = StructType([queries.schema["query"]]).add("rank", "integer").add(points.schema["point"])
     schema = StructType([*schema.add("score", "double"), *points.drop("point", "vector").schema])
-    search = partial(index.visit, answer=partial(_top, k=k, recall=recall), schema=schema, excluded=excluded)
     unbounded = queries.withColumn("floor", F.lit(-math.inf))
+    regions = blocks = None
+    if recall < 1 and n_queries and n_points:
+        sample = small_sample(unbounded, ["query"], _CALIBRATION_SAMPLE, n_queries)
+        regions, blocks = index.probes_for(sample, k, schema, excluded, recall)
+    search = partial(index.visit, answer=partial(_top, k=k, probes=blocks), schema=schema, excluded=excluded)
     if index.is_single_shard:
         return search(_Visits.to_only_region(unbounded, n_queries))
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query"], [round_score(F.col("score")).desc(), "point"], k)
 
-    sample = small_sample(unbounded, ["query"], _CALIBRATION_SAMPLE, n_queries)
-    probes = index.probes_for(sample, k, schema, recall) if recall < 1 and n_queries else None
     at_home = materialize(best(search(index.route(unbounded, home=True, away=False))))
     floors = at_home.where(F.col("rank") == k).select("query", round_score(F.col("score")).alias("floor"))
     bounded = queries.join(floors, "query", "left").fillna(-math.inf, "floor")
-    return best(at_home.unionByName(search(index.route(bounded, home=False, away=True, probes=probes))))
+    return best(at_home.unionByName(search(index.route(bounded, home=False, away=True, probes=regions))))
 
 
 def count_ahead(
@@ -174,15 +177,22 @@ class _Index:
         visits = routed.withColumn("region", F.explode("region"))
         return _Visits(visits, dict(visits.groupBy("region").count().collect()))
 
-    def probes_for(self, sample: DataFrame, k: int, schema: StructType, recall: float) -> int:
-        """How many regions per query reach ``recall``, judged by an exact search for a small sample."""
+    def probes_for(
+        self, sample: DataFrame, k: int, schema: StructType, excluded: DataFrame | None, recall: float
+    ) -> list[int]:
+        """How many regions, and blocks in each, together reach ``recall``, judged by an exact search for a sample."""
         sample = materialize(sample)
-        found = self.visit(self.route(sample), partial(_top, k=k, recall=1.0), schema, None)
-        truth = materialize(top_per_group(found, ["query"], [F.desc("score"), "point"], k).select("query", "point"))
+        visits = _Visits.to_only_region(sample, 1) if self.is_single_shard else self.route(sample)
+        hidden = None if excluded is None else excluded.join(sample, "query", "left_semi")
+        found = self.visit(visits, partial(_top, k=k, locate=True), StructType([*schema]).add("block", "long"), hidden)
+        truth = top_per_group(found, ["query"], [round_score(F.col("score")).desc(), "point"], k)
         located = truth.join(self.points.select("point", "region"), "point").join(sample, "query").toArrow()
-        promise = self.geometry.promise(to_matrix(located["vector"]), self.centres, self.extents)
-        regions = np.searchsorted(list(self.shards), located["region"])
-        return probes_needed(promise, np.arange(len(located)), regions, recall)
+        places = np.zeros((2, len(located)), int)
+        places[1] = located["block"]
+        if len(located) and not self.is_single_shard:
+            promise = self.geometry.promise(to_matrix(located["vector"]), self.centres, self.extents)
+            places[0] = places_by_promise(promise, np.searchsorted(list(self.shards), located["region"]))
+        return probes_needed(places, recall)
 
     def visit(self, visits: _Visits, answer: Answer, schema: StructType, excluded: DataFrame | None) -> DataFrame:
         """Run ``answer`` on every pairing of a shard with a part of the queries that visit its region."""
@@ -226,17 +236,18 @@ class _Index:
         return by_region(shards), by_region(parts), by_region(tasks.cumsum() - tasks), int(tasks.sum())
 
 
-def _top(shard: Shard, points: pa.Table, queries: pa.Table, k: int, recall: float) -> Iterator[list]:
+def _top(
+    shard: Shard, points: pa.Table, queries: pa.Table, k: int, probes: int | None = None, locate: bool = False
+) -> Iterator[list]:
     queries = queries.sort_by("query")
     vectors, floors = to_matrix(queries["vector"]), queries["floor"].to_numpy()
-    sample = slice(None, None, max(1, len(queries) // _CALIBRATION_SAMPLE))
-    probes = shard.probes_for(vectors[sample], k, floors[sample], recall) if recall < 1 else None
     for batch in _batches(len(queries), _QUERIES_PER_SCAN):
         best = shard.top(vectors[batch], k, floors[batch], _excluded(queries[batch], points), probes)
         rows, places = np.nonzero(best >= 0)
         scores = shard.geometry.pair_scores(vectors[batch][rows], shard.points[best[rows, places]])
         asking, found = queries["query"][batch].take(rows), points.take(best[rows, places])
-        yield [asking, places.astype(np.int32) + 1, found["point"], scores, *found.drop("point").columns]
+        blocks = [shard.block_places(vectors[batch][rows], best[rows, places])] if locate else []
+        yield [asking, places.astype(np.int32) + 1, found["point"], scores, *found.drop("point").columns, *blocks]
 
 
 def _count_ahead(shard: Shard, points: pa.Table, targets: pa.Table) -> Iterator[list]:

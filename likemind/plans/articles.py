@@ -21,7 +21,7 @@ from likemind.operators.matrix import index_axes, sparse_row_chunks, sparse_rows
 from likemind.operators.ordering import top_per_group, with_position
 from likemind.operators.rating_metrics import with_percentile
 from likemind.operators.splits import TestSize, train_and_test
-from likemind.plans.common import CELL, Targets, implicit_model, split_cells, target_users
+from likemind.plans.common import CELL, Targets, implicit_model, split_cells, target_ids
 from likemind.session import concurrently
 from likemind.sources.delimited import read_csv, write_csv
 from likemind.sources.output import Output
@@ -184,9 +184,9 @@ def article_implicit_recommendations(
     A run that finds the model already saved for the same clicks and settings does not fit again.
     """
     output = Output(spark, output_dir)
-    strengths = _screened_strengths(spark, data_dir, weights, output)
-    best = implicit_model(strengths, settings, alpha, output).recommend(strengths, n, target_users(spark, persons))
-    titled = best.join(read_titles(spark, data_dir), "item").select("user", "rank", "item", "title", "score")
+    strengths, titles = _screened_strengths(spark, data_dir, weights, output)
+    best = implicit_model(strengths, settings, alpha, output).recommend(strengths, n, target_ids(spark, persons))
+    titled = best.join(titles, "item").select("user", "rank", "item", "title", "score")
     return output.table("recommendations", as_articles(titled))
 
 
@@ -199,12 +199,14 @@ def article_implicit_similar_articles(
     settings: Settings = IMPLICIT_SETTINGS,
     alpha: float = CONFIDENCE_PER_STRENGTH,
     n: int = 10,
+    articles: Targets = None,
 ) -> DataFrame:
     """Fit and save an implicit ``model``, and write each article followed by its nearest as ``similar_articles``."""
     output = Output(spark, output_dir)
-    model = implicit_model(_screened_strengths(spark, data_dir, weights, output), settings, alpha, output)
-    titles = read_titles(spark, data_dir).withColumnRenamed("item", "similar")
-    titled = similar_items(model.items, n, itself_first=True).join(titles, "similar")
+    strengths, titles = _screened_strengths(spark, data_dir, weights, output)
+    model = implicit_model(strengths, settings, alpha, output)
+    similar = similar_items(model.items, n, target_ids(spark, articles, "item"), itself_first=True)
+    titled = similar.join(titles.withColumnRenamed("item", "similar"), "similar")
     listed = titled.select("item", "rank", "similar", "title", "similarity")
     return output.table("similar_articles", as_articles(listed))
 
@@ -227,10 +229,15 @@ def _unknown_events(spark: SparkSession, data_dir: str, weights: Mapping[str, fl
     return read_table(spark, data_dir, "article_events").where(~is_known_event(weights))
 
 
-def _screened_strengths(spark: SparkSession, data_dir: str, weights: Mapping[str, float], output: Output) -> DataFrame:
-    """The stored strengths; events of an unknown type go to ``quarantine`` meanwhile."""
-    steps = (
-        lambda: materialize(read_strengths(spark, data_dir, weights).drop("title")),
-        lambda: output.table("quarantine", _unknown_events(spark, data_dir, weights)),
-    )
+def _screened_strengths(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float], output: Output
+) -> tuple[DataFrame, DataFrame]:
+    """The stored strengths and titles; events of an unknown type go to ``quarantine`` meanwhile."""
+
+    def store() -> tuple[DataFrame, DataFrame]:
+        titles = read_titles(spark, data_dir)
+        strengths = event_strengths(read_events(spark, data_dir), weights).join(titles, "item", "left_semi")
+        return materialize(strengths.select(*CELL, "rating")), titles
+
+    steps = (store, lambda: output.table("quarantine", _unknown_events(spark, data_dir, weights)))
     return concurrently(spark, lambda step: step(), steps)[0]

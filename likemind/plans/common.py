@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.numeric import Scale
@@ -13,29 +13,29 @@ from likemind.operators.factor_model import FactorModel
 from likemind.operators.factorization import Settings, fit_biased, fit_implicit
 from likemind.operators.prediction import predict, predict_grid, with_fallback
 from likemind.operators.rating_metrics import error_summary, for_every
-from likemind.operators.ratings import support_filter
-from likemind.operators.splits import TestSize, hold_out, train_and_test
+from likemind.operators.ratings import global_mean, support_filter
+from likemind.operators.splits import TestSize, assign_folds, hold_out, train_and_test
 from likemind.session import concurrently
 from likemind.sources.output import Output
-from likemind.storage import materialize
+from likemind.storage import fingerprint, materialize
 
 CELL = ("user", "item")
 TEST_SHARE = 0.002
 HOLDOUT_CELLS = 100
 
 # A list of ids, or a DataFrame or Parquet path whose first column holds them. None means everybody.
-Targets = Sequence[int] | DataFrame | str | None
+Targets = Sequence[int | str] | DataFrame | str | None
 
 
-def target_users(spark: SparkSession, targets: Targets) -> DataFrame | None:
-    """The targets as a table with one ``user`` column."""
+def target_ids(spark: SparkSession, targets: Targets, axis: str = "user", id_type: str = "long") -> DataFrame | None:
+    """The targets as a table with the one column ``axis``."""
     if targets is None:
         return None
     if isinstance(targets, str):
         targets = spark.read.parquet(targets)
     elif not isinstance(targets, DataFrame):
-        targets = spark.createDataFrame(pa.table({"user": pa.array(targets, pa.int64())}))
-    return targets.select(targets.columns[0]).toDF("user")
+        targets = spark.createDataFrame(pa.table({axis: pa.array(map(str, targets), pa.string())}))
+    return targets.select(targets[0].cast(id_type).alias(axis))
 
 
 def side_by_side(spark: SparkSession, label: str, variants: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
@@ -45,8 +45,47 @@ def side_by_side(spark: SparkSession, label: str, variants: Mapping[str, Callabl
 
 
 def split_cells(cells: DataFrame, test_size: TestSize, seed: int) -> DataFrame:
-    """The cells with ``is_test``, stored for the many scans that follow."""
-    return materialize(hold_out(cells, CELL, test_size, seed))
+    """The cells with ``is_test``, as a scan of a stored table."""
+    return hold_out(cells, CELL, test_size, seed)
+
+
+def validate(
+    cells: DataFrame,
+    predict_all: Callable[[DataFrame, DataFrame], DataFrame],
+    test_size: TestSize,
+    folds: int,
+    seed: int,
+    output: Output,
+) -> DataFrame:
+    """The errors of several models on one hold-out split and on each fold; writes ``errors`` and ``fold_means``.
+
+    ``predict_all(train, test)`` gives the test cells with each ``model_name`` and its ``prediction``. A split
+    without training or test cells has no rows.
+    """
+    marked = materialize(assign_folds(hold_out(cells, CELL, test_size, seed), CELL, folds, seed))
+    splits = {"holdout": F.col("is_test")} | {f"fold{fold}": F.col("fold") == fold for fold in range(folds)}
+
+    def evaluate(is_test: Column) -> DataFrame:
+        train, test = (marked.where(side).select(*CELL, "rating") for side in (~is_test, is_test))
+        mean, error = F.lit(global_mean(train)).cast("double"), F.col("prediction") - F.col("rating")
+        errors = (
+            predict_all(train, test)
+            .groupBy("model_name")
+            .agg(
+                F.count("*").alias("n_test"),
+                F.sqrt(F.avg((mean - F.col("rating")) ** 2)).alias("baseline_rmse"),
+                F.sqrt(F.avg(error**2)).alias("rmse"),
+                F.avg(F.abs(error)).alias("mae"),
+            )
+        )
+        return materialize(errors.where(mean.isNotNull()))
+
+    runs = {name: partial(evaluate, is_test) for name, is_test in splits.items()}
+    stacked = side_by_side(cells.sparkSession, "split_name", runs)
+    errors = output.table("errors", stacked.select("model_name", *stacked.drop("model_name").columns))
+    by_model = errors.where("split_name != 'holdout'").groupBy("model_name")
+    output.table("fold_means", by_model.agg(F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae")))
+    return errors
 
 
 def report_support_filter(ratings: DataFrame, min_user: int, min_item: int, output: Output) -> DataFrame:
@@ -93,7 +132,6 @@ def evaluate_factors(split: DataFrame, scale: Scale, settings: Settings, output:
 
 def implicit_model(strengths: DataFrame, settings: Settings, alpha: float, output: Output) -> FactorModel:
     """Fit and save an implicit ``model``, unless the output holds one fitted on the same data and settings."""
-    n_cells, checksum = strengths.agg(F.count("*"), F.bit_xor(F.xxhash64(*CELL, "rating"))).first()
-    provenance = f"{n_cells} cells, checksum {checksum}, alpha {alpha}, {settings}"
+    provenance = f"cells {fingerprint(strengths.select(*CELL, 'rating'))}, alpha {alpha}, {settings}"
     saved = FactorModel.load_if_saved(strengths.sparkSession, output.path("model"), provenance)
     return saved or fit_implicit(strengths, settings, alpha).save(output.path("model"), provenance)

@@ -139,7 +139,7 @@ def joke_knn_similarity_comparison(
     train, test = train_and_test(split_cells(cells, test_size, seed))
     rounded = [get_measure(measure).rounded() for measure in measures]
     errors = (
-        with_fallback(predict_grid(train, test, "user", rounded, [k]), train)
+        with_fallback(predict_grid(train, test, "user", rounded, [k], dense=True), train)
         .groupBy("measure")
         .agg(
             F.count("*").alias("n_test"),
@@ -159,6 +159,7 @@ def joke_factor_evaluation(
     min_joke: int = MIN_JOKE_RATINGS,
     min_joke_percent: float = MIN_JOKE_PERCENT,
     factors: int = 50,
+    solver: Settings = Settings(),
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -166,7 +167,7 @@ def joke_factor_evaluation(
     output = Output(spark, output_dir)
     cells = _supported_cells(spark, data_dir, output, min_user, min_joke, min_joke_percent)
     split = split_cells(cells, test_size, seed)
-    return as_jokes(evaluate_factors(split, JOKE_SCALE, Settings(factors, seed=seed), output))
+    return as_jokes(evaluate_factors(split, JOKE_SCALE, solver.sized(factors, seed), output))
 
 
 def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`likemind.plans.movie_evaluation` return, in DuckDB SQL."""
 
-from likemind.plans.common_sql import item_knn_evaluation, pairs, ranked_unseen, split
+from likemind.plans.common_sql import TEST_SHARE, item_knn_evaluation, pairs, ranked_unseen, split
 from likemind.plans.movie_ratings_sql import MOVIE_CELLS
 
 
@@ -85,3 +85,47 @@ folds AS (
 SELECT measure, k, avg(rmse) AS mean_rmse, avg(mae) AS mean_mae,
        rank() OVER (ORDER BY round(avg(rmse), 9)) = 1 AS is_best
 FROM folds GROUP BY measure, k"""
+
+
+def _validated(name: str, subject: str, measure: str, means: bool = False) -> str:
+    link = "i" if subject == "u" else "u"
+    value = "c.r - theirs.level" if means else "c.r"
+    known = "(split_name, i) IN (SELECT (split_name, i) FROM train)"
+    estimate = f"if({known}, level + coalesce(estimate, 0), NULL)" if means else "estimate"
+    return f"""
+SELECT '{name}' AS model_name, split_name, least(5, greatest(1, coalesce({estimate}, overall))) - r AS miss
+FROM test JOIN (SELECT split_name, avg(r) AS overall FROM train GROUP BY ALL) USING (split_name)
+LEFT JOIN levels USING (split_name, u)
+LEFT JOIN (
+    SELECT split_name, u, i, sum(w * value) / sum(w) AS estimate FROM (
+        SELECT t.split_name, t.u, t.i, {value} AS value, round({measure}, 9) AS w
+        FROM test t JOIN train c ON c.split_name = t.split_name AND c.{link} = t.{link}
+        JOIN levels theirs ON theirs.split_name = t.split_name AND theirs.u = c.u
+        JOIN ({pairs("train", subject, "split_name")}) p
+            ON p.split_name = t.split_name AND p.a = t.{subject} AND p.b = c.{subject}
+        WHERE w > 0 QUALIFY row_number() OVER (PARTITION BY t.split_name, t.u, t.i ORDER BY w DESC, p.b) <= 40
+    ) GROUP BY ALL
+) USING (split_name, u, i)"""
+
+
+MOVIE_KNN_MODEL_VALIDATION = f"""
+WITH {MOVIE_CELLS},
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY md5('42:' || u || ':' || i)) - 1 AS place, {TEST_SHARE} AS held FROM cells
+),
+splits AS (
+    SELECT if(fold = 5, 'holdout', 'fold' || fold) AS split_name, u, i, r,
+           if(fold = 5, place < held, place % 5 = fold) AS is_test
+    FROM placed, range(6) f(fold)
+),
+train AS (FROM splits WHERE NOT is_test),
+test AS (FROM splits WHERE is_test),
+levels AS (SELECT split_name, u, avg(r) AS level FROM train GROUP BY ALL),
+misses AS (
+    {_validated("user_msd", "u", "msd")} UNION ALL {_validated("user_pearson", "u", "pearson")}
+    UNION ALL {_validated("item_cosine", "i", "cosine")}
+    UNION ALL {_validated("user_msd_means", "u", "msd", means=True)}
+    UNION ALL {_validated("user_pearson_means", "u", "pearson", means=True)}
+)
+SELECT model_name, split_name, count(*) AS n_test, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae
+FROM misses GROUP BY ALL"""

@@ -1,10 +1,17 @@
-"""Factor models fitted to the movie ratings."""
+"""Factor models fitted to the movie ratings.
+
+A job's ``solver`` holds the iterations, tolerance and penalty; ``factors`` and ``seed`` override its own.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import DEFAULT_SEED
-from likemind.functions.numeric import Scale
+from likemind.functions.numeric import Scale, clip
 from likemind.operators.factor_model import FactorModel
 from likemind.operators.factorization import (
     NONNEGATIVE_SETTINGS,
@@ -13,12 +20,24 @@ from likemind.operators.factorization import (
     fit_nonnegative,
     fit_with_implicit_feedback,
 )
+from likemind.operators.ratings import global_mean
 from likemind.operators.splits import TestSize, assign_folds, cross_validate
-from likemind.plans.common import CELL, TEST_SHARE, Targets, evaluate_factors, split_cells, target_users
+from likemind.plans.common import (
+    CELL,
+    TEST_SHARE,
+    Targets,
+    evaluate_factors,
+    side_by_side,
+    split_cells,
+    target_ids,
+    validate,
+)
 from likemind.plans.movie_ratings import MOVIE_SCALE, as_movies, read_cells
 from likemind.sources.output import Output
 from likemind.storage import materialize
 
+VALIDATED_MODELS = {kind: {"kind": kind} for kind in ("implicit_feedback", "nonnegative")}
+
 
 def movie_factor_evaluation(
     spark: SparkSession,
@@ -27,21 +46,28 @@ def movie_factor_evaluation(
     *,
     scale: Scale = MOVIE_SCALE,
     factors: int = 50,
+    solver: Settings = Settings(),
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit a biased factor model to the training cells, predict every cell and report ``errors`` per split."""
     split = split_cells(read_cells(spark, data_dir, scale), test_size, seed)
-    return as_movies(evaluate_factors(split, scale, Settings(factors, seed=seed), Output(spark, output_dir)))
+    return as_movies(evaluate_factors(split, scale, solver.sized(factors, seed), Output(spark, output_dir)))
 
 
 def movie_factor_cross_validation(
-    spark: SparkSession, data_dir: str, *, factors: int = 50, folds: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    factors: int = 50,
+    solver: Settings = Settings(),
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Measure the biased factor model's error on each fold, beside that of predicting the training mean."""
 
     def evaluate(train: DataFrame, test: DataFrame) -> DataFrame:
-        model = fit_biased(train, MOVIE_SCALE, Settings(factors, seed=seed))
+        model = fit_biased(train, MOVIE_SCALE, solver.sized(factors, seed))
         error = F.col("prediction") - F.col("rating")
         return model.predict(test).agg(
             F.lit(train.count()).cast("long").alias("n_train"),
@@ -61,34 +87,35 @@ def movie_factor_recommendations(
     output_dir: str | None = None,
     *,
     factors: int = 50,
+    solver: Settings = Settings(),
     n: int = 10,
     users: Targets = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit and save a biased factor ``model``, and write each user's best unseen movies as ``recommendations``."""
     output, cells = Output(spark, output_dir), materialize(read_cells(spark, data_dir))
-    model = fit_biased(cells, MOVIE_SCALE, Settings(factors, seed=seed)).save(output.path("model"))
-    return output.table("recommendations", as_movies(model.recommend(cells, n, target_users(spark, users))))
+    model = fit_biased(cells, MOVIE_SCALE, solver.sized(factors, seed)).save(output.path("model"))
+    return output.table("recommendations", as_movies(model.recommend(cells, n, target_ids(spark, users))))
 
 
 def movie_factor_tables(
-    spark: SparkSession, data_dir: str, *, factors: int = 50, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, factors: int = 50, solver: Settings = Settings(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit a biased factor model to all cells and list its mean, biases and factors under raw ids."""
     cells = materialize(read_cells(spark, data_dir))
-    model = fit_biased(cells, MOVIE_SCALE, Settings(factors, seed=seed))
+    model = fit_biased(cells, MOVIE_SCALE, solver.sized(factors, seed))
     return _entities(model, cells, F.lit(model.mean).alias("global_mean"), "bias", "factors")
 
 
 def movie_implicit_feedback_factors(
-    spark: SparkSession, data_dir: str, *, factors: int = 50, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, factors: int = 50, solver: Settings = Settings(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit and list a biased model in which the mere fact of having rated a movie shapes a user's vector.
 
     A user's whole vector is their ``factors`` plus their movies' ``implicit_factors`` over the root of ``n_cells``.
     """
     cells = materialize(read_cells(spark, data_dir))
-    model = fit_with_implicit_feedback(cells, MOVIE_SCALE, Settings(factors, seed=seed))
+    model = fit_with_implicit_feedback(cells, MOVIE_SCALE, solver.sized(factors, seed))
     own_factors = F.coalesce("own_factors", "factors").alias("factors")
     return _entities(model, cells, F.lit(model.mean).alias("global_mean"), "bias", own_factors, "implicit_factors")
 
@@ -101,6 +128,51 @@ def movie_nonnegative_factors(
     return _entities(fit_nonnegative(cells, settings), cells, "factors")
 
 
+def movie_factor_model_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models: Mapping[str, Mapping] = VALIDATED_MODELS,
+    test_size: TestSize = TEST_SHARE,
+    folds: int = 5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Measure the hold-out and cross-validated ``errors`` of factor models, and report their ``fold_means``.
+
+    A model is its ``kind`` (biased, implicit_feedback or nonnegative) and any settings that differ from that
+    kind's, as in ``{"small": {"kind": "biased", "factors": 10}}``. Each is fitted anew for every split.
+    """
+
+    def predict(train: DataFrame, test: DataFrame, kind: str, **changes) -> DataFrame:
+        fit, settings = _KINDS[kind]
+        return fit(train, test, replace(settings, **{"seed": seed, **changes}))
+
+    def predict_all(train: DataFrame, test: DataFrame) -> DataFrame:
+        runs = {name: partial(predict, train, test, **model) for name, model in models.items()}
+        return side_by_side(spark, "model_name", runs)
+
+    return validate(read_cells(spark, data_dir), predict_all, test_size, folds, seed, Output(spark, output_dir))
+
+
+def _predict_biased(fit: Callable, train: DataFrame, test: DataFrame, settings: Settings) -> DataFrame:
+    return fit(train, MOVIE_SCALE, settings).predict(test)
+
+
+def _predict_nonnegative(train: DataFrame, test: DataFrame, settings: Settings) -> DataFrame:
+    """This model has no mean of its own, so an untrained user or movie gets that of the training cells."""
+    scored = fit_nonnegative(train, settings).score(test)
+    estimate = F.when(F.col("user_known") & F.col("item_known"), F.col("raw_score")).otherwise(global_mean(train))
+    return scored.select(*test.columns, clip(estimate, MOVIE_SCALE).alias("prediction"))
+
+
+_KINDS = {
+    "biased": (partial(_predict_biased, fit_biased), Settings()),
+    "implicit_feedback": (partial(_predict_biased, fit_with_implicit_feedback), Settings()),
+    "nonnegative": (_predict_nonnegative, NONNEGATIVE_SETTINGS),
+}
+
+
 def _entities(model: FactorModel, cells: DataFrame, *columns) -> DataFrame:
     def side(table: DataFrame, axis: str, kind: str) -> DataFrame:
         counted = table.join(cells.groupBy(axis).agg(F.count("*").alias("n_cells")), axis)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.similarity import COSINE, EUCLID, EUCLID_SQUARED, MSD, PEARSON, Measure, get_measure
+from likemind.operators.neighbour_models import NeighbourModel
 from likemind.operators.overlaps import Profiles, neighbours, similarities
-from likemind.operators.recommendation import Recommender, recommend
+from likemind.operators.recommendation import Recommender, recommend, with_disjoint
 from likemind.operators.similarity_store import SimilarityStore
-from likemind.plans.common import CELL, Targets, target_users
-from likemind.plans.movie_ratings import as_movies, read_cells, read_ratings
+from likemind.plans.common import CELL, Targets, target_ids
+from likemind.plans.movie_ratings import MOVIE_SCALE, as_movies, read_cells, read_ratings
 from likemind.session import concurrently
 from likemind.sources.output import Output
-from likemind.storage import materialize
+from likemind.storage import fingerprint, materialize
 
 
 def movie_user_based_recommendations(
@@ -25,7 +26,7 @@ def movie_user_based_recommendations(
 ) -> DataFrame:
     """Write ``recommendations``: the unseen movies that each user's like-minded users rated highest."""
     cells = materialize(read_cells(spark, data_dir))
-    best = recommend(cells, "user", get_measure(measure).rounded(), n, target_users(spark, users))
+    best = recommend(cells, "user", get_measure(measure).rounded(), n, target_ids(spark, users))
     return Output(spark, output_dir).table("recommendations", as_movies(best))
 
 
@@ -45,22 +46,39 @@ def movie_item_based_recommendations(
     ``similarities_dir``.
     """
     output, cells = Output(spark, output_dir), materialize(read_cells(spark, data_dir))
-    measure, targets = get_measure(measure), target_users(spark, users)
-    if measure.disjoint is not None:
-        return output.table("recommendations", as_movies(recommend(cells, "item", measure, n, targets)))
+    measure, targets = get_measure(measure), target_ids(spark, users)
     if similarities_dir is None:
         similar = output.table("similarities", neighbours(Profiles.of(cells, "item"), measure))
     else:
         similar = spark.read.parquet(similarities_dir)
     own_cells = cells if targets is None else cells.join(targets, "user", "left_semi")
-    return output.table("recommendations", as_movies(Recommender.item_based(own_cells, similar).top(n)))
+    recommender = Recommender.item_based(own_cells, similar, measure.is_signed)
+    if measure.disjoint is None:
+        return output.table("recommendations", as_movies(recommender.top(n)))
+    return output.table("recommendations", as_movies(with_disjoint(recommender, cells, "item", measure, n, targets)))
+
+
+def movie_knn_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: NeighbourModel = NeighbourModel("user", "pearson"),
+    n: int = 10,
+    users: Targets = None,
+) -> DataFrame:
+    """Rate every unseen movie from its nearest raters, or else by the mean, and write the best ``recommendations``."""
+    best = model.recommend(materialize(read_cells(spark, data_dir)), MOVIE_SCALE, n, target_ids(spark, users))
+    counted = best.withColumn("n_neighbours", F.col("n_neighbours").cast("int"))
+    return Output(spark, output_dir).table("recommendations", as_movies(counted))
 
 
 def movie_mean_centered_recommendations(
-    spark: SparkSession, data_dir: str, *, measure: str | Measure = "pearson", n: int = 10
+    spark: SparkSession, data_dir: str, *, measure: str | Measure = "pearson", n: int = 10, users: Targets = None
 ) -> DataFrame:
     """Recommend by how far like-minded users rated a movie above their own mean; scores may leave the scale."""
-    recommender = Recommender.mean_centred(materialize(read_cells(spark, data_dir)), get_measure(measure).rounded())
+    cells = materialize(read_cells(spark, data_dir))
+    recommender = Recommender.mean_centred(cells, get_measure(measure).rounded(), users=target_ids(spark, users))
     return as_movies(recommender.top(n).drop("n_neighbours"))
 
 
@@ -89,12 +107,20 @@ def movie_user_similarities(spark: SparkSession, data_dir: str, *, measure: str
     return similar.where("similarity >= 0").withColumnsRenamed({"subject": "user_id", "other": "other_id"})
 
 
+def movie_user_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the signed correlation of every two users who have one, each user with themselves included."""
+    profiles = Profiles.of(materialize(read_cells(spark, data_dir)), "user")
+    correlated = similarities(profiles, [PEARSON.rounded()], min_common=PEARSON.min_common).dropna()
+    return correlated.toDF("user_id", "other_id", "n_common", "correlation")
+
+
 def merge_rating_delivery(
     spark: SparkSession, data_dir: str, output_dir: str, *, delivery: int, measure: str | Measure = "euclid_squared"
 ) -> DataFrame:
     """Merge the movie ratings in ``data_dir`` into the similarity store in ``output_dir``.
 
-    Deliveries are numbered in ascending order, and merging one again changes nothing.
+    Deliveries are numbered in ascending order, and merging one again changes nothing. Other ratings
+    under a used number, or another measure, are refused.
     """
     store = SimilarityStore(spark, output_dir, get_measure(measure))
     store.merge(read_ratings(spark, data_dir), delivery)
@@ -109,10 +135,15 @@ def movie_similarity_refresh(
     cutoff: str = "2024-12-01 00:00:00",
     measure: str | Measure = "euclid_squared",
 ) -> DataFrame:
-    """Store the movie similarities as of ``cutoff``, merge in all other ratings, and show both values."""
+    """Store the movie similarities as of ``cutoff``, merge in all other ratings, and show both values.
+
+    The store's folder is named after the ratings and settings, so a rerun takes it up only if they are the same.
+    """
     ratings = read_ratings(spark, data_dir)
     is_old = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
-    store = SimilarityStore(spark, Output(spark, output_dir).folder, get_measure(measure))
+    measure = get_measure(measure)
+    folder = Output(spark, output_dir).path(f"store-{fingerprint(ratings, cutoff, measure)}")
+    store = SimilarityStore(spark, folder, measure)
     store.merge(ratings.where(is_old), delivery=0)
     store.merge(ratings.where(~is_old | F.col("rated_at").isNull()), delivery=1)
     previous = store.similarities(before=1).selectExpr("subject", "other", "similarity AS previous_similarity")

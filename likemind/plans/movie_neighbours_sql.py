@@ -47,3 +47,23 @@ WITH {MOVIE_CELLS},
 old_cells AS (SELECT u, i, avg(r) AS r FROM movies WHERE rated_at < TIMESTAMP '2024-12-01' GROUP BY u, i)
 SELECT a AS movie_a, b AS movie_b, n.n_common, n.euclid_squared AS similarity, o.euclid_squared AS previous_similarity
 FROM ({pairs("cells", "i")}) n LEFT JOIN ({pairs("old_cells", "i")}) o USING (a, b) WHERE a < b"""
+
+MOVIE_USER_CORRELATIONS = f"""
+WITH {MOVIE_CELLS}
+SELECT a AS user_id, b AS other_id, n_common, round(pearson, 9) + 0.0 AS correlation
+FROM ({pairs("cells", "u")}) WHERE pearson IS NOT NULL"""
+
+MOVIE_KNN_RECOMMENDATIONS = f"""
+WITH {MOVIE_CELLS},
+nearest AS (
+    SELECT * FROM ({paths("cells", "u", "round(pearson, 9)")}) WHERE w > 0
+    QUALIFY row_number() OVER (PARTITION BY u, i ORDER BY w DESC, other) <= 40
+),
+unseen AS (FROM (FROM (SELECT DISTINCT u FROM cells), (SELECT DISTINCT i FROM cells)) ANTI JOIN cells USING (u, i)),
+scores AS (
+    SELECT u, i, round(coalesce(sum(w * r) / sum(w), (SELECT avg(r) FROM cells)), 9) AS score, count(w)::INT AS n
+    FROM unseen LEFT JOIN nearest USING (u, i) GROUP BY u, i
+)
+SELECT u AS user_id, row_number() OVER (PARTITION BY u ORDER BY score DESC, i)::INT AS rank, i AS movie_id, score,
+       n AS n_neighbours
+FROM scores QUALIFY rank <= 10"""

@@ -11,7 +11,7 @@ from likemind.operators.splits import TestSize, assign_folds, hold_out, sample_r
 from likemind.plans.common import CELL, TEST_SHARE
 from likemind.sources.delimited import read_csv, write_csv
 from likemind.sources.output import Output
-from likemind.sources.tables import SCHEMAS, read_table
+from likemind.sources.tables import read_table
 from likemind.storage import materialize
 
 MOVIE_SCALE = (1.0, 5.0)
@@ -43,14 +43,20 @@ def load_rating_files(
 ) -> DataFrame:
     """Load CSV files whose first three columns are user, movie and rating, and give each row a status.
 
-    Usable rows become the table ``ratings``; the others go to ``quarantine`` with the reason.
+    Usable rows become the table ``ratings``. The others go to ``quarantine`` with the reason and the text of
+    their fields, since a value that cannot be parsed counts as missing.
     """
-    rows = as_ratings(read_csv(spark, csv_dir, SCHEMAS["movie_ratings"]))
+    fields = read_csv(spark, csv_dir, "user string, item string, rating string")
+    types = {"user": "long", "item": "long", "rating": "double"}
+    parsed = (F.col(name).try_cast(kind).alias(name) for name, kind in types.items())
+    rows = fields.select(*parsed, F.array(*types).alias("fields"))
     rating = F.when(~F.isnan("rating"), F.col("rating")).alias("rating")
-    checked = materialize(as_movies(rows.select(*CELL, rating, rating_status(scale).alias("status"))))
     is_ok = F.col("status") == "ok"
-    Output(spark, output_dir).tables(ratings=checked.where(is_ok).drop("status"), quarantine=checked.where(~is_ok))
-    return checked
+    judged = rows.select(*CELL, rating, rating_status(scale).alias("status"), "fields")
+    checked = materialize(as_movies(judged.withColumn("fields", F.when(~is_ok, F.col("fields")))))
+    usable = checked.where(is_ok).drop("status", "fields")
+    Output(spark, output_dir).tables(ratings=usable, quarantine=checked.where(~is_ok))
+    return checked.drop("fields")
 
 
 def movie_ratings_ingest(

@@ -1,18 +1,24 @@
 """Serving and judging factor models that were fitted elsewhere and arrive as the table ``saved_factors``."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.numeric import is_finite, round_score
 from likemind.functions.vectors import is_finite_vector
 from likemind.operators.factor_model import FactorModel, similar_items
+from likemind.operators.factorization import IMPLICIT_SETTINGS, Settings, fold_in_users
+from likemind.operators.interactions import CONFIDENCE_PER_STRENGTH, EVENT_WEIGHTS
 from likemind.operators.rating_metrics import error_summary, precision_recall_at_k
 from likemind.plans.articles import as_articles, read_events, read_strengths, read_titles
-from likemind.plans.common import CELL
+from likemind.plans.common import CELL, Targets, side_by_side, target_ids
 from likemind.plans.movie_ratings import MOVIE_SCALE, as_movies, read_cells, read_ratings
 from likemind.plans.movie_requests import read_requests
 from likemind.sources.output import Output
 from likemind.sources.tables import read_table
+from likemind.storage import materialize
 
 MOVIE_MEAN = 3.5
 MOVIE_FACTORS = 50
@@ -42,12 +48,13 @@ def request_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_movies(read_movie_model(spark, data_dir).score(read_requests(spark, data_dir)))
 
 
-def saved_movie_top_lists(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+def saved_movie_top_lists(spark: SparkSession, data_dir: str, *, n: int = 10, users: Targets = None) -> DataFrame:
     """Give each user one row with their best unrated movies and the scores, as a serving store wants it."""
-    model = read_movie_model(spark, data_dir)
+    model, targets = read_movie_model(spark, data_dir), target_ids(spark, users)
+    served = model.users if targets is None else model.users.join(targets, "user", "left_semi")
     lists = (
-        model.recommend(read_ratings(spark, data_dir), n)
-        .unionByName(model.users.select("user"), allowMissingColumns=True)
+        model.recommend(read_ratings(spark, data_dir), n, targets)
+        .unionByName(served.select("user"), allowMissingColumns=True)
         .groupBy("user")
         .agg(F.sort_array(F.collect_list(F.when(F.col("rank") > 0, F.struct("rank", "item", "score")))).alias("best"))
     )
@@ -66,26 +73,100 @@ def movie_precision_recall_at_k(
     return per_user
 
 
-def saved_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+def request_movie_lookups(spark: SparkSession, data_dir: str, *, n: int = 10, movies: Targets = None) -> DataFrame:
+    """Look up the most similar movies and the best new viewers of ``movies``, by default those of the requests."""
+    targets = read_requests(spark, data_dir).select("item") if movies is None else target_ids(spark, movies, "item")
+    return as_movies(look_up_items(read_movie_model(spark, data_dir), read_ratings(spark, data_dir), targets, n))
+
+
+def model_item_lookups(spark: SparkSession, model_dir: str, *, seen_dir: str, items: Targets, n: int = 10) -> DataFrame:
+    """Look up similar items and new users for ``items`` in any saved ``model``, given a table of seen user, item."""
+    model, seen = FactorModel.load(spark, model_dir), spark.read.parquet(seen_dir)
+    targets = target_ids(spark, items, "item", dict(model.items.dtypes)["item"])
+    return look_up_items(model, seen.select(seen[0], seen[1]).toDF(*CELL), targets, n)
+
+
+def look_up_items(model: FactorModel, seen: DataFrame, targets: DataFrame, n: int) -> DataFrame:
+    """``(item, list_name, rank, other_id, score)``: the lists ``similar``, by cosine, and ``audience``, unclipped.
+
+    Zero vectors neither get nor enter a list of similar items. If user and item ids differ in type, ``other_id``
+    is text.
+    """
+    directed = model.items.where(F.exists("factors", lambda value: value != 0))
+    is_same_type = model.users.schema["user"].dataType == model.items.schema["item"].dataType
+
+    def listed(found: DataFrame) -> DataFrame:
+        other = found[2] if is_same_type else found[2].cast("string")
+        return found.select("item", "rank", other.alias("other_id"), found[3].alias("score"))
+
+    lists = {
+        "similar": lambda: listed(similar_items(directed, n, targets)),
+        "audience": lambda: listed(replace(model, scale=None).audiences(seen, n, targets)),
+    }
+    return side_by_side(seen.sparkSession, "list_name", lists).select("item", "list_name", "rank", "other_id", "score")
+
+
+def saved_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10, articles: Targets = None) -> DataFrame:
     """Find exactly the nearest articles of every article by cosine, the article itself among them."""
-    return as_articles(similar_items(_directed_articles(spark, data_dir), n))
+    return as_articles(similar_items(_directed_articles(spark, data_dir), n, target_ids(spark, articles, "item")))
 
 
-def approx_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10, recall: float = 0.99) -> DataFrame:
+def approx_similar_articles(
+    spark: SparkSession, data_dir: str, *, n: int = 10, recall: float = 0.99, articles: Targets = None
+) -> DataFrame:
     """Find about the share ``recall`` of the truly nearest articles, while looking at a small part of all."""
-    return as_articles(similar_items(_directed_articles(spark, data_dir), n, recall=recall))
+    targets = target_ids(spark, articles, "item")
+    return as_articles(similar_items(_directed_articles(spark, data_dir), n, targets, recall=recall))
 
 
-def saved_article_recommendations(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+def saved_article_recommendations(
+    spark: SparkSession, data_dir: str, *, n: int = 10, persons: Targets = None
+) -> DataFrame:
     """Serve each person the best articles they have had no event with, under their titles."""
-    best = read_article_model(spark, data_dir).recommend(read_events(spark, data_dir), n)
+    best = read_article_model(spark, data_dir).recommend(read_events(spark, data_dir), n, target_ids(spark, persons))
     titled = best.join(read_titles(spark, data_dir), "item", "left")
     return as_articles(titled.select("user", "rank", "item", "title", "score"))
 
 
-def saved_article_audiences(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+def approx_article_recommendations(
+    spark: SparkSession, data_dir: str, *, n: int = 10, recall: float = 0.97, persons: Targets = None
+) -> DataFrame:
+    """Serve unseen articles of which about the share ``recall`` are truly best, without scoring most pairs."""
+    model = read_article_model(spark, data_dir)
+    return as_articles(model.recommend(read_events(spark, data_dir), n, target_ids(spark, persons), recall))
+
+
+def saved_article_audiences(spark: SparkSession, data_dir: str, *, n: int = 10, articles: Targets = None) -> DataFrame:
     """Find for each article the best persons who have had no event with it."""
-    return as_articles(read_article_model(spark, data_dir).audiences(read_events(spark, data_dir), n))
+    model = read_article_model(spark, data_dir)
+    return as_articles(model.audiences(read_events(spark, data_dir), n, target_ids(spark, articles, "item")))
+
+
+def saved_person_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Mapping[str, float] = EVENT_WEIGHTS,
+    settings: Settings = IMPLICIT_SETTINGS,
+    alpha: float = CONFIDENCE_PER_STRENGTH,
+) -> DataFrame:
+    """Give every person in the click log, new ones too, their best vector for the stored articles.
+
+    Writes the whole model again as ``saved_factors``, in which only those persons' rows differ.
+    """
+    model = read_article_model(spark, data_dir)
+    solved = fold_in_users(read_strengths(spark, data_dir, weights), model.items, settings, alpha)
+    flagged = solved.join(model.users.selectExpr("user", "true AS was_saved"), "user", "left")
+    refreshed = materialize(
+        flagged.selectExpr("user AS person_id", "n_items AS n_articles", "was_saved IS NULL AS is_new", "factors")
+    )
+    saved = read_table(spark, data_dir, "saved_factors")
+    rows = refreshed.selectExpr("person_id AS entity_id", "'person' AS entity_kind", "float(NULL) AS bias", "factors")
+    unchanged = saved.join(rows, ["entity_id", "entity_kind"], "left_anti")
+    as_saved = rows.withColumn("factors", F.col("factors").cast("array<float>"))
+    Output(spark, output_dir).table("saved_factors", unchanged.unionByName(as_saved))
+    return refreshed
 
 
 def saved_article_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

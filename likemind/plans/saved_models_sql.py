@@ -86,3 +86,17 @@ WITH {_VECTORS}, {STRENGTHS}
 SELECT person_id, content_id, strength, round(list_dot_product(p, q), 9) + 0.0 AS prediction,
        round(abs(list_dot_product(p, q) - strength), 9) AS abs_error
 FROM strengths LEFT JOIN persons USING (person_id) LEFT JOIN articles USING (content_id)"""
+
+REQUEST_MOVIE_LOOKUPS = f"""
+WITH {_VECTORS}, {MOVIE_CELLS},
+targets AS (FROM films WHERE i IN (SELECT movie_id FROM rating_requests)),
+lists AS (
+    SELECT t.i, 'similar' AS list_name, f.i AS other_id,
+           list_dot_product(t.q, f.q) / sqrt(list_dot_product(t.q, t.q) * list_dot_product(f.q, f.q)) AS raw
+    FROM targets t, films f WHERE list_dot_product(t.q, t.q) > 0 AND list_dot_product(f.q, f.q) > 0
+    UNION ALL SELECT i, 'audience', u, {_RAW_SCORE} FROM (FROM targets, users) ANTI JOIN cells USING (u, i)
+)
+SELECT i AS movie_id, list_name,
+       row_number() OVER (PARTITION BY i, list_name ORDER BY round(raw, 9) DESC, other_id)::INT AS rank,
+       other_id, round(raw, 9) + 0.0 AS score
+FROM lists QUALIFY rank <= 10"""

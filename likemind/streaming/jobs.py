@@ -18,7 +18,7 @@ from likemind.plans.movie_ratings import MOVIE_SCALE, as_movies, as_ratings, rea
 from likemind.sources.output import Output
 from likemind.sources.tables import read_stream
 from likemind.sources.upserts import UpsertTable
-from likemind.storage import is_complete
+from likemind.storage import is_complete, materialize, scratch_scope
 from likemind.streaming.runner import FILES_PER_BATCH, each_batch, run_streams, upserts
 
 
@@ -113,7 +113,9 @@ def follow_rating_requests(
     table = UpsertTable(spark, output.path("answers"), ["request_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(as_movies(predict_from_item_table(cells, similar, batch)), batch_id)
+        with scratch_scope():
+            answers = predict_from_item_table(cells, similar, materialize(batch), get_measure(measure).is_signed)
+            table.upsert(as_movies(answers), batch_id)
 
     requests = as_ratings(read_stream(spark, landing_dir, "rating_requests", files_per_batch))
     first_deliveries = requests.select("request_id", *CELL).dropDuplicates(["request_id"])
