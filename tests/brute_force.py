@@ -42,6 +42,21 @@ def predict(cells: dict, pair: tuple, by: str, measure: str, k: int | None = Non
     return (sum(weight * rating for weight, rating in found) / total if abs(total) > 1e-9 else None), len(found)
 
 
+def predict_normalised(cells: dict, pair: tuple, by: str, measure: str, k: int, z_scores: bool = False) -> tuple:
+    """The prediction on a scale of 1 to 5 from the neighbours' distances from their means, and their number."""
+    known = profiles(cells, by)
+    subject, link = pair if by == "user" else pair[::-1]
+    means = {key: np.mean(list(ratings.values())) for key, ratings in known.items()}
+    spreads = {key: np.std(list(ratings.values())) or np.std(list(cells.values())) for key, ratings in known.items()}
+    spreads = spreads if z_scores else dict.fromkeys(known, 1)
+    raters = [other for other in sorted(known) if other != subject and link in known[other]]
+    weights = {other: similarity(measure, known[subject], known[other]) or 0 for other in raters}
+    nearest = [other for other in sorted(raters, key=lambda other: -weights[other])[:k] if weights[other] > 0]
+    offsets = [(known[other][link] - means[other]) / spreads[other] for other in nearest]
+    offset = np.average(offsets, weights=[weights[other] for other in nearest]) if nearest else 0
+    return float(np.clip(means[subject] + spreads[subject] * offset, 1, 5)), len(nearest)
+
+
 def recommend(cells: dict, by: str, measure: str, n: int) -> list[tuple]:
     """``(user, rank, item, score, n_neighbours)`` for every user."""
     result = []

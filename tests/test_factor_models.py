@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from likemind.functions.ridge import Ridge
+from likemind.operators import least_squares
 from likemind.operators.factor_model import FactorModel, similar_items
 from likemind.operators.factorization import (
     Settings,
@@ -16,17 +18,17 @@ from likemind.operators.factorization import (
     fit_nonnegative,
     fit_with_implicit_feedback,
 )
-from likemind.operators.least_squares import RidgeSide, gram_matrix
+from likemind.operators.least_squares import BlockedCells, gram_matrix
 from likemind.operators.rating_metrics import error_summary
-from likemind.plans import articles, books, common, jokes, movie_evaluation, movie_factors
+from likemind.plans import articles, books, common, jokes, movie_evaluation, movie_factors, saved_models
 from likemind.plans.movie_ratings import read_cells
 from tests import brute_force
 from tests.support import assert_same_rows, cells_of, frame, rows, write_table
 
 QUICK = Settings(factors=4, iterations=4, penalty=0.05)
-# Every user and item of the planted tables exceeds this, so the fit takes the path for giant entities.
-CHUNKED = replace(QUICK, max_entity_cells=8)
-QUICK_IMPLICIT = Settings(factors=20, iterations=6)
+# Every user and item of the planted tables exceeds this, so each is shared among tasks.
+CHUNKED = replace(QUICK, chunk_cells=8)
+QUICK_IMPLICIT = Settings(factors=20, iterations=6, flat_penalty=True)
 
 
 @pytest.fixture(scope="module")
@@ -51,11 +53,10 @@ def matrix(table: pd.DataFrame, column: str = "factors") -> np.ndarray:
 def test_a_half_step_solves_the_normal_equations(spark, chunk_cells):
     cells, vectors = brute_force.lopsided_cells(), np.random.default_rng(3).normal(size=(91, 3))
     partners = frame(spark, "user long, factors array<double>", enumerate(vectors))
-    shared = gram_matrix(partners)
+    shared = gram_matrix(partners, 3)
     np.testing.assert_allclose(shared, vectors.T @ vectors)
-    side = RidgeSide(cells_of(spark, cells), "item", chunk_cells)
-    rating = F.col("rating")
-    solved = dict(side.solve(partners, 0.1, target=1 + rating, weight=rating, shared=shared).collect())
+    blocked = BlockedCells(cells_of(spark, cells).withColumn("rating", 1 + F.col("rating")), chunk_cells=chunk_cells)
+    solved = dict(blocked.solve("item", Ridge(3, 0.1, implicit=True), partners).collect())
     for item, raters in brute_force.profiles(cells, "item").items():
         v, r = vectors[list(raters)], np.array(list(raters.values()))
         expected = np.linalg.solve(shared + v.T @ (v * r[:, None]) + 0.1 * len(r) * np.eye(3), v.T @ (1 + r))
@@ -89,6 +90,37 @@ def test_implicit_models_recommend_within_a_planted_community(spark, settings):
     assert all(user % 3 == item % 3 and (user, item) not in clicks for user, _, item, _ in best)
 
 
+@pytest.mark.parametrize("fit", [partial(fit_with_implicit_feedback, scale=(1, 5)), fit_nonnegative, fit_implicit])
+def test_factors_do_not_depend_on_blocks_chunks_or_the_relay(spark, fit, monkeypatch):
+    cells, settings = cells_of(spark, brute_force.lopsided_cells()), replace(QUICK, iterations=3)
+    whole = fit(cells, settings=settings)
+    monkeypatch.setattr(least_squares, "_DIRECT_GRAM_BLOCKS", 1)
+    chunked = fit(cells, settings=replace(settings, chunk_cells=8))
+    assert_same_rows(chunked.users, whole.users)
+    assert_same_rows(chunked.items, whole.items)
+
+
+def test_nonnegative_solutions_meet_the_optimality_conditions():
+    rng, rule = np.random.default_rng(5), Ridge(6, 0.01, flat_penalty=True, nonnegative=True)
+    partners, ratings = rng.normal(size=(500, 9, 6)), rng.normal(size=(500, 9))
+    vectors, error, _ = rule.solve(rule.sums(partners, ratings, np.full(500, 9), None), 0.0)
+    misses = np.einsum("ecf,ef->ec", partners, vectors) - ratings
+    gradients = np.einsum("ecf,ec->ef", partners, misses) + 0.01 * vectors
+    assert min(vectors.min(), gradients.min()) > -1e-9
+    assert np.abs(vectors * gradients).max() < 1e-9
+    assert error == pytest.approx((misses**2).sum())
+
+
+def test_training_beyond_convergence_does_not_help(planted):
+    train, test = planted
+    converged, longer = (
+        error_summary(fit_biased(train, (1, 5), Settings(4, penalty=0.05, **limits)).predict(test)).first().rmse
+        for limits in ({}, {"iterations": 30, "tolerance": 0})
+    )
+    assert converged != longer
+    assert converged < 1.01 * longer
+
+
 def test_without_cells_a_model_predicts_the_middle_of_the_scale(planted):
     train, test = planted
     assert rows(fit_biased(train.limit(0), (1, 5), QUICK).predict(test).select("prediction").distinct()) == [(3.0,)]
@@ -247,3 +279,71 @@ def test_book_jobs_serve_three_lists_from_one_saved_model(spark, tiny_dir, outpu
     unit = matrix(items) / np.linalg.norm(matrix(items), axis=1, keepdims=True)
     best = -np.sort(-unit @ unit.T)[:, :10]
     np.testing.assert_allclose(similar.sort_values(["isbn", "rank"]).similarity, best.ravel(), atol=1e-8)
+
+
+def test_default_article_recommendations_are_varied_and_lean_to_the_popular(spark, small_dir):
+    found = articles.article_implicit_recommendations(spark, small_dir).toPandas()
+    readers = articles.read_strengths(spark, small_dir).toPandas().item.value_counts()
+    assert found.content_id.nunique() > 100
+    assert found.content_id.map(readers).mean() > readers.mean()
+
+
+def test_any_factor_model_is_validated_on_every_split(spark, small_dir, output_dir):
+    models = {kind: {"kind": kind, "iterations": 10} for kind in ("implicit_feedback", "nonnegative")}
+    job = partial(movie_factors.movie_factor_model_validation, spark, small_dir, output_dir)
+    errors = job(models=models, test_size=0.2, folds=3).toPandas()
+    folds = errors[errors.split_name != "holdout"].groupby("model_name")
+    assert len(errors) == 8
+    assert set(folds.n_test.sum()) == {read_cells(spark, small_dir).count()}
+    assert (errors.rmse / errors.baseline_rmse).between(0.4, 0.9).all()
+    means = dict(spark.read.parquet(f"{output_dir}/fold_means").select("model_name", "rmse").collect())
+    assert means == pytest.approx(folds.rmse.mean().to_dict())
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
+def test_refreshed_persons_minimise_the_loss_and_nothing_else_changes(spark, request, tables, output_dir):
+    folder = request.getfixturevalue(tables)
+    refreshed = saved_models.saved_person_refresh(spark, folder, output_dir).collect()
+    model = saved_models.read_article_model(spark, folder)
+    items, saved_persons = model.items.toPandas(), set(model.users.toPandas().user)
+    strengths = articles.read_strengths(spark, folder).join(model.items, "item").toPandas()
+    vectors = matrix(items).astype(float)
+    assert sorted(row.person_id for row in refreshed) == sorted(set(strengths.user))
+    for row in refreshed:
+        own = items.item.map(strengths[strengths.user == row.person_id].set_index("item").rating).fillna(0).to_numpy()
+        confidence = np.where(own > 0, 15 * own, 1)
+        expected = np.linalg.solve(vectors.T * confidence @ vectors + 0.1 * np.eye(20), vectors.T @ (15 * own))
+        np.testing.assert_allclose(row.factors, expected, atol=1e-9)
+        assert (row.n_articles, row.is_new) == (np.count_nonzero(own), row.person_id not in saved_persons)
+    before, after = map(spark.read.parquet, (f"{folder}/saved_factors.parquet", f"{output_dir}/saved_factors"))
+    changed = rows(after.exceptAll(before.select(after.columns)).select("entity_id", "entity_kind"))
+    assert changed == sorted((row.person_id, "person") for row in refreshed)
+    assert after.count() == before.count() + sum(row.is_new for row in refreshed)
+
+
+@pytest.mark.parametrize(
+    ("serve", "option"),
+    [
+        (saved_models.saved_movie_top_lists, "users"),
+        (saved_models.saved_similar_articles, "articles"),
+        (saved_models.saved_article_audiences, "articles"),
+    ],
+)
+def test_targets_get_their_rows_of_the_full_run(spark, tiny_dir, serve, option):
+    everybody = rows(serve(spark, tiny_dir))
+    targets = [everybody[0][0], everybody[-1][0], everybody[-1][0], 12_345]
+    assert rows(serve(spark, tiny_dir, **{option: targets})) == [row for row in everybody if row[0] in targets]
+
+
+def test_items_are_looked_up_in_a_saved_model_with_text_ids_and_no_biases(spark, output_dir):
+    users = frame(spark, "user long, factors array<double>", [(1, [1.0, 0.0]), (2, [0.0, 9.0]), (3, [2.0, 2.0])])
+    items = frame(spark, "item string, factors array<double>", [("a", [3, 4]), ("b", [1, 0]), ("0", [0, 0])])
+    FactorModel(users, items).save(f"{output_dir}/model")
+    frame(spark, "reader long, book string", [(2, "a")]).write.parquet(f"{output_dir}/seen")
+    found = saved_models.model_item_lookups(spark, f"{output_dir}/model", seen_dir=f"{output_dir}/seen", items=["a"])
+    assert [row[1:] for row in rows(found)] == [
+        ("audience", 1, "3", 14.0),
+        ("audience", 2, "1", 3.0),
+        ("similar", 1, "a", 1.0),
+        ("similar", 2, "b", 0.6),
+    ]

@@ -9,8 +9,10 @@ from likemind.plans.articles_sql import STRENGTHS
 from likemind.plans.books_sql import BOOK_ROWS, SUPPORTED_CELLS
 from likemind.plans.common_sql import TEST_SHARE, split
 from likemind.plans.images_sql import SOUND
+from likemind.plans.jokes import joke_factor_evaluation
+from likemind.plans.jokes_sql import JOKE_ROWS
 from likemind.plans.movie_ratings_sql import MOVIE_CELLS
-from likemind.plans.saved_models_sql import SAVED_SIMILAR_ARTICLES
+from likemind.plans.saved_models_sql import SAVED_ARTICLE_RECOMMENDATIONS, SAVED_SIMILAR_ARTICLES
 from likemind.plans.screenings_sql import SCALED
 from tests.support import assert_same_rows, run_sql
 
@@ -55,6 +57,7 @@ EXPECTED_ROWS = {
         SELECT u AS person_id, t.i AS content_id, (SELECT count(DISTINCT i) FROM train) - count(*) AS n_candidates
         FROM test t JOIN train USING (u) WHERE t.i IN (SELECT i FROM train) GROUP BY u, t.i""",
     "approx_similar_articles": f"SELECT content_id, rank FROM ({SAVED_SIMILAR_ARTICLES})",
+    "approx_article_recommendations": f"SELECT person_id, rank FROM ({SAVED_ARTICLE_RECOMMENDATIONS})",
     "approx_screening_neighbours": f"WITH {SCALED} SELECT screening_id, unnest(range(1, 12))::INT AS rank FROM test",
     "screening_logistic_regression": SCREENINGS,
     "screening_neural_network": SCREENINGS,
@@ -77,3 +80,10 @@ def test_job_returns_the_right_rows_with_finite_values(results, request, folder,
     for field in result.schema:
         if pa.types.is_floating(field.type) and field.name not in BLANKED_BY_DESIGN:
             assert np.isfinite(result[field.name]).all(), field.name
+
+
+def test_jokes_are_fitted_once_the_support_filter_lets_the_awkward_lines_through(spark, awkward_dir):
+    result = joke_factor_evaluation(spark, awkward_dir, min_user=1, min_joke=1, factors=3).toArrow()
+    cells = f"{JOKE_ROWS}, cells AS (SELECT u, i, avg(r) AS r FROM jokes GROUP BY u, i)"
+    assert_same_rows(result.drop_columns("prediction"), run_sql(awkward_dir, split_cells(cells, "joke_id")))
+    assert np.corrcoef(result["prediction"], result["rating"])[0, 1] > 0.8

@@ -1,19 +1,25 @@
 """Similarities, predictions and recommendations against worked examples and brute force."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import product
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from likemind.functions.similarity import COSINE, EUCLID_ALL, MEASURES, MSD, PEARSON, Measure, get_measure
-from likemind.operators.overlaps import HOT_DEGREE, Profiles, neighbours, similarities
-from likemind.operators.prediction import predict, predict_grid, predict_normalised
+from likemind.operators import dense_neighbours
+from likemind.operators.neighbour_models import NeighbourModel
+from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, neighbours, similarities
+from likemind.operators.prediction import predict, predict_from_item_table, predict_grid, predict_normalised
 from likemind.operators.recommendation import LONG_LIST, Recommender, recommend
 from likemind.operators.similarity_store import SimilarityStore
-from likemind.plans.movie_neighbours import merge_rating_delivery
+from likemind.plans.movie_neighbours import merge_rating_delivery, movie_similarity_refresh
+from likemind.plans.rating_files import recommend_from_rating_files
 from tests import brute_force
-from tests.support import assert_same_rows, cells_of, frame, rows, write_table
+from tests.support import assert_same_rows, cells_of, frame, rows, shuffled_rows, write_table
 
 # The textbook example of critics and films, with a newcomer who shares no film with Toby. None is not rated.
 FILMS = ("lady", "snakes", "luck", "superman", "dupree", "night")
@@ -199,3 +205,110 @@ def test_a_merge_that_stopped_halfway_is_completed_by_the_next(spark, output_dir
     store.merge(delivery, 1)
     assert rows(store.similarities()) == [(1, 2, 1, 0.5)]
     assert rows(store.cells.read()) == [(1, 1, 4.0, 2), (1, 2, 3.0, 1)]
+
+
+def test_a_store_refuses_other_ratings_under_a_used_number_and_another_measure(spark, output_dir):
+    first, other = (frame(spark, "user long, item long, rating double", [(1, 1, rating)]) for rating in (1.0, 2.0))
+    SimilarityStore(spark, output_dir, MSD).merge(first, 3)
+    for number in (2, 3):
+        with pytest.raises(ValueError, match="used up"):
+            SimilarityStore(spark, output_dir, MSD).merge(other, number)
+    with pytest.raises(ValueError, match="another measure"):
+        SimilarityStore(spark, output_dir, COSINE).merge(other, 4)
+
+
+def test_a_refresh_of_changed_ratings_into_the_same_folder_equals_a_fresh_run(spark, data_dir, output_dir):
+    for rating, similarity, n_stores in ((3.0, 0.2, 1), (3.0, 0.2, 1), (2.0, 0.5, 2)):
+        write_table(data_dir, "movie_ratings", [(1, 1, 1.0), (1, 2, rating)])
+        assert rows(movie_similarity_refresh(spark, data_dir, output_dir)) == [(1, 2, 1, similarity, None)]
+        assert len(list(Path(output_dir).iterdir())) == n_stores
+
+
+def test_a_rating_file_with_text_ids_gives_the_textbook_scores(spark, data_dir):
+    lines = [f"{critic},{film},{stars or ''},x" for critic, row in CRITICS.items() for film, stars in zip(FILMS, row)]
+    Path(data_dir, "critics.csv").write_text("\n".join(["who,what,stars,note", *lines]))
+    found = rows(recommend_from_rating_files(spark, data_dir, users=["Toby"]))
+    assert [(method, film, round(score, 3)) for method, _, _, film, score in found] == [
+        ("item_based", "night", 3.183),
+        ("item_based", "luck", 2.598),
+        ("item_based", "lady", 2.473),
+        ("user_based", "night", 3.348),
+        ("user_based", "lady", 2.833),
+        ("user_based", "luck", 2.531),
+    ]
+
+
+def test_a_tiny_positive_weight_still_gives_a_prediction(spark):
+    cells, measure = cells_of(spark, {(1, 1): 0.0, (1, 2): 50_000.0, (2, 1): 4.0}), MEASURES["euclid_squared"]
+    asked, stored = frame(spark, "user long, item long", [(2, 2)]), neighbours(Profiles.of(cells, "item"), measure)
+    assert rows(predict(cells, asked, "item", measure, positive_only=False)) == [(2, 2, 4.0, 1)]
+    assert rows(predict_from_item_table(cells, stored, asked, measure.is_signed)) == [(2, 2, 4.0, 1)]
+    assert rows(recommend(cells, "item", measure, 1)) == [(2, 1, 2, 4.0, 1)]
+
+
+def blockbuster_cells(n_users: int, n_blockbusters: int) -> dict:
+    """Most users rate each blockbuster, whose ids are negative, and all rate two movies of a small circle."""
+    rng = np.random.default_rng(n_users)
+    pairs = [(user, -1 - item) for user in range(n_users) for item in range(n_blockbusters) if rng.random() < 0.85]
+    pairs += [(user, 3 * (user // 4) + int(item)) for user in range(n_users) for item in rng.permutation(3)[:2]]
+    return {pair: float(rng.choice([1, 4] if pair[1] < 0 else [1, 2, 3, 5])) for pair in pairs}
+
+
+@pytest.mark.parametrize("ks", [None, (3,)])
+def test_predictions_through_several_blockbusters_match_brute_force(spark, ks):
+    cells, names = blockbuster_cells(60, 3), ["pearson", "msd", *([] if ks else ["euclid_all"])]
+    stored, asked = cells_of(spark, cells), frame(spark, "user long, item long", product(range(0, 60, 4), range(-3, 5)))
+    assert Profiles.of(stored, "user", hot_degree=LOW_DEGREE, max_anchors=MAX_ANCHORS).n_anchors == 3
+    found = predict_grid(stored, asked, "user", [MEASURES[name].rounded() for name in names], ks, hot_degree=LOW_DEGREE)
+    for user, item, name, k, *answer in rows(found):
+        assert answer == pytest.approx(brute_force.predict(cells, (user, item), "user", name, k or None))
+
+
+@pytest.mark.parametrize(("name", "n_blockbusters"), [("pearson", 3), ("msd", 2)])
+def test_recommendations_through_several_blockbusters_match_brute_force(spark, name, n_blockbusters):
+    cells = blockbuster_cells(60, n_blockbusters)
+    recommender = Recommender.fit(cells_of(spark, cells), "user", MEASURES[name].rounded(), hot_degree=LOW_DEGREE)
+    expected = brute_force.recommend(cells, "user", name, 3)
+    assert rows(replace(recommender, long_list=9).top(3)) == [pytest.approx(row, abs=2e-9) for row in expected]
+
+
+@pytest.mark.parametrize("n_blockbusters", [2, 3])
+def test_twice_the_raters_of_several_blockbusters_shuffle_about_twice_the_rows(spark, configure, n_blockbusters):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def work(cells):
+        if n_blockbusters == 3:
+            return predict(cells, cells.select("user", "item"), "user", MSD.rounded(), 5, hot_degree=100).collect()
+        recommender = Recommender.fit(cells, "user", PEARSON.rounded(), hot_degree=100)
+        return replace(recommender, long_list=100).top(3).collect()
+
+    tables = (cells_of(spark, blockbuster_cells(n_users, n_blockbusters)) for n_users in (1_500, 3_000))
+    fewer, more = (shuffled_rows(spark, partial(work, cells)) for cells in tables)
+    assert 1.2 < more / fewer < 2.3
+
+
+@pytest.mark.parametrize("by", ["user", "item"])
+def test_recommendations_that_count_disjoint_profiles_match_brute_force(lopsided, by):
+    expected = brute_force.recommend(LOPSIDED, by, "euclid_all", 3)
+    assert rows(recommend(lopsided, by, EUCLID_ALL.rounded(), 3)) == [pytest.approx(row, abs=2e-9) for row in expected]
+
+
+def test_matrix_products_find_the_neighbours_of_brute_force(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(dense_neighbours, "nearest", partial(dense_neighbours.nearest, tile_subjects=10))
+    asked = frame(spark, "user long, item long", product([*range(0, 36, 3), 90, 99], [*range(3, 28, 4), 90, 99]))
+    measures = [MEASURES[name].rounded() for name in ("pearson", "cosine", "msd", "euclid", "euclid_squared")]
+    for user, item, name, k, *answer in rows(predict_grid(lopsided, asked, "user", measures, (1, 4), dense=True)):
+        assert answer == pytest.approx(brute_force.predict(LOPSIDED, (user, item), "user", name, k))
+
+
+@pytest.mark.parametrize("model", [NeighbourModel("user", "msd", 2), NeighbourModel("item", "pearson", 2, means=True)])
+def test_top_lists_from_the_nearest_neighbours_match_brute_force(lopsided, model):
+    expected = []
+    for user in sorted(brute_force.profiles(LOPSIDED, "user")):
+        scored = []
+        for item in brute_force.profiles(LOPSIDED, "item").keys() - brute_force.profiles(LOPSIDED, "user")[user].keys():
+            estimate = brute_force.predict_normalised if model.means else brute_force.predict
+            score, count = estimate(LOPSIDED, (user, item), model.by, model.measure, model.k)
+            scored.append((-round(score or np.mean(list(LOPSIDED.values())), 9), item, count))
+        expected += [(user, rank, item, -score, n) for rank, (score, item, n) in enumerate(sorted(scored)[:6], 1)]
+    assert rows(model.recommend(lopsided, (1, 5), 6)) == [pytest.approx(row, abs=2e-9) for row in expected]

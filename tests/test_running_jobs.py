@@ -63,7 +63,14 @@ def test_stored_similarities_serve_a_later_run(spark, tiny_dir, output_dir, monk
         scores.scores_roc_curves,
     ],
 )
-def test_plans_have_no_cross_join_single_task_or_row_by_row_python(spark, tiny_dir, capsys, job):
+def test_plans_have_no_cross_join_single_task_or_row_by_row_python(spark, tiny_dir, capsys, monkeypatch, job):
+    writer = type(spark.range(0)).write
+
+    def explain_and_write(stage):
+        stage.explain("formatted")
+        return writer.fget(stage)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explain_and_write))
     plan = plan_of(job(spark, tiny_dir), capsys)
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 

@@ -14,7 +14,7 @@ from likemind.sources.lines import read_lines
 from likemind.sources.output import Output
 from likemind.sources.tables import read_table
 from likemind.sources.upserts import UpsertTable
-from likemind.storage import materialize, shared_folder
+from likemind.storage import fingerprint, materialize, release, scratch_scope, shared_folder
 from tests.support import frame, rows, write_table
 
 
@@ -122,3 +122,26 @@ def test_upserts_survive_replays_snapshots_and_half_written_versions(spark, outp
     assert rows(table.read(before=1)) == [("a", 1), ("b", 1)]
     assert table.latest_version() == 3
     assert not any("changes=0" in name for name in table.read().inputFiles())
+
+
+def test_only_scratch_tables_are_released(spark, output_dir):
+    spark.range(3).write.parquet(output_dir)
+    given, kept, released = spark.read.parquet(output_dir), materialize(spark.range(3)), materialize(spark.range(3))
+    with scratch_scope():
+        scoped = materialize(given)
+    release(given, kept.select("id"), released)
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (given, kept, released, scoped)]
+    assert [file.exists() for file in files] == [True, True, False, False]
+
+
+def test_a_fingerprint_ignores_order_but_not_repeats_or_settings(spark):
+    table = spark.range(5)
+    prints = [fingerprint(table), fingerprint(table.union(table).union(table)), fingerprint(table, "other settings")]
+    assert fingerprint(table.repartition(3)) == prints[0]
+    assert len(set(prints)) == 3
+
+
+def test_a_value_that_cannot_be_parsed_is_quarantined_with_its_text(spark, data_dir, output_dir):
+    Path(data_dir, "ratings.csv").write_text("user,movie,stars\n1,2,four\n")
+    movie_ratings.load_rating_files(spark, data_dir, output_dir)
+    assert rows(spark.read.parquet(f"{output_dir}/quarantine")) == [(1, 2, None, "missing_rating", ["1", "2", "four"])]

@@ -9,7 +9,12 @@ from hypothesis.extra.numpy import arrays
 from likemind.functions.geometry import Distance, DotProduct
 from likemind.functions.scan import Shard, rounded
 from likemind.operators.vector_search import SHARD_ROWS, count_ahead, nearest
-from likemind.plans.saved_models import approx_similar_articles, saved_similar_articles
+from likemind.plans.saved_models import (
+    approx_article_recommendations,
+    approx_similar_articles,
+    saved_article_recommendations,
+    saved_similar_articles,
+)
 from likemind.plans.screening_neighbours import approx_screening_neighbours
 from likemind.plans.screenings import screening_standard_scaling
 from tests.support import frame, rows
@@ -125,3 +130,13 @@ def test_approximate_neighbours_have_true_distances_and_are_nearly_all_true_ones
     np.testing.assert_allclose(distances.ravel(), np.linalg.norm(own - theirs, axis=1), atol=1e-7)
     assert (distances <= true[:, -1:] + 1e-6).mean() > 0.97
     assert found.neighbour_outcome.tolist() == scaled.outcome[found.neighbour_id].tolist()
+
+
+def test_approximate_recommendations_are_nearly_all_true_ones_at_any_parallelism(spark, medium_dir, monkeypatch):
+    exact = saved_article_recommendations(spark, medium_dir).toPandas()
+    found = rows(approx_article_recommendations(spark, medium_dir))
+    tenth = exact.groupby("person_id").score.min().to_dict()
+    assert len(found) == len(exact)
+    assert 0.93 < np.mean([score >= tenth[person] - 1e-6 for person, _, _, score in found]) < 1
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
+    assert rows(approx_article_recommendations(spark, medium_dir)) == found
