@@ -70,13 +70,6 @@ def distinct_per_owner(owner: np.ndarray, values: np.ndarray, n_owners: int) ->
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(n_owners + 1) << 32)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a one-to-one mix of unsigned 64-bit numbers that leaves 0 in place."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
-
-
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without NULLs, and their bounds."""
     texts = texts.cast(pa.large_binary())

@@ -33,6 +33,7 @@ MAX_DEPTH = 20
 _SPARE_DEPTH = 3
 _MEMBER_BYTES = 64
 _MEMBERS = pa.list_(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}))
+_ENTRIES = f"hash bigint, bytes bigint, text binary, members array<{ROW_KEY}>"
 _LINKS = f"page int, hash bigint, link int, text_sha256 string, overflow_text binary, members array<{ROW_KEY}>"
 _LINK = pa.struct(
     {
@@ -58,9 +59,7 @@ def copy_groups(
     """
     spark = docs.sparkSession
     store = Output(spark, index_dir).table if index_dir else lambda _, table: materialize(table)
-    entries = docs.select(row_key(), whole_text()).mapInArrow(
-        lambda batches: _entries(batches, hash_bits), f"hash bigint, bytes bigint, text binary, members array<{ROW_KEY}>"
-    )
+    entries = docs.select(row_key(), whole_text()).mapInArrow(lambda batches: _entries(batches, hash_bits), _ENTRIES)
     slots = grow_directory(*_key_loads(entries, bucket_bytes))
     directory = store("directory", spark.createDataFrame(slots))
     n_pages = slots["first_page"][-1].as_py() + slots["n_pages"][-1].as_py()

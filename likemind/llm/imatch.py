@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import DEFAULT_SEED
+from likemind.functions.hashing import DEFAULT_SEED, scramble
 from likemind.llm.arrays import (
     Words,
     bounds_of,
@@ -25,7 +25,6 @@ from likemind.llm.arrays import (
     list_array,
     owners,
     ranges,
-    scramble,
     slices,
     sums,
     text_slices,

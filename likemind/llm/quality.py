@@ -126,7 +126,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
         .where(F.col("mean").isin(0, 1))
         .select("doc_id", (F.col("mean") == 1).alias("is_good"))
     )
-    labelled = docs.select(doc_id(), "text").join(F.broadcast(marks) if n_marks <= BROADCAST_LABELS else marks, "doc_id")
+    marks = F.broadcast(marks) if n_marks <= BROADCAST_LABELS else marks
+    labelled = docs.select(doc_id(), "text").join(marks, "doc_id")
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
     examples = materialize(labelled.select(draw, "is_good", whole_text(), F.octet_length(whole_text()).alias("bytes")))
     ratios = _log_count_ratios(examples, training)

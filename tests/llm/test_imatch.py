@@ -39,17 +39,15 @@ def test_the_first_signature_stands_for_the_terms_in_the_band(odd_docs):
 
 
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(odd_docs):
-    joined, broadcast = (
-        with_fingerprint(odd_docs, build_lexicon(odd_docs, BAND, limit)).select(odd_docs.columns) for limit in (0, 9_999)
-    )
-    assert rows(joined) == rows(broadcast)
+    joined, broadcast = (with_fingerprint(odd_docs, build_lexicon(odd_docs, BAND, limit)) for limit in (0, 9_999))
+    assert rows(joined.select(odd_docs.columns)) == rows(broadcast)
 
 
 def test_likeness_falls_with_the_share_of_a_text_that_is_replaced(spark, lexicon):
     def edited(number, n_words):
         return " ".join(CORPUS[number][1].split()[n_words:] + CORPUS[number + 1][1].split()[:n_words])
 
-    cases = [(n_words, CORPUS[number][1], edited(number, n_words)) for n_words in (0, 4, 100, 200) for number in range(50)]
+    cases = [(n, CORPUS[number][1], edited(number, n)) for n in (0, 4, 100, 200) for number in range(50)]
     pairs = frame(spark, "n_words int, text string, other string", cases)
     signed = with_fingerprint(with_fingerprint(pairs, lexicon), lexicon, "other", "other")
     found = rows(signed.select("n_words", likeness("fingerprint", "other")))

@@ -94,7 +94,9 @@ def test_junk_goes_and_odd_rows_keep_their_columns(spark, examples, odd_docs):
     ]
 
 
-@pytest.mark.parametrize(("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1), ("quality = 0", 0, 0.1)])
+@pytest.mark.parametrize(
+    ("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1), ("quality = 0", 0, 0.1)]
+)
 def test_without_both_classes_all_texts_score_alike(examples, no_docs, condition, low, high):
     docs, labels = examples
     model = fit_quality(docs, labels.where(condition), SMALL)
