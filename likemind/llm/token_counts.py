@@ -7,6 +7,7 @@ where pre-tokens end. A text's count is the sum of those terminal counts.
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ COST_UNIT = 1e-6
 _BYTE_PENALTY = 10.0
 _DEAD, _ROOT = 0, 1
 _NO_PIECE = 1 << 61
+# Array operations pay off only while a level of the trie has more than this many pre-tokens.
+_FEW_PRE_TOKENS = 4
 
 
 def read_pieces(model_file: str = "piece_bpe_32k.model") -> dict[str, float]:
@@ -124,7 +127,7 @@ def _terminal_scores(
     cursor, end = bounds[unfinished], bounds[unfinished + 1]
     node = np.zeros(len(unfinished), np.int64)
     states, costs, counts = np.full((1, 1), _ROOT), np.zeros((1, 1), np.int64), np.zeros((1, 1), np.int32)
-    while len(unfinished):
+    while len(unfinished) > _FEW_PRE_TOKENS:
         byte = data[cursor]
         is_new = changes(node << 8 | byte)
         parents, node = node[is_new], np.cumsum(is_new) - 1
@@ -143,4 +146,18 @@ def _terminal_scores(
         terminal_costs[unfinished[~goes_on]] = forward_costs[node[~goes_on]]
         terminal_counts[unfinished[~goes_on]] = forward_counts[node[~goes_on]]
         unfinished, node, cursor, end = unfinished[goes_on], node[goes_on], cursor[goes_on] + 1, end[goes_on]
+
+    for pre_token, at, start, stop in zip(unfinished, node, cursor, end):
+        begun = list(zip(states[at].tolist(), costs[at].tolist(), counts[at].tolist()))
+        terminal = _follow(begun, data[start:stop], transitions, state_costs)
+        terminal_costs[pre_token], terminal_counts[pre_token] = terminal
     return terminal_costs, terminal_counts
+
+
+def _follow(begun: list[tuple], rest: np.ndarray, transitions: np.ndarray, state_costs: np.ndarray) -> tuple[int, int]:
+    """The same recurrence down one branch of the trie, from a node's columns of ``(state, cost, count)``."""
+    for byte in rest.tobytes():
+        begun = [(after, cost, count) for state, cost, count in begun if (after := transitions.item(state, byte))]
+        ended = ((cost + state_costs.item(state), count + 1) for state, cost, count in begun)
+        begun.append((_ROOT, *min(ended, key=itemgetter(0))))
+    return begun[-1][1:]

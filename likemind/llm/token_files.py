@@ -15,6 +15,8 @@ import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import hash_bucket
-from likemind.llm.arrays import binary_array, flat_bytes, list_array, ranges
+from likemind.llm.arrays import binary_array, bounds_of, changes, flat_bytes, list_array, ranges
 from likemind.llm.documents import doc_id, whole_text
 from likemind.llm.tokenization import Encoder, Encoding
 from likemind.storage import qualified
@@ -120,12 +122,13 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     location, segments = _arrow_uri(spark, folder), read_segments(spark, folder)
     n_shards = (segments.agg(F.max("shard")).first()[0] or 0) + 1
 
-    def read_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = None
+    def add_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(maxsize=1)(load_shard)
         for batch in batches:
-            arrays = arrays or load_shard(location, batch["shard"][0].as_py())
-            for start in range(0, len(batch), _ROWS_PER_BATCH):
-                yield _with_content(batch.slice(start, _ROWS_PER_BATCH), **arrays)
+            shards = batch["shard"].to_numpy()
+            starts = np.flatnonzero(changes(shards) | (np.arange(len(batch)) % _ROWS_PER_BATCH == 0))
+            for start, stop in pairwise([*starts, len(batch)]):
+                yield _with_content(batch[start:stop], **load(location, shards[start]))
 
     content = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece")))
     rows = (
@@ -134,7 +137,7 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
         .agg(content["doc_id"].alias("doc_ids"), content["piece"].alias("pieces"), F.sum("length").alias("n_tokens"))
     )
     added = "input_ids binary, id_bytes int, cu_seqlens array<int>, position_resets array<int>"
-    return rows.mapInArrow(read_shard, f"{rows.schema.toNullable().toDDL()}, {added}")
+    return rows.mapInArrow(add_content, f"{rows.schema.toNullable().toDDL()}, {added}")
 
 
 def load_shard(folder: str, shard: int) -> dict[str, np.ndarray]:
@@ -188,7 +191,7 @@ def _with_content(
     content = {
         "input_ids": binary_array(ids[rows], numbers * ids[0].nbytes),
         "id_bytes": np.full(len(rows), ids.itemsize, np.int32),
-        "cu_seqlens": list_array(within_row.astype(np.int32), np.concatenate([[0], np.cumsum(counts)])),
+        "cu_seqlens": list_array(within_row.astype(np.int32), bounds_of(counts)),
         "position_resets": list_array(reset_columns.astype(np.int32), np.searchsorted(reset_rows, numbers)),
     }
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | content)
