@@ -1,13 +1,15 @@
 """Score one batch of queries against one shard of points, skipping blocks that cannot matter."""
 
 import math
+from functools import cached_property
 
 import numpy as np
 
-from likemind.functions.geometry import Geometry, Partition, most_promising, places_by_promise
+from likemind.functions.geometry import DotProduct, Geometry, Partition, most_promising, places_by_promise
 from likemind.functions.numeric import SCORE_UNIT, STEPS_PER_UNIT, STEPS_PER_UNIT_UP
 
 BLOCK_ROWS = 256
+_MAIN_AXES = 8
 
 # Two aligned arrays: the query and the point of each pair that must be left out.
 Excluded = tuple[np.ndarray, np.ndarray]
@@ -38,7 +40,7 @@ class Shard:
 
     def block_places(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """For each query and point, how many blocks look more promising than the point's."""
-        return places_by_promise(self.geometry.promise(queries, self.centres, self.extents), self.block_of[points])
+        return places_by_promise(self._careful_promise(queries), self.block_of[points])
 
     def top(
         self, queries: np.ndarray, k: int, floors: np.ndarray, excluded: Excluded = NOTHING, probes: int | None = None
@@ -52,7 +54,7 @@ class Shard:
         best_scores, best_points = np.repeat(floors[:, None], k, axis=1), np.full((len(queries), k), nobody)
         lifted, own_noise, hidden = self.geometry.lift_queries(queries), _noise(queries), self._by_block(excluded)
         bounds = self.geometry.bounds(queries, self.centres, self.extents)
-        promise = self.geometry.promise(queries, self.centres, self.extents)
+        promise = self._promise(queries) if probes is None else self._careful_promise(queries)
         # Blocks of long vectors come first, since they raise the scores that later blocks have to beat.
         order = np.argsort(-promise.max(axis=1), kind="stable")
 
@@ -92,6 +94,24 @@ class Shard:
             counts[asking] += (above | reaching & (members < tie_rows[asking, None])).sum(axis=1)
         return counts
 
+    def _promise(self, queries: np.ndarray) -> np.ndarray:
+        return self.geometry.promise(queries, self.centres, self.extents)
+
+    def _careful_promise(self, queries: np.ndarray) -> np.ndarray:
+        """For skipping blocks: a dot product's expected maximum, from its mean and deviation within each block."""
+        if not isinstance(self.geometry, DotProduct):
+            return self._promise(queries)
+        return self.centres @ queries.T + [np.linalg.norm(queries @ axes, axis=1) for axes in self._main_axes]
+
+    @cached_property
+    def _main_axes(self) -> list[np.ndarray]:
+        """Each block's principal axes, as long as the farthest of its points is expected to lie along them."""
+        axes = []
+        for rows, centre in zip(self.blocks, self.centres):
+            _, lengths, directions = np.linalg.svd(self.points[rows] - centre, full_matrices=False)
+            axes.append((directions.T * lengths)[:, :_MAIN_AXES] * math.sqrt(2 * math.log(len(rows)) / len(rows)))
+        return axes
+
     def _by_block(self, excluded: Excluded) -> list[Excluded]:
         queries, points = excluded
         blocks = self.block_of[points]

@@ -198,6 +198,7 @@ class BlockedCells:
                 yield pa.record_batch({"number": numbers, "vector": from_matrix(vectors)})
 
         kept = messages.where(F.col("kind") == axis).mapInArrow(unpack, "number long, vector array<double>")
+        kept = kept.dropDuplicates(["number"]) if self.has_split[axis] else kept
         return kept.join(self.ids[axis], "number").select(axis, "vector")
 
 

@@ -174,13 +174,16 @@ def test_a_few_separable_rows_are_found_in_a_node_too_large_for_a_task(spark):
     assert [row[-1] for row in rows(scored)] == [1, 1, 1, 1, 1, 0, 0]
 
 
-def test_training_a_network_beyond_convergence_does_not_help(spark):
+def test_training_a_network_beyond_convergence_does_not_help_on_held_out_rows(spark):
     rng = np.random.default_rng(10)
-    points = rng.normal(size=(800, 2))
-    table = frame(spark, LABELLED, zip(range(800), points, (points[:, 0] + rng.normal(0, 1, 800) > 0).astype(int)))
-    networks = (fit_network(table, NetworkTraining([2], 200, limit)) for limit in (NetworkTraining().tolerance, 1e-12))
-    converged, longer = (network.summary().objectiveHistory for network in networks)
-    assert converged[-1] < 1.005 * longer[-1]
+    points = rng.normal(size=(4_000, 2))
+    table = frame(spark, LABELLED, zip(range(4_000), points, (points[:, 0] > rng.normal(size=4_000)).astype(int)))
+
+    def held_out_loss(training):
+        scored = with_probability(fit_network(table.where("id < 800"), training), table.where("id >= 800"))
+        return scored.selectExpr("avg(-ln(if(label = 1, probability, 1 - probability)))").first()[0]
+
+    assert held_out_loss(NetworkTraining([2])) < 1.005 * held_out_loss(NetworkTraining([2], 120, 1e-12))
 
 
 def test_the_full_tree_overfits_and_the_shallow_one_does_not(spark, medium_dir):
