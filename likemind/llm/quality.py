@@ -29,7 +29,7 @@ from likemind.llm.arrays import (
     text_slices,
 )
 from likemind.llm.documents import doc_id, whole_text
-from likemind.storage import materialize, materialize_counted
+from likemind.storage import materialize, materialize_counted, release
 
 log = logging.getLogger(__name__)
 
@@ -130,8 +130,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     labelled = docs.select(doc_id(), "text").join(marks, "doc_id")
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("draw")
     examples = materialize(labelled.select(draw, "is_good", whole_text(), F.octet_length(whole_text()).alias("bytes")))
-    ratios = _log_count_ratios(examples, training)
-    return QualityModel(training.features, ratios, *dual_descent(*_sample(examples, training), ratios, training))
+    ratios, sample = _log_count_ratios(examples, training), _sample(examples, training)
+    release(examples)
+    return QualityModel(training.features, ratios, *dual_descent(*sample, ratios, training))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
