@@ -157,7 +157,7 @@ def screening_svm_grid(
     *,
     gammas: Sequence[float] = (0.1, 1),
     penalties: Sequence[float] = (1, 10),
-    landmarks: int = 128,
+    landmarks: int = 512,
     test_size: TestSize = TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
