@@ -2,7 +2,7 @@
 
 Each pass ranks the nodes anew at random. Tasks merge the edges they hold into stars around the node of
 lowest rank, and the next pass sees only the centres of stars that share a node. The graph shrinks by a
-constant factor on average, even if it is one long chain, and no task holds more than a bounded number of edges.
+constant factor on average, even if it is one long chain, until what is left is no more than one task's edges.
 """
 
 import math
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likemind.storage import materialize, materialize_counted
+from likemind.storage import materialize, materialize_counted, release
 
 TASK_EDGES = 500_000
 
@@ -22,14 +22,19 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """``(node, root)`` for both ends of the edges ``(a, b)``, all 64-bit integers; connected nodes share a root."""
     passes = []
     edges, n_edges = materialize_counted(edges)
-    while n_edges:
-        stars = materialize(_stars(edges, len(passes), math.ceil(n_edges / task_edges), task_edges))
+    while n_edges > task_edges:
+        # Ranges of the sorted edges keep a node's edges to lower ranks together, unless they are too many for a task.
+        order = F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b")
+        ranges = _ranked(edges, len(passes)).repartitionByRange(math.ceil(n_edges / task_edges), *order)
+        stars = materialize(_stars(ranges.sortWithinPartitions(*order), task_edges))
         roots = materialize(stars.groupBy("node").agg(F.min_by("centre", "centre_rank").alias("root")))
         passes.append(roots)
         touching = stars.join(roots, "node").where("centre != root").selectExpr("centre AS a", "root AS b")
-        edges, n_edges = materialize_counted(touching.distinct())
+        contracted, n_edges = materialize_counted(touching.distinct())
+        release(edges, stars)
+        edges = contracted
 
-    labels = passes.pop() if passes else edges.toDF("node", "root")
+    labels = materialize(_stars(_ranked(edges, 0).coalesce(1), task_edges).selectExpr("node", "centre AS root"))
     for roots in reversed(passes):
         joined = roots.join(labels.toDF("root", "final"), "root", "left")
         labels = materialize(joined.select("node", F.coalesce("final", "root").alias("root")))
@@ -62,8 +67,13 @@ def gather(parts: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _stars(edges: DataFrame, salt: int, partitions: int, task_edges: int) -> DataFrame:
-    """Ranges of the sorted edges keep a node's edges to lower ranks together, unless they are too many for a task."""
+def _ranked(edges: DataFrame, salt: int) -> DataFrame:
+    """For a given salt, XXH64 maps 64-bit integers one to one, so ranks never tie."""
+    return edges.select("a", "b", *(F.xxhash64(F.lit(salt), end).alias(f"rank_{end}") for end in "ab"))
+
+
+def _stars(ranked: DataFrame, task_edges: int) -> DataFrame:
+    """The ``centre`` of each node within every run of about ``task_edges`` edges that it occurs in."""
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in gather((np.array(batch.columns) for batch in batches), task_edges):
@@ -71,8 +81,4 @@ def _stars(edges: DataFrame, salt: int, partitions: int, task_edges: int) -> Dat
             nodes, centres = held[:2].ravel()[first], lowest_linked(ends.reshape(2, -1), len(ranks))
             yield pa.record_batch({"node": nodes, "centre": nodes[centres], "centre_rank": ranks[centres]})
 
-    # For a given salt, XXH64 maps 64-bit integers one to one, so ranks never tie.
-    ranked = edges.select("a", "b", *(F.xxhash64(F.lit(salt), end).alias(f"rank_{end}") for end in "ab"))
-    order = F.greatest("rank_a", "rank_b"), F.least("rank_a", "rank_b")
-    in_ranges = ranked.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    return in_ranges.mapInArrow(contract, "node bigint, centre bigint, centre_rank bigint")
+    return ranked.mapInArrow(contract, "node bigint, centre bigint, centre_rank bigint")
