@@ -102,12 +102,12 @@ class BlockedCells:
     """``(user, item, rating)`` cells, best a stored table, laid out for repeated solves. Ids may be of any type."""
 
     def __init__(self, cells: DataFrame, seed: int = DEFAULT_SEED, chunk_cells: int = CHUNK_CELLS):
-        def number(axis: str) -> tuple[DataFrame, int, int]:
+        def number(axis: str) -> tuple[DataFrame, int, int, int]:
             ids = materialize(cells.groupBy(axis).count().withColumn("number", F.monotonically_increasing_id()))
-            return ids, *ids.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+            return ids, *ids.agg(F.count("*"), F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
 
         self.spark = cells.sparkSession
-        ids, largest, (self.n_cells, _) = zip(*concurrently(self.spark, number, AXES))
+        ids, (self.n_users, _), largest, (self.n_cells, _) = zip(*concurrently(self.spark, number, AXES))
         self.ids, self.has_split = dict(zip(AXES, ids)), {axis: n > chunk_cells for axis, n in zip(AXES, largest)}
         self.n_blocks = partitions_for(self.spark, self.n_cells, min(chunk_cells, _BLOCK_CELLS[0]), _BLOCK_CELLS[1])
         self.cells, self.stored = cells.select(*AXES, F.col("rating").cast("double")), []
@@ -131,10 +131,13 @@ class BlockedCells:
             raise ValueError(f"a fit needs at least one iteration, not {iterations}")
         blocks = dict(zip(AXES, concurrently(self.spark, lambda axis: materialize(self._pack(axis)), AXES)))
         messages = _start(blocks["user"], rules["user"])
+        # Random vectors have a known Gram matrix. All later ones travel with the messages.
+        gram = np.eye(rules["user"].factors) * self.n_users / rules["user"].factors * rules["item"].implicit
         for iteration in range(1, iterations + 1):
             is_check = iteration % ITERATIONS_PER_CHECK == 0 or iteration == iterations or not self.n_cells
             for axis in reversed(AXES):
-                messages = self._half_step(messages, blocks[axis], axis, rules[axis], iteration, is_check)
+                messages = self._half_step(messages, blocks[axis], axis, rules[axis], iteration, is_check, gram)
+                gram = 0.0
             if is_check:
                 messages = self._store(messages)
                 if not self.n_cells or tolerance and _has_converged(messages, iteration, tolerance):
@@ -311,11 +314,12 @@ def _has_converged(messages: DataFrame, iteration: int, tolerance: float) -> boo
 
 
 def _gather(messages: list[_Message], kind: str) -> tuple[np.ndarray, np.ndarray | None]:
-    """The keys and rows of all messages of one kind, in the order of the keys."""
+    """The sorted keys and rows of all messages of one kind. A giant entity's row may come from several blocks."""
     chosen = [message for message in messages if message.kind == kind]
     keys = np.frombuffer(b"".join(message.keys for message in chosen), np.int64)
-    values, order = np.frombuffer(b"".join(message.values for message in chosen)), np.argsort(keys)
-    return keys[order], values.reshape(len(keys), -1)[order] if chosen else None
+    values = np.frombuffer(b"".join(message.values for message in chosen))
+    distinct, first = np.unique(keys, return_index=True)
+    return distinct, values.reshape(len(keys), -1)[first] if chosen else None
 
 
 def _from_table(table: pa.Table | pa.RecordBatch) -> list[_Message]:

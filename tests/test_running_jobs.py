@@ -2,10 +2,12 @@
 
 import re
 import threading
+from functools import partial
 
 import pytest
 
 from likemind.cli import build_parser, find_jobs, main
+from likemind.operators.factorization import Settings
 from likemind.operators.ratings import with_mean
 from likemind.plans import (
     articles,
@@ -96,7 +98,10 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, capsys, configu
     assert "skew=true" in plan_of(result, capsys)
 
 
-@pytest.mark.parametrize("job", [movie_ratings.movie_train_test_split, movie_factors.movie_nonnegative_factors])
+@pytest.mark.parametrize(
+    "job",
+    [movie_ratings.movie_train_test_split, partial(movie_factors.movie_nonnegative_factors, settings=Settings(15, 8))],
+)
 def test_jobs_survive_the_loss_of_everything_an_executor_holds(spark, tiny_dir, job):
     context, finished = spark.sparkContext._jsc, threading.Event()
     environment = context.sc().env()
