@@ -23,7 +23,7 @@ LANE_GROUPS = 50_000
 LARGEST_GROUPS = 10_000
 ROW_OVERHEAD = 16
 # How much an uneven share of each measure counts.
-IMPORTANCE = {"size": 8.0, "n_tokens": 1.0, "n_rows": 1.0}
+IMPORTANCE = {"size": 32.0, "n_tokens": 1.0, "n_rows": 1.0}
 
 
 def shard_documents(
