@@ -36,7 +36,8 @@ def word_count() -> Column:
 
 def row_key() -> Column:
     """What identifies a row even if ids are NULL or used twice: its id and a hash of its text."""
-    return F.struct(doc_id(), F.xxhash64("text", F.isnull("text")).alias("text_hash")).alias("row_key")
+    # With exactly the type of a stored key, a join on it leaves the rows partitioned for the next step.
+    return F.struct(doc_id(), F.xxhash64("text", F.isnull("text"))).cast(ROW_KEY).alias("row_key")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
