@@ -30,6 +30,7 @@ from likemind.llm.arrays import (
     text_slices,
 )
 from likemind.llm.documents import unwrap, whole_text
+from likemind.llm.lookups import salted_lookup
 from likemind.storage import materialize
 
 # The share of the lexicon in each subset. The first signature is plain I-Match.
@@ -42,9 +43,13 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The table ``terms`` of ``(term, n_documents, idf)``, and its sorted terms if they are few enough to broadcast."""
+    """The ``terms`` in the band and the ``too_common`` ones, both as ``(term, n_documents, idf)``.
+
+    ``broadcast`` holds the band's sorted terms if they are few enough.
+    """
 
     terms: DataFrame
+    too_common: DataFrame
     broadcast: Broadcast | None
 
 
@@ -58,16 +63,17 @@ def build_lexicon(
     many texts there are.
     """
     counts = docs.select(whole_text()).mapInArrow(_count_terms, "term bigint, n_documents bigint")
-    terms = materialize(
+    frequent = materialize(
         counts.groupBy("term")
         .agg(F.sum("n_documents").alias("n_documents"))
         .withColumn("idf", F.log(docs.count() / F.col("n_documents")))
-        .where(F.col("idf").between(*idf_band))
+        .where(F.col("idf") <= idf_band[1])
     )
+    terms, too_common = frequent.where(F.col("idf") >= idf_band[0]), frequent.where(F.col("idf") < idf_band[0])
     if terms.count() > broadcast_terms:
-        return Lexicon(terms, None)
+        return Lexicon(terms, too_common, None)
     known = np.sort(terms.select("term").toArrow()["term"].to_numpy())
-    return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(known))
+    return Lexicon(terms, too_common, docs.sparkSession.sparkContext.broadcast(known))
 
 
 def with_fingerprint(
@@ -82,10 +88,10 @@ def with_fingerprint(
 
     A signature is 0 if the text has no term of that subset. A text without any term of the lexicon is signed
     with all its terms, so that such texts do not all look alike; NULL and empty texts get only zeros. A
-    lexicon too large to broadcast is joined to the terms instead, with the same result.
+    lexicon too large to broadcast is joined to the terms instead, common ones salted, with the same result.
     """
     if lexicon.broadcast is None:
-        return _fingerprint_by_join(frame, lexicon.terms, text, output, shares, seed)
+        return _fingerprint_by_join(frame, lexicon, text, output, shares, seed)
     known = lexicon.broadcast
 
     @F.arrow_udf("array<bigint>")
@@ -138,7 +144,7 @@ def _sign(terms: np.ndarray, bounds: np.ndarray, shares: Sequence[float], seed:
 
 
 def _fingerprint_by_join(
-    frame: DataFrame, lexicon: DataFrame, text: str, output: str, shares: Sequence[float], seed: int
+    frame: DataFrame, lexicon: Lexicon, text: str, output: str, shares: Sequence[float], seed: int
 ) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def terms_of(texts: pa.Array) -> pa.Array:
@@ -156,9 +162,13 @@ def _fingerprint_by_join(
             terms_of(whole_text(text)).alias("terms"),
         )
     )
+    # Terms that are too common for the band are the hottest keys, so they must be in the table to be salted.
+    table = lexicon.terms.selectExpr("term", "n_documents", "true AS in_band").union(
+        lexicon.too_common.selectExpr("term", "n_documents", "false")
+    )
     known = (
-        rows.select("number", F.explode("terms").alias("term"))
-        .join(lexicon, "term", "left_semi")
+        salted_lookup(rows.select("number", F.explode("terms").alias("term")), table, "term", "n_documents", "number")
+        .where("in_band")
         .groupBy("number")
         .agg(F.sort_array(F.collect_list("term")).alias("known"))
     )

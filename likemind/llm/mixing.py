@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import DEFAULT_SEED, each_bucket, hash_bucket
+from likemind.functions.hashing import DEFAULT_SEED
 from likemind.llm.documents import doc_id, word_count
+from likemind.llm.lookups import salted_lookup
 from likemind.operators.ordering import running_totals, with_position
 from likemind.storage import materialize
 
 BROADCAST_SOURCES = 200_000
-_ROWS_PER_SALT = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,16 +62,12 @@ def with_copies(
     seed and ``doc_id``, so reruns agree, and rows that share an id draw alike. If there are too many sources to
     broadcast, each is salted in proportion to its rows.
     """
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("source").alias("row_source"),
-        F.xxhash64(F.lit(seed), doc_id()).alias("draw"),
-    )
-    same_source = F.col("row_source").eqNullSafe(F.col("source"))
+    rows = docs.select(F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), doc_id()).alias("draw"))
     if rates.count() <= broadcast_sources:
-        joined = rows.join(F.broadcast(rates), same_source)
+        same_source = F.col("row_source").eqNullSafe(F.col("source"))
+        joined = rows.withColumnRenamed("source", "row_source").join(F.broadcast(rates), same_source)
     else:
-        joined = _salted_join(rows, rates, broadcast_sources)
+        joined = salted_lookup(rows, rates, "source", "n_documents", "draw")
     uniform, rate = F.shiftrightunsigned("draw", 11) / float(1 << 53), F.col("rate")
     copies = F.floor(rate) + (uniform < rate - F.floor(rate)).cast("long")
     return joined.select("row", *rates.columns, copies.alias("copies"))
@@ -97,14 +93,3 @@ def _with_weight(sources: DataFrame, weights: Mapping[str | None, float] | Seque
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     in_turn = F.lit([float(weight) for weight in weights])[(F.col("position") % len(weights)).cast("int")]
     return with_position(sources, [F.asc_nulls_last("source")]).select(*sources.columns, in_turn.alias("weight"))
-
-
-def _salted_join(rows: DataFrame, rates: DataFrame, most_salted: int) -> DataFrame:
-    """Only sources with more than one in ``most_salted`` of all rows are salted, so their list can be broadcast."""
-    rows_per_salt = max(_ROWS_PER_SALT, rates.agg(F.sum("n_documents")).first()[0] / max(1, most_salted))
-    salts = F.ceil(F.col("n_documents") / rows_per_salt)
-    large = rates.where(salts > 1).select(F.col("source").alias("large_source"), salts.alias("salts"))
-    salted = rows.join(F.broadcast(large), F.col("row_source").eqNullSafe(F.col("large_source")), "left")
-    same_salt = hash_bucket(F.coalesce("salts", F.lit(1)), "draw") == F.col("salt")
-    same_source = F.col("row_source").eqNullSafe(F.col("source"))
-    return salted.join(rates.withColumn("salt", each_bucket(salts)), same_source & same_salt)

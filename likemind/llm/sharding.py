@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from likemind.functions.hashing import hash_bucket
 from likemind.llm.documents import doc_id, unwrap, whole_text, word_count
+from likemind.llm.lookups import salted_lookup
 from likemind.operators.ordering import with_position
 from likemind.storage import materialize
 
@@ -69,9 +70,10 @@ def assign_shards(
             *(F.zeroifnull(measure).cast("long").alias(amount) for measure, amount in zip(importance, amounts)),
         )
     )
-    groups = materialize(rows.groupBy("group").agg(*(F.sum(amount).alias(amount) for amount in amounts)))
+    totals = (F.sum(amount).alias(amount) for amount in amounts)
+    groups = materialize(rows.groupBy("group").agg(F.count("*").alias("members"), *totals))
     homes = materialize(_place_groups(groups, n_shards, list(importance.values()), lane_groups, largest_groups))
-    placed = rows.join(homes, "group").select("row", "number", "shard")
+    placed = salted_lookup(rows, homes, "group", "members", "number").select("row", "number", "shard")
     numbered = with_position(placed, [F.col("row").getField(order), "number"], by=["shard"])
     return unwrap(numbered, {"shard": F.col("shard"), "slot": F.col("position")})
 
@@ -88,28 +90,31 @@ def place(vectors: np.ndarray, residual: np.ndarray) -> np.ndarray:
 def _place_groups(
     groups: DataFrame, n_shards: int, importance: Sequence[float], lane_groups: int, largest_groups: int
 ) -> DataFrame:
-    amounts = groups.columns[1:]
+    amounts = groups.columns[2:]
     n_groups, *totals = groups.agg(F.count("*"), *(F.greatest(F.sum(name), F.lit(1)) for name in amounts)).first()
     scale = np.sqrt(importance) / totals
 
     def vectors_of(table: pa.Table) -> np.ndarray:
         return np.column_stack([table[name].to_numpy() for name in amounts]) * scale
 
+    def homes_of(table: pa.Table, residual: np.ndarray) -> pa.Table:
+        shards = place(vectors_of(table), residual)
+        return pa.table({"group": table["group"], "members": table["members"], "shard": shards})
+
     # At most largest_groups groups can hold more than that part of a measure, which bounds what is collected.
     is_large = F.greatest(F.lit(0), *(F.col(name) / total for name, total in zip(amounts, totals))) > 1 / largest_groups
     large = groups.where(is_large).toArrow().sort_by("group")
     residual = np.tile(np.sqrt(importance) / n_shards, (n_shards, 1))
-    large_homes = pa.table({"group": large["group"], "shard": place(vectors_of(large), residual)})
+    large_homes = homes_of(large, residual)
     room = np.column_stack([_shares_of_room(measure) for measure in residual.T])
 
     def fill_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group")
-        vectors = vectors_of(lane)
-        return pa.table({"group": lane["group"], "shard": place(vectors, room * vectors.sum(axis=0))})
+        return homes_of(lane, room * vectors_of(lane).sum(axis=0))
 
     n_lanes = max(1, math.ceil(n_groups / lane_groups))
     lanes = groups.where(~is_large).withColumn("lane", hash_bucket(n_lanes, "group")).repartitionById(n_lanes, "lane")
-    small_homes = lanes.groupBy("lane").applyInArrow(fill_lane, "group bigint, shard int")
+    small_homes = lanes.groupBy("lane").applyInArrow(fill_lane, "group bigint, members bigint, shard int")
     return small_homes.unionByName(groups.sparkSession.createDataFrame(large_homes))
 
 

@@ -29,8 +29,9 @@ from likemind.functions.hashing import hash_bucket
 from likemind.llm.arrays import Words, bounds_of, flat_lists, owners, ranges, slices
 from likemind.llm.components import TASK_EDGES, connected_components, gather, lowest_linked
 from likemind.llm.documents import ROW_KEY, keep_rows, row_key, whole_text
+from likemind.llm.lookups import salted_lookup
 from likemind.session import spread
-from likemind.storage import materialize, materialize_counted
+from likemind.storage import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -65,14 +66,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def spanning_links(
-    values: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE, guards: int | None = None
+    distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE, guards: int | None = None
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect the values of ``fingerprint`` just as all pairs within ``max_distance`` do.
 
-    Unless ``guards`` says otherwise, keys get as many guard pieces as keep chance collisions rare.
+    ``distinct`` holds each value once and is best a stored table. Unless ``guards`` says otherwise, keys get as
+    many guard pieces as keep chance collisions rare.
     """
-    distinct, count = materialize_counted(values.select("fingerprint").distinct())
-    tables = _tables(max_distance, guards_for(count, max_distance) if guards is None else guards)
+    tables = _tables(max_distance, guards_for(distinct.count(), max_distance) if guards is None else guards)
     blocks = _blocks(distinct, tables, block_size)
     members = blocks.select("block", "members")
     pairs = (
@@ -99,11 +100,13 @@ def near_copy_groups(
     ``component_id`` is the smallest ``doc_id`` that a chain of links reaches, and that row is ``kept``, as are
     its repeats. Texts without words are linked like any others.
     """
-    rows = materialize(fingerprints(docs, shingle_words))
-    roots = connected_components(spanning_links(rows, max_distance)).toDF("fingerprint", "root")
-    rooted = rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = materialize(rooted.groupBy("root").agg(F.min("row_key").alias("keeper")))
-    return rooted.join(keepers, "root").select(
+    rows = materialize(fingerprints(docs, shingle_words).withColumn("number", F.monotonically_increasing_id()))
+    values = materialize(rows.groupBy("fingerprint").agg(F.min("row_key").alias("first"), F.count("*").alias("n_rows")))
+    roots = connected_components(spanning_links(values, max_distance)).toDF("fingerprint", "root")
+    rooted = values.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    keepers = materialize(rooted.groupBy("root").agg(F.min("first").alias("keeper"), F.count("*").alias("n_values")))
+    settled = salted_lookup(rooted.drop("first"), keepers, "root", "n_values", "fingerprint").drop("root", "n_values")
+    return salted_lookup(rows, materialize(settled), "fingerprint", "n_rows", "number").select(
         "row_key.doc_id",
         "fingerprint",
         F.col("keeper.doc_id").alias("component_id"),
