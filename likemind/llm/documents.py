@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likemind.storage import materialize
+
+BROADCAST_KEYS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -40,10 +43,19 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64("text", F.isnull("text"))).cast(ROW_KEY).alias("row_key")
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose :func:`row_key` is in ``chosen``, with all their columns; repeated rows once."""
+def keep_rows(docs: DataFrame, verdicts: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of ``docs`` that are ``kept``, with all their columns; repeated rows once.
+
+    ``verdicts`` has a :func:`row_key` and ``kept`` for every row. Texts are shuffled at most once, and not at all
+    if no row is repeated and the keys of the rows that go are few enough to broadcast.
+    """
+    exceptions = materialize(verdicts.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
+    n_dropped, n_repeated = exceptions.selectExpr("count_if(NOT kept)", "count_if(count > 1)").first()
+    dropped = exceptions.where("NOT kept").select("row_key")
     keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    once = keyed.dropDuplicates(["row_key"]) if n_repeated else keyed
+    lookup = F.broadcast(dropped) if n_dropped <= broadcast_keys else dropped
+    return once.join(lookup, "row_key", "left_anti").select("row.*")
 
 
 def unwrap(frame: DataFrame, added: Mapping[str, Column]) -> DataFrame:

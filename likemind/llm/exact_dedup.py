@@ -89,7 +89,7 @@ def copy_groups(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row of each of the :func:`copy_groups`, with all its columns."""
-    return keep_rows(docs, copy_groups(docs).where("kept"))
+    return keep_rows(docs, copy_groups(docs))
 
 
 def grow_directory(loads: np.ndarray, capacity: int) -> pa.Table:

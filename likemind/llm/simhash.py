@@ -119,7 +119,7 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_copy_groups`, with all its columns."""
-    return keep_rows(docs, near_copy_groups(docs, shingle_words, max_distance).where("kept"))
+    return keep_rows(docs, near_copy_groups(docs, shingle_words, max_distance))
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
