@@ -35,7 +35,7 @@ def write_table(folder: str, name: str, values, file_name: str | None = None) ->
 
 def rows(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, NULLs first."""
-    return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(map(tuple, result.collect()), key=_nulls_first)
 
 
 def shuffled_rows(spark: SparkSession, action: Callable) -> int:
@@ -52,6 +52,10 @@ def shuffled_rows(spark: SparkSession, action: Callable) -> int:
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
+def _nulls_first(value) -> tuple:
+    return value is not None, list(map(_nulls_first, value)) if isinstance(value, (list, tuple)) else value
+
+
 def _arrow_table(schema: str, values) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in values], fields)

@@ -39,8 +39,9 @@ def test_rating_files_are_read_by_position_and_bad_rows_are_set_aside(spark, dat
         checked = movie_ratings.load_rating_files(spark, data_dir, output_dir)
     assert checked.count() == 5
     assert rows(spark.read.parquet(f"{output_dir}/ratings")) == [(9007199254740993, 2, 4.5)]
-    statuses = [row[3] for row in rows(spark.read.parquet(f"{output_dir}/quarantine"))]
-    assert statuses == ["missing_id", "missing_id", "missing_rating", "off_scale"]
+    set_aside = rows(spark.read.parquet(f"{output_dir}/quarantine"))
+    assert [row[3] for row in set_aside] == ["missing_id", "missing_id", "missing_rating", "off_scale"]
+    assert [row[4] for row in set_aside] == [[None, "2", "3"], ["x", "2", "3"], ["1", "2", "NaN"], ["1", "2", "7"]]
 
 
 def test_latin1_files_load_and_rejected_lines_keep_their_bytes(spark, data_dir, output_dir):
