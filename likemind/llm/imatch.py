@@ -4,6 +4,9 @@ Very common terms say nothing about a text, and very rare ones are often noise.
 terms between them, and a signature is a hash of a text's sorted distinct terms from the lexicon. One
 changed term changes that hash, so a fingerprint holds one signature for each of several random subsets
 of the lexicon. Large subsets recognise small edits, and small subsets still agree after heavy ones.
+
+The terms outside the band are a secondary lexicon for texts that consist mostly of them, as do the members of
+a large group of near copies, which make their own terms common.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,9 +32,9 @@ from likemind.llm.arrays import (
     sums,
     text_slices,
 )
-from likemind.llm.documents import unwrap, whole_text
+from likemind.llm.documents import BROADCAST_KEYS, unwrap, whole_text
 from likemind.llm.lookups import salted_lookup
-from likemind.storage import materialize
+from likemind.storage import materialize, materialize_counted
 
 # The share of the lexicon in each subset. The first signature is plain I-Match.
 SUBSET_SHARES = (1.0, *[3 / 4] * 3, *[1 / 4] * 4, *[1 / 16] * 8, *[1 / 64] * 24, *[1 / 256] * 24)
@@ -43,37 +46,48 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``terms`` in the band and the ``too_common`` ones, both as ``(term, n_documents, idf)``.
+    """The ``terms`` in the band, as ``(term, n_documents, idf)``.
 
     ``broadcast`` holds the band's sorted terms if they are few enough.
     """
 
     terms: DataFrame
-    too_common: DataFrame
     broadcast: Broadcast | None
 
 
 def build_lexicon(
     docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, broadcast_terms: int = BROADCAST_TERMS
 ) -> Lexicon:
-    """The terms whose ``ln(rows / rows that hold the term)``, over all rows, lies in the band, ends included.
+    """The terms whose ``ln(texts / texts that hold the term)`` lies in the band, ends included.
 
+    Each distinct text of the whole table counts once, so copying a text does not change the lexicon.
     A term is a lower-cased run of letters, digits and non-ASCII characters, known by its 64-bit hash. The
     band admits at most ``exp(idf_band[1])`` times the mean number of distinct terms in a text, however
     many texts there are.
     """
-    counts = docs.select(whole_text()).mapInArrow(_count_terms, "term bigint, n_documents bigint")
-    frequent = materialize(
+    texts = distinct_texts(docs)
+    counts = texts.mapInArrow(_count_terms, "term bigint, n_documents bigint")
+    terms, n_terms = materialize_counted(
         counts.groupBy("term")
         .agg(F.sum("n_documents").alias("n_documents"))
-        .withColumn("idf", F.log(docs.count() / F.col("n_documents")))
-        .where(F.col("idf") <= idf_band[1])
+        .withColumn("idf", F.log(texts.count() / F.col("n_documents")))
+        .where(F.col("idf").between(*idf_band))
     )
-    terms, too_common = frequent.where(F.col("idf") >= idf_band[0]), frequent.where(F.col("idf") < idf_band[0])
-    if terms.count() > broadcast_terms:
-        return Lexicon(terms, too_common, None)
+    if n_terms > broadcast_terms:
+        return Lexicon(terms, None)
     known = np.sort(terms.select("term").toArrow()["term"].to_numpy())
-    return Lexicon(terms, too_common, docs.sparkSession.sparkContext.broadcast(known))
+    return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(known))
+
+
+def distinct_texts(docs: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """Each ``text`` once. Only texts whose hash repeats are shuffled, if those hashes are few enough to broadcast."""
+    texts = docs.select(whole_text())
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    repeated, n_repeated = materialize_counted(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    if n_repeated > broadcast_keys:
+        return texts.distinct()
+    single, copied = (hashed.join(F.broadcast(repeated), "hash", how).select("text") for how in ("anti", "semi"))
+    return single.union(copied.distinct())
 
 
 def with_fingerprint(
@@ -86,9 +100,11 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add or replace the column ``output``: one 64-bit signature of ``text`` for each of the ``shares``.
 
-    A signature is 0 if the text has no term of that subset. A text without any term of the lexicon is signed
-    with all its terms, so that such texts do not all look alike; NULL and empty texts get only zeros. A
-    lexicon too large to broadcast is joined to the terms instead, common ones salted, with the same result.
+    A signature is 0 if the text has no term of that subset. A text with most of its terms outside the band is
+    signed with those too, less one (by descending hash) for each term in the band, so that one word more or less
+    changes at most two signed terms. NULL and empty texts get only zeros.
+
+    A lexicon too large to broadcast is joined to the terms instead, common ones salted, with the same result.
     """
     if lexicon.broadcast is None:
         return _fingerprint_by_join(frame, lexicon, text, output, shares, seed)
@@ -97,7 +113,7 @@ def with_fingerprint(
     @F.arrow_udf("array<bigint>")
     def fingerprint(texts: pa.Array) -> pa.Array:
         parts = (_in_lexicon(*_distinct_terms(part), known.value) for part in text_slices(texts))
-        return pa.concat_arrays([_sign(terms, bounds, shares, seed) for terms, bounds in parts])
+        return pa.concat_arrays([_sign(*_signed_terms(*part), shares, seed) for part in parts])
 
     return frame.withColumn(output, fingerprint(whole_text(text)))
 
@@ -124,10 +140,19 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _in_lexicon(
     vocabulary: np.ndarray, places: np.ndarray, bounds: np.ndarray, known: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    is_known = (np.searchsorted(known, vocabulary, "right") > np.searchsorted(known, vocabulary))[places]
-    is_used = is_known | np.repeat(np.diff(bounds_of(is_known)[bounds]) == 0, np.diff(bounds))
-    return vocabulary[places[is_used]], bounds_of(is_used)[bounds]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    is_known = np.searchsorted(known, vocabulary, "right") > np.searchsorted(known, vocabulary)
+    return vocabulary[places], bounds, is_known[places]
+
+
+def _signed_terms(terms: np.ndarray, bounds: np.ndarray, in_band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's terms in the band, and as many of its first other terms as these outnumber them by."""
+    others = np.flatnonzero(~in_band)
+    other_bounds = np.searchsorted(others, bounds)
+    surplus = np.maximum(0, 2 * np.diff(other_bounds) - np.diff(bounds))
+    is_used = in_band.copy()
+    is_used[others[ranges(other_bounds[:-1], surplus)]] = True
+    return terms[is_used], bounds_of(is_used)[bounds]
 
 
 def _sign(terms: np.ndarray, bounds: np.ndarray, shares: Sequence[float], seed: int) -> pa.Array:
@@ -152,8 +177,10 @@ def _fingerprint_by_join(
         return pa.concat_arrays([list_array(vocabulary[places], bounds) for vocabulary, places, bounds in parts])
 
     @F.arrow_udf("array<bigint>")
-    def sign(terms: pa.Array) -> pa.Array:
-        return _sign(*flat_lists(terms), shares, seed)
+    def sign(terms: pa.Array, known: pa.Array) -> pa.Array:
+        flat, bounds = flat_lists(terms)
+        in_band = np.isin(flat, pc.list_flatten(known).to_numpy())
+        return _sign(*_signed_terms(flat, bounds, in_band), shares, seed)
 
     rows = materialize(
         frame.select(
@@ -162,14 +189,15 @@ def _fingerprint_by_join(
             terms_of(whole_text(text)).alias("terms"),
         )
     )
-    # Terms that are too common for the band are the hottest keys, so they must be in the table to be salted.
-    table = lexicon.terms.selectExpr("term", "n_documents", "true AS in_band").union(
-        lexicon.too_common.selectExpr("term", "n_documents", "false")
+    held = rows.select("number", F.explode("terms").alias("term"))
+    # Salts go by rows, not by the lexicon's counts: a much-copied text makes even its rarest terms hot keys.
+    table = materialize(
+        held.groupBy("term").count().join(lexicon.terms.selectExpr("term", "true AS in_band"), "term", "left")
     )
     known = (
-        salted_lookup(rows.select("number", F.explode("terms").alias("term")), table, "term", "n_documents", "number")
+        salted_lookup(held, table, "term", "count", "number")
         .where("in_band")
         .groupBy("number")
-        .agg(F.sort_array(F.collect_list("term")).alias("known"))
+        .agg(F.collect_list("term").alias("known"))
     )
-    return unwrap(rows.join(known, "number", "left"), {output: sign(F.coalesce("known", "terms"))})
+    return unwrap(rows.join(known, "number", "left"), {output: sign("terms", "known")})

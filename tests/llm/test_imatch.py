@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
-from likemind.llm.imatch import SUBSET_SHARES, build_lexicon, likeness, with_fingerprint
+from likemind.llm.imatch import SUBSET_SHARES, build_lexicon, distinct_texts, likeness, with_fingerprint
 from likemind.llm.jobs import lexicon_fingerprints
 from tests.llm.corpus import ODD_ROWS, SCHEMA, prose
 from tests.support import frame, rows
@@ -20,19 +21,26 @@ def terms_of(text):
     return frozenset(re.findall("[a-z0-9\x80-\U0010ffff]+", (text or "").lower()))
 
 
+def signed_terms(text, in_band):
+    inside, outside = terms_of(text) & in_band, terms_of(text) - in_band
+    by_hash = sorted(outside, key=lambda term: int.from_bytes(xxhash.xxh64_digest(f"{term} ".encode()), signed=True))
+    return inside.union(by_hash[: max(0, len(outside) - len(inside))])
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     return build_lexicon(frame(spark, SCHEMA, CORPUS), (2.0, 5.5))
 
 
 def test_the_first_signature_stands_for_the_terms_in_the_band(odd_docs):
-    counts = Counter(term for _, text, _ in ODD_ROWS for term in terms_of(text))
-    in_band = {term for term, count in counts.items() if BAND[0] <= math.log(len(ODD_ROWS) / count) <= BAND[1]}
+    texts = {text or "" for _, text, _ in ODD_ROWS}
+    counts = Counter(term for text in texts for term in terms_of(text))
+    in_band = {term for term, count in counts.items() if BAND[0] <= math.log(len(texts) / count) <= BAND[1]}
     built = build_lexicon(odd_docs, BAND)
     assert [row[0] for row in rows(built.terms.select("n_documents"))] == sorted(counts[term] for term in in_band)
 
     signed = with_fingerprint(odd_docs, built).collect()
-    pairs = {(terms_of(row.text) & in_band or terms_of(row.text), row.fingerprint[0]) for row in signed}
+    pairs = {(signed_terms(row.text, in_band), row.fingerprint[0]) for row in signed}
     assert len(signed) == len(ODD_ROWS)
     assert len(pairs) == len({terms for terms, _ in pairs}) == len({signature for _, signature in pairs})
     assert {tuple(row.fingerprint) for row in signed if not terms_of(row.text)} == {(0,) * len(SUBSET_SHARES)}
@@ -43,6 +51,31 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(odd_docs):
     assert rows(joined.select(odd_docs.columns)) == rows(broadcast)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 9_999])
+def test_each_distinct_text_is_listed_once(odd_docs, broadcast_keys):
+    assert rows(distinct_texts(odd_docs, broadcast_keys)) == sorted({(text or "",) for _, text, _ in ODD_ROWS})
+
+
+def test_copies_do_not_change_the_lexicon(spark, lexicon):
+    copied = frame(spark, SCHEMA, CORPUS + CORPUS[:1] * 150).repartition(4)
+    assert rows(build_lexicon(copied, (2.0, 5.5)).terms) == rows(lexicon.terms)
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 99_999])
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact copies", "near copies"])
+def test_a_text_that_holds_a_third_of_the_rows_stays_like_its_one_word_edits(spark, ending, broadcast_terms):
+    text = prose(1_000, 250)
+    copies = [(1_000 + number, text + ending.format(number)) for number in range(len(CORPUS) // 2)]
+    built = build_lexicon(frame(spark, SCHEMA, CORPUS + copies), broadcast_terms=broadcast_terms)
+    words = text.split()
+    edits = [" ".join([*words[:at], word, *words[at + 1 :]]) for at, word in enumerate(CORPUS[0][1].split()[:50])]
+    pairs = frame(spark, "text string, other string", [(text, edit) for edit in edits])
+    signed = with_fingerprint(with_fingerprint(pairs, built), built, "other", "other")
+    found = np.array(rows(signed.select(likeness("fingerprint", "other"))))
+    assert found.min() > 0.6
+    assert found.mean() > 0.8
+
+
 def test_likeness_falls_with_the_share_of_a_text_that_is_replaced(spark, lexicon):
     def edited(number, n_words):
         return " ".join(CORPUS[number][1].split()[n_words:] + CORPUS[number + 1][1].split()[:n_words])
