@@ -3,6 +3,7 @@
 A name such as ``refreshTokenProvider`` is made of pieces that occur in the code around it or in any list
 of identifiers, so a compressor primed with both stores it in a few bytes. A real key gains nothing from
 the priming. Strings that stand in a sensitive context and stay incompressible are reported as ``novel``.
+Those that could be ordinary wording must also resist a compressor primed with common words.
 """
 
 import re
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from likemind.llm.common_words import COMMON_WORDS
 from likemind.llm.documents import doc_id, whole_text
 
 # Kinds that are always reported: a pattern whose last group is the secret, and the secret's least length.
@@ -50,7 +52,12 @@ IDENTIFIERS = (
 
 _WORTH_A_LOOK = "|".join([*(pattern for pattern, _ in PATTERNS.values()), _CUE_WORDS, _URL_USER, _KEY_PREFIXES])
 _CUE = re.compile(rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_CUE_WORDS}s?(?![a-z])|{_URL_USER}$", re.ASCII)
-_NOT_A_WORD = re.compile("[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
+# Common words do not excuse a long string that mixes digits or cases, since passphrases are made of them.
+_PASSPHRASE = re.compile("(?=.{16}).*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z])")
+# Wording is measured in stretches of this length, so that a word before a key cannot excuse the key.
+_STRETCH = 12
+# Zstandard stores a few bytes as they are, whatever it could match. Padding makes it compress them.
+_PADDING = bytes(32)
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
 
 
@@ -63,7 +70,7 @@ class Novelty:
     ``min_bytes_per_char`` for it, which rules out filler, and ``min_unexplained`` of what it needs unprimed.
     """
 
-    min_length: int = 16
+    min_length: int = 8
     cue_distance: int = 36
     surroundings: int = 512
     min_bytes_per_char: float = 0.48
@@ -96,6 +103,9 @@ class _Scanner:
         self.candidates = re.compile(rf"[\w+/][\w+/.~!#$%^&*-]{{{novelty.min_length - 2},}}[\w+/-]=*", re.ASCII)
         spellings = (f"{word.title()}_{word}_{word.upper()}_-{word}-" for word in novelty.identifiers)
         self.identifiers = "".join(spellings).encode()
+        words = " ".join(COMMON_WORDS)
+        self.unprimed = _word_compressor(b"")
+        self.word_primed = _word_compressor((words.upper() + words.title() + words).encode() + self.identifiers)
 
     def spans(self, text: str) -> list[tuple[str, int, int, float]]:
         found = []
@@ -112,11 +122,12 @@ class _Scanner:
         next_line = None
         for match in self.candidates.finditer(text):
             (start, end), candidate = match.span(), match[0]
-            if not _NOT_A_WORD.search(candidate) or not (start == next_line or self.is_announced(text, match)):
+            if not (start == next_line or self.is_announced(text, match)):
                 continue
             marginal = self.marginal_bytes(text, start, end)
             is_dense = marginal >= self.novelty.min_bytes_per_char * len(candidate)
-            if is_dense and marginal >= self.novelty.min_unexplained * _compressed_bytes(candidate, b""):
+            is_novel = is_dense and marginal >= self.novelty.min_unexplained * _compressed_bytes(candidate, b"")
+            if is_novel and (_PASSPHRASE.match(candidate) or not self.is_wording(text, start, end)):
                 yield NOVEL, start, end, marginal / len(candidate)
                 # A key may go on over many lines, which have no cue of their own.
                 next_line = end + 2 if text.startswith("\r\n", end) else end + text.startswith("\n", end)
@@ -126,16 +137,41 @@ class _Scanner:
         cue = _CUE.search(text, max(0, start - self.novelty.cue_distance), start)
         return bool(cue or re.match(_KEY_PREFIXES, candidate[0]))
 
+    def is_wording(self, text: str, start: int, end: int) -> bool:
+        """Whether common words or the surroundings explain every stretch of the candidate."""
+        primed = self.word_primed, _word_compressor(self.primer(text, start, end))
+        length = min(_STRETCH, end - start)
+        for at in range(start, end - length + 1):
+            padded = _PADDING + text[at : at + length].encode() + _PADDING
+            saved = len(self.unprimed.compress(padded)) - min(len(each.compress(padded)) for each in primed)
+            if length - saved >= self.novelty.min_unexplained * length:
+                return False
+        return True
+
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
+        return _compressed_bytes(text[start:end], self.primer(text, start, end))
+
+    def primer(self, text: str, start: int, end: int) -> bytes:
         """Other copies of the candidate are taken out of its surroundings, or they would explain it."""
         candidate, reach = text[start:end], self.novelty.surroundings
         before = text[max(0, start - reach - len(candidate)) : start].replace(candidate, "")[-reach:]
         after = text[end : end + reach + len(candidate)].replace(candidate, "")[:reach]
-        return _compressed_bytes(candidate, self.identifiers + (after + before).encode())
+        return self.identifiers + (after + before).encode()
 
 
 def _compressed_bytes(candidate: str, primer: bytes) -> int:
     """The size of the candidate's frame beyond that of an empty one."""
-    dictionary = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT) if primer else None
-    compressor = zstandard.ZstdCompressor(level=16, dict_data=dictionary, write_content_size=False)
+    compressor = zstandard.ZstdCompressor(level=16, dict_data=_dictionary(primer), write_content_size=False)
     return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+
+
+def _word_compressor(primer: bytes) -> zstandard.ZstdCompressor:
+    """Takes matches as short as a word, which high levels pass over. Shorter ones occur in keys by chance."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=5, search_log=6, window_log=18, hash_log=17, chain_log=17
+    )
+    return zstandard.ZstdCompressor(compression_params=parameters, dict_data=_dictionary(primer))
+
+
+def _dictionary(primer: bytes) -> zstandard.ZstdCompressionDict | None:
+    return zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT) if primer else None
