@@ -56,7 +56,8 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, request):
     """Futures of a module's selected ``job`` and ``folder`` parameters, run several at a time to use idle cores."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    asking = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = [item.callspec.params for item in asking if item.module is request.module]
 
     def run(job, folder):
         return job(spark, folder).toArrow()
