@@ -18,6 +18,8 @@ from likemind.llm.documents import doc_id, whole_text
 
 CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
+# On a much longer word, tiktoken takes quadratic time or runs out of stack.
+_LONG_WORD_BYTES = 1_000
 # How a byte-level BPE splits a text before it merges, and the bytes that its files write as themselves.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -74,8 +76,8 @@ def token_pieces(docs: DataFrame, encoding: Encoding = Encoding()) -> DataFrame:
 class Encoder:
     """Gives the ids of the ``tokenizers`` library at a fraction of its cost.
 
-    Each distinct word is encoded only once, and by ``tiktoken``, which applies the same merges faster. Words
-    with added tokens, or with characters that the two might class differently, are left to ``tokenizers``.
+    Each distinct word is encoded only once, and by ``tiktoken``, which applies the same merges faster. Very long
+    words, and those with added tokens or characters that the two might class differently, are left to ``tokenizers``.
     """
 
     def __init__(self, vocabulary: dict, encoding: Encoding):
@@ -138,13 +140,14 @@ class Encoder:
         runs = binary_array(data, bounds[is_break]).cast(pa.string()).to_pylist()
         # Unicode keeps adding characters, but only from U+0800 on, where they take three bytes or more.
         has_recent = sums(data >= 0xE0, bounds[is_break])
-        ids = np.concatenate([self.ids[:0], *map(self._encode_run, runs, has_recent)])
+        has_long = sums(np.diff(bounds) > _LONG_WORD_BYTES, np.flatnonzero(is_break))
+        ids = np.concatenate([self.ids[:0], *map(self._encode_run, runs, has_recent | has_long)])
         id_ends = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds[1:])
         self.id_bounds = np.concatenate([self.id_bounds, len(self.ids) + id_ends])
         self.ids = np.concatenate([self.ids, ids])
 
-    def _encode_run(self, run: str, has_recent: bool) -> np.ndarray:
-        if has_recent or any(token in run for token in self.vocabulary["added"]):
+    def _encode_run(self, run: str, is_unusual: bool) -> np.ndarray:
+        if is_unusual or any(token in run for token in self.vocabulary["added"]):
             return np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4")
         return self.merger.encode_to_numpy(run)
 

@@ -71,6 +71,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, tokenizer, text
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, text) for text in texts]
 
 
+@pytest.mark.parametrize("character", " \n7x")
+def test_an_unbroken_run_of_two_million_characters_gives_the_tokenizers_ids(encoder, tokenizer, character):
+    text = f"before {character * 2_000_000} after"
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+
+
 def test_a_full_word_cache_starts_afresh(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(tokenization, "CACHED_WORDS", 50)
     for text in [*ODD_TEXTS[1:], prose(1, 300), prose(2, 300)]:
