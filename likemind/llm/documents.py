@@ -22,6 +22,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``embeddings``: ``vec_id`` and the array ``embedding``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``conversations``: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def doc_id() -> Column:
     """The document's id in 64 bits."""
     return F.col("doc_id").cast("long").alias("doc_id")
