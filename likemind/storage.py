@@ -3,9 +3,10 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,13 @@ def scratch_scope() -> Iterator[None]:
         release(*made)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and release all that it has materialized on the way."""
+    with scratch_scope():
+        materialize(build())
+        return _scope.get().pop()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage like :func:`materialize`, but keep the partitions and the order within them."""
     shared_folder(frame.sparkSession)
@@ -101,6 +109,14 @@ def fingerprint(frame: DataFrame, *settings: object) -> str:
     return hashlib.sha256(repr((summary, settings)).encode()).hexdigest()[:20]
 
 
+def file_fingerprint(frame: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files behind a table, which are not read; else of its rows."""
+    if not (files := frame.inputFiles()):
+        return fingerprint(frame)
+    listing = frame.sparkSession.read.format("binaryFile").load(list(map(unquote, files)))
+    return fingerprint(listing.select("path", "length", "modificationTime"))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can read."""
     filesystem, path = _locate(spark, location)

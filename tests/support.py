@@ -40,6 +40,11 @@ def rows(result: DataFrame) -> list[tuple]:
 
 def shuffled_rows(spark: SparkSession, action: Callable) -> int:
     """The rows that all stages of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable) -> list:
+    """The metrics of all stages of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -49,7 +54,7 @@ def shuffled_rows(spark: SparkSession, action: Callable) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def _nulls_first(value) -> tuple:
