@@ -3,8 +3,11 @@
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from likemind.functions.numeric import round_score
 
@@ -43,6 +46,20 @@ class Measure:
         return round_score(F.expr(self.formula)) if self.is_rounded else F.expr(self.formula)
 
 
+@dataclass(frozen=True)
+class RankMeasure:
+    """A measure of the ratings' ranks within the overlap, in which ties share their mean rank."""
+
+    name: str
+    of_ranks: Measure
+
+    def rounded(self) -> "RankMeasure":
+        """The same measure at nine decimals."""
+        return replace(self, of_ranks=self.of_ranks.rounded())
+
+
+AnyMeasure = Measure | RankMeasure | AggregateMeasure
+
 _PRODUCTS = {"sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"}
 _SQUARED_GAP = {"squared_gap": "(x - y) * (x - y)"}
 
@@ -65,14 +82,15 @@ MSD = Measure("msd", _SQUARED_GAP, "1 / (1 + squared_gap / n_common)", is_signed
 # An empty overlap has distance 0; these two take that literally and call such profiles identical.
 EUCLID_ALL = replace(EUCLID, name="euclid_all", disjoint=1.0)
 EUCLID_SQUARED_ALL = replace(EUCLID_SQUARED, name="euclid_squared_all", disjoint=1.0)
+SPEARMAN = RankMeasure("spearman", PEARSON)
 
 MEASURES = {
     measure.name: measure
-    for measure in (PEARSON, COSINE, EUCLID, EUCLID_SQUARED, MSD, EUCLID_ALL, EUCLID_SQUARED_ALL)
+    for measure in (PEARSON, COSINE, EUCLID, EUCLID_SQUARED, MSD, EUCLID_ALL, EUCLID_SQUARED_ALL, SPEARMAN)
 }
 
 
-def get_measure(measure: str | Measure) -> Measure:
+def get_measure(measure: str | AnyMeasure) -> AnyMeasure:
     """Look up a built-in measure by name; a measure of your own is passed through."""
     if not isinstance(measure, str):
         return measure
@@ -89,3 +107,20 @@ def required_sums(measures: Iterable[Measure]) -> dict[str, str]:
 def mean_absolute_closeness(x: Column, y: Column) -> Column:
     """An :data:`AggregateMeasure`: 1 / (1 + mean absolute difference)."""
     return 1 / (1 + F.avg(F.abs(x - y)))
+
+
+def of_lists(function: Callable[[np.ndarray, np.ndarray], float | None]) -> AggregateMeasure:
+    """Make a measure of any Python function of two aligned arrays of ratings; None or NaN means no similarity.
+
+    It is called once per pair and holds that pair's whole overlap, so prefer sums or ranks where they will do.
+    """
+
+    @F.arrow_udf(DoubleType())
+    def of_each_pair(xs: pa.Array, ys: pa.Array) -> pa.Array:
+        return pa.array([function(np.array(x.values), np.array(y.values)) for x, y in zip(xs, ys)], pa.float64())
+
+    def aggregate(x: Column, y: Column) -> Column:
+        overlap = F.sort_array(F.collect_list(F.struct(x.alias("x"), y.alias("y"))))
+        return of_each_pair(overlap.x, overlap.y)
+
+    return aggregate

@@ -4,32 +4,36 @@ Comparing users and comparing items are the same computation with the axes swapp
 compared are *subjects*, and what they can have in common are *links*.
 
 A link with ``d`` cells yields ``d * d`` pairs, so one blockbuster would outweigh everything else.
-Two exact measures deal with such *hot* links:
+Three exact measures deal with such *hot* links:
 
 * A subject's *anchors* are those it has of the few hottest links of all, or else its own hottest link.
   Its ratings on them travel with all its cells. Two subjects are not joined through anchors they share:
   if they meet on any other link, the anchors' terms are added afterwards. Pairs that share nothing
   else are either not needed (a correlation takes two points) or are handled in bulk, once for each
   two patterns of anchor ratings, see :mod:`likemind.operators.neighbourhoods`.
+* *Popular* links, which a good share of all subjects has, are not joined at all. They are summed together by
+  matrix products, see :mod:`likemind.operators.tile_products`.
 * Whatever still has to be joined on a hot link is cut into tiles of bounded size.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import finite_or_null
-from likemind.functions.similarity import AggregateMeasure, Measure, required_sums
+from likemind.functions.similarity import AnyMeasure, Measure, RankMeasure, required_sums
+from likemind.operators.tile_products import BAND_SUBJECTS, POPULAR_ONE_IN, TileSums
 from likemind.session import parallelism, spread
 from likemind.storage import materialize
 
 HOT_DEGREE = 1_024
 MAX_ANCHORS = 8
 _SMALL_TABLE = 2_000_000
+_SUBJECTS = ["subject", "other"]
 _OPPOSITE_AXIS = {"user": "item", "item": "user"}
 
 
@@ -45,19 +49,23 @@ class Profiles:
     """Cells seen from one axis.
 
     Attributes:
-        cells: ``subject``, ``link``, ``rating``, ``value`` (what a prediction averages), ``is_hot``,
+        cells: ``subject``, ``link``, ``rating``, ``value`` (what a prediction averages), ``is_hot``, ``is_popular``,
             ``is_anchor``, and the subject's ``anchor`` and ``anchor_ratings``, which are NULL without a hot link.
-            All subjects with any of the ``n_anchors`` hottest links have the first of those as their
-            ``anchor``, and one rating or NULL for each of them.
         hot_links: The links with more than ``hot_degree`` cells, or ``None`` if there are none.
         spread_by: How the left side of the self-join is partitioned.
+        shared_anchors: The hottest links. All subjects with any of them have the first as their ``anchor``, and one
+            rating or NULL for each of them.
+        n_hot: The number of hot links, ``n_popular`` of which are popular.
     """
 
     cells: DataFrame
     hot_links: DataFrame | None
     hot_degree: int
     spread_by: str
-    n_anchors: int = 0
+    shared_anchors: Sequence = ()
+    n_subjects: int = 0
+    n_hot: int = 0
+    n_popular: int = 0
 
     @classmethod
     def of(
@@ -69,8 +77,8 @@ class Profiles:
         """
         cells = cells.select(by, opposite(by), "rating", value).toDF("subject", "link", "rating", "value")
         degrees = cells.groupingSets([["subject"], ["link"]], "subject", "link").agg(F.count("*").alias("n"))
-        figures = ("max(nvl2(subject, n, 0))", "max(nvl2(link, n, 0))", "sum(nvl2(link, n, 0))")
-        largest_subject, largest_link, n_cells = (figure or 0 for figure in degrees.selectExpr(*figures).first())
+        figures = ("max(nvl2(subject, n, 0))", "max(nvl2(link, n, 0))", "sum(nvl2(link, n, 0))", "count(subject)")
+        largest_subject, largest_link, n_cells, n_subjects = (n or 0 for n in degrees.selectExpr(*figures).first())
         # Spark broadcasts a small table, and pairs that start out with their subject are then summed
         # without a shuffle. A large or lopsided table has to meet on the link.
         is_even = largest_subject * parallelism(cells.sparkSession) <= n_cells
@@ -78,6 +86,7 @@ class Profiles:
         if largest_link <= hot_degree:
             no_anchor = {
                 "is_hot": F.lit(False),
+                "is_popular": F.lit(False),
                 "anchor": F.lit(None).cast(cells.schema["link"].dataType),
                 "anchor_ratings": F.lit(None).cast("array<double>"),
                 "is_anchor": F.lit(False),
@@ -85,36 +94,62 @@ class Profiles:
             return cls(cells.withColumns(no_anchor), None, hot_degree, spread_by)
         hot_links = materialize(cells.groupBy("link").count().where(F.col("count") > hot_degree))
         anchors, shared = _choose_anchors(cells, hot_links, max_anchors)
-        flagged = cells.join(hot_links, "link", "left").withColumn("is_hot", F.col("count").isNotNull())
+        is_popular = F.zeroifnull("count") * POPULAR_ONE_IN >= n_subjects
+        flags = {"is_hot": F.col("count").isNotNull(), "is_popular": is_popular}
+        flagged = cells.join(hot_links, "link", "left").withColumns(flags).drop("count")
         is_anchor = F.col("link").eqNullSafe(F.col("anchor")) | F.col("link").isin(shared)
-        anchored = flagged.drop("count").join(anchors, "subject", "left").withColumn("is_anchor", is_anchor)
-        return cls(materialize(anchored), hot_links, hot_degree, spread_by, len(shared))
+        anchored = materialize(flagged.join(anchors, "subject", "left").withColumn("is_anchor", is_anchor))
+        n_links = hot_links.agg(F.count("*"), F.count_if(is_popular)).first()
+        return cls(anchored, hot_links, hot_degree, spread_by, shared, n_subjects, *n_links)
+
+    @property
+    def n_anchors(self) -> int:
+        """The length of ``anchor_ratings``."""
+        return len(self.shared_anchors)
 
     @property
     def anchors(self) -> DataFrame:
         """``(subject, anchor, x)`` for every subject with anchors, where ``x`` is its ratings on them."""
         return self.cells.where("is_anchor").selectExpr("subject", "anchor", "anchor_ratings AS x").distinct()
 
-    def co_ratings(self, subjects: DataFrame | None = None, *, skip_anchors: bool = False) -> DataFrame:
+    def co_ratings(
+        self, subjects: DataFrame | None = None, *, skip_anchors: bool = False, skip_popular: bool = False
+    ) -> DataFrame:
         """One row per link shared by ``subject`` and ``other``, with their ratings ``x`` and ``y``.
 
         A subject is paired with itself too. ``subjects`` restricts the left side before the join.
         """
-        left = self.cells if subjects is None else self.cells.join(subjects, "subject", "left_semi")
-        left = left.drop("value").withColumnsRenamed({"rating": "x", "anchor_ratings": "anchor_x"})
-        theirs = {"subject": "other", "rating": "y", "anchor": "other_anchor", "anchor_ratings": "anchor_y"}
-        right = self.cells.drop("value").withColumnsRenamed(theirs | {"is_anchor": "other_is_anchor"})
-        pairs = spread(left.where("NOT is_hot"), self.spread_by).join(right.where("NOT is_hot").drop("is_hot"), "link")
-        if self.hot_links is None:
+        left, right = self._sides("NOT is_hot", subjects)
+        pairs = spread(left, self.spread_by).join(right, "link")
+        if not self._has_hot_pairs(skip_anchors) or skip_popular and self.n_popular == self.n_hot:
             return pairs
-        left, right = left.where("is_hot"), right.where("is_hot").drop("is_hot")
-        keys = ["link"]
-        if skip_anchors:
-            # A cell on its subject's anchor only looks for cells that are not on theirs.
-            left = left.selectExpr("*", "explode(if(is_anchor, array(false), array(false, true))) AS on_anchor")
-            right = right.selectExpr("*", "other_is_anchor AS on_anchor")
-            keys.append("on_anchor")
-        return pairs.unionByName(tiled_join(left, right, keys, self.hot_degree).drop("on_anchor"))
+        left, right = self._sides("is_hot AND NOT is_popular" if skip_popular else "is_hot", subjects)
+        # A cell on its subject's anchor only looks for cells that are not on theirs.
+        roles = f"explode(if({skip_anchors} AND NOT is_anchor, array(false, true), array(false))) AS on_anchor"
+        left, right = left.selectExpr("*", roles), right.withColumn("on_anchor", right.other_is_anchor & skip_anchors)
+        return pairs.unionByName(tiled_join(left, right, ["link", "on_anchor"], self.hot_degree).drop("on_anchor"))
+
+    def partial_sums(self, tiles: TileSums, subjects: DataFrame | None, skip_anchors: bool) -> DataFrame:
+        """Rows that add up to each pair's sums: one per link they share, or one for all popular links together.
+
+        A row for a single link also has the two cells' ``value_x`` and ``value_y``.
+        """
+        by_product = tiles.has_product_form and self.n_popular > 0 and self._has_hot_pairs(skip_anchors)
+        pairs = self.co_ratings(subjects, skip_anchors=skip_anchors, skip_popular=by_product)
+        terms = [
+            f"if(getbit(value_x | value_y, {split}) = 0, {term}, 0) AS {name}_{split}"
+            for split in range(tiles.n_splits)
+            for name, term in tiles.sums.items()
+        ] or [f"{term} AS {name}" for name, term in tiles.sums.items()]
+        pairs = pairs.where("subject <= other") if tiles.half else pairs
+        joined = pairs.selectExpr(*tiles.mine, *tiles.theirs, *terms, "value_x", "value_y")
+        if not by_product:
+            return joined
+        sides = zip(self._sides("is_popular", subjects), ("is_anchor", "other_is_anchor"))
+        left, right = (side.withColumn("on_anchor", F.col(flag) & skip_anchors) for side, flag in sides)
+        n_left = self.n_subjects if subjects is None else subjects.distinct().count()
+        products = tiles.over(left, right, n_left, self.n_subjects, min(self.hot_degree, BAND_SUBJECTS))
+        return joined.unionByName(products, allowMissingColumns=True)
 
     def overlap_sums(
         self, sums: Mapping[str, str], subjects: DataFrame | None = None, *, skip_anchors: bool = False
@@ -124,16 +159,14 @@ class Profiles:
         Without ``subjects`` each pair comes once, with ``subject <= other``. With ``skip_anchors``,
         pairs that have only anchors in common are absent; all other sums are complete.
         """
-        pairs = self.co_ratings(subjects, skip_anchors=skip_anchors)
-        if subjects is None:
-            pairs = pairs.where("subject <= other")
-        totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
+        tiles, totals = TileSums(sums, half=subjects is None), [F.sum(name).alias(name) for name in sums]
         if not skip_anchors or self.hot_links is None:
-            return pairs.groupBy("subject", "other").agg(*totals)
+            return self.partial_sums(tiles, subjects, False).groupBy("subject", "other").agg(*totals)
+        tiles = replace(tiles, mine=("subject", "anchor", "anchor_x"), theirs=("other", "other_anchor", "anchor_y"))
         shared = "max(if(anchor = other_anchor, anchor_{}[{}], NULL))"
         slots = range(self.n_anchors)
         shared_anchors = [F.array(*(F.expr(shared.format(side, slot)) for slot in slots)).alias(side) for side in "xy"]
-        grouped = pairs.groupBy("subject", "other").agg(*totals, *shared_anchors)
+        grouped = self.partial_sums(tiles, subjects, True).groupBy("subject", "other").agg(*totals, *shared_anchors)
         added = self.anchor_sums(sums)
         return grouped.select("subject", "other", *((F.col(name) + added[name]).alias(name) for name in sums))
 
@@ -142,6 +175,18 @@ class Profiles:
         terms = {name: f"zip_with(x, y, (x, y) -> if(x + y IS NULL, 0, {term}))" for name, term in sums.items()}
         return {name: sum(F.expr(term)[slot] for slot in range(self.n_anchors)) for name, term in terms.items()}
 
+    def _has_hot_pairs(self, skip_anchors: bool) -> bool:
+        return self.n_hot > (self.n_anchors if skip_anchors else 0)
+
+    def _sides(self, condition: str, subjects: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        names = ("link", "subject", "rating", "value", "is_anchor", "anchor", "anchor_ratings")
+        cells = self.cells.where(condition)
+        left = cells if subjects is None else cells.join(subjects, "subject", "left_semi")
+        return (
+            left.select(*names).toDF("link", "subject", "x", "value_x", "is_anchor", "anchor", "anchor_x"),
+            cells.select(*names).toDF("link", "other", "y", "value_y", "other_is_anchor", "other_anchor", "anchor_y"),
+        )
+
 
 def similarities(
     profiles: Profiles,
@@ -165,15 +210,41 @@ def similarities(
 
 
 def neighbours(
-    profiles: Profiles, measure: Measure | AggregateMeasure, subjects: DataFrame | None = None
+    profiles: Profiles, measure: AnyMeasure, subjects: DataFrame | None = None, among: DataFrame | None = None
 ) -> DataFrame:
-    """``(subject, other, n_common, similarity)`` for different subjects that overlap and have a similarity."""
+    """``(subject, other, n_common, similarity)`` for different subjects that overlap and have a similarity.
+
+    ``among`` may list the only ``(subject, other)`` pairs that are worth measuring.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if among is None else rows.join(among, _SUBJECTS, "left_semi")
+
     if isinstance(measure, Measure):
-        pairs = similarities(profiles, [measure], subjects, min_common=measure.min_common)
+        pairs = wanted(similarities(profiles, [measure], subjects, min_common=measure.min_common))
+    elif isinstance(measure, RankMeasure):
+        sums = (F.expr(f"sum({term}) AS {name}") for name, term in required_sums([measure.of_ranks]).items())
+        summed = _ranked(wanted(profiles.co_ratings(subjects))).groupBy(*_SUBJECTS).agg(*sums)
+        pairs = summed.select(*_SUBJECTS, "n_common", measure.of_ranks.value())
     else:
-        grouped = profiles.co_ratings(subjects).groupBy("subject", "other")
+        grouped = wanted(profiles.co_ratings(subjects)).groupBy(*_SUBJECTS)
         pairs = grouped.agg(F.count("*"), finite_or_null(measure(F.col("x"), F.col("y")).cast("double")))
-    return pairs.toDF("subject", "other", "n_common", "similarity").where("subject != other AND similarity IS NOT NULL")
+    return pairs.toDF(*_SUBJECTS, "n_common", "similarity").where("subject != other AND similarity IS NOT NULL")
+
+
+def _ranked(co_ratings: DataFrame) -> DataFrame:
+    """Replace ``x`` and ``y`` by their ranks within each overlap, ties sharing their mean rank.
+
+    Ranks come from counts of the distinct ratings, so the cells of a long overlap are never brought together.
+    """
+    ratings = materialize(co_ratings.select(*_SUBJECTS, "x", "y"))
+    up_to_here = F.sum("count").over(Window.partitionBy(*_SUBJECTS).orderBy("rating"))
+    ranked = ratings
+    for side in "xy":
+        counts = ratings.groupBy(*_SUBJECTS, F.col(side).alias("rating")).count()
+        ranks = counts.select(*_SUBJECTS, "rating", up_to_here - (F.col("count") - 1) / 2)
+        ranked = ranked.join(ranks.toDF(*_SUBJECTS, side, f"rank_{side}"), [*_SUBJECTS, side])
+    return ranked.selectExpr(*_SUBJECTS, "rank_x AS x", "rank_y AS y")
 
 
 def _choose_anchors(cells: DataFrame, hot_links: DataFrame, max_anchors: int) -> tuple[DataFrame, list]:

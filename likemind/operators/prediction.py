@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.numeric import Scale, clip, weighted_mean
-from likemind.functions.similarity import Measure
+from likemind.functions.similarity import AnyMeasure, Measure
 from likemind.operators import dense_neighbours
 from likemind.operators.neighbourhoods import PAIR, Neighbourhoods
-from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, opposite, tiled_join
+from likemind.operators.ordering import top_per_group
+from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, neighbours, opposite, tiled_join
 from likemind.operators.ratings import global_mean
 from likemind.storage import materialize
 
@@ -74,6 +75,27 @@ def predict(
     return predict_grid(cells, pairs, by, [measure], None if k is None else [k], **options).drop("measure", "k")
 
 
+def predict_under_any(
+    cells: DataFrame, pairs: DataFrame, by: str, measure: AnyMeasure, k: int | None = None, above: float | None = 0.0
+) -> DataFrame:
+    """Like :func:`predict`, but also under a measure that is not stated as sums.
+
+    Each pair's neighbours are listed one by one, and only their similarities are computed. Those ``above`` the
+    given value count, or with ``None`` all of them.
+    """
+    profiles = Profiles.of(cells, by)
+    asked = materialize(pairs.select(by, opposite(by)).toDF(*PAIR).dropna().distinct())
+    others = profiles.cells.selectExpr("subject AS other", "link", "value")
+    candidates = materialize(tiled_join(asked, others, ["link"], HOT_DEGREE))
+    similar = materialize(neighbours(profiles, measure, asked.select("subject"), among=candidates))
+    counting = similar if above is None else similar.where(F.col("similarity") > above)
+    weighted = candidates.join(counting, ["subject", "other"])
+    nearest = weighted if k is None else top_per_group(weighted, PAIR, [F.desc("similarity"), "other"], k)
+    means = nearest.groupBy(*PAIR).agg(weighted_mean(F.col("value"), F.col("similarity"), above is None), F.count("*"))
+    answered = pairs.join(means.toDF(by, opposite(by), "prediction", "n"), ["user", "item"], "left")
+    return answered.select(*pairs.columns, "prediction", F.zeroifnull("n").alias("n_neighbours"))
+
+
 def with_fallback(predictions: DataFrame, cells: DataFrame) -> DataFrame:
     """Give pairs without a prediction the mean of all ``cells`` and flag them as ``was_impossible``."""
     fallback = F.lit(global_mean(cells)).cast("double")

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.hashing import DEFAULT_SEED
-from likemind.functions.numeric import round_score
-from likemind.functions.similarity import PEARSON, AggregateMeasure, Measure, get_measure, mean_absolute_closeness
+from likemind.functions.numeric import SCORE_UNIT, round_score
+from likemind.functions.similarity import PEARSON, AnyMeasure, Measure, get_measure, mean_absolute_closeness
 from likemind.operators.factorization import Settings
 from likemind.operators.matrix import dense_rows, index_axes, unrated_pairs
 from likemind.operators.overlaps import Profiles, similarities
-from likemind.operators.prediction import DEFAULT_NEIGHBOURS, predict_grid, with_fallback
-from likemind.operators.rating_metrics import for_every
+from likemind.operators.prediction import DEFAULT_NEIGHBOURS, predict_grid, predict_under_any, with_fallback
+from likemind.operators.rating_metrics import error_summary, for_every
 from likemind.operators.ratings import global_mean, mean_cells
 from likemind.operators.recommendation import recommend
 from likemind.operators.splits import TestSize, train_and_test
@@ -24,6 +24,7 @@ from likemind.plans.common import (
     compare_methods,
     evaluate_factors,
     report_support_filter,
+    side_by_side,
     split_cells,
 )
 from likemind.sources.lines import OK, REJECTED, parse_spaced_ratings, read_lines
@@ -102,13 +103,41 @@ def joke_custom_similarity(
     spark: SparkSession,
     data_dir: str,
     *,
-    measure: AggregateMeasure | Measure | str = mean_absolute_closeness,
+    measure: str | AnyMeasure = mean_absolute_closeness,
     n: int = 5,
 ) -> DataFrame:
     """Recommend jokes item-based under any similarity that the caller states as an aggregate of two columns."""
     return as_jokes(recommend(_read_cells(spark, data_dir), "item", get_measure(measure), n).drop("n_neighbours"))
 
 
+def joke_custom_similarity_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    measure: str | AnyMeasure = "spearman",
+    test_size: TestSize = HOLDOUT_CELLS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Blank some ratings and predict them user-based and item-based under any similarity; report their ``errors``.
+
+    The measure may be sums, ranks, a Spark aggregate, or by ``of_lists`` any function of two aligned arrays. Users
+    count only if they are alike, and jokes with their sign. Also writes ``predictions`` and ``line_counts``.
+    """
+    output, measure = Output(spark, output_dir), get_measure(measure)
+    cells = mean_cells(_read_counted(spark, data_dir, output)[0]).withColumn("rating", round_score(F.col("rating")))
+    train, test = train_and_test(split_cells(cells, test_size, seed))
+    methods = {
+        "user_based": lambda: predict_under_any(train, test, "user", measure, above=SCORE_UNIT),
+        "item_based": lambda: predict_under_any(train, test, "item", measure, above=None),
+    }
+    rounded = {"prediction": round_score(F.col("prediction")), "error": round_score(F.expr("prediction - rating"))}
+    compared = side_by_side(spark, "method", methods).select("method", *CELL, "rating", "n_neighbours", "prediction")
+    predictions = output.table("predictions", as_jokes(compared.withColumns(rounded)))
+    output.table("errors", for_every(error_summary(predictions, ["method"]), "method", list(methods)))
+    return predictions
+
+
 def joke_method_comparison(
     spark: SparkSession,
     data_dir: str,
@@ -174,11 +203,17 @@ def _read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(mean_cells(read_ratings(spark, data_dir)))
 
 
+def _read_counted(spark: SparkSession, data_dir: str, output: Output) -> tuple[DataFrame, int]:
+    """The ratings and their number. Reports ``line_counts``: the lines by status."""
+    parsed = materialize(parse_lines(read_table(spark, data_dir, "joke_rating_lines")).drop("line_no", "raw_line"))
+    line_counts = dict(output.table("line_counts", parsed.groupBy("status").count()).collect())
+    return parsed.where(F.col("status") == OK), line_counts.get(OK, 0)
+
+
 def _supported_cells(
     spark: SparkSession, data_dir: str, output: Output, min_user: int, min_joke: int, min_joke_percent: float
 ) -> DataFrame:
     """The cells of active users on popular jokes. Reports ``line_counts`` and ``support_counts``."""
-    parsed = materialize(parse_lines(read_table(spark, data_dir, "joke_rating_lines")).drop("line_no", "raw_line"))
-    line_counts = dict(output.table("line_counts", parsed.groupBy("status").count()).collect())
-    min_joke = min(min_joke, math.ceil(line_counts.get(OK, 0) * min_joke_percent / 100))
-    return mean_cells(report_support_filter(parsed.where(F.col("status") == OK), min_user, min_joke, output))
+    ratings, n_ratings = _read_counted(spark, data_dir, output)
+    min_joke = min(min_joke, math.ceil(n_ratings * min_joke_percent / 100))
+    return mean_cells(report_support_filter(ratings, min_user, min_joke, output))

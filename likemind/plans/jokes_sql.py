@@ -66,3 +66,26 @@ estimates AS (
 SELECT measure, count(r) AS n_test, count(r) - count(estimate) AS n_impossible,
        avg(abs(coalesce(estimate, (SELECT avg(r) FROM train)) - r)) AS mae
 FROM measures LEFT JOIN test ON true LEFT JOIN estimates USING (measure, u, i) GROUP BY measure"""
+
+
+def _spearman_holdout(method: str, subject: str, link: str, kept: str) -> str:
+    def mid_rank(side: str) -> str:
+        pair = f"PARTITION BY x.{subject}, y.{subject}"
+        return f"rank() OVER ({pair} ORDER BY {side}.r) + (count(*) OVER ({pair}, {side}.r) - 1) / 2"
+
+    ranks = f"""SELECT x.{subject} AS a, y.{subject} AS b, {mid_rank("x")} AS x, {mid_rank("y")} AS y
+        FROM train x JOIN train y USING ({link}) WHERE x.{subject} IN (SELECT {subject} FROM test)"""
+    return f"""
+SELECT '{method}' AS method, t.u AS user_id, t.i AS joke_id, t.r AS rating, count(w) AS n_neighbours,
+       CASE WHEN abs(sum(w)) > 1e-9 THEN round(sum(w * n.r) / sum(w), 9) END AS prediction,
+       round(prediction - t.r, 9) AS error
+FROM test t LEFT JOIN (
+    SELECT a, {link}, r, w
+    FROM (SELECT a, b, corr(x, y) AS w FROM ({ranks}) GROUP BY a, b HAVING min(x) < max(x) AND min(y) < max(y))
+    JOIN train ON b = {subject} WHERE {kept}
+) n ON n.a = t.{subject} AND n.{link} = t.{link} GROUP BY t.u, t.i, t.r"""
+
+
+JOKE_CUSTOM_SIMILARITY_HOLDOUT = f"""
+WITH {JOKE_ROWS}, cells AS (SELECT u, i, round(avg(r), 9) + 0.0 AS r FROM jokes GROUP BY u, i), {split("100")}
+{_spearman_holdout("user_based", "u", "i", "w > 1e-9")} UNION ALL {_spearman_holdout("item_based", "i", "u", "true")}"""

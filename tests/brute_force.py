@@ -10,7 +10,9 @@ def similarity(name: str, mine: dict, theirs: dict) -> float | None:
         return 1.0 if name.endswith("_all") else None
     x, y = np.array([(mine[key], theirs[key]) for key in common]).T
     gap = np.square(x - y).sum()
-    if name == "pearson":
+    if name == "spearman":
+        x, y = ((side[:, None] > side).sum(axis=1) + (side[:, None] == side).sum(axis=1) / 2 for side in (x, y))
+    if name in ("pearson", "spearman"):
         value = np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else None
     elif name == "cosine":
         value = x @ y / np.sqrt((x @ x) * (y @ y)) if x.any() and y.any() else None
@@ -75,3 +77,11 @@ def lopsided_cells(seed: int = 0) -> dict:
     chance[:, 3], chance[:, 11], chance[5], chance[20] = 0.9, 0.45, 0.9, 0.45
     cells = {(int(u), int(i)): float(rng.integers(1, 6)) for u, i in np.argwhere(rng.random(chance.shape) < chance)}
     return cells | {(90, 90): 2.0}
+
+
+def blockbuster_cells(n_users: int, n_blockbusters: int) -> dict:
+    """Most users rate each blockbuster, whose ids are negative, and all rate two movies of a small circle."""
+    rng = np.random.default_rng(n_users)
+    pairs = [(user, -1 - item) for user in range(n_users) for item in range(n_blockbusters) if rng.random() < 0.85]
+    pairs += [(user, 3 * (user // 4) + int(item)) for user in range(n_users) for item in rng.permutation(3)[:2]]
+    return {pair: float(rng.choice([1, 4] if pair[1] < 0 else [1, 2, 3, 5])) for pair in pairs}

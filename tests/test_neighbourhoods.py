@@ -9,16 +9,32 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from likemind.functions.similarity import COSINE, EUCLID_ALL, MEASURES, MSD, PEARSON, Measure, get_measure
-from likemind.operators import dense_neighbours
-from likemind.operators.neighbour_models import NeighbourModel
+from likemind.functions.similarity import (
+    COSINE,
+    EUCLID_ALL,
+    MEASURES,
+    MSD,
+    PEARSON,
+    SPEARMAN,
+    Measure,
+    get_measure,
+    of_lists,
+)
+from likemind.operators import dense_neighbours, overlaps, tile_products
 from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, neighbours, similarities
-from likemind.operators.prediction import predict, predict_from_item_table, predict_grid, predict_normalised
+from likemind.operators.prediction import (
+    predict,
+    predict_from_item_table,
+    predict_grid,
+    predict_normalised,
+    predict_under_any,
+)
 from likemind.operators.recommendation import LONG_LIST, Recommender, recommend
 from likemind.operators.similarity_store import SimilarityStore
 from likemind.plans.movie_neighbours import merge_rating_delivery, movie_similarity_refresh
 from likemind.plans.rating_files import recommend_from_rating_files
 from tests import brute_force
+from tests.brute_force import blockbuster_cells
 from tests.support import assert_same_rows, cells_of, frame, rows, shuffled_rows, write_table
 
 # The textbook example of critics and films, with a newcomer who shares no film with Toby. None is not rated.
@@ -246,14 +262,6 @@ def test_a_tiny_positive_weight_still_gives_a_prediction(spark):
     assert rows(recommend(cells, "item", measure, 1)) == [(2, 1, 2, 4.0, 1)]
 
 
-def blockbuster_cells(n_users: int, n_blockbusters: int) -> dict:
-    """Most users rate each blockbuster, whose ids are negative, and all rate two movies of a small circle."""
-    rng = np.random.default_rng(n_users)
-    pairs = [(user, -1 - item) for user in range(n_users) for item in range(n_blockbusters) if rng.random() < 0.85]
-    pairs += [(user, 3 * (user // 4) + int(item)) for user in range(n_users) for item in rng.permutation(3)[:2]]
-    return {pair: float(rng.choice([1, 4] if pair[1] < 0 else [1, 2, 3, 5])) for pair in pairs}
-
-
 @pytest.mark.parametrize("ks", [None, (3,)])
 def test_predictions_through_several_blockbusters_match_brute_force(spark, ks):
     cells, names = blockbuster_cells(60, 3), ["pearson", "msd", *([] if ks else ["euclid_all"])]
@@ -301,14 +309,45 @@ def test_matrix_products_find_the_neighbours_of_brute_force(spark, lopsided, mon
         assert answer == pytest.approx(brute_force.predict(LOPSIDED, (user, item), "user", name, k))
 
 
-@pytest.mark.parametrize("model", [NeighbourModel("user", "msd", 2), NeighbourModel("item", "pearson", 2, means=True)])
-def test_top_lists_from_the_nearest_neighbours_match_brute_force(lopsided, model):
-    expected = []
-    for user in sorted(brute_force.profiles(LOPSIDED, "user")):
-        scored = []
-        for item in brute_force.profiles(LOPSIDED, "item").keys() - brute_force.profiles(LOPSIDED, "user")[user].keys():
-            estimate = brute_force.predict_normalised if model.means else brute_force.predict
-            score, count = estimate(LOPSIDED, (user, item), model.by, model.measure, model.k)
-            scored.append((-round(score or np.mean(list(LOPSIDED.values())), 9), item, count))
-        expected += [(user, rank, item, -score, n) for rank, (score, item, n) in enumerate(sorted(scored)[:6], 1)]
-    assert rows(model.recommend(lopsided, (1, 5), 6)) == [pytest.approx(row, abs=2e-9) for row in expected]
+@pytest.mark.parametrize("name", ["pearson", "euclid"])
+def test_fifty_popular_items_are_summed_without_shuffling_a_row_per_pair_and_item(spark, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = np.random.default_rng(8)
+    rated = np.argwhere(rng.random((120, 50)) < 0.6).tolist()
+    cells = {(user, item): float(rng.uniform(1, 5)) for user, item in rated}
+    cells |= {(120, item): rating for (user, item), rating in cells.items() if user == 0}
+    known, found = brute_force.profiles(cells, "user"), []
+    profiles = Profiles.of(cells_of(spark, cells), "user", hot_degree=40, max_anchors=MAX_ANCHORS)
+    moved = shuffled_rows(spark, lambda: found.extend(rows(neighbours(profiles, MEASURES[name].rounded()))))
+    expected = [brute_force.similarity(name, known[a], known[b]) for a, b in product(known, known) if a != b]
+    assert [row[3] for row in found] == pytest.approx(expected, abs=2e-9)
+    assert profiles.n_popular == 50
+    assert moved < 8 * len(cells) + len(found) < sum(row[2] for row in found) / 5
+
+
+@pytest.mark.parametrize("dense_one_in", [0, 8, 10**6])
+def test_popular_and_other_hot_links_add_up_in_sparse_and_dense_tiles(lopsided, monkeypatch, dense_one_in):
+    monkeypatch.setattr(tile_products, "_DENSE_ONE_IN", dense_one_in)
+    monkeypatch.setattr(tile_products, "_PAIRS_PER_STEP", 7)
+    monkeypatch.setattr(overlaps, "POPULAR_ONE_IN", 4)
+    profiles, measures = Profiles.of(lopsided, "user", hot_degree=4), [PEARSON, COSINE, MSD]
+    assert 1 < profiles.n_popular < profiles.n_hot
+    assert_same_rows(similarities(profiles, measures), similarities(Profiles.of(lopsided, "user"), measures))
+
+
+@pytest.mark.parametrize(
+    ("by", "name", "measure", "k", "above"),
+    [
+        ("user", "spearman", SPEARMAN.rounded(), None, 0.0),
+        ("item", "spearman", SPEARMAN.rounded(), None, None),
+        ("user", "msd", of_lists(lambda x, y: round(1 / (1 + np.mean((x - y) ** 2)), 9)), 3, 0.0),
+        ("item", "euclid_squared", lambda x, y: 1 / (1 + F.sum((x - y) ** 2)), None, None),
+        ("user", "cosine", COSINE.rounded(), 2, 0.0),
+    ],
+)
+def test_predictions_under_any_measure_match_brute_force(spark, lopsided, by, name, measure, k, above):
+    pairs = list(product([*range(0, 36, 5), 90, None], [*range(3, 28, 4), 99]))
+    found = rows(predict_under_any(lopsided, frame(spark, "user long, item long", pairs), by, measure, k, above))
+    assert len(found) == len(pairs)
+    for user, item, *answer in found:
+        assert answer == pytest.approx(brute_force.predict(LOPSIDED, (user, item), by, name, k, above is not None))
