@@ -82,12 +82,14 @@ class Neighbourhoods:
         anchored = self.profiles.cells.where("anchor IS NOT NULL")
         return anchored.selectExpr("subject AS other", "link", "value", "anchor", "anchor_ratings AS y")
 
+    def _overlaps(self) -> DataFrame:
+        sums = self.profiles.overlap_sums(required_sums(self.measures), self.asked.select("subject"), skip_anchors=True)
+        return sums.where((F.col("subject") != F.col("other")) & (F.col("n_common") >= self._min_common))
+
     @cached_property
     def _direct(self) -> DataFrame:
         """Each direct neighbour as ``other``, with its ``value`` and the sums over the overlap."""
-        profiles, hot_links = self.profiles, self.profiles.hot_links
-        overlaps = profiles.overlap_sums(required_sums(self.measures), self.asked.select("subject"), skip_anchors=True)
-        overlaps = overlaps.where((F.col("subject") != F.col("other")) & (F.col("n_common") >= self._min_common))
+        profiles, hot_links, overlaps = self.profiles, self.profiles.hot_links, self._overlaps()
         others = profiles.cells.selectExpr("subject AS other", "link", "value")
 
         def through_link(asked: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -189,5 +191,29 @@ class Neighbourhoods:
         return [weigh(self.asked.join(links, "link")), _negated(weigh(own))]
 
 
+@dataclass(frozen=True)
+class StoredNeighbourhoods(Neighbourhoods):
+    """The same neighbours under one measure whose values are looked up and never computed.
+
+    Attributes:
+        similarities: ``(subject, other, similarity)`` for direct neighbours.
+        crowd_similarities: ``(anchor, x, y, similarity)``, or ``None`` if anchors alone give no similarity.
+    """
+
+    measures: Sequence[Measure] = (Measure("stored", {}, "similarity"),)
+    similarities: DataFrame | None = None
+    crowd_similarities: DataFrame | None = None
+
+    @property
+    def _anchors_count(self) -> bool:
+        return self.crowd_similarities is not None
+
+    def _overlaps(self) -> DataFrame:
+        return self.similarities.join(self.asked, "subject", "left_semi")
+
+    def _weigh_by_anchor(self, ratings: DataFrame) -> DataFrame:
+        return self._weigh(ratings.join(self.crowd_similarities, ["anchor", "x", "y"]))
+
+
 def _negated(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"weight": -F.col("weight"), "n": -F.col("n")})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import has_weight, round_score
-from likemind.functions.similarity import AggregateMeasure, Measure
+from likemind.functions.similarity import AnyMeasure, Measure
 from likemind.operators.crowds import sources_and_offers
 from likemind.operators.ordering import top_per_group, with_position
 from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, neighbours
@@ -43,23 +43,26 @@ class Recommender:
     long_list: int = LONG_LIST
 
     @classmethod
-    def user_based(
-        cls, profiles: Profiles, measure: Measure | AggregateMeasure, subjects: DataFrame | None = None
-    ) -> "Recommender":
+    def user_based(cls, profiles: Profiles, measure: AnyMeasure, subjects: DataFrame | None = None) -> "Recommender":
         """Average the values in the profiles of all positively similar users."""
-        seen = profiles.cells.selectExpr("subject AS user", "link AS item")
         if isinstance(measure, Measure) and measure.min_common <= profiles.n_anchors:
+            seen = profiles.cells.selectExpr("subject AS user", "link AS item")
             return cls(*sources_and_offers(profiles, measure, subjects), seen)
-        similar = materialize(neighbours(profiles, measure, subjects).where("similarity > 0").drop("n_common"))
+        similar = neighbours(profiles, measure, subjects).where("similarity > 0")
+        return cls.from_similar_users(profiles, materialize(similar.drop("n_common")))
+
+    @classmethod
+    def from_similar_users(cls, profiles: Profiles, similar: DataFrame) -> "Recommender":
+        """Average the values in the profiles under a stored table of positive ``(subject, other, similarity)``."""
         sources = similar.toDF("user", "source", "trust").selectExpr("*", "0D AS base", "1 AS counts")
         offers = profiles.cells.selectExpr("subject AS source", "link AS item", "1Y AS weight", "value", "1Y AS size")
-        return cls(sources, offers, seen)
+        return cls(sources, offers, offers.selectExpr("source AS user", "item"))
 
     @classmethod
     def mean_centred(
         cls,
         cells: DataFrame,
-        measure: Measure | AggregateMeasure,
+        measure: AnyMeasure,
         hot_degree: int = HOT_DEGREE,
         users: DataFrame | None = None,
     ) -> "Recommender":
@@ -83,7 +86,7 @@ class Recommender:
         cls,
         cells: DataFrame,
         by: str,
-        measure: Measure | AggregateMeasure,
+        measure: AnyMeasure,
         users: DataFrame | None = None,
         hot_degree: int = HOT_DEGREE,
         value: str = "rating",
@@ -107,6 +110,32 @@ class Recommender:
         long_sources, heavy_users = self._find_skew()
         return self._scored(self._path_sums(self.sources, self._pack(long_sources), heavy_users))
 
+    def sums_off_lists(self, long_sources: DataFrame) -> DataFrame:
+        """The whole sums for the unseen items that other sources reach. The long lists are only looked into."""
+        (sources, long_lists), (offers, long_offers) = (
+            [table.join(long_sources, "source", how) for how in ("left_anti", "left_semi")]
+            for table in (self.sources, self.offers)
+        )
+        short = replace(self, sources=sources, offers=offers)
+        long_parts, heavy_users = short._find_skew()
+        sums = self._path_sums(sources, short._pack(long_parts), heavy_users)
+        if long_sources.isEmpty():
+            return self._unseen(sums)
+        drawn_on = long_lists.groupBy("user").agg(F.collect_list(F.struct("source", "trust", "base", "counts")))
+        terms = {
+            "total": "trust * weight * (base + value)",
+            "total_weight": "trust * weight",
+            "n_neighbours": "counts * size",
+        }
+        completed = (
+            sums.join(drawn_on.toDF("user", "lists"), "user", "left")
+            .select(*sums.columns, F.inline_outer("lists"))
+            .join(long_offers, ["source", "item"], "left")
+            .groupBy("user", "item")
+            .agg(*(F.expr(f"first({name}) + zeroifnull(sum({term})) AS {name}") for name, term in terms.items()))
+        )
+        return self._unseen(completed)
+
     def top(self, n: int) -> DataFrame:
         """Each user's ``n`` best unseen items as ``(user, rank, item, score, n_neighbours)``; lower ids win ties."""
         long_sources, heavy_users = self._find_skew()
@@ -208,19 +237,19 @@ class Recommender:
 
     def _scored(self, sums: DataFrame) -> DataFrame:
         score = round_score(F.try_divide("total", "total_weight"))
+        reached = sums.where(has_weight(F.col("total_weight"), self.signed) & (F.col("n_neighbours") > 0))
+        return self._unseen(reached.select("user", "item", score.alias("score"), "n_neighbours"))
+
+    def _unseen(self, pairs: DataFrame) -> DataFrame:
         # An anti join would be pushed below the aggregation and probed once per path.
         return (
-            sums.where(has_weight(F.col("total_weight"), self.signed) & (F.col("n_neighbours") > 0))
-            .select("user", "item", score.alias("score"), "n_neighbours")
-            .join(self.seen.withColumn("is_seen", F.lit(True)), ["user", "item"], "left")
+            pairs.join(self.seen.withColumn("is_seen", F.lit(True)), ["user", "item"], "left")
             .where("is_seen IS NULL")
             .drop("is_seen")
         )
 
 
-def recommend(
-    cells: DataFrame, by: str, measure: Measure | AggregateMeasure, n: int, users: DataFrame | None = None
-) -> DataFrame:
+def recommend(cells: DataFrame, by: str, measure: AnyMeasure, n: int, users: DataFrame | None = None) -> DataFrame:
     """The ``n`` best unseen items of ``users`` (by default all), by ``"user"`` or ``"item"`` neighbourhoods."""
     recommender = Recommender.fit(cells, by, measure, users)
     if isinstance(measure, Measure) and measure.disjoint is not None:

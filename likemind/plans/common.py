@@ -49,6 +49,20 @@ def split_cells(cells: DataFrame, test_size: TestSize, seed: int) -> DataFrame:
     return hold_out(cells, CELL, test_size, seed)
 
 
+def mark_splits(cells: DataFrame, test_size: TestSize, folds: int, seed: int) -> tuple[DataFrame, dict[str, Column]]:
+    """The stored cells, and by name the conditions for being tested in the ``holdout`` and in each fold."""
+    marked = materialize(assign_folds(hold_out(cells, CELL, test_size, seed), CELL, folds, seed))
+    return marked, {"holdout": F.col("is_test")} | {f"fold{fold}": F.col("fold") == fold for fold in range(folds)}
+
+
+def report_validation(errors: DataFrame, output: Output) -> DataFrame:
+    """Write and return the ``errors`` of each model and split, and write each model's ``fold_means``."""
+    errors = output.table("errors", errors.select("model_name", *errors.drop("model_name").columns))
+    by_model = errors.where("split_name != 'holdout'").groupBy("model_name")
+    output.table("fold_means", by_model.agg(F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae")))
+    return errors
+
+
 def validate(
     cells: DataFrame,
     predict_all: Callable[[DataFrame, DataFrame], DataFrame],
@@ -62,8 +76,7 @@ def validate(
     ``predict_all(train, test)`` gives the test cells with each ``model_name`` and its ``prediction``. A split
     without training or test cells has no rows.
     """
-    marked = materialize(assign_folds(hold_out(cells, CELL, test_size, seed), CELL, folds, seed))
-    splits = {"holdout": F.col("is_test")} | {f"fold{fold}": F.col("fold") == fold for fold in range(folds)}
+    marked, splits = mark_splits(cells, test_size, folds, seed)
 
     def evaluate(is_test: Column) -> DataFrame:
         train, test = (marked.where(side).select(*CELL, "rating") for side in (~is_test, is_test))
@@ -81,11 +94,7 @@ def validate(
         return materialize(errors.where(mean.isNotNull()))
 
     runs = {name: partial(evaluate, is_test) for name, is_test in splits.items()}
-    stacked = side_by_side(cells.sparkSession, "split_name", runs)
-    errors = output.table("errors", stacked.select("model_name", *stacked.drop("model_name").columns))
-    by_model = errors.where("split_name != 'holdout'").groupBy("model_name")
-    output.table("fold_means", by_model.agg(F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae")))
-    return errors
+    return report_validation(side_by_side(cells.sparkSession, "split_name", runs), output)
 
 
 def report_support_filter(ratings: DataFrame, min_user: int, min_item: int, output: Output) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likemind.functions.similarity import COSINE, EUCLID, EUCLID_SQUARED, MSD, PEARSON, Measure, get_measure
+from likemind.operators.neighbour_lists import recommend_from
 from likemind.operators.neighbour_models import NeighbourModel
 from likemind.operators.overlaps import Profiles, neighbours, similarities
 from likemind.operators.recommendation import Recommender, recommend, with_disjoint
@@ -68,7 +69,8 @@ def movie_knn_recommendations(
     users: Targets = None,
 ) -> DataFrame:
     """Rate every unseen movie from its nearest raters, or else by the mean, and write the best ``recommendations``."""
-    best = model.recommend(materialize(read_cells(spark, data_dir)), MOVIE_SCALE, n, target_ids(spark, users))
+    targets = target_ids(spark, users)
+    best = recommend_from(model.fit(materialize(read_cells(spark, data_dir)), MOVIE_SCALE, targets), n, targets)
     counted = best.withColumn("n_neighbours", F.col("n_neighbours").cast("int"))
     return Output(spark, output_dir).table("recommendations", as_movies(counted))
 
