@@ -4,8 +4,9 @@ All that a regression needs of an entity's cells is a row of sums, so the cells
 summed in several tasks and solved in another.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,13 +19,32 @@ _MAX_PIVOTS = 10_000
 Solved = tuple[np.ndarray, float, float]
 
 
+class Gram(NamedTuple):
+    """The sum of ``v v'`` over all partners, with its eigenvalues and eigenvectors."""
+
+    matrix: np.ndarray
+    values: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "Gram":
+        """Decompose the matrix."""
+        return cls(matrix, *np.linalg.eigh(matrix))
+
+
 @dataclass(frozen=True)
 class Ridge:
     """Gives an entity the vector that best explains its ratings from its partners' vectors.
 
     Attributes:
-        penalty: Weighs the vector's squared length, once if ``flat_penalty`` and else once per cell.
+        penalty: Weighs the factors' squared length, once if ``flat_penalty`` and else once per cell.
         implicit: Ratings are confidences in a preference of 1, and all other partners count as 0 with confidence 1.
+        bias_penalty: If given, a bias follows the factors on both sides, and its square has this weight.
+        relaxation: How far a vector moves, as a multiple of the way from where it was to the solution. Partners
+            follow each other in small steps, so going further saves iterations. An entity that would end up worse
+            off than it was takes the solution itself, so the loss never rises.
+        gradient_steps: If not 0, an implicit vector is not solved for but improved from where it was, by so many
+            steps of conjugate gradients (Takacs, Pilaszy and Tikk 2011). No matrix is then formed per entity.
     """
 
     factors: int
@@ -32,55 +52,126 @@ class Ridge:
     flat_penalty: bool = False
     implicit: bool = False
     nonnegative: bool = False
+    bias_penalty: float | None = None
+    relaxation: float = 1.0
+    gradient_steps: int = 0
 
-    needs_previous: ClassVar[bool] = False
+    @property
+    def unknowns(self) -> int:
+        """The factors, and the bias if there is one."""
+        return self.factors + (self.bias_penalty is not None)
 
     def start(self, draws: np.ndarray) -> np.ndarray:
         """Random vectors of about unit length, each decided by one 64-bit draw."""
         noise = scramble(draws.view(np.uint64)[:, None] + np.arange(self.factors, dtype=np.uint64))
         vectors = noise.view(np.int64) / 2.0**63 * np.sqrt(3 / self.factors)
-        return np.abs(vectors) if self.nonnegative else vectors
-
-    def sums(self, partners: np.ndarray, ratings: np.ndarray, n: np.ndarray, previous: np.ndarray | None) -> np.ndarray:
-        """One row per entity, from its ``n`` partners' vectors and ratings, both padded with zeros."""
-        vectors, targets = partners[:, :, : self.factors], ratings[:, :, None]
-        weighted = vectors * (targets - 1) if self.implicit else vectors
-        equations = vectors.mT @ np.concatenate([weighted, targets], axis=2)
+        return _widened(np.abs(vectors) if self.nonnegative else vectors, self.unknowns)
+
+    def fit(
+        self, partners: np.ndarray, ratings: np.ndarray, n: np.ndarray, gram: Gram | None, previous: np.ndarray | None
+    ) -> Solved:
+        """Solve for each entity from its ``n`` partners' vectors and ratings, both padded with zeros."""
+        if not self._is_iterative(previous):
+            return self.solve(self.sums(partners, ratings, n), gram, previous)
+        surplus = ratings - 1
+
+        def multiply(vectors: np.ndarray) -> np.ndarray:
+            return np.vecmat(surplus * np.matvec(partners, vectors), partners)
+
+        return self._descend(multiply, np.vecmat(ratings, partners), n[:, None], ratings.sum(), gram, previous)
+
+    def sums(self, partners: np.ndarray, ratings: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """One row per entity, from what :meth:`fit` takes. Rows for parts of an entity's cells add up."""
+        design = partners[:, :, : self.factors]
+        if self.bias_penalty is not None:
+            design = np.dstack([design, np.arange(ratings.shape[1]) < n[:, None]])
+            ratings = ratings - partners[:, :, self.factors]
+        weighted = design * (ratings[:, :, None] - 1) if self.implicit else design
+        equations = design.mT @ np.dstack([weighted, ratings])
         unexplained = (ratings if self.implicit else ratings**2).sum(axis=1)
-        return np.column_stack([equations.reshape(len(n), -1), n, unexplained, partners[:, :, self.factors :].sum(1)])
+        return np.column_stack([equations.reshape(len(n), -1), n, unexplained, partners[:, :, self.unknowns :].sum(1)])
+
+    def solve(self, sums: np.ndarray, gram: Gram | None = None, previous: np.ndarray | None = None) -> Solved:
+        """Solve for every row of sums. ``gram`` is needed if ``implicit``."""
+        if not self._is_iterative(previous):
+            return self._regress(sums, gram, np.zeros((len(sums), self.unknowns)), previous)
+        matrices, right, n, unexplained, _ = self._fields(sums)
+        return self._descend(lambda vectors: np.matvec(matrices, vectors), right, n, unexplained.sum(), gram, previous)
 
-    def solve(self, sums: np.ndarray, gram: np.ndarray | float) -> Solved:
-        """Solve for every row of sums. ``gram`` is the Gram matrix of all partners if ``implicit``, else 0."""
-        return self._regress(sums, gram, np.zeros((len(sums), self.factors)))
+    def _is_iterative(self, previous: np.ndarray | None) -> bool:
+        return self.implicit and self.gradient_steps > 0 and previous is not None
 
     def _fields(self, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The normal equations, the cell count, the error of a zero vector, and the partners' further columns."""
-        equations, *rest = np.split(sums, self.factors * (self.factors + 1) + np.arange(3), axis=1)
-        return equations.reshape(len(sums), self.factors, self.factors + 1), *rest
-
-    def _regress(self, sums: np.ndarray, gram: np.ndarray | float, prior: np.ndarray) -> Solved:
-        equations, n, unexplained, _ = self._fields(sums)
-        strength = self.penalty * (np.ones_like(n) if self.flat_penalty else n)
-        matrices = equations[:, :, :-1] + gram + strength[:, :, None] * np.eye(self.factors)
-        right = equations[:, :, -1] + strength * prior
+        """Both sides of the normal equations, the cells, a zero vector's error, and the partners' further columns."""
+        equations, *rest = np.split(sums, self.unknowns * (self.unknowns + 1) + np.arange(3), axis=1)
+        equations = equations.reshape(len(sums), self.unknowns, self.unknowns + 1)
+        return equations[:, :, :-1], equations[:, :, -1], *rest
+
+    def _strength(self, n: np.ndarray) -> np.ndarray:
+        """The penalty on each unknown of each entity."""
+        strength = np.repeat(self.penalty * (np.ones_like(n) if self.flat_penalty else n), self.unknowns, axis=1)
+        strength[:, self.factors :] = self.bias_penalty or 0
+        return strength
+
+    def _regress(self, sums: np.ndarray, gram: Gram | None, prior: np.ndarray, previous: np.ndarray | None) -> Solved:
+        matrices, right, n, unexplained, _ = self._fields(sums)
+        strength, diagonal = self._strength(n), np.arange(self.unknowns)
+        matrices, right = matrices + (gram.matrix if self.implicit else 0), right + strength * prior
+        matrices[:, diagonal, diagonal] += strength
         vectors = _solve_nonnegative(matrices, right) if self.nonnegative else _solve(matrices, right)
+
+        def loss(trial: np.ndarray) -> np.ndarray:
+            return np.vecdot(trial, np.matvec(matrices, trial) - 2 * right)
+
+        if previous is not None and self.relaxation != 1:
+            before = previous[:, : self.unknowns]
+            further = np.maximum(before + self.relaxation * (vectors - before), 0 if self.nonnegative else -np.inf)
+            vectors = np.where((loss(further) <= loss(before) + 1e-12)[:, None], further, vectors)
         penalty = (strength * (vectors - prior) ** 2).sum()
-        return vectors, unexplained.sum() + (strength * prior**2).sum() - (vectors * right).sum() - penalty, penalty
+        return vectors, unexplained.sum() + (strength * prior**2).sum() + loss(vectors).sum() - penalty, penalty
+
+    def _descend(
+        self, of_cells: Callable, right: np.ndarray, n: np.ndarray, unexplained: float, gram: Gram, start: np.ndarray
+    ) -> Solved:
+        """Conjugate gradients, preconditioned by the part of the equations that does not come from own cells.
+
+        They end at the lowest point on the line from the start, so any relaxation below 2 still lowers the loss.
+        """
+        strength = self._strength(n)
+
+        def multiply(trial: np.ndarray) -> np.ndarray:
+            return of_cells(trial) + trial @ gram.matrix + strength * trial
+
+        first_residual = right - multiply(start)
+        vectors, residual, direction, last_size = start, first_residual, 0.0, np.inf
+        for _ in range(self.gradient_steps):
+            smoothed = (residual @ gram.axes / (gram.values + strength)) @ gram.axes.T
+            size = np.vecdot(residual, smoothed)[:, None]
+            direction = smoothed + _ratio(size, last_size) * direction
+            image, last_size = multiply(direction), size
+            step = _ratio(size, np.vecdot(direction, image)[:, None])
+            vectors, residual = vectors + step * direction, residual - step * image
+        vectors = start + self.relaxation * (vectors - start)
+        residual = first_residual + self.relaxation * (residual - first_residual)
+        penalty = (strength * vectors**2).sum()
+        return vectors, unexplained - (vectors * (right + residual)).sum() - penalty, penalty
 
 
 class RaterRidge(Ridge):
     """The user side of SVD++: a user is drawn towards what their items imply, not towards zero.
 
-    Items bring ``[factors, implicit factors]``. A user with n cells has ``[whole vector, own part * root of n, n]``.
+    Items bring their implicit factors after the unknowns. A user with n cells has the whole vector as unknowns,
+    followed by the own part times the root of n, and by n.
     """
 
     def start(self, draws):
-        return np.pad(super().start(draws), ((0, 0), (0, self.factors + 1)))
+        return _widened(super().start(draws), self.unknowns + self.factors + 1)
 
-    def solve(self, sums, gram):
-        _, n, _, implicit_sum = self._fields(sums)
-        vectors, error, penalty = self._regress(sums, gram, implicit_sum / np.sqrt(n))
-        return np.hstack([vectors, np.sqrt(n) * vectors - implicit_sum, n]), error, penalty
+    def solve(self, sums, gram=None, previous=None):
+        *_, n, _, implicit_sum = self._fields(sums)
+        prior = _widened(implicit_sum / np.sqrt(n), self.unknowns)
+        vectors, error, penalty = self._regress(sums, gram, prior, previous)
+        return np.hstack([vectors, np.sqrt(n) * vectors[:, : self.factors] - implicit_sum, n]), error, penalty
 
 
 class RatedRidge(Ridge):
@@ -89,19 +180,21 @@ class RatedRidge(Ridge):
     That is a gradient step on both penalties; dividing by the Hessian's row sum guarantees descent.
     """
 
-    needs_previous = True
+    def solve(self, sums, gram=None, previous=None):
+        *_, n, _, pulls = self._fields(sums)
+        vectors, error, penalty = super().solve(sums, gram, previous)
+        before = 0 if previous is None else previous[:, self.unknowns :]
+        implicit = (pulls[:, :-1] + pulls[:, -1:] * before) / (pulls[:, -1:] + n)
+        return np.hstack([vectors, implicit]), error, penalty + self.penalty * (n * implicit**2).sum()
+
 
-    def sums(self, partners, ratings, n, previous):
-        sums = super().sums(partners, ratings, n, previous)
-        if previous is not None:
-            sums[:, -self.factors - 1 : -1] += sums[:, -1:] * previous[:, self.factors :]
-        return sums
+def _widened(vectors: np.ndarray, width: int) -> np.ndarray:
+    return np.hstack([vectors, np.zeros((len(vectors), width - vectors.shape[1]))])
 
-    def solve(self, sums, gram):
-        _, n, _, pulls = self._fields(sums)
-        vectors, error, penalty = super().solve(sums, gram)
-        implicit = pulls[:, :-1] / (pulls[:, -1:] + n)
-        return np.hstack([vectors, implicit]), error, penalty + self.penalty * (n * implicit**2).sum()
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray | float) -> np.ndarray:
+    """0 where the denominator is, as it is once an entity has reached its solution."""
+    return numerator / np.where(denominator > 0, denominator, np.inf)
 
 
 def _solve(matrices: np.ndarray, right: np.ndarray) -> np.ndarray:

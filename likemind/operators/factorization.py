@@ -25,8 +25,9 @@ class Settings:
         iterations: The most iterations. The fit ends sooner once one of them lowers the penalised error by
             less than the share ``tolerance``.
         penalty: The ridge penalty, per cell of the user or item (Zhou et al. 2008) unless ``flat_penalty``.
-        bias_damping: Biases are means with this many zeros added, which keeps those of rare ids small.
-        chunk_cells: A user or item with more cells is shared among tasks. This does not change the model.
+        bias_damping: The penalty on a bias, which acts like so many more cells at 0 and keeps those of rare ids small.
+        chunk_cells: A user or item with more cells is summed by several tasks. This does not change the model.
+        relaxation: With ``gradient_steps``, how a half-step moves a vector; see :class:`Ridge`.
     """
 
     factors: int = 50
@@ -37,29 +38,32 @@ class Settings:
     flat_penalty: bool = False
     bias_damping: float = 3.0
     chunk_cells: int = CHUNK_CELLS
+    relaxation: float = 1.3
+    gradient_steps: int = 3
 
     def sized(self, factors: int, seed: int) -> "Settings":
         """The same way of fitting, for another number of factors and seed."""
         return replace(self, factors=factors, seed=seed)
 
-    def ridge(self, **options: bool) -> Ridge:
+    def ridge(self, kind: type[Ridge] = Ridge, **options: bool | float) -> Ridge:
         """The regression that each half-step solves."""
-        return Ridge(self.factors, self.penalty, self.flat_penalty, **options)
+        moves = {"relaxation": self.relaxation, "gradient_steps": self.gradient_steps}
+        return kind(self.factors, float(self.penalty), self.flat_penalty, **moves, **options)
 
 
 IMPLICIT_SETTINGS = Settings(factors=20, iterations=50, penalty=0.1, tolerance=0, flat_penalty=True)
-NONNEGATIVE_SETTINGS = Settings(factors=15, penalty=0.06)
+NONNEGATIVE_SETTINGS = Settings(factors=15, penalty=0.06, relaxation=1.5)
 
 
 def fit_biased(cells: DataFrame, scale: Scale, settings: Settings = Settings()) -> FactorModel:
     """Learn a mean, biases and factors from explicit ratings (Koren, Bell and Volinsky 2009).
 
-    Biases come first, as damped means; the factors then explain what is left. Residuals are measured
-    in quarters of the scale, so one penalty suits five stars and -10..10 alike.
+    Each half-step solves for a bias and its factors together. Ratings are measured in quarters of the scale, so
+    one penalty suits five stars and -10..10 alike.
     """
-    mean, user_biases, item_biases, residuals = _remove_biases(cells, scale, settings)
-    users, items = _factorise(residuals, settings)
-    return _biased_model(users.join(user_biases, "user"), items.join(item_biases, "item"), mean, scale)
+    mean, centred = _centred(cells, scale)
+    sides = _alternate(centred, dict.fromkeys(AXES, settings.ridge(bias_penalty=settings.bias_damping)), settings)
+    return _biased_model(*sides, settings.factors, mean, scale)
 
 
 def fit_with_implicit_feedback(cells: DataFrame, scale: Scale, settings: Settings = Settings()) -> FactorModel:
@@ -68,15 +72,13 @@ def fit_with_implicit_feedback(cells: DataFrame, scale: Scale, settings: Setting
     The model's user ``factors`` are complete: ``own_factors`` plus the rated items' ``implicit_factors``
     over the root of their number. The penalty is always per cell.
     """
-    mean, user_biases, item_biases, residuals = _remove_biases(cells, scale, settings)
-    width = settings.factors
-    rules = {"user": RaterRidge(width, settings.penalty), "item": RatedRidge(width, settings.penalty)}
-    users, items = _alternate(residuals, rules, settings)
-    first, second = F.slice("vector", 1, width).alias("factors"), F.slice("vector", width + 1, width)
-    own = F.transform(second, lambda value: value / F.sqrt(F.element_at("vector", -1)))
-    users = users.select("user", first, own.alias("own_factors")).join(user_biases, "user")
-    items = items.select("item", first, second.alias("implicit_factors")).join(item_biases, "item")
-    return _biased_model(users, items, mean, scale)
+    (mean, centred), width = _centred(cells, scale), settings.factors
+    rules = (settings.ridge(kind, bias_penalty=settings.bias_damping) for kind in (RaterRidge, RatedRidge))
+    per_cell = {axis: replace(rule, flat_penalty=False) for axis, rule in zip(AXES, rules)}
+    users, items = _alternate(centred, per_cell, settings)
+    second = F.slice("vector", width + 2, width)
+    users = users.withColumn("own_factors", F.transform(second, lambda x: x / F.sqrt(F.element_at("vector", -1))))
+    return _biased_model(users, items.withColumn("implicit_factors", second), width, mean, scale)
 
 
 def fit_nonnegative(cells: DataFrame, settings: Settings = NONNEGATIVE_SETTINGS) -> FactorModel:
@@ -119,30 +121,19 @@ def _unit(scale: Scale) -> float:
     return (scale[1] - scale[0]) / 4
 
 
-def _remove_biases(cells: DataFrame, scale: Scale, settings: Settings) -> tuple[float, DataFrame, DataFrame, DataFrame]:
+def _centred(cells: DataFrame, scale: Scale) -> tuple[float, DataFrame]:
     mean = global_mean(cells)
     mean = sum(scale) / 2 if mean is None else mean
-    centred = cells.select("user", "item", (F.col("rating") - mean).alias("rating"))
+    return mean, cells.select(*AXES, ((F.col("rating") - mean) / _unit(scale)).alias("rating"))
 
-    def without(rows: DataFrame, biases: DataFrame, axis: str) -> DataFrame:
-        return rows.join(biases, axis).selectExpr("user", "item", "rating - bias AS rating")
 
-    def damped_means(rows: DataFrame, axis: str) -> DataFrame:
-        bias = F.sum("rating") / (F.count("*") + settings.bias_damping)
-        return materialize(rows.groupBy(axis).agg(bias.alias("bias")))
-
-    items = damped_means(centred, "item")
-    users = damped_means(without(centred, items, "item"), "user")
-    items = damped_means(without(centred, users, "user"), "item")
-    residuals = without(without(centred, items, "item"), users, "user")
-    return mean, users, items, materialize(residuals.withColumn("rating", F.col("rating") / _unit(scale)))
-
-
-def _biased_model(users: DataFrame, items: DataFrame, mean: float, scale: Scale) -> FactorModel:
-    """Return from quarters of the scale to rating points, half of the way on each side."""
+def _biased_model(users: DataFrame, items: DataFrame, width: int, mean: float, scale: Scale) -> FactorModel:
+    """Return from quarters of the scale to rating points; for factors, half of the way on each side."""
     stretch = math.sqrt(_unit(scale))
 
-    def finish(table: DataFrame) -> DataFrame:
+    def finish(solved: DataFrame) -> DataFrame:
+        bias = (F.col("vector")[width] * _unit(scale)).alias("bias")
+        table = solved.withColumn("factors", F.slice("vector", 1, width)).select("*", bias).drop("vector")
         vectors = [name for name in table.columns if name.endswith("factors")]
         return materialize(table.withColumns({name: F.transform(name, lambda x: x * stretch) for name in vectors}))
 

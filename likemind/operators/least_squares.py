@@ -2,20 +2,22 @@
 
 The cells are packed once into blocks by user and once into blocks by item. In a half-step, each block
 receives the vectors of its partners, solves all its entities in batches, and sends each new vector once to
-every block of the other side that needs it. So a half-step is one shuffle, of vectors and not of cells.
+every block of the other side that needs it. So a half-step is one shuffle, and no cell is ever joined again.
 
-The cells of a giant user or item are spread over several blocks. Those send their sums to a relay, which
-adds them up and solves. Block and chunk sizes therefore change the result only by rounding.
+A giant user or item never has its cells brought together. Its partners' blocks hold those cells anyway, and send
+it their sums instead of their vectors. Block and chunk sizes therefore change the result only by rounding.
 """
 
-import io
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, partial
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -23,8 +25,19 @@ from likemind.functions.hashing import DEFAULT_SEED, hash_bucket
 from likemind.functions.ridge import Ridge
 from likemind.functions.vectors import from_matrix, to_matrix
 from likemind.operators.overlaps import opposite
+from likemind.operators.solver_blocks import (
+    MESSAGES,
+    OBJECTIVE,
+    VECTORS,
+    Block,
+    HalfStep,
+    matrix_of,
+    messages,
+    pack_block,
+    per_block,
+)
 from likemind.session import concurrently, partitions_for
-from likemind.storage import materialize, release
+from likemind.storage import checkpoint, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -32,177 +45,109 @@ AXES = ("user", "item")
 CHUNK_CELLS = 65_536
 # Vectors are stored, and convergence is judged, after this many iterations. Those between are one Spark query.
 ITERATIONS_PER_CHECK = 5
-_BLOCK_CELLS = (40_000, 500_000)
-_BATCH_CELLS = 32_768
-# Up to this many blocks send their part of the Gram matrix to each other; more send it through the relay.
+# A fit that runs all its iterations anyway stores its vectors only to bound what a lost executor can cost.
+_ITERATIONS_PER_STORE = 10
+_BLOCK_CELLS = (15_000, 500_000)
+# Up to this many blocks send their part of the Gram matrix to each other; more have it summed from stored vectors.
 _DIRECT_GRAM_BLOCKS = 256
-_MESSAGES = "kind string, block int, keys binary, values binary, iteration int, objective double"
-
-
-class _Message(NamedTuple):
-    """Rows of ``values`` under 64-bit ``keys``, for one block.
-
-    The kinds are ``partners``; ``user`` and ``item``, for vectors that a block keeps; ``gram``; ``split_sums``
-    and ``split_gram``, for the relay; and ``objective``, for the log. A block passes on what is not meant for it.
-    """
-
-    kind: str
-    block: int
-    keys: bytes = b""
-    values: bytes = b""
-    iteration: int = 0
-    objective: float = 0.0
-
-    @classmethod
-    def of(cls, kind: str, block: int, keys: Iterable[int], values: np.ndarray) -> "_Message":
-        return cls(kind, int(block), np.asarray(keys, np.int64).tobytes(), values.tobytes())
-
-
-class _Block(NamedTuple):
-    """Sorted ``entities`` with their cells end to end. A partner is a place among the block's sorted partners."""
-
-    entities: np.ndarray
-    draws: np.ndarray
-    is_split: np.ndarray
-    counts: np.ndarray
-    partners: np.ndarray
-    ratings: np.ndarray
-    route_blocks: np.ndarray
-    route_entities: np.ndarray
-
-    @classmethod
-    def read(cls, packed: pa.Scalar) -> "_Block":
-        return cls(**np.load(io.BytesIO(packed.as_py())))
-
-    def sums(self, rule: Ridge, partners: np.ndarray, previous: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of entities with about equally many cells, and their sums."""
-        order, first_cells = np.argsort(self.counts, kind="stable"), np.cumsum(self.counts) - self.counts
-        lengths, start = self.counts[order], 0
-        padded_partners = np.vstack([partners, np.zeros(partners.shape[1])])
-        places, ratings = np.append(self.partners, -1), np.append(self.ratings, 0)
-        while start < len(order):
-            longest = lengths[start] * 3 // 2 + 2
-            room = max(1, _BATCH_CELLS // max(longest, rule.factors))
-            batch = order[start : min(start + room, np.searchsorted(lengths, longest, "right"))]
-            steps = np.arange(self.counts[batch[-1]])
-            cells = np.where(steps < self.counts[batch, None], first_cells[batch, None] + steps, -1)
-            before = None if previous is None else previous[batch]
-            yield batch, rule.sums(padded_partners[places[cells]], ratings[cells], self.counts[batch], before)
-            start += len(batch)
-
-    def send(self, vectors: np.ndarray, is_ready: np.ndarray) -> Iterator[_Message]:
-        """One message for each block of the other side that needs any of the vectors that are ready."""
-        is_open = is_ready[self.route_entities]
-        blocks, firsts = np.unique(self.route_blocks[is_open], return_index=True)
-        for block, rows in zip(blocks, np.split(self.route_entities[is_open], firsts[1:])):
-            yield _Message.of("partners", block, self.entities[rows], vectors[rows])
+# Sums are smaller than vectors only if they cover enough cells, so with more blocks than this a giant must be larger.
+_BLOCKS_PER_CHUNK = 2_048
 
 
 class BlockedCells:
     """``(user, item, rating)`` cells, best a stored table, laid out for repeated solves. Ids may be of any type."""
 
     def __init__(self, cells: DataFrame, seed: int = DEFAULT_SEED, chunk_cells: int = CHUNK_CELLS):
-        def number(axis: str) -> tuple[DataFrame, int, int, int]:
+        def number(axis: str) -> tuple[DataFrame, int, int]:
             ids = materialize(cells.groupBy(axis).count().withColumn("number", F.monotonically_increasing_id()))
-            return ids, *ids.agg(F.count("*"), F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+            return ids, *ids.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
 
         self.spark = cells.sparkSession
-        ids, (self.n_users, _), largest, (self.n_cells, _) = zip(*concurrently(self.spark, number, AXES))
-        self.ids, self.has_split = dict(zip(AXES, ids)), {axis: n > chunk_cells for axis, n in zip(AXES, largest)}
+        ids, largest, (self.n_cells, _) = zip(*concurrently(self.spark, number, AXES))
         self.n_blocks = partitions_for(self.spark, self.n_cells, min(chunk_cells, _BLOCK_CELLS[0]), _BLOCK_CELLS[1])
-        self.cells, self.stored = cells.select(*AXES, F.col("rating").cast("double")), []
-        for axis in AXES:
-            chunk = hash_bucket(F.ceil(F.col("count") / chunk_cells), opposite(axis))
-            place = F.struct(
-                "number",
-                F.xxhash64(F.lit(seed), axis).alias("draw"),
-                (F.col("count") > chunk_cells).alias("is_split"),
-                ((hash_bucket(self.n_blocks, axis) + chunk) % self.n_blocks).alias("block"),
-            )
-            self.cells = self.cells.join(self.ids[axis], axis).select(*self.cells.columns, place.alias(f"{axis}_at"))
+        giant_cells = chunk_cells * math.ceil(self.n_blocks / _BLOCKS_PER_CHUNK)
+        self.ids, placed = {}, cells.select(*AXES, F.col("rating").cast("double"))
+        for axis, numbered in zip(AXES, ids):
+            self.ids[axis] = numbered.withColumn("block", hash_bucket(self.n_blocks, axis))
+            draw, is_giant = F.xxhash64(F.lit(seed), axis).alias("draw"), F.col("count") > giant_cells
+            place = F.struct("block", "number", draw, is_giant.alias("is_giant")).alias(f"{axis}_at")
+            placed = placed.join(self.ids[axis], axis).select(*placed.columns, place)
+        packed = (self._pack(placed, axis, n > giant_cells) for axis, n in zip(AXES, largest))
+        self.blocks = dict(zip(AXES, concurrently(self.spark, checkpoint, packed)))
 
     def alternate(self, rules: Mapping[str, Ridge], iterations: int, tolerance: float) -> list[DataFrame]:
         """``(user, vector)`` and ``(item, vector)``, from random users, by solving for items and users in turn.
 
         It ends after ``iterations``, or once an iteration lowers the penalised error by less than the share
-        ``tolerance``.
+        ``tolerance``. Only vectors are ever stored, one copy of each, and never the messages made of them.
         """
         if iterations < 1:
             raise ValueError(f"a fit needs at least one iteration, not {iterations}")
-        blocks = dict(zip(AXES, concurrently(self.spark, lambda axis: materialize(self._pack(axis)), AXES)))
-        messages = _start(blocks["user"], rules["user"])
-        # Random vectors have a known Gram matrix. All later ones travel with the messages.
-        gram = np.eye(rules["user"].factors) * self.n_users / rules["user"].factors * rules["item"].implicit
-        for iteration in range(1, iterations + 1):
-            is_check = iteration % ITERATIONS_PER_CHECK == 0 or iteration == iterations or not self.n_cells
-            for axis in reversed(AXES):
-                messages = self._half_step(messages, blocks[axis], axis, rules[axis], iteration, is_check, gram)
-                gram = 0.0
-            if is_check:
-                messages = self._store(messages)
-                if not self.n_cells or tolerance and _has_converged(messages, iteration, tolerance):
-                    break
-                messages = messages.where("kind != 'objective'")
-        release(*blocks.values())
-        return [self._vectors(messages, axis) for axis in AXES]
+        sums_gram = rules["item"].implicit and self.n_blocks > _DIRECT_GRAM_BLOCKS
+        half_steps = product(range(1, iterations + 1), reversed(AXES)) if self.n_cells else []
+        state = _start(self.blocks["user"], rules["user"])
+        per_query = 1 if sums_gram else 2 * (ITERATIONS_PER_CHECK if tolerance else _ITERATIONS_PER_STORE)
+        for steps in batched(half_steps, per_query):
+            (iteration, axis), axes = steps[-1], [axis for _, axis in steps]
+            gram = gram_matrix(self._numbered(state, opposite(axis)), rules[axis].factors) if sums_gram else None
+            superseded, state = state, materialize(self._advance(state, axes, rules, gram))
+            release(superseded)
+            is_check = tolerance and axis == "user" and iteration % ITERATIONS_PER_CHECK == 0
+            if is_check and _has_converged(state, iteration, tolerance):
+                break
+        return [self._vectors(state, axis) for axis in AXES]
 
     def solve(self, axis: str, rule: Ridge, partners: DataFrame) -> DataFrame:
         """``(<axis>, vector)`` from one half-step. ``partners`` must hold ``factors`` for the partner of every cell."""
-        other, gram = opposite(axis), gram_matrix(partners, rule.factors) if rule.implicit else 0.0
+        other, gram = opposite(axis), gram_matrix(partners, rule.factors) if rule.implicit else None
 
-        def address(rows: pa.Table) -> pa.Table:
-            vectors = to_matrix(rows["factors"]).astype(float)
-            return _to_table([_Message.of("partners", rows["block"][0].as_py(), rows["number"], vectors)])
+        def as_state(rows: pa.Table) -> pa.Table:
+            vectors = to_matrix(rows.sort_by("number")["factors"]).astype(float)
+            return messages(VECTORS[other], rows["block"][:1], 0, vectors.reshape(1, -1))
 
-        needed = self.cells.select(other, f"{other}_at.number", f"{axis}_at.block").distinct().join(partners, other)
-        messages = self._by_block(needed.select("block", "number", "factors")).applyInArrow(address, _MESSAGES)
-        return self._vectors(self._half_step(messages, materialize(self._pack(axis)), axis, rule, 1, True, gram), axis)
+        placed = self.ids[other].join(partners, other).select("block", "number", "factors")
+        state = self._by_block(placed).applyInArrow(as_state, MESSAGES)
+        return self._vectors(self._advance(state, [axis], {axis: rule}, gram), axis)
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.n_blocks, "block").groupBy("block")
 
-    def _pack(self, axis: str) -> DataFrame:
-        partner = F.col(f"{opposite(axis)}_at")
-        cells = self.cells.select(f"{axis}_at.*", "rating", partner.number.alias("partner"), partner.block.alias("to"))
-        return self._by_block(cells).applyInArrow(_pack_block, "block int, cells binary")
-
-    def _store(self, messages: DataFrame) -> DataFrame:
-        superseded, self.stored = self.stored, [materialize(messages)]
-        release(*superseded)
-        return self.stored[0]
-
-    def _half_step(
-        self,
-        messages: DataFrame,
-        blocks: DataFrame,
-        axis: str,
-        rule: Ridge,
-        iteration: int,
-        keep: bool,
-        given_gram: np.ndarray | float = 0.0,
+    def _pack(self, placed: DataFrame, axis: str, has_giants: bool) -> DataFrame:
+        partner = f"{opposite(axis)}_at"
+        theirs = f"{partner}.number AS partner", f"{partner}.block AS to", f"{partner}.is_giant AS to_giant"
+        cells = placed.selectExpr(f"{axis}_at.*", "rating", *theirs)
+        if has_giants:
+            is_summed_there = F.expr("is_giant AND NOT to_giant")
+            routes = cells.where(is_summed_there).withColumns({"rating": F.lit(0.0), "partner": F.lit(0)}).distinct()
+            cells = cells.where(~is_summed_there).union(routes)
+        return self._by_block(cells).applyInArrow(pack_block, MESSAGES)
+
+    def _advance(
+        self, state: DataFrame, axes: Sequence[str], rules: Mapping[str, Ridge], gram: np.ndarray | None
     ) -> DataFrame:
-        relayed = self.has_split[axis] or rule.implicit and self.n_blocks > _DIRECT_GRAM_BLOCKS
-        step = _HalfStep(axis, rule, iteration, keep or rule.needs_previous, given_gram, self.n_blocks, relayed)
-        sent = self._by_block(messages).cogroup(self._by_block(blocks)).applyInArrow(
-            lambda received, cells: _to_table(step.solve_block(_from_table(received), cells)), _MESSAGES
-        )
-        if not relayed:
-            return sent
-        sent, is_split = self._store(sent), F.col("kind").isin("split_sums", "split_gram")
-        solved = self._by_block(sent.where(is_split)).applyInArrow(
-            lambda received: _to_table(step.relay(_from_table(received))), _MESSAGES
-        )
-        return sent.where(~is_split).union(solved)
-
-    def _vectors(self, messages: DataFrame, axis: str) -> DataFrame:
-        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                numbers, vectors = _gather(_from_table(batch), axis)
-                yield pa.record_batch({"number": numbers, "vector": from_matrix(vectors)})
-
-        kept = messages.where(F.col("kind") == axis).mapInArrow(unpack, "number long, vector array<double>")
-        kept = kept.dropDuplicates(["number"]) if self.has_split[axis] else kept
-        return kept.join(self.ids[axis], "number").select(axis, "vector")
+        """Send out the vectors in ``state``, and do one half-step for each of the ``axes``."""
+        solving, schema = [rules[axis] for axis in axes], state.schema
+        gram_blocks = self.n_blocks if solving[0].implicit and gram is None else 0
+        task = cache(lambda *turn: _Task(HalfStep(*turn, gram, gram_blocks).run))
+        for axis, rule, next_rule in zip([opposite(axes[0]), *axes], [None, *solving], [*solving, None]):
+            state = self._in_blocks(state, axis).mapInArrow(task(axis, rule, next_rule), schema)
+        return state
+
+    def _in_blocks(self, state: DataFrame, axis: str) -> DataFrame:
+        """One partition per block. Its packed cells are a small message more, and spare the sort that a join needs."""
+        return state.union(self.blocks[axis]).repartitionById(self.n_blocks, "block")
+
+    def _numbered(self, state: DataFrame, axis: str) -> DataFrame:
+        def unpack(received: pa.Table) -> pa.Table:
+            numbers = Block.read(received).entities
+            return pa.table({"number": numbers, "factors": from_matrix(matrix_of(received, kind, len(numbers)))})
+
+        kind = VECTORS[axis]
+        placed = self._in_blocks(state.where(F.col("kind") == kind), axis)
+        return placed.mapInArrow(_Task(unpack), "number long, factors array<double>")
+
+    def _vectors(self, state: DataFrame, axis: str) -> DataFrame:
+        return self._numbered(state, axis).join(self.ids[axis], "number").selectExpr(axis, "factors AS vector")
 
 
 def gram_matrix(table: DataFrame, width: int) -> np.ndarray:
@@ -218,114 +163,29 @@ def gram_matrix(table: DataFrame, width: int) -> np.ndarray:
     return np.reshape([totals.get(cell, 0.0) for cell in range(width * width)], (width, width))
 
 
-class _HalfStep(NamedTuple):
-    """What the tasks of one half-step do."""
-
-    axis: str
-    rule: Ridge
-    iteration: int
-    keep: bool
-    given_gram: np.ndarray | float
-    n_blocks: int
-    relayed: bool
-
-    def solve_block(self, received: list[_Message], cells: pa.Table) -> Iterator[_Message]:
-        yield from (message for message in received if message.kind not in ("partners", "gram", self.axis))
-        if not len(cells):
-            return
-        number, block, width = cells["block"][0].as_py(), _Block.read(cells["cells"][0]), self.rule.factors
-        partners, previous, grams = (_gather(received, kind)[1] for kind in ("partners", self.axis, "gram"))
-        gram = self.given_gram + (np.zeros(width * width) if grams is None else grams.sum(axis=0)).reshape(width, width)
-        vectors, objective = None, 0.0
-        for batch, sums in block.sums(self.rule, partners, previous):
-            is_split = block.is_split[batch]
-            for row, part in zip(batch[is_split], sums[is_split]):
-                keys = [block.entities[row], number, *block.route_blocks[block.route_entities == row]]
-                yield _Message.of("split_sums", block.draws[row] % self.n_blocks, keys, np.append(gram, part))
-            solved, error, penalty = self.rule.solve(sums[~is_split], gram)
-            if vectors is None:
-                vectors = np.zeros((len(block.entities), solved.shape[1]))
-            vectors[batch[~is_split]], objective = solved, objective + self._objective(error, penalty)
-
-        is_solved = ~block.is_split
-        yield from block.send(vectors, is_solved)
-        if self.keep and is_solved.any():
-            yield _Message.of(self.axis, number, block.entities[is_solved], vectors[is_solved])
-        if self.rule.implicit:
-            kind, blocks = ("split_gram", [0]) if self.relayed else ("gram", range(self.n_blocks))
-            yield from self._to_each(kind, blocks, number, vectors.T @ vectors)
-        yield _Message("objective", number, iteration=self.iteration, objective=objective)
-
-    def relay(self, received: list[_Message]) -> Iterator[_Message]:
-        if (grams := _gather(received, "split_gram")[1]) is not None:
-            yield from self._to_each("gram", range(self.n_blocks), -1, grams.sum(axis=0))
-        sums, homes, routes, width = defaultdict(float), defaultdict(list), defaultdict(set), self.rule.factors
-        for message in sorted(message for message in received if message.kind == "split_sums"):
-            entity, home, *blocks = np.frombuffer(message.keys, np.int64).tolist()
-            gram, part = np.split(np.frombuffer(message.values), [width * width])
-            sums[entity] += part
-            homes[entity].append(home)
-            routes[entity].update(blocks)
-        for entity, total in sums.items():
-            vector, error, penalty = self.rule.solve(total[None], gram.reshape(width, width))
-            yield from self._to_each("partners", routes[entity], entity, vector)
-            yield from self._to_each(self.axis, homes[entity] if self.keep else [], entity, vector)
-            yield from self._to_each("gram", range(self.n_blocks * self.rule.implicit), entity, vector.T @ vector)
-            yield _Message("objective", 0, iteration=self.iteration, objective=self._objective(error, penalty))
-
-    def _objective(self, error: float, penalty: float) -> float:
-        """An iteration ends with the users, so theirs is the error that counts."""
-        return penalty + (error if self.axis == "user" else 0.0)
-
-    @staticmethod
-    def _to_each(kind: str, blocks: Iterable[int], key: int, values: np.ndarray) -> Iterator[_Message]:
-        return (_Message.of(kind, block, [key], values) for block in blocks)
-
-
-def _pack_block(cells: pa.Table) -> pa.Table:
-    cells = cells.sort_by([("number", "ascending"), ("partner", "ascending")])
-    entities, first, rows, counts = np.unique_all(cells["number"].to_numpy())
-    routes = np.unique(cells["to"].to_numpy().astype(np.int64) * len(entities) + rows)
-    block = _Block(
-        entities,
-        cells["draw"].to_numpy()[first],
-        cells["is_split"].to_numpy()[first],
-        counts,
-        np.unique_inverse(cells["partner"].to_numpy()).inverse_indices.astype(np.int32),
-        cells["rating"].to_numpy(),
-        *np.int32(np.divmod(routes, len(entities))),
-    )
-    np.savez(packed := io.BytesIO(), **block._asdict())
-    return pa.table({"block": cells["block"][:1], "cells": [packed.getvalue()]})
+class _Task:
+    """An action for each block. Its code is pickled once, however many half-steps it is sent to."""
 
+    def __init__(self, action: Callable[[pa.Table], pa.Table]):
+        self.pickled = cloudpickle.dumps(partial(per_block, action))
 
-def _start(blocks: DataFrame, rule: Ridge) -> DataFrame:
-    def send_random_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (_Block.read(packed) for batch in batches for packed in batch["cells"]):
-            yield from _to_table(block.send(rule.start(block.draws), np.ones(len(block.draws), bool))).to_batches()
+    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pickle.loads(self.pickled)(batches)
 
-    return blocks.mapInArrow(send_random_vectors, _MESSAGES)
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.pickled,)
 
 
-def _has_converged(messages: DataFrame, iteration: int, tolerance: float) -> bool:
-    objectives = dict(messages.where("kind = 'objective'").groupBy("iteration").sum("objective").collect())
-    log.info("penalised error after %d iterations: %g", iteration, objectives[iteration])
-    return objectives[iteration] >= (1 - tolerance) * objectives.get(iteration - 1, np.inf)
-
-
-def _gather(messages: list[_Message], kind: str) -> tuple[np.ndarray, np.ndarray | None]:
-    """The sorted keys and rows of all messages of one kind. A giant entity's row may come from several blocks."""
-    chosen = [message for message in messages if message.kind == kind]
-    keys = np.frombuffer(b"".join(message.keys for message in chosen), np.int64)
-    values = np.frombuffer(b"".join(message.values for message in chosen))
-    distinct, first = np.unique(keys, return_index=True)
-    return distinct, values.reshape(len(keys), -1)[first] if chosen else None
-
+def _start(blocks: DataFrame, rule: Ridge) -> DataFrame:
+    def random_users(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            vectors = rule.start(Block.read(packed).draws)
+            yield from messages(VECTORS["user"], packed["block"], 0, vectors.reshape(1, -1)).to_batches()
 
-def _from_table(table: pa.Table | pa.RecordBatch) -> list[_Message]:
-    return [_Message(**row) for row in table.to_pylist()]
+    return blocks.mapInArrow(random_users, MESSAGES)
 
 
-def _to_table(messages: Iterable[_Message]) -> pa.Table:
-    types = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int32(), pa.float64())
-    return pa.Table.from_pylist([message._asdict() for message in messages], pa.schema(zip(_Message._fields, types)))
+def _has_converged(state: DataFrame, iteration: int, tolerance: float) -> bool:
+    objectives = dict(state.where(F.col("kind") == OBJECTIVE).groupBy("key").sum("objective").collect())
+    log.info("penalised error after %d iterations: %g", iteration, objectives[iteration])
+    return objectives[iteration] >= (1 - tolerance) * objectives[iteration - 1]

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from likemind.functions.ridge import Ridge
+from likemind.functions.ridge import Gram, Ridge
 from likemind.operators import least_squares
 from likemind.operators.factor_model import FactorModel, similar_items
 from likemind.operators.factorization import (
@@ -18,12 +18,13 @@ from likemind.operators.factorization import (
     fit_nonnegative,
     fit_with_implicit_feedback,
 )
-from likemind.operators.least_squares import BlockedCells, gram_matrix
+from likemind.operators.least_squares import AXES, BlockedCells, gram_matrix
 from likemind.operators.rating_metrics import error_summary
 from likemind.plans import articles, books, common, jokes, movie_evaluation, movie_factors, saved_models
 from likemind.plans.movie_ratings import read_cells
+from likemind.session import concurrently
 from tests import brute_force
-from tests.support import assert_same_rows, cells_of, frame, rows, write_table
+from tests.support import assert_same_rows, cells_of, frame, rows, stages_of, write_table
 
 QUICK = Settings(factors=4, iterations=4, penalty=0.05)
 # Every user and item of the planted tables exceeds this, so each is shared among tasks.
@@ -103,7 +104,7 @@ def test_factors_do_not_depend_on_blocks_chunks_or_the_relay(spark, fit, monkeyp
 def test_nonnegative_solutions_meet_the_optimality_conditions():
     rng, rule = np.random.default_rng(5), Ridge(6, 0.01, flat_penalty=True, nonnegative=True)
     partners, ratings = rng.normal(size=(500, 9, 6)), rng.normal(size=(500, 9))
-    vectors, error, _ = rule.solve(rule.sums(partners, ratings, np.full(500, 9), None), 0.0)
+    vectors, error, _ = rule.solve(rule.sums(partners, ratings, np.full(500, 9)))
     misses = np.einsum("ecf,ef->ec", partners, vectors) - ratings
     gradients = np.einsum("ecf,ec->ef", partners, misses) + 0.01 * vectors
     assert min(vectors.min(), gradients.min()) > -1e-9
@@ -111,6 +112,51 @@ def test_nonnegative_solutions_meet_the_optimality_conditions():
     assert error == pytest.approx((misses**2).sum())
 
 
+def test_conjugate_gradients_reach_the_loss_of_exact_solves(spark):
+    rng = np.random.default_rng(7)
+    strengths = rng.integers(1, 6, (150, 90)) * (rng.random((150, 90)) < 0.1)
+    cells = cells_of(spark, {(int(u), int(i)): float(strengths[u, i]) for u, i in np.argwhere(strengths)})
+
+    def loss(steps):
+        model = fit_implicit(cells, Settings(10, 20, tolerance=0, flat_penalty=True, gradient_steps=steps))
+        users, items = (np.array([vector for _, vector in rows(side)]) for side in (model.users, model.items))
+        misses = np.maximum(15 * strengths, 1) * ((strengths > 0) - users @ items.T) ** 2
+        return misses.sum() + 0.1 * (np.square(users).sum() + np.square(items).sum())
+
+    exact, iterative = concurrently(spark, loss, (0, Settings().gradient_steps))
+    assert iterative != exact
+    assert iterative == pytest.approx(exact, rel=5e-3)
+
+
+@pytest.mark.parametrize("options", [{"bias_penalty": 3.0}, {"nonnegative": True}, {"implicit": True}])
+def test_no_move_from_the_previous_vector_raises_the_loss_and_the_reported_loss_is_true(options):
+    rng, rule = np.random.default_rng(6), Ridge(5, 0.1, relaxation=1.9, gradient_steps=1, **options)
+    partners, ratings = rng.normal(size=(200, 9, rule.unknowns)), rng.uniform(1, 5, (200, 9))
+    previous, gram = rng.random((200, rule.unknowns)), Gram.of(np.cov(rng.normal(size=(5, 9))) * rule.implicit)
+
+    def loss(vectors):
+        factors, biases = vectors[:, :5], vectors[:, 5:]
+        scores = np.matvec(partners[:, :, :5], factors) + partners[:, :, 5:].sum(2) + biases.sum(1, keepdims=True)
+        misses = ratings * (1 - scores) ** 2 - scores**2 if rule.implicit else (ratings - scores) ** 2
+        return misses.sum(1) + np.vecdot(factors, factors @ gram.matrix + 0.9 * factors) + 3 * np.vecdot(biases, biases)
+
+    vectors, error, penalty = rule.fit(partners, ratings, np.full(200, 9), gram, previous)
+    assert (loss(vectors) <= loss(previous)).all()
+    assert error + penalty == pytest.approx(loss(vectors).sum())
+
+
+def test_a_giant_item_adds_neither_a_stage_nor_a_stored_row_to_the_iterations(spark):
+    cells, rules = cells_of(spark, brute_force.blockbuster_cells(200, 1)), dict.fromkeys(AXES, Ridge(3, 0.1))
+
+    def work(chunk_cells):
+        iterate = partial(BlockedCells(cells, chunk_cells=chunk_cells).alternate, rules, 3, 0)
+        stages = [stage for stage in stages_of(spark, iterate) if stage.numCompleteTasks()]
+        return len(stages), sum(stage.outputRecords() for stage in stages)
+
+    assert 20 < cells.where("item = -1").count() <= 185
+    assert work(20) == work(185)
+
+
 def test_training_beyond_convergence_does_not_help(planted):
     train, test = planted
     converged, longer = (
