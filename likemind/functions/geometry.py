@@ -10,7 +10,7 @@ from typing import Protocol
 
 import numpy as np
 
-_LLOYD_PASSES = 3
+LLOYD_PASSES = 3
 # Against direction; short vectors can often be ruled out by their length alone.
 _LENGTH_WEIGHT = 2.5
 _POINTS_PER_PRODUCT = 1_024
@@ -127,7 +127,7 @@ class Partition:
         """Learn at most ``n_regions`` regions from points in memory."""
         coordinates = geometry.coordinates(points)
         centroids = np.unique(np.random.default_rng(0).permutation(coordinates)[:n_regions], axis=0)
-        for _ in range(_LLOYD_PASSES):
+        for _ in range(LLOYD_PASSES):
             regions = _closest(coordinates, centroids)
             centroids = _means(coordinates, regions)
         return cls(geometry, centroids, _means(points, regions))

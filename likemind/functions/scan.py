@@ -1,4 +1,4 @@
-"""Score one batch of queries against one shard of points, skipping blocks that cannot matter."""
+"""Score one batch of queries against one shard of points, skipping the blocks and pairs that cannot matter."""
 
 import math
 from functools import cached_property
@@ -7,8 +7,11 @@ import numpy as np
 
 from likemind.functions.geometry import DotProduct, Geometry, Partition, most_promising, places_by_promise
 from likemind.functions.numeric import SCORE_UNIT, STEPS_PER_UNIT, STEPS_PER_UNIT_UP
+from likemind.functions.partial_products import MIN_WIDTH, TurnedPoints, TurnedQueries
 
 BLOCK_ROWS = 256
+# If more than one in so many pairs pass their bound, a whole matrix product is cheaper than finishing each.
+_SPARSE_ONE_IN = 6
 _MAIN_AXES = 8
 
 # Two aligned arrays: the query and the point of each pair that must be left out.
@@ -21,11 +24,21 @@ def rounded(scores: np.ndarray) -> np.ndarray:
     return np.rint(scores * STEPS_PER_UNIT_UP) / STEPS_PER_UNIT
 
 
+def block_labels(geometry: Geometry, points: np.ndarray, block_rows: int = BLOCK_ROWS) -> np.ndarray:
+    """Cluster points into blocks of near neighbours."""
+    return Partition.fit(geometry, points, math.ceil(len(points) / block_rows)).locate(points)
+
+
 class Shard:
-    """Points in ascending id order, grouped into blocks of near neighbours. A lower row wins a tie."""
+    """Points in ascending id order, grouped by their :func:`block_labels`. A lower row wins a tie.
 
-    def __init__(self, geometry: Geometry, points: np.ndarray, block_rows: int = BLOCK_ROWS):
-        regions = Partition.fit(geometry, points, math.ceil(len(points) / block_rows)).locate(points)
+    ``full_products`` counts the pairs whose whole product has been computed so far.
+    """
+
+    def __init__(
+        self, geometry: Geometry, points: np.ndarray, block_rows: int = BLOCK_ROWS, labels: np.ndarray | None = None
+    ):
+        regions = block_labels(geometry, points, block_rows) if labels is None else labels
         by_region = np.split(np.argsort(regions, kind="stable"), np.cumsum(np.bincount(regions))[:-1])
         limit = 4 * block_rows
         self.blocks = [rows[start : start + limit] for rows in by_region for start in range(0, len(rows), limit)]
@@ -37,6 +50,7 @@ class Shard:
         self.extents = np.array([reach[rows].max(axis=0) for rows in self.blocks])
         self.geometry, self.points, self.lifted = geometry, points, geometry.lift_points(points)
         self.noise = np.array([_noise(points[rows]).max() for rows in self.blocks])
+        self.full_products = 0
 
     def block_places(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         """For each query and point, how many blocks look more promising than the point's."""
@@ -48,7 +62,8 @@ class Shard:
         """Each query's ``k`` best points that reach its floor, best first; -1 fills the remaining places.
 
         A query first scans its most promising block, and its k-th score from there rules out most of the
-        rest. With ``probes`` it looks beyond that many blocks only while it has fewer than ``k`` points.
+        rest: whole blocks by their shape, and single points by a partial product. With ``probes`` it looks
+        beyond that many blocks only while it has fewer than ``k`` points.
         """
         nobody = len(self.points)
         best_scores, best_points = np.repeat(floors[:, None], k, axis=1), np.full((len(queries), k), nobody)
@@ -57,6 +72,7 @@ class Shard:
         promise = self._promise(queries) if probes is None else self._careful_promise(queries)
         # Blocks of long vectors come first, since they raise the scores that later blocks have to beat.
         order = np.argsort(-promise.max(axis=1), kind="stable")
+        turned = self._turned.turn(lifted) if lifted.shape[1] >= MIN_WIDTH else None
 
         def scan(wanted: np.ndarray) -> None:
             for block in order[wanted.any(axis=1)[order]]:
@@ -66,9 +82,11 @@ class Shard:
                 noise = own_noise[asking] + self.noise[block]
                 needed = best_scores[asking, -1] + margin - noise
                 hopeful = bounds[block, asking] >= needed
-                scores = self._block_scores(lifted, asking[hopeful], block, hidden[block])
-                rows, columns = self._contenders(scores, needed[hopeful], noise[hopeful], k)
-                rows, points = asking[hopeful][rows], members[columns]
+                asking, needed, noise = asking[hopeful], needed[hopeful], noise[hopeful]
+                gaps = self._places(hidden[block], asking, block, len(queries))
+                found = turned and self._reaching(turned, asking, block, gaps, needed)
+                rows, columns = found or self._contenders(self._scores(lifted, asking, block, gaps), needed, noise, k)
+                rows, points = asking[rows], members[columns]
                 exact = rounded(self.geometry.pair_scores(queries[rows], self.points[points]))
                 _merge(best_scores, best_points, rows, exact, points)
 
@@ -88,7 +106,7 @@ class Shard:
         bounds = self.geometry.bounds(queries, self.centres, self.extents)
         for block, members in enumerate(self.blocks):
             asking = np.flatnonzero(bounds[block] >= floors - SCORE_UNIT)
-            scores = self._block_scores(lifted, asking, block, hidden[block])
+            scores = self._scores(lifted, asking, block, self._places(hidden[block], asking, block, len(queries)))
             reaching = scores > (floors[asking] - SCORE_UNIT / 2)[:, None]
             above = scores > (floors[asking] + SCORE_UNIT / 2)[:, None]
             counts[asking] += (above | reaching & (members < tie_rows[asking, None])).sum(axis=1)
@@ -118,16 +136,42 @@ class Shard:
         ends = np.cumsum(np.bincount(blocks, minlength=len(self.blocks)))[:-1]
         return [(queries[rows], points[rows]) for rows in np.split(np.argsort(blocks), ends)]
 
-    def _block_scores(self, lifted: np.ndarray, asking: np.ndarray, block: int, hidden: Excluded) -> np.ndarray:
-        """Unclipped scores of the asking queries for one block, with minus infinity for excluded pairs."""
-        members = self.blocks[block]
-        scores = lifted[asking] @ self.lifted[members].T
-        row_of = np.full(len(lifted), -1)
+    @cached_property
+    def _turned(self) -> TurnedPoints:
+        return TurnedPoints(self.lifted)
+
+    def _places(self, hidden: Excluded, asking: np.ndarray, block: int, n_queries: int) -> Excluded:
+        """Row and column of the excluded pairs in a matrix of the asking queries by one block."""
+        row_of = np.full(n_queries, -1)
         row_of[asking] = np.arange(len(asking))
         rows = row_of[hidden[0]]
-        scores[rows[rows >= 0], np.searchsorted(members, hidden[1][rows >= 0])] = -np.inf
+        return rows[rows >= 0], np.searchsorted(self.blocks[block], hidden[1][rows >= 0])
+
+    def _scores(self, lifted: np.ndarray, asking: np.ndarray, block: int, gaps: Excluded) -> np.ndarray:
+        """Unclipped scores of the asking queries for one block, with minus infinity in the ``gaps``."""
+        scores = lifted[asking] @ self.lifted[self.blocks[block]].T
+        scores[gaps] = -np.inf
+        self.full_products += scores.size
         return scores
 
+    def _reaching(
+        self, queries: TurnedQueries, asking: np.ndarray, block: int, gaps: Excluded, needed: np.ndarray
+    ) -> Excluded | None:
+        """Row and column of the pairs that may reach what is needed, or ``None`` if their bounds rule out too few."""
+        members, mine, theirs = self.blocks[block], queries.halves, self._turned.halves
+        limits = queries.limits(asking, np.where(needed <= self.geometry.low, -np.inf, needed))
+        bounds = mine.lead[asking] @ theirs.lead[members].T
+        bounds[gaps] = -np.inf
+        passing = np.flatnonzero(bounds > limits[:, None])
+        if _SPARSE_ONE_IN * len(passing) > bounds.size:
+            return None
+        self.full_products += len(passing)
+        rows, columns = np.divmod(passing, len(members))
+        query, point = asking[rows], members[columns]
+        rest = np.einsum("ij,ij->i", mine.rest.take(query, axis=0), theirs.rest.take(point, axis=0))
+        reaches = bounds.take(passing) - mine.lead[query, -1] * theirs.lead[point, -1] + rest > limits[rows]
+        return rows[reaches], columns[reaches]
+
     def _contenders(self, scores: np.ndarray, needed: np.ndarray, noise: np.ndarray, k: int) -> Excluded:
         """Row and column of the scores that reach what is needed and may be among their row's ``k`` best."""
         low, high = self.geometry.low, self.geometry.high

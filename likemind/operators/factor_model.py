@@ -1,6 +1,8 @@
 """A latent factor model as two tables, and everything that can be served from it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,10 @@ from likemind.functions.geometry import DotProduct
 from likemind.functions.numeric import Scale, clip, round_score
 from likemind.functions.vectors import dot, norm
 from likemind.operators.ordering import top_per_group
-from likemind.operators.vector_search import count_ahead, nearest
+from likemind.operators.vector_index import SHARD_ROWS, IndexStore
+from likemind.operators.vector_search import count_ahead, nearest, nearest_in
 from likemind.sources.output import Output
-from likemind.storage import is_complete
+from likemind.storage import file_fingerprint, is_complete
 
 
 @dataclass(frozen=True)
@@ -22,18 +25,30 @@ class FactorModel:
         users: ``user``, ``factors`` and, in a biased model, ``bias``; all under raw ids.
         items: The same for ``item``.
         scale: The range to which predictions are clipped, if any.
+        indexes: Where searches keep the indexes of its vectors; without it, each search builds its own.
     """
 
     users: DataFrame
     items: DataFrame
     mean: float = 0.0
     scale: Scale | None = None
+    indexes: IndexStore | None = None
 
     @property
     def is_biased(self) -> bool:
         """Whether the tables carry biases."""
         return "bias" in self.users.columns
 
+    def indexed(self, folder: str | None, shard_rows: int = SHARD_ROWS) -> "FactorModel":
+        """The same model with its indexes in ``folder``, if one is given, which must serve no other model.
+
+        Each index is built by the first search that needs it, and again once the model's files have changed.
+        """
+        if folder is None:
+            return self
+        provenance = f"users {file_fingerprint(self.users)}, items {file_fingerprint(self.items)}"
+        return replace(self, indexes=IndexStore(folder, provenance, shard_rows))
+
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_known``, ``item_known``, ``raw_score`` and its clipped ``prediction``.
 
@@ -67,31 +82,27 @@ class FactorModel:
 
         The search is exact unless ``recall`` is below 1.
         """
-        targets = self.users if users is None else self.users.join(users, "user", "left_semi")
-        seen = seen if users is None else seen.join(users, "user", "left_semi")
-        user_vector = item_vector = F.col("factors").cast("array<double>")
-        if self.is_biased:
-            # Two more coordinates make the mean and both biases part of the dot product.
-            user_vector = F.concat(user_vector, F.array(F.lit(1.0), F.col("bias") + self.mean))
-            item_vector = F.concat(item_vector, F.array(F.col("bias"), F.lit(1.0)))
-        found = nearest(
-            targets.select("user", user_vector).toDF("query", "vector"),
-            self.items.select("item", item_vector).toDF("point", "vector"),
-            DotProduct(*(self.scale or ())),
-            n,
-            seen.select("user", "item").toDF("query", "point").distinct(),
-            recall=recall,
-        )
-        return found.withColumn("score", round_score(F.col("score"))).toDF("user", "rank", "item", "score")
+        return self._best("user", "item", seen, n, users, recall)
 
     def audiences(self, seen: DataFrame, n: int, items: DataFrame | None = None) -> DataFrame:
         """``(item, rank, user, score)``: for ``items`` (by default all), the ``n`` best users who have not seen it."""
-        mirrored = replace(
-            self, users=self.items.withColumnRenamed("item", "user"), items=self.users.withColumnRenamed("user", "item")
-        )
-        targets = None if items is None else items.selectExpr("item AS user")
-        found = mirrored.recommend(seen.select("item", "user").toDF("user", "item"), n, targets)
-        return found.toDF("item", "rank", "user", "score")
+        return self._best("item", "user", seen, n, items, 1.0)
+
+    def _best(
+        self, asking: str, offered: str, seen: DataFrame, n: int, targets: DataFrame | None, recall: float
+    ) -> DataFrame:
+        queries, points = (self.users, self.items) if asking == "user" else (self.items, self.users)
+        if targets is not None:
+            queries, seen = (table.join(targets, asking, "left_semi") for table in (queries, seen))
+        query = point = F.col("factors").cast("array<double>")
+        if self.is_biased:
+            # Two more coordinates make the mean and both biases part of the dot product.
+            query = F.concat(query, F.array(F.lit(1.0), F.col("bias") + self.mean))
+            point = F.concat(point, F.array(F.col("bias"), F.lit(1.0)))
+        search = _search_among(points.select(offered, point), DotProduct(*(self.scale or ())), self.indexes, offered)
+        excluded = seen.select(asking, offered).toDF("query", "point").distinct()
+        found = search(queries.select(asking, query).toDF("query", "vector"), k=n, excluded=excluded, recall=recall)
+        return found.withColumn("score", round_score(F.col("score"))).toDF(asking, "rank", offered, "score")
 
     def ranks(self, pairs: DataFrame, seen: DataFrame) -> DataFrame:
         """The ``rank`` of each known, unseen pair's item among its user's ``n_candidates`` unseen items."""
@@ -150,7 +161,13 @@ class FactorModel:
 
 
 def similar_items(
-    items: DataFrame, n: int, targets: DataFrame | None = None, *, itself_first: bool = False, recall: float = 1.0
+    items: DataFrame,
+    n: int,
+    targets: DataFrame | None = None,
+    *,
+    itself_first: bool = False,
+    recall: float = 1.0,
+    indexes: IndexStore | None = None,
 ) -> DataFrame:
     """``(item, rank, similar, similarity)``: each item's ``n`` nearest by cosine of ``factors``, itself included.
 
@@ -161,9 +178,16 @@ def similar_items(
     unit = F.transform("factors", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
     directions = items.withColumn("length", F.explode(F.array(norm("factors")))).select("item", unit)
     asking = directions if targets is None else directions.join(targets, "item", "left_semi")
-    queries, points = asking.toDF("query", "vector"), directions.toDF("point", "vector")
-    found = nearest(queries, points, DotProduct(-1, 1), n, recall=recall)
+    search = _search_among(directions, DotProduct(-1, 1), indexes, "direction")
+    found = search(asking.toDF("query", "vector"), k=n, recall=recall)
     if itself_first:
         own = asking.selectExpr("item AS query", "0 AS rank", "item AS point", "1D AS score")
         found = top_per_group(found.where("query != point").unionByName(own), ["query"], ["rank"], n)
     return found.withColumn("score", round_score(F.col("score"))).toDF("item", "rank", "similar", "similarity")
+
+
+def _search_among(vectors: DataFrame, geometry: DotProduct, indexes: IndexStore | None, name: str) -> Callable:
+    points = vectors.toDF("point", "vector")
+    if indexes is None:
+        return partial(nearest, points=points, geometry=geometry)
+    return partial(nearest_in, indexes.get(f"{name}s", points, geometry))

@@ -1,9 +1,9 @@
 """Top-k search between two tables of vectors, without a cross join.
 
-Points are clustered into regions, and a region is cut into shards that fit a task. A query first visits
-its most promising region. The k-th score found there is a floor, and the query then visits only the
-regions whose bound reaches that floor. Tasks score with matrix products and return at most ``k`` rows
-per query, so pairs of vectors never pass through Spark.
+Points are clustered into regions by :mod:`likemind.operators.vector_index`, and a region is cut into shards
+that fit a task. A query first visits its most promising region. The k-th score found there is a floor, and
+the query then visits only the regions whose bound reaches that floor. Tasks score with matrix products and
+return at most ``k`` rows per query, so pairs of vectors never pass through Spark.
 
 Queries are ``(query, vector)``, points ``(point, vector)`` and exclusions distinct ``(query, point)`` pairs.
 """
@@ -20,21 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from likemind.functions.geometry import Geometry, Partition, most_promising, places_by_promise, probes_needed
+from likemind.functions.geometry import Geometry, most_promising, places_by_promise, probes_needed
 from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.functions.numeric import SCORE_UNIT, round_score
 from likemind.functions.scan import NOTHING, Excluded, Shard
-from likemind.functions.vectors import from_matrix, to_matrix
+from likemind.functions.vectors import to_matrix
 from likemind.operators.ordering import top_per_group
 from likemind.operators.splits import small_sample
+from likemind.operators.vector_index import SHARD_ROWS, VectorIndex, by_region, store_vectors
 from likemind.session import concurrently, partitions_for
 from likemind.storage import materialize
 
-SHARD_ROWS = 131_072
-MAX_REGIONS = 4_096
-# Regions come out uneven, so the average one is kept well below a shard.
-_REGIONS_PER_SHARD = 4
-_SAMPLE_PER_REGION = 64
 _CALIBRATION_SAMPLE = 256
 _QUERIES_PER_TASK = 65_536
 _QUERIES_PER_SCAN = 8_192
@@ -64,12 +60,25 @@ def nearest(
     if n_points > shard_rows and excluded is None:
         # Of identical vectors only the k lowest ids can ever be returned.
         [(points, n_points)] = _stored(top_per_group(points, ["vector"], ["point"], k).drop("rank"))
-    index = _Index.build(points, n_points, geometry, shard_rows)
+    return _search(VectorIndex.build(points, n_points, geometry, shard_rows), queries, n_queries, k, excluded, recall)
+
+
+def nearest_in(
+    index: VectorIndex, queries: DataFrame, k: int, excluded: DataFrame | None = None, recall: float = 1.0
+) -> DataFrame:
+    """:func:`nearest` among points that are indexed already."""
+    return _search(index, *store_vectors(queries), k, excluded, recall)
+
+
+def _search(
+    built: VectorIndex, queries: DataFrame, n_queries: int, k: int, excluded: DataFrame | None, recall: float
+) -> DataFrame:
+    index, points = _Index(**vars(built)), built.points.drop("region", "block", "vector")
     schema = StructType([queries.schema["query"]]).add("rank", "integer").add(points.schema["point"])
-    schema = StructType([*schema.add("score", "double"), *points.drop("point", "vector").schema])
+    schema = StructType([*schema.add("score", "double"), *points.drop("point").schema])
     unbounded = queries.withColumn("floor", F.lit(-math.inf))
     regions = blocks = None
-    if recall < 1 and n_queries and n_points:
+    if recall < 1 and n_queries:
         sample = small_sample(unbounded, ["query"], _CALIBRATION_SAMPLE, n_queries)
         regions, blocks = index.probes_for(sample, k, schema, excluded, recall)
     search = partial(index.visit, answer=partial(_top, k=k, probes=blocks), schema=schema, excluded=excluded)
@@ -116,41 +125,8 @@ class _Visits:
         return cls(queries.withColumn("region", F.lit(0)), {0: n_queries})
 
 
-@dataclass(frozen=True)
-class _Index:
-    """Points with their ``region``, and for each of at most ``MAX_REGIONS`` regions its shard count and shape."""
-
-    points: DataFrame
-    geometry: Geometry
-    shards: dict[int, int]
-    centres: np.ndarray | None = None
-    extents: np.ndarray | None = None
-
-    @property
-    def is_single_shard(self) -> bool:
-        return self.centres is None
-
-    @classmethod
-    def build(cls, points: DataFrame, n_points: int, geometry: Geometry, shard_rows: int) -> "_Index":
-        if n_points <= shard_rows:
-            return cls(points.withColumn("region", F.lit(0)), geometry, {0: 1})
-        n_regions = min(MAX_REGIONS, math.ceil(_REGIONS_PER_SHARD * n_points / shard_rows))
-        sample = small_sample(points, ["point"], _SAMPLE_PER_REGION * n_regions, n_points)
-        partition = Partition.fit(geometry, to_matrix(sample.toArrow()["vector"]), n_regions)
-
-        @F.arrow_udf("region int, extent array<double>")
-        def place(vectors: pa.Array) -> pa.Array:
-            matrix = to_matrix(vectors)
-            regions = partition.locate(matrix)
-            extents = from_matrix(geometry.extents(matrix, partition.centres[regions]))
-            return pa.StructArray.from_arrays([pa.array(regions), extents], ["region", "extent"])
-
-        placed = materialize(points.withColumn("place", place("vector")).select(*points.columns, "place.*"))
-        width = geometry.extents(partition.centres, partition.centres).shape[1]
-        widest = F.array(*(F.max(F.col("extent")[i]) for i in range(width)))
-        regions, sizes, extents = zip(*sorted(placed.groupBy("region").agg(F.count("*"), widest).collect()))
-        shards = {region: math.ceil(size / shard_rows) for region, size in zip(regions, sizes)}
-        return cls(placed.drop("extent"), geometry, shards, partition.centres[list(regions)], np.array(extents))
+class _Index(VectorIndex):
+    """An index with the steps of a search."""
 
     def route(self, queries: DataFrame, home: bool = True, away: bool = True, probes: int | None = None) -> _Visits:
         """Send queries to their most promising region, to the others that can reach their ``floor``, or to both."""
@@ -197,6 +173,7 @@ class _Index:
     def visit(self, visits: _Visits, answer: Answer, schema: StructType, excluded: DataFrame | None) -> DataFrame:
         """Run ``answer`` on every pairing of a shard with a part of the queries that visit its region."""
         shards, parts, first_task, n_tasks = self._layout(visits.demand)
+        visited = self.points.where(F.col("region").isin(list(visits.demand)))
 
         def in_tasks(rows: DataFrame, shard: Column, part: Column) -> DataFrame:
             task = (first_task + F.col("shard") * parts + F.col("part")).alias("task")
@@ -204,9 +181,9 @@ class _Index:
 
         own_shard, own_part = hash_bucket(shards, "point"), hash_bucket(parts, "query")
         asking = in_tasks(visits.rows, each_bucket(shards), own_part)
-        offered = in_tasks(self.points, own_shard, each_bucket(parts))
+        offered = in_tasks(visited, own_shard, each_bucket(parts))
         if excluded is not None:
-            pairs = in_tasks(excluded.join(self.points.select("point", "region"), "point"), own_shard, own_part)
+            pairs = in_tasks(excluded.join(visited.select("point", "region"), "point"), own_shard, own_part)
             hidden = pairs.groupBy("task", "query").agg(F.collect_list("point").alias("hidden"))
             asking = asking.join(hidden, ["task", "query"], "left")
         geometry, columns = self.geometry, schema.names
@@ -215,7 +192,9 @@ class _Index:
             if not len(queries) or not len(points):
                 return pa.table({})
             points = points.sort_by("point")
-            batches = answer(Shard(geometry, to_matrix(points["vector"])), points.drop(["task", "vector"]), queries)
+            labels = points["block"].to_numpy() if "block" in points.column_names else None
+            carried = points.select([name for name in points.column_names if name not in ("task", "vector", "block")])
+            batches = answer(Shard(geometry, to_matrix(points["vector"]), labels=labels), carried, queries)
             return pa.concat_tables(pa.table(batch, columns) for batch in batches)
 
         asking, offered = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (asking, offered))
@@ -228,12 +207,9 @@ class _Index:
         work = max(1, int(visits @ shards))
         per_task = math.ceil(work / partitions_for(self.points.sparkSession, work, 1, _QUERIES_PER_TASK))
         parts = np.maximum(1, np.ceil(visits / per_task)).astype(int)
-        tasks = shards * parts
-
-        def by_region(values: np.ndarray) -> Column:
-            return F.expr(f"array({', '.join(map(str, values))})[region]")
-
-        return by_region(shards), by_region(parts), by_region(tasks.cumsum() - tasks), int(tasks.sum())
+        tasks = shards * parts * (visits > 0)
+        columns = (by_region(dict(enumerate(values))) for values in (shards, parts, tasks.cumsum() - tasks))
+        return *columns, max(1, int(tasks.sum()))
 
 
 def _top(
@@ -266,11 +242,7 @@ def _excluded(queries: pa.Table, points: pa.Table) -> Excluded:
 
 
 def _stored(*tables: DataFrame) -> list[tuple[DataFrame, int]]:
-    def store(table: DataFrame) -> tuple[DataFrame, int]:
-        stored = materialize(table.withColumn("vector", F.col("vector").cast("array<double>")))
-        return stored, stored.count()
-
-    return concurrently(tables[0].sparkSession, store, tables)
+    return concurrently(tables[0].sparkSession, store_vectors, tables)
 
 
 def _batches(rows: int, size: int) -> Iterator[slice]:

@@ -1,4 +1,8 @@
-"""Serving and judging factor models that were fitted elsewhere and arrive as the table ``saved_factors``."""
+"""Serving and judging factor models that were fitted elsewhere and arrive as the table ``saved_factors``.
+
+A job that is given an ``index_dir`` keeps its index of the vectors there, and later runs search that index for as
+long as the table's files stay the same.
+"""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -25,22 +29,24 @@ MOVIE_FACTORS = 50
 ARTICLE_FACTORS = 20
 
 
-def read_movie_model(spark: SparkSession, data_dir: str) -> FactorModel:
+def read_movie_model(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> FactorModel:
     """The biased model of users and movies. Rows with a broken bias or vector count as absent."""
 
     def side(kind: str, axis: str) -> DataFrame:
         return _read_vectors(spark, data_dir, kind, axis, MOVIE_FACTORS).where(is_finite(F.col("bias")))
 
-    return FactorModel(side("user", "user"), side("movie", "item"), MOVIE_MEAN, MOVIE_SCALE)
+    model = FactorModel(side("user", "user"), side("movie", "item"), MOVIE_MEAN, MOVIE_SCALE)
+    return model.indexed(index_dir and f"{index_dir}/movie_model")
 
 
-def read_article_model(spark: SparkSession, data_dir: str) -> FactorModel:
+def read_article_model(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> FactorModel:
     """The implicit model of persons and articles. Rows with a broken vector count as absent."""
 
     def side(kind: str, axis: str) -> DataFrame:
         return _read_vectors(spark, data_dir, kind, axis, ARTICLE_FACTORS).drop("bias")
 
-    return FactorModel(side("person", "user"), side("article", "item"))
+    model = FactorModel(side("person", "user"), side("article", "item"))
+    return model.indexed(index_dir and f"{index_dir}/article_model")
 
 
 def request_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +54,11 @@ def request_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_movies(read_movie_model(spark, data_dir).score(read_requests(spark, data_dir)))
 
 
-def saved_movie_top_lists(spark: SparkSession, data_dir: str, *, n: int = 10, users: Targets = None) -> DataFrame:
+def saved_movie_top_lists(
+    spark: SparkSession, data_dir: str, *, n: int = 10, users: Targets = None, index_dir: str | None = None
+) -> DataFrame:
     """Give each user one row with their best unrated movies and the scores, as a serving store wants it."""
-    model, targets = read_movie_model(spark, data_dir), target_ids(spark, users)
+    model, targets = read_movie_model(spark, data_dir, index_dir), target_ids(spark, users)
     served = model.users if targets is None else model.users.join(targets, "user", "left_semi")
     lists = (
         model.recommend(read_ratings(spark, data_dir), n, targets)
@@ -73,15 +81,27 @@ def movie_precision_recall_at_k(
     return per_user
 
 
-def request_movie_lookups(spark: SparkSession, data_dir: str, *, n: int = 10, movies: Targets = None) -> DataFrame:
-    """Look up the most similar movies and the best new viewers of ``movies``, by default those of the requests."""
+def request_movie_lookups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = 10, movies: Targets = None
+) -> DataFrame:
+    """Look up the most similar movies and the best new viewers of ``movies``, by default those of the requests.
+
+    The first run writes an ``index``, which later runs into the same output only read.
+    """
     targets = read_requests(spark, data_dir).select("item") if movies is None else target_ids(spark, movies, "item")
-    return as_movies(look_up_items(read_movie_model(spark, data_dir), read_ratings(spark, data_dir), targets, n))
+    model = read_movie_model(spark, data_dir, Output(spark, output_dir).path("index"))
+    return as_movies(look_up_items(model, read_ratings(spark, data_dir), targets, n))
 
 
-def model_item_lookups(spark: SparkSession, model_dir: str, *, seen_dir: str, items: Targets, n: int = 10) -> DataFrame:
-    """Look up similar items and new users for ``items`` in any saved ``model``, given a table of seen user, item."""
-    model, seen = FactorModel.load(spark, model_dir), spark.read.parquet(seen_dir)
+def model_item_lookups(
+    spark: SparkSession, model_dir: str, *, seen_dir: str, items: Targets, n: int = 10, index_dir: str | None = None
+) -> DataFrame:
+    """Look up similar items and new users for ``items`` in any saved ``model``, given a table of seen user, item.
+
+    The first run saves an ``index`` with the model, or in ``index_dir``.
+    """
+    model = FactorModel.load(spark, model_dir).indexed(index_dir or f"{model_dir}/index")
+    seen = spark.read.parquet(seen_dir)
     targets = target_ids(spark, items, "item", dict(model.items.dtypes)["item"])
     return look_up_items(model, seen.select(seen[0], seen[1]).toDF(*CELL), targets, n)
 
@@ -92,7 +112,6 @@ def look_up_items(model: FactorModel, seen: DataFrame, targets: DataFrame, n: in
     Zero vectors neither get nor enter a list of similar items. If user and item ids differ in type, ``other_id``
     is text.
     """
-    directed = model.items.where(F.exists("factors", lambda value: value != 0))
     is_same_type = model.users.schema["user"].dataType == model.items.schema["item"].dataType
 
     def listed(found: DataFrame) -> DataFrame:
@@ -100,45 +119,62 @@ def look_up_items(model: FactorModel, seen: DataFrame, targets: DataFrame, n: in
         return found.select("item", "rank", other.alias("other_id"), found[3].alias("score"))
 
     lists = {
-        "similar": lambda: listed(similar_items(directed, n, targets)),
+        "similar": lambda: listed(similar_items(_directed(model), n, targets, indexes=model.indexes)),
         "audience": lambda: listed(replace(model, scale=None).audiences(seen, n, targets)),
     }
     return side_by_side(seen.sparkSession, "list_name", lists).select("item", "list_name", "rank", "other_id", "score")
 
 
-def saved_similar_articles(spark: SparkSession, data_dir: str, *, n: int = 10, articles: Targets = None) -> DataFrame:
+def saved_similar_articles(
+    spark: SparkSession, data_dir: str, *, n: int = 10, articles: Targets = None, index_dir: str | None = None
+) -> DataFrame:
     """Find exactly the nearest articles of every article by cosine, the article itself among them."""
-    return as_articles(similar_items(_directed_articles(spark, data_dir), n, target_ids(spark, articles, "item")))
+    return approx_similar_articles(spark, data_dir, n=n, recall=1.0, articles=articles, index_dir=index_dir)
 
 
 def approx_similar_articles(
-    spark: SparkSession, data_dir: str, *, n: int = 10, recall: float = 0.99, articles: Targets = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 10,
+    recall: float = 0.99,
+    articles: Targets = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Find about the share ``recall`` of the truly nearest articles, while looking at a small part of all."""
-    targets = target_ids(spark, articles, "item")
-    return as_articles(similar_items(_directed_articles(spark, data_dir), n, targets, recall=recall))
+    model, targets = read_article_model(spark, data_dir, index_dir), target_ids(spark, articles, "item")
+    return as_articles(similar_items(_directed(model), n, targets, recall=recall, indexes=model.indexes))
 
 
 def saved_article_recommendations(
-    spark: SparkSession, data_dir: str, *, n: int = 10, persons: Targets = None
+    spark: SparkSession, data_dir: str, *, n: int = 10, persons: Targets = None, index_dir: str | None = None
 ) -> DataFrame:
     """Serve each person the best articles they have had no event with, under their titles."""
-    best = read_article_model(spark, data_dir).recommend(read_events(spark, data_dir), n, target_ids(spark, persons))
+    model = read_article_model(spark, data_dir, index_dir)
+    best = model.recommend(read_events(spark, data_dir), n, target_ids(spark, persons))
     titled = best.join(read_titles(spark, data_dir), "item", "left")
     return as_articles(titled.select("user", "rank", "item", "title", "score"))
 
 
 def approx_article_recommendations(
-    spark: SparkSession, data_dir: str, *, n: int = 10, recall: float = 0.97, persons: Targets = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n: int = 10,
+    recall: float = 0.97,
+    persons: Targets = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Serve unseen articles of which about the share ``recall`` are truly best, without scoring most pairs."""
-    model = read_article_model(spark, data_dir)
+    model = read_article_model(spark, data_dir, index_dir)
     return as_articles(model.recommend(read_events(spark, data_dir), n, target_ids(spark, persons), recall))
 
 
-def saved_article_audiences(spark: SparkSession, data_dir: str, *, n: int = 10, articles: Targets = None) -> DataFrame:
+def saved_article_audiences(
+    spark: SparkSession, data_dir: str, *, n: int = 10, articles: Targets = None, index_dir: str | None = None
+) -> DataFrame:
     """Find for each article the best persons who have had no event with it."""
-    model = read_article_model(spark, data_dir)
+    model = read_article_model(spark, data_dir, index_dir)
     return as_articles(model.audiences(read_events(spark, data_dir), n, target_ids(spark, articles, "item")))
 
 
@@ -190,5 +226,5 @@ def _read_vectors(spark: SparkSession, data_dir: str, kind: str, axis: str, size
     return saved.where(is_finite_vector("factors", size)).select(F.col("entity_id").alias(axis), "bias", "factors")
 
 
-def _directed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_article_model(spark, data_dir).items.where(F.exists("factors", lambda value: value != 0))
+def _directed(model: FactorModel) -> DataFrame:
+    return model.items.where(F.exists("factors", lambda value: value != 0))

@@ -1,5 +1,8 @@
 """Vector search against scoring every pair."""
 
+from functools import partial
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,16 +11,19 @@ from hypothesis.extra.numpy import arrays
 
 from likemind.functions.geometry import Distance, DotProduct
 from likemind.functions.scan import Shard, rounded
-from likemind.operators.vector_search import SHARD_ROWS, count_ahead, nearest
+from likemind.operators import vector_index
+from likemind.operators.vector_index import SHARD_ROWS, IndexStore, VectorIndex, k_means
+from likemind.operators.vector_search import count_ahead, nearest, nearest_in
 from likemind.plans.saved_models import (
     approx_article_recommendations,
     approx_similar_articles,
+    request_movie_lookups,
     saved_article_recommendations,
     saved_similar_articles,
 )
 from likemind.plans.screening_neighbours import approx_screening_neighbours
 from likemind.plans.screenings import screening_standard_scaling
-from tests.support import frame, rows
+from tests.support import frame, rows, stages_of, write_table
 
 GEOMETRIES = [Distance(), DotProduct(), DotProduct(-1.0, 1.5)]
 
@@ -140,3 +146,64 @@ def test_approximate_recommendations_are_nearly_all_true_ones_at_any_parallelism
     assert 0.93 < np.mean([score >= tenth[person] - 1e-6 for person, _, _, score in found]) < 1
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 7)
     assert rows(approx_article_recommendations(spark, medium_dir)) == found
+
+
+@settings(max_examples=150, deadline=None, derandomize=True)
+@given(st.integers(0, 10**6), st.sampled_from(GEOMETRIES), st.sampled_from([1e-5, 0.2, 1, 1e4]), st.integers(1, 16))
+def test_partial_products_rule_out_no_best_point_at_any_scale_or_rank(seed, geometry, size, rank):
+    rng = np.random.default_rng(seed)
+    points = size * rng.integers(-2, 3, (400, rank)) @ rng.integers(-1, 2, (rank, 16)).astype(float)
+    queries = np.vstack([points[:4], np.zeros(16), rng.normal(size=(4, 16))])
+    excluded = set(map(tuple, rng.integers(0, (9, 400), (300, 2)).tolist()))
+    found = Shard(geometry, points, 32).top(queries, 3, np.full(9, -np.inf), np.array(sorted(excluded)).T)
+    assert found.tolist() == best_of(all_scores(geometry, queries, points), 3, excluded)
+
+
+def test_few_products_are_finished_among_clustered_points():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 50)) * np.geomspace(1, 0.1, 50)
+    queries, points = np.split(centres[rng.integers(40, size=10_100)] + rng.normal(0, 0.3, (10_100, 50)), [100])
+    shard = Shard(DotProduct(), points)
+    found = shard.top(queries, 10, np.full(100, -np.inf))
+    assert found.tolist() == best_of(all_scores(DotProduct(), queries, points), 10, set())
+    assert shard.full_products < 0.1 * len(queries) * len(points)
+
+
+def test_k_means_does_not_depend_on_the_layout_and_gives_the_means_of_its_regions(spark):
+    points = np.repeat(np.eye(3) * 100, 200, axis=0) + np.random.default_rng(4).normal(size=(600, 3))
+    table = frame(spark, "point long, vector array<double>", enumerate(points))
+    one, other = (k_means(table.repartition(n), 600, Distance(), 12) for n in (1, 5))
+    np.testing.assert_allclose(one.centres, other.centres)
+    assert np.linalg.norm(points - one.centres[one.locate(points)], axis=1).mean() < 1.4
+
+
+def test_a_lookup_in_a_saved_index_reads_few_regions_and_clusters_nothing(spark, output_dir, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(30, 4))[rng.integers(30, size=3_000)] + rng.normal(0, 0.05, (3_000, 4))
+    table, store = frame(spark, "point long, vector array<double>", enumerate(points)), IndexStore(output_dir, "", 400)
+    store.get("mine", table, Distance())
+    monkeypatch.delattr(VectorIndex, "build")
+    monkeypatch.setattr(vector_index, "k_means", None)
+    index, found = store.get("mine", table, Distance()), []
+    query = frame(spark, "query long, vector array<double>", [(0, points[7])])
+    stages = stages_of(spark, lambda: found.extend(rows(nearest_in(index, query, 5))))
+    assert [row[2] for row in found] == best_of(all_scores(Distance(), points[7:8], points), 5, set())[0]
+    assert "block" in index.points.columns
+    assert sum(stage.inputRecords() for stage in stages) < len(points) / 4
+
+
+def test_a_second_lookup_leaves_the_index_alone_until_the_model_changes(spark, data_dir, output_dir):
+    def save_model(n_movies):
+        rng, ids = np.random.default_rng(6), [(1, "user"), *((movie, "movie") for movie in range(n_movies))]
+        write_table(data_dir, "saved_factors", [(*entity, 0.5, rng.normal(size=50)) for entity in ids])
+
+    def index_files():
+        return {path: path.stat().st_mtime_ns for path in Path(output_dir).rglob("*.parquet")}
+
+    write_table(data_dir, "movie_ratings", [])
+    save_model(3)
+    look_up = partial(request_movie_lookups, spark, data_dir, output_dir, movies=[0])
+    first, written = rows(look_up()), index_files()
+    assert (rows(look_up()), index_files()) == (first, written)
+    save_model(4)
+    assert (len(first), len(rows(look_up()))) == (4, 5)
