@@ -13,17 +13,20 @@ from likemind.plans import (
     books,
     images,
     jokes,
+    labelled_tables,
     movie_evaluation,
     movie_factors,
     movie_neighbours,
     movie_ratings,
     movie_requests,
+    neighbour_serving,
     profiles,
     rating_files,
     saved_models,
     scores,
     screening_models,
     screening_neighbours,
+    screening_tuning,
     screenings,
 )
 from likemind.session import build_session
@@ -33,6 +36,7 @@ _MODULES = (
     movie_ratings,
     movie_neighbours,
     movie_requests,
+    neighbour_serving,
     movie_evaluation,
     movie_factors,
     jokes,
@@ -44,6 +48,8 @@ _MODULES = (
     screenings,
     screening_neighbours,
     screening_models,
+    screening_tuning,
+    labelled_tables,
     scores,
     images,
     streams,

@@ -12,7 +12,6 @@ from likemind.operators.classifiers import (
     fit_kernel_machines,
     fit_logistic,
     fit_network,
-    loss_curve,
     naive_bayes,
     network_weights,
     with_decision,
@@ -144,8 +143,8 @@ def screening_neural_network(
     output = Output(spark, output_dir)
     rows, _ = read_scaled(spark, data_dir, test_size, seed)
     network = fit_network(rows.where(IS_TRAIN), training, seed)
-    predictions = _store_predictions(with_probability(network, rows), output)
-    output.tables(loss_curve=loss_curve(spark, network), weights=network_weights(spark, network))
+    predictions = _store_predictions(with_probability(network.model, rows), output)
+    output.tables(loss_curve=network.loss_curve(spark), weights=network_weights(spark, network.model))
     report_quality(predictions, output)
     return as_screenings(predictions)
 
@@ -200,7 +199,7 @@ def screening_model_comparison(
         "knn": lambda: vote(train, test, NEIGHBOURS),
         "naive_bayes": lambda: naive_bayes(train, test, len(MEASUREMENTS)),
         "tree": lambda: fit_tree(train, PRUNED_DEPTH).score(test).drop("leaf"),
-        "network": lambda: with_probability(fit_network(train, training, seed), test),
+        "network": lambda: with_probability(fit_network(train, training, seed).model, test),
     }
     predictions = _store_predictions(side_by_side(spark, "model_name", models), output)
     _, areas = output.tables(**roc_reports(predictions, ["model_name"]))
@@ -235,7 +234,7 @@ def screening_model_deployment(
     split = read_split(spark, data_dir, test_size, seed)
     scaler = Scaler.fit(split.where(IS_TRAIN), MEASUREMENTS)
     train = split.where(IS_TRAIN).withColumn("features", scaler.features())
-    network = fit_network(train, training, seed)
+    network = fit_network(train, training, seed).model
     output.table("model/scaling", scaler.to_table(spark))
     network.write().overwrite().save(output.path("model/network"))
 

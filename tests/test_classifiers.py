@@ -180,10 +180,26 @@ def test_training_a_network_beyond_convergence_does_not_help_on_held_out_rows(sp
     table = frame(spark, LABELLED, zip(range(4_000), points, (points[:, 0] > rng.normal(size=4_000)).astype(int)))
 
     def held_out_loss(training):
-        scored = with_probability(fit_network(table.where("id < 800"), training), table.where("id >= 800"))
+        scored = with_probability(fit_network(table.where("id < 800"), training).model, table.where("id >= 800"))
         return scored.selectExpr("avg(-ln(if(label = 1, probability, 1 - probability)))").first()[0]
 
-    assert held_out_loss(NetworkTraining([2])) < 1.005 * held_out_loss(NetworkTraining([2], 120, 1e-12))
+    assert held_out_loss(NetworkTraining([2])) < 1.005 * held_out_loss(NetworkTraining([2], 120, round_iterations=120))
+
+
+def test_a_network_is_the_same_on_any_number_of_cores_and_keeps_its_best_round(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    points = rng.normal(size=(9_000, 4))
+    labels = (points[:, 0] + points[:, 1] * points[:, 2] > rng.normal(size=9_000)).astype(int)
+    table, results = frame(spark, LABELLED, zip(range(9_000), points, labels)), []
+    for cores in (1, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        network = fit_network(table.repartition(cores), NetworkTraining([6], 80))
+        results.append([row[-1] for row in rows(with_probability(network.model, table))])
+    np.testing.assert_allclose(*results, atol=1e-6)
+    set_aside = with_probability(network.model, table.where("pmod(xxhash64(42, id), 8) = 0"))
+    [loss] = set_aside.selectExpr("avg(-ln(if(label = 1, probability, 1 - probability)))").first()
+    assert loss == pytest.approx(network.loss_curve(spark).where("is_kept").first().validation_loss)
+    assert loss == pytest.approx(min(network.validation_losses.values()))
 
 
 def test_the_full_tree_overfits_and_the_shallow_one_does_not(spark, medium_dir):
