@@ -3,8 +3,11 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from likemind.sources.records import read_records
+
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -30,9 +33,15 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files whose columns match ``schema`` by position. A value of the wrong type becomes NULL.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    ``multi_line`` allows line breaks inside quotes. Spark would then read each file in one task, so the records
+    are found by :func:`likemind.sources.records.read_records`, at the price of storing and shuffling the text once.
     """
     # Spark reads any field equal to nullValue as NULL, quoted or not. A value that no file holds
     # leaves only the unquoted empty field with that meaning.
-    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex, multiLine=multi_line)
-    return reader.options(**options).csv(path)
+    dialect = _DIALECT | {"nullValue": uuid.uuid4().hex} | options
+    if not multi_line:
+        return spark.read.schema(schema).options(**dialect).csv(path)
+    records = read_records(spark, path, dialect.get("sep", ","), str(dialect.pop("header")).lower() == "true")
+    text = F.decode("record", dialect["encoding"]) if "encoding" in dialect else F.col("record").cast("string")
+    fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return records.select(F.from_csv(text, fields, dialect).alias("row")).select("row.*")

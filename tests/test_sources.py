@@ -1,7 +1,11 @@
 """Files in, files out: CSV, dirty lines, job outputs and the upsert table."""
 
+import csv
+import io
 import os
+import random
 from datetime import datetime
+from functools import partial
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,8 +18,8 @@ from likemind.sources.lines import read_lines
 from likemind.sources.output import Output
 from likemind.sources.tables import read_table
 from likemind.sources.upserts import UpsertTable
-from likemind.storage import fingerprint, materialize, release, scratch_scope, shared_folder
-from tests.support import frame, rows, write_table
+from likemind.storage import exists, fingerprint, materialize, materialize_alone, release, scratch_scope, shared_folder
+from tests.support import frame, rows, stages_of, write_table
 
 
 def test_any_text_survives_a_trip_through_csv(spark, output_dir):
@@ -146,3 +150,27 @@ def test_a_value_that_cannot_be_parsed_is_quarantined_with_its_text(spark, data_
     Path(data_dir, "ratings.csv").write_text("user,movie,stars\n1,2,four\n")
     movie_ratings.load_rating_files(spark, data_dir, output_dir)
     assert rows(spark.read.parquet(f"{output_dir}/quarantine")) == [(1, 2, None, "missing_rating", ["1", "2", "four"])]
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [(700, 10_000), (5_000, 3)])
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, data_dir, configure, split_bytes, batch_lines):
+    rng, pieces = random.Random(split_bytes), ["a", "é", ",", '"', "\n", "\r\n", "\r", '",\n"', "\n\n", " "]
+    values = [(n, *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in "ab")) for n in range(600)]
+    values += [(600, "a line\n" * 1_500, 'a 5" disk'), (601, "no end", "of line")]
+    csv.writer(text := io.StringIO()).writerows([("n", "two\nlines", "b"), *values[:300], [], *values[300:]])
+    Path(data_dir, "a.csv").write_bytes(text.getvalue().replace('"a 5"" disk"', 'a 5" disk').rstrip().encode())
+    Path(data_dir, "b.csv").write_bytes(b'n,a,b\r700,"old\rends",\r')
+    configure(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    )
+    found, read = [], partial(read_csv, spark, data_dir, "n int, a string, b string", multi_line=True)
+    stages = stages_of(spark, lambda: found.extend(rows(read())))
+    assert found == [*values, (700, "old\rends", None)]
+    assert min(stages, key=lambda stage: stage.stageId()).numTasks() >= 20_000 / split_bytes
+
+
+def test_a_result_can_be_stored_without_the_tables_made_on_the_way(spark):
+    made = []
+    result = materialize_alone(lambda: made.append(materialize(spark.range(3))) or made[0].where("id > 0"))
+    assert rows(result) == [(1,), (2,)]
+    assert not any(exists(spark, file) for file in made[0].inputFiles())
