@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns they were given, whatever their names. NULL texts count as empty, NULL ids and sources are
-values like any other, and an empty table stays empty.
+values like any other, and an empty table stays empty. Of rows that agree in id and text, the dedup stages keep
+the one whose other columns come first as JSON text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from likemind.llm.documents import read_documents
@@ -14,7 +17,7 @@ from likemind.llm.mixing import mix_sources
 from likemind.llm.packing import pack_documents
 from likemind.llm.quality import drop_low_quality, fit_quality
 from likemind.llm.simhash import drop_near_copies
-from likemind.storage import materialize, release
+from likemind.storage import materialize_alone, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read by the next."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        consumed, docs = docs, materialize(stage(spark, docs, sf_dir))
+        consumed, docs = docs, materialize_alone(partial(stage, spark, docs, sf_dir))
         release(consumed)
     return docs
