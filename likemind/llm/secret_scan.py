@@ -3,12 +3,15 @@
 A name such as ``refreshTokenProvider`` is made of pieces that occur in the code around it or in any list
 of identifiers, so a compressor primed with both stores it in a few bytes. A real key gains nothing from
 the priming. Strings that stand in a sensitive context and stay incompressible are reported as ``novel``.
-Those that could be ordinary wording must also resist a compressor primed with common words.
+Those that could be ordinary wording must also resist compressors primed with the words of code and of prose.
+Those are primed once, so they are asked first.
 """
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from likemind.llm.common_words import COMMON_WORDS
 from likemind.llm.documents import doc_id, whole_text
+from likemind.llm.tokenization import vocabulary_file
 
 # Kinds that are always reported: a pattern whose last group is the secret, and the secret's least length.
 PATTERNS = {
@@ -56,6 +60,8 @@ _CUE = re.compile(rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_CUE_WORDS}s?(?![a-z]
 _PASSPHRASE = re.compile("(?=.{16}).*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z])")
 # Wording is measured in stretches of this length, so that a word before a key cannot excuse the key.
 _STRETCH = 12
+# The shortest matches that count. Shorter ones occur in keys by chance, the more so the larger the vocabulary.
+_WORD_MATCH, _PROSE_MATCH = 5, 7
 # Zstandard stores a few bytes as they are, whatever it could match. Padding makes it compress them.
 _PADDING = bytes(32)
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
@@ -68,6 +74,7 @@ class Novelty:
     It has ``min_length`` characters or more and a cue within ``cue_distance`` characters before it. Primed
     with the ``identifiers`` and ``surroundings`` characters from either side, the compressor still needs
     ``min_bytes_per_char`` for it, which rules out filler, and ``min_unexplained`` of what it needs unprimed.
+    The whole words in the ``tokenizers`` file ``words_file``, if one is named, stand for general prose.
     """
 
     min_length: int = 8
@@ -76,6 +83,14 @@ class Novelty:
     min_bytes_per_char: float = 0.48
     min_unexplained: float = 0.88
     identifiers: tuple[str, ...] = tuple(IDENTIFIERS)
+    words_file: str | None = "word_bpe_49k.json"
+
+    def read_words(self) -> str:
+        """The longer words of ``words_file``. They travel to the tasks, so executors need no copy."""
+        if self.words_file is None:
+            return ""
+        tokens = json.loads(vocabulary_file(self.words_file).read_text(encoding="utf-8"))["model"]["vocab"]
+        return " ".join(sorted(re.findall(rf"\b([a-z]{{{_PROSE_MATCH},}})</w>", " ".join(tokens))))
 
 
 def scan_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
@@ -83,11 +98,12 @@ def scan_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
 
     A span covers the secret itself, not the name it is assigned to, in code points from 0 with ``end``
     exclusive. Spans are ordered by start, then as in :data:`KINDS`, and those of different kinds may
-    overlap. ``novelty`` is the span's marginal compressed bytes per character. An empty text has no spans.
+    overlap. ``novelty`` is a novel span's marginal compressed bytes per character. An empty text has no spans.
     """
+    prose_words = novelty.read_words()
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = _Scanner(novelty)
+        scanner = _Scanner(novelty, prose_words)
         for batch in batches:
             is_suspect = pc.match_substring_regex(batch["text"], _WORTH_A_LOOK).to_pylist()
             spans = [scanner.spans(text.as_py()) if look else [] for text, look in zip(batch["text"], is_suspect)]
@@ -98,22 +114,26 @@ def scan_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
 
 
 class _Scanner:
-    def __init__(self, novelty: Novelty):
+    def __init__(self, novelty: Novelty, prose_words: str):
         self.novelty = novelty
         self.candidates = re.compile(rf"[\w+/][\w+/.~!#$%^&*-]{{{novelty.min_length - 2},}}[\w+/-]=*", re.ASCII)
         spellings = (f"{word.title()}_{word}_{word.upper()}_-{word}-" for word in novelty.identifiers)
         self.identifiers = "".join(spellings).encode()
-        words = " ".join(COMMON_WORDS)
-        self.unprimed = _word_compressor(b"")
-        self.word_primed = _word_compressor((words.upper() + words.title() + words).encode() + self.identifiers)
-
-    def spans(self, text: str) -> list[tuple[str, int, int, float]]:
+        self.unprimed, self.unprimed_thorough = _word_compressor(b""), _thorough_compressor(b"")
+        self.empty_frame = len(self.unprimed_thorough.compress(b""))
+        word_primed = (
+            _word_compressor(_in_all_cases(" ".join(COMMON_WORDS)) + self.identifiers),
+            _word_compressor(_in_all_cases(prose_words), _PROSE_MATCH),
+        )
+        self.is_common = lru_cache(1 << 16)(lambda stretch: any(self.explains(each, stretch) for each in word_primed))
+
+    def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
         found = []
         is_reported = np.zeros(len(text), bool)
         for kind, (pattern, min_length) in PATTERNS.items():
             for start, end in (match.span(1) for match in re.finditer(pattern, text, re.ASCII)):
                 if end - start >= min_length:
-                    found.append((kind, start, end, self.marginal_bytes(text, start, end) / (end - start)))
+                    found.append((kind, start, end, None))
                     is_reported[start:end] = True
         found += [span for span in self.novel_spans(text) if not is_reported[span[1] : span[2]].all()]
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
@@ -124,10 +144,11 @@ class _Scanner:
             (start, end), candidate = match.span(), match[0]
             if not (start == next_line or self.is_announced(text, match)):
                 continue
-            marginal = self.marginal_bytes(text, start, end)
-            is_dense = marginal >= self.novelty.min_bytes_per_char * len(candidate)
-            is_novel = is_dense and marginal >= self.novelty.min_unexplained * _compressed_bytes(candidate, b"")
-            if is_novel and (_PASSPHRASE.match(candidate) or not self.is_wording(text, start, end)):
+            if not _PASSPHRASE.match(candidate) and self.is_wording(text, start, end):
+                continue
+            compressors = _thorough_compressor(self.primer(text, start, end)), self.unprimed_thorough
+            marginal, alone = (len(each.compress(candidate.encode())) - self.empty_frame for each in compressors)
+            if marginal >= max(self.novelty.min_bytes_per_char * len(candidate), self.novelty.min_unexplained * alone):
                 yield NOVEL, start, end, marginal / len(candidate)
                 # A key may go on over many lines, which have no cue of their own.
                 next_line = end + 2 if text.startswith("\r\n", end) else end + text.startswith("\n", end)
@@ -139,17 +160,17 @@ class _Scanner:
 
     def is_wording(self, text: str, start: int, end: int) -> bool:
         """Whether common words or the surroundings explain every stretch of the candidate."""
-        primed = self.word_primed, _word_compressor(self.primer(text, start, end))
         length = min(_STRETCH, end - start)
-        for at in range(start, end - length + 1):
-            padded = _PADDING + text[at : at + length].encode() + _PADDING
-            saved = len(self.unprimed.compress(padded)) - min(len(each.compress(padded)) for each in primed)
-            if length - saved >= self.novelty.min_unexplained * length:
-                return False
-        return True
+        stretches = (text[at : at + length] for at in range(start, end - length + 1))
+        if not (uncommon := [stretch for stretch in stretches if not self.is_common(stretch)]):
+            return True
+        surroundings = _word_compressor(self.primer(text, start, end))
+        return all(self.explains(surroundings, stretch) for stretch in uncommon)
 
-    def marginal_bytes(self, text: str, start: int, end: int) -> int:
-        return _compressed_bytes(text[start:end], self.primer(text, start, end))
+    def explains(self, primed: zstandard.ZstdCompressor, stretch: str) -> bool:
+        padded = _PADDING + stretch.encode() + _PADDING
+        saved = len(self.unprimed.compress(padded)) - len(primed.compress(padded))
+        return len(stretch) - saved < self.novelty.min_unexplained * len(stretch)
 
     def primer(self, text: str, start: int, end: int) -> bytes:
         """Other copies of the candidate are taken out of its surroundings, or they would explain it."""
@@ -159,16 +180,18 @@ class _Scanner:
         return self.identifiers + (after + before).encode()
 
 
-def _compressed_bytes(candidate: str, primer: bytes) -> int:
-    """The size of the candidate's frame beyond that of an empty one."""
-    compressor = zstandard.ZstdCompressor(level=16, dict_data=_dictionary(primer), write_content_size=False)
-    return len(compressor.compress(candidate.encode())) - len(compressor.compress(b""))
+def _in_all_cases(words: str) -> bytes:
+    return (words.upper() + words.title() + words).encode()
+
+
+def _thorough_compressor(primer: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=16, dict_data=_dictionary(primer), write_content_size=False)
 
 
-def _word_compressor(primer: bytes) -> zstandard.ZstdCompressor:
-    """Takes matches as short as a word, which high levels pass over. Shorter ones occur in keys by chance."""
+def _word_compressor(primer: bytes, min_match: int = _WORD_MATCH) -> zstandard.ZstdCompressor:
+    """Takes matches as short as a word, which high levels pass over."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=5, search_log=6, window_log=18, hash_log=17, chain_log=17
+        strategy=zstandard.STRATEGY_LAZY2, min_match=min_match, search_log=6, window_log=20, hash_log=20, chain_log=20
     )
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=_dictionary(primer))
 
