@@ -56,14 +56,15 @@ def row_key() -> Column:
 def keep_rows(docs: DataFrame, verdicts: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The rows of ``docs`` that are ``kept``, with all their columns; repeated rows once.
 
+    Of rows that agree in id and text, the one whose other columns come first as JSON text stays.
     ``verdicts`` has a :func:`row_key` and ``kept`` for every row. Texts are shuffled at most once, and not at all
     if no row is repeated and the keys of the rows that go are few enough to broadcast.
     """
     exceptions = materialize(verdicts.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
     n_dropped, n_repeated = exceptions.selectExpr("count_if(NOT kept)", "count_if(count > 1)").first()
     dropped = exceptions.where("NOT kept").select("row_key")
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    once = keyed.dropDuplicates(["row_key"]) if n_repeated else keyed
+    keyed, others = docs.select(row_key(), F.struct("*").alias("row")), F.to_json(F.col("row").dropFields("text"))
+    once = keyed.groupBy("row_key").agg(F.min_by("row", others).alias("row")) if n_repeated else keyed
     lookup = F.broadcast(dropped) if n_dropped <= broadcast_keys else dropped
     return once.join(lookup, "row_key", "left_anti").select("row.*")
 

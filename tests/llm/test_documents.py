@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from likemind.llm.documents import BROADCAST_KEYS, keep_rows, row_key
-from tests.support import rows, shuffled_rows
+from tests.support import frame, rows, shuffled_rows
 
 IS_KEPT = "coalesce(length(text), 0) % 2 = 0 OR doc_id <=> 20"
 
@@ -25,3 +25,9 @@ def test_texts_are_not_shuffled_when_no_row_is_repeated(spark):
     kept = keep_rows(docs, verdicts_of(docs))
     assert shuffled_rows(spark, kept.collect) == 0
     assert rows(kept) == [(number, str(number)) for number in range(10, 100)]
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_of_rows_that_differ_only_in_other_columns_the_same_one_stays_in_any_order(spark, sources):
+    docs = frame(spark, "doc_id long, text string, source string", [(1, "same", source) for source in sources])
+    assert rows(keep_rows(docs, verdicts_of(docs))) == [(1, "same", "a")]
