@@ -24,15 +24,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likemind.functions.hashing import hash_bucket
+from likemind.functions.hashing import each_bucket, hash_bucket
 from likemind.llm.arrays import binary_array, bounds_of, changes, flat_bytes, list_array, ranges
-from likemind.llm.documents import doc_id, whole_text
+from likemind.llm.documents import doc_id, row_key, whole_text
 from likemind.llm.tokenization import Encoder, Encoding
-from likemind.storage import qualified
+from likemind.session import spread
+from likemind.storage import materialize, qualified
 
 SHARD_BYTES = 32 << 20
 _SEGMENTS = "doc_id bigint, piece int, start bigint, length bigint, shard int, row int, offset int"
 _ROWS_PER_BATCH = 1024
+_TURNS_PER_SHARD = 8
 
 
 class CapacityTree:
@@ -90,20 +92,19 @@ def write_token_files(
     That has ``(doc_id, piece, start, length, shard, row, offset)`` for every piece, cut as by
     :func:`~likemind.llm.tokenization.token_pieces`, so no id is lost. The files depend only on the rows, not
     on their order, so a retried task writes the same bytes again. ``folder`` must be on a file system that
-    PyArrow reaches from the executors. An empty table gives no shard.
+    PyArrow reaches from the executors. An empty table gives no shard. A rerun replaces the table and the files of
+    its shards. Files of higher shards from a larger run are left, so go by the shards that ``segments`` lists.
     """
     spark = docs.sparkSession
     location = _arrow_uri(spark, folder)
     vocabulary = spark.sparkContext.broadcast(encoding.read_vocabulary())
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 1
-    n_shards = math.ceil(total / shard_bytes)
+    dealt, n_shards = _deal(docs.select(doc_id(), whole_text(), row_key()), shard_bytes)
 
     def write_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _write_shard(location, key[0].as_py(), Encoder(vocabulary.value, encoding), batches).to_batches()
 
-    dealt = docs.select(doc_id(), whole_text()).withColumn("shard", hash_bucket(n_shards, "doc_id", "text"))
     segments = dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(write_shard, _SEGMENTS)
-    segments.write.parquet(f"{folder}/segments")
+    segments.write.parquet(f"{folder}/segments", "overwrite")
     return read_segments(spark, folder)
 
 
@@ -150,6 +151,24 @@ def load_shard(folder: str, shard: int) -> dict[str, np.ndarray]:
     return arrays
 
 
+def _deal(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``(doc_id, text, shard)`` by a hash, and the number of shards. A much-repeated row is dealt out in turns."""
+    size = F.octet_length("text") + 64
+    sizes = materialize(rows.groupBy("row_key").agg(F.count("*").alias("copies"), F.sum(size).alias("bytes")))
+    is_heavy = (F.col("copies") > 1) & (F.col("bytes") > shard_bytes / _TURNS_PER_SHARD)
+    total, n_heavy = sizes.agg(F.sum("bytes"), F.count_if(is_heavy)).first()
+    n_shards = math.ceil((total or 1) / shard_bytes)
+    dealt = rows.withColumn("shard", hash_bucket(n_shards, "row_key"))
+    if not n_heavy:
+        return dealt.drop("row_key"), n_shards
+    turns = F.least("copies", F.ceil(F.col("bytes") * _TURNS_PER_SHARD / shard_bytes)).alias("turns")
+    heavy = sizes.where(is_heavy).select("row_key", "copies", turns)
+    in_turns = dealt.join(heavy, "row_key").dropDuplicates(["row_key"]).withColumn("turn", each_bucket(F.col("turns")))
+    repeated = spread(in_turns, "row_key", "turn").selectExpr("*", "explode(sequence(turn + 1, copies, turns))")
+    rotated = repeated.withColumn("shard", (F.col("shard") + F.col("turn")) % n_shards).select(*dealt.columns)
+    return dealt.join(heavy, "row_key", "left_anti").unionByName(rotated).drop("row_key"), n_shards
+
+
 def _write_shard(folder: str, shard: int, encoder: Encoder, batches: Iterable[pa.RecordBatch]) -> pa.Table:
     width, end_id = encoder.encoding.sequence_length, encoder.encoding.end_id
     id_type = "<u2" if max(len(encoder.token_bytes) - 1, end_id) < 1 << 16 else "<u4"

@@ -158,6 +158,15 @@ def test_token_files_give_back_every_id_whatever_the_input_layout(spark, odd_doc
         assert file.read_bytes() == (tmp_path / "again" / file.name).read_bytes()
 
 
+def test_a_much_repeated_row_fills_all_shards_evenly_and_a_rerun_replaces_them(spark, output_dir):
+    docs = frame(spark, "doc_id long, text string", [(7, "the same row again")] * 1_000)
+    per_shard = Counter(row.shard for row in write_token_files(docs, output_dir, SHORT, shard_bytes=21_000).collect())
+    assert (sum(per_shard.values()), len(per_shard)) == (1_000, 4)
+    assert max(per_shard.values()) < 300
+    write_token_files(docs.limit(1), output_dir, SHORT)
+    assert [row.doc_ids for row in read_sequences(spark, output_dir).collect()] == [[7]]
+
+
 def test_the_job_returns_sequences_that_decode_to_the_texts(spark, tiny_dir, tokenizer):
     pieces = defaultdict(dict)
     for row in packed_token_matrices(spark, tiny_dir).collect():
