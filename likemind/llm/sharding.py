@@ -3,7 +3,9 @@
 A group of rows is a vector of its shares of all bytes, tokens and rows. Largest first, each group goes to
 the shard whose residual capacity has the highest dot product with it. That rule is serial, so only the
 largest groups are placed on one machine. The others are dealt into lanes of bounded size, and each lane
-fills its own part of the capacity that is left, in a task of its own.
+fills its own part of the capacity that is left, in a task of its own. Up to ``lane_groups`` groups make one lane.
+
+Where the measures pull against each other, the first has priority: it is given more weight until it is balanced.
 """
 
 import math
@@ -25,15 +27,18 @@ LARGEST_GROUPS = 10_000
 ROW_OVERHEAD = 16
 # How much an uneven share of each measure counts.
 IMPORTANCE = {"size": 32.0, "n_tokens": 1.0, "n_rows": 1.0}
+TOLERANCE = 0.01
+_EXTRA_WEIGHTS = (1, 2**5, 2**10, 2**20)
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int, tokens: Column | None = None, carry: Sequence[str | Column] = ()
+    docs: DataFrame, n_shards: int, tokens: Column | None = None, carry: Sequence[str | Column] = (), **options
 ) -> DataFrame:
     """``(doc_id, size, n_tokens, ...carry, shard, slot)`` for every row; equal texts share a shard.
 
     ``size`` is the text's UTF-8 bytes plus :data:`ROW_OVERHEAD`. Tokens are words unless ``tokens`` counts them
-    otherwise. Carry ``text`` to write the result as the shards themselves. Slots follow ``doc_id``.
+    otherwise. Carry ``text`` to write the result as the shards themselves. A carried column gives way to a result
+    column of its name. Slots follow ``doc_id``, and ``options`` are those of :func:`assign_shards`.
     """
     measured = docs.select(
         doc_id(),
@@ -41,9 +46,12 @@ def shard_documents(
         (word_count() if tokens is None else tokens).alias("n_tokens"),
         F.lit(1).alias("n_rows"),
         F.unhex(F.sha2(whole_text(), 256)).alias("text_digest"),
-        *carry,
+        F.struct(*(carry or ["doc_id"])).alias("carried"),
     )
-    return assign_shards(measured, n_shards, "text_digest", IMPORTANCE, "doc_id").drop("n_rows", "text_digest")
+    before, after = ["doc_id", "size", "n_tokens"], ["shard", "slot"]
+    carried = (name for name in measured.schema["carried"].dataType.names if name.lower() not in before + after)
+    placed = assign_shards(measured, n_shards, "text_digest", IMPORTANCE, "doc_id", **options)
+    return placed.select(*before, *(F.col("carried").getField(name).alias(name) for name in carried), *after)
 
 
 def assign_shards(
@@ -54,12 +62,16 @@ def assign_shards(
     order: str,
     lane_groups: int = LANE_GROUPS,
     largest_groups: int = LARGEST_GROUPS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add or replace ``shard`` and ``slot``, which is gapless from 0 within a shard and follows ``order``.
 
     ``importance`` names the columns to balance; NULL counts as 0 in them. Rows with the same ``group`` stay
     together, even if they alone overfill a shard; the other shards are then balanced among themselves. Ties
     go to the lower group and the lower shard, so the result does not depend on the layout of the input.
+
+    In the first measure, shards of several groups end at most the share ``tolerance`` above the emptiest shard,
+    unless the groups are too coarse for that even when that measure all but decides alone.
     """
     amounts = [f"amount_{number}" for number in range(len(importance))]
     rows = materialize(
@@ -72,8 +84,13 @@ def assign_shards(
     )
     totals = (F.sum(amount).alias(amount) for amount in amounts)
     groups = materialize(rows.groupBy("group").agg(F.count("*").alias("members"), *totals))
-    homes = materialize(_place_groups(groups, n_shards, list(importance.values()), lane_groups, largest_groups))
-    placed = salted_lookup(rows, homes, "group", "members", "number").select("row", "number", "shard")
+    first, *others = importance.values()
+    for extra in _EXTRA_WEIGHTS:
+        homes = materialize(_place_groups(groups, n_shards, [first * extra, *others], lane_groups, largest_groups))
+        loads = homes.groupBy("shard").agg(F.sum("load").alias("load"), F.count("*").alias("n_groups"))
+        if not loads.selectExpr(f"max(if(n_groups > 1, load, 0)) > {1 + tolerance} * min(load)").first()[0]:
+            break
+    placed = salted_lookup(rows, homes.drop("load"), "group", "members", "number").select("row", "number", "shard")
     numbered = with_position(placed, [F.col("row").getField(order), "number"], by=["shard"])
     return unwrap(numbered, {"shard": F.col("shard"), "slot": F.col("position")})
 
@@ -99,7 +116,7 @@ def _place_groups(
 
     def homes_of(table: pa.Table, residual: np.ndarray) -> pa.Table:
         shards = place(vectors_of(table), residual)
-        return pa.table({"group": table["group"], "members": table["members"], "shard": shards})
+        return pa.table({"group": table["group"], "members": table["members"], "load": table[2], "shard": shards})
 
     # At most largest_groups groups can hold more than that part of a measure, which bounds what is collected.
     is_large = F.greatest(F.lit(0), *(F.col(name) / total for name, total in zip(amounts, totals))) > 1 / largest_groups
@@ -114,7 +131,7 @@ def _place_groups(
 
     n_lanes = max(1, math.ceil(n_groups / lane_groups))
     lanes = groups.where(~is_large).withColumn("lane", hash_bucket(n_lanes, "group")).repartitionById(n_lanes, "lane")
-    small_homes = lanes.groupBy("lane").applyInArrow(fill_lane, "group bigint, members bigint, shard int")
+    small_homes = lanes.groupBy("lane").applyInArrow(fill_lane, "group bigint, members bigint, load bigint, shard int")
     return small_homes.unionByName(groups.sparkSession.createDataFrame(large_homes))
 
 

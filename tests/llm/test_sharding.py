@@ -9,7 +9,7 @@ from likemind.llm.documents import read_documents
 from likemind.llm.jobs import balanced_shards
 from likemind.llm.sharding import assign_shards, place, shard_documents
 from tests.llm.corpus import ODD_ROWS, words_of
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def assert_gapless(placed):
@@ -58,3 +58,31 @@ def test_the_job_balances_bytes_words_and_rows(spark, medium_dir):
     assert list(loads.index) == list(range(40))
     assert (loads.max() / loads.min()).max() < 1.02
     assert_gapless(placed)
+
+
+def test_one_lane_equals_the_serial_rule_and_several_lose_little_balance(spark):
+    vectors = np.random.default_rng(0).integers(1, 10**6, (4_000, 2))
+    shares, residual, expected = vectors / vectors.sum(axis=0), np.full((5, 2), 1 / 5), {}
+    for number in sorted(range(4_000), key=lambda number: -shares[number] @ shares[number]):
+        expected[number] = max(range(5), key=lambda shard: residual[shard] @ shares[number])
+        residual[expected[number]] -= shares[number]
+    table = frame(spark, "id long, a long, b long", [(number, *vector) for number, vector in enumerate(vectors)])
+    one, four = (
+        assign_shards(table, 5, "id", {"a": 1, "b": 1}, "id", lane_groups, largest_groups=1).toPandas()
+        for lane_groups in (4_000, 1_000)
+    )
+    assert dict(zip(one.id, one.shard)) == expected
+    loads = four.groupby("shard")[["a", "b"]].sum()
+    assert (loads.max() / loads.min()).max() < 1.005
+
+
+def test_bytes_are_weighed_more_until_they_lie_within_a_hundredth(spark, small_dir):
+    sizes = balanced_shards(spark, small_dir).toPandas().groupby("shard")["size"].sum()
+    assert sizes.max() <= 1.01 * sizes.min()
+
+
+def test_carried_columns_may_have_any_name(odd_docs):
+    docs = odd_docs.withColumn("n_rows", odd_docs["row"])
+    result = shard_documents(docs, 1, carry=["size", "n_rows", "slot", "group"])
+    assert result.columns == ["doc_id", "size", "n_tokens", "n_rows", "group", "shard", "slot"]
+    assert rows(result.where("doc_id = 3").drop("slot")) == [(3, 19, 1, "mine", "mine", 0)]
