@@ -7,15 +7,17 @@ lengths are then the eigenvalues and their directions the components. Small eige
 divides, keep their relative accuracy that way.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from likemind.functions.numeric import is_finite
 from likemind.functions.vectors import from_matrix
 from likemind.llm.arrays import flat_lists
 
@@ -26,7 +28,10 @@ _EPSILON = np.finfo(float).eps
 
 def is_usable(vector: str | Column) -> Column:
     """Whether a vector is there and all its entries are there and finite."""
-    return F.coalesce(F.forall(vector, is_finite), F.lit(False))
+    # Looking for an absent value gives NULL rather than false exactly when the array holds a NULL.
+    entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
+    found = (F.array_contains(entries, F.lit(value)) for value in (math.nan, math.inf, -math.inf))
+    return F.coalesce(~reduce(or_, found), F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -84,6 +89,21 @@ class Whitening:
         return float(np.abs(scatter / max(n, 1) - np.eye(len(scatter))).max(initial=0))
 
 
+def scaled_deviation(point: str, n: int, totals: Sequence[int]) -> Column:
+    """The exact ``sum((n * point - totals) ** 2)`` of an integer vector; NULL where that exceeds 64 bits."""
+
+    @F.arrow_udf("long")
+    def deviation(points: pa.Array) -> pa.Array:
+        entries = flat_lists(points)[0].reshape(len(points), len(totals))
+        largest_gap = n * np.abs(entries.astype(float)).max(initial=0) + max(map(abs, totals), default=0)
+        kind = np.int64 if len(totals) * largest_gap**2 < 2.0**62 else object
+        sums = np.square(n * entries.astype(kind) - np.array(totals, kind)).sum(axis=1)
+        is_too_large = sums > np.iinfo(np.int64).max
+        return pa.array(np.where(is_too_large, 0, sums).astype(np.int64), mask=is_too_large)
+
+    return deviation(point)
+
+
 def centred_scatter(vectors: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """The number and mean of a table's only column of finite vectors, and the sum of ``(v - mean)(v - mean)'``."""
     vectors = vectors.toDF("vector").select(F.col("vector").cast("array<double>"))
