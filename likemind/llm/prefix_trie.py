@@ -7,7 +7,8 @@ another, so all go into one table and are halved again together, until every seg
 Equal segments are merged at every step, first within tasks, so a beginning that most conversations share is no hot
 key. Afterwards the totals of the lower forests are grafted onto the tries above them.
 
-A depth of d takes about 2 log d shuffles, in which a turn is 40 bytes. Texts are read once and never shuffled.
+A depth of d takes about 2 log d shuffles, in which a turn is 40 bytes. Texts are never shuffled. A conversation
+too long for one row is cut into pages, and its first cuts are made in the far shorter sequence of their digests.
 """
 
 import hashlib
@@ -22,9 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from likemind.llm.lookups import salted_lookup
+from likemind.operators.ordering import with_position
 from likemind.storage import materialize, release
 
 ROOT = bytes(32)
+# A page holds 2 ** PAGE_LEVEL turns.
+PAGE_LEVEL = 16
 
 _DIGEST_BYTES = 32
 _TURN_BYTES = _DIGEST_BYTES + 8
@@ -49,21 +53,35 @@ class PrefixTrie:
     ends: DataFrame
 
     @classmethod
-    def build(cls, turns: DataFrame, conv_ids: DataFrame | None = None, tokens: Column | None = None) -> "PrefixTrie":
+    def build(
+        cls,
+        turns: DataFrame,
+        conv_ids: DataFrame | None = None,
+        tokens: Column | None = None,
+        page_level: int = PAGE_LEVEL,
+    ) -> "PrefixTrie":
         """Build the trie of ``(conv_id, turn, role, text)`` rows; other columns are ignored.
 
         Turns are equal if role and text are, where NULL counts as empty. They are ordered by ``turn``, NULL first,
         then by role and a digest of the text; a repeated row is a further turn. A NULL ``conv_id`` is one
         conversation, and the smallest member only where it is alone. ``conv_ids`` may list conversations without
         turns, which end at the root. Without any conversation there is no root either. ``tokens`` gives a turn's
-        size from its role and text, by default the text's UTF-8 bytes. One conversation's turns, without their
-        texts, are held in one row.
+        size from its role and text, by default the text's UTF-8 bytes. ``page_level`` changes only the names.
         """
-        sequences = materialize(_sequences(turns, conv_ids, F.octet_length("text") if tokens is None else tokens))
-        levels = sorted(level for [level] in sequences.select(_bit_length("n_turns")).distinct().collect())
-        n_levels = max([1, *levels])
-        nodes = materialize(_with_lower_forests(_root(sequences).unionByName(_halve(sequences, levels, n_levels))))
-        return cls(_graft(nodes, n_levels), sequences.select("conv_id", _last_node(n_levels).alias("node")))
+        rows = _coded(turns, conv_ids, F.octet_length("text") if tokens is None else tokens)
+        lengths = turns.groupBy(F.col("conv_id").cast("long").alias("long_id")).count()
+        long_ids = materialize(lengths.where(F.col("count") >= 1 << page_level))
+        is_long, has_long = F.col("conv_id").eqNullSafe(F.col("long_id")), not long_ids.isEmpty()
+        sequences, levels = _sequences(rows.join(long_ids, is_long, "left_anti") if has_long else rows)
+        level = n_levels = max(levels, default=1)
+        forest, ends = None, sequences.select("conv_id", _last_node(F.lit(ROOT), level).alias("node"))
+        if has_long:
+            forest, long_ends, n_levels = _cut_to_pages(rows.join(long_ids, is_long, "left_semi"), page_level)
+            level, ends = page_level, ends.union(long_ends)
+        edges = _halve(sequences, levels, level, forest)
+        size = F.conv(F.hex(F.substring("turns", _DIGEST_BYTES + 1, 8)), 16, -10).cast("long").alias("tokens")
+        nodes = edges.select("node", "cuts", (F.col("depth") + 1).alias("depth"), size, *_MEMBERS)
+        return cls(_graft(materialize(_with_lower_forests(_root(ends).unionByName(nodes))), n_levels), ends)
 
     def with_parents(self) -> DataFrame:
         """The nodes with ``parent_conv_id``: the parent's smallest member, NULL for the root."""
@@ -85,17 +103,50 @@ class PrefixTrie:
         return streams.select("node", "ids").mapInArrow(_hash_ids, "node binary, ends_sha256 string")
 
 
-def _sequences(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> DataFrame:
-    """``(conv_id, n_turns, turns)``, where each turn is its digest followed by its tokens."""
+def _coded(turns: DataFrame, conv_ids: DataFrame | None, tokens: Column) -> DataFrame:
+    """``(conv_id, turn)``, a struct that sorts in order and whose ``code`` is the digest followed by the tokens."""
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
     code = F.concat(digest, F.lpad(F.hex(F.zeroifnull(tokens).cast("long")), 16, "0"))
     rows = turns.select(conv_id, F.struct("turn", role.alias("role"), code.alias("code")).alias("turn"))
-    if conv_ids is not None:
-        rows = rows.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    listed = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("list"))
-    return listed.selectExpr("conv_id", "size(list) AS n_turns", "unhex(array_join(list.code, '')) AS turns")
+    return rows if conv_ids is None else rows.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
+
+
+def _joined(rows: DataFrame, *keys: str) -> DataFrame:
+    listed = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("list"))
+    return listed.selectExpr(*keys, "size(list) AS n_turns", "unhex(array_join(list.code, '')) AS turns")
+
+
+def _sequences(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    """``(conv_id, n_turns, turns)``, and the numbers of binary digits that occur in ``n_turns``."""
+    sequences = materialize(_joined(rows, "conv_id"))
+    return sequences, [level for [level] in sequences.select(F.length(F.bin("n_turns"))).distinct().collect()]
+
+
+def _cut_to_pages(rows: DataFrame, page_level: int) -> tuple[DataFrame, DataFrame, int]:
+    """Long conversations as a forest that is one page high, where each of them ends, and the levels of their trie."""
+    numbered = with_position(materialize(rows.dropna(subset="turn")), ["turn"], ["conv_id"])
+    paged = _joined(numbered.withColumn("page", F.shiftright("position", page_level)), "conv_id", "page")
+    pages = materialize(paged.withColumn("code", F.rpad(F.sha2("turns", 256), 2 * _TURN_BYTES, "0")))
+    outlines, levels = _sequences(pages.select("conv_id", F.struct("page", "code").alias("turn")))
+    is_full = F.col("n_turns") == 1 << page_level
+    forest = (
+        _halve(outlines, levels, max(levels))
+        .withColumnRenamed("turns", "code")
+        .join(pages.select(F.unhex("code").alias("code"), "n_turns", "turns").dropDuplicates(["code"]), "code")
+        .withColumns({"depth": F.shiftleft("depth", page_level), "node": F.when(is_full, F.col("node"))})
+        .select(*_SEGMENT, *_MEMBERS)
+    )
+    rests = pages.where(~is_full).selectExpr("conv_id AS rest_id", "n_turns AS n_rest", "turns AS rest")
+    ends = (
+        outlines.join(rests, F.col("conv_id").eqNullSafe(F.col("rest_id")), "left")
+        .withColumn("n_turns", F.expr("n_turns - nvl2(rest, 1, 0)"))
+        .select("conv_id", _last_node(F.lit(ROOT), max(levels)), F.zeroifnull("n_rest"), "rest")
+        .toDF("conv_id", "top", "n_turns", "turns")
+        .select("conv_id", _last_node(F.col("top"), page_level))
+    )
+    return forest, materialize(ends.toDF("conv_id", "node")), page_level + max(levels)
 
 
 def _halve(sequences: DataFrame, levels: list[int], level: int, forest: DataFrame | None = None) -> DataFrame:
@@ -106,10 +157,9 @@ def _halve(sequences: DataFrame, levels: list[int], level: int, forest: DataFram
     its own level, the first that cuts it, so that a few long conversations do not move all the short ones.
     """
     if level == 0:
-        tokens = F.conv(F.hex(F.substring("turns", _DIGEST_BYTES + 1, 8)), 16, -10).cast("long").alias("tokens")
-        return forest.select("node", "cuts", (F.col("depth") + 1).alias("depth"), tokens, *_MEMBERS)
+        return forest
     if forest is None or level in levels:
-        whole = F.array(F.lit(ROOT)), F.lit(0), "turns", F.lit(None).cast("binary"), "conv_id", F.lit(1), F.lit(1)
+        whole = F.array(F.lit(ROOT)), *map(F.expr, ["0L", "turns", "binary(NULL)", "conv_id", "1L", "1L"])
         joining = sequences.where(F.col("n_turns").between(1 << level - 1, (1 << level) - 1))
         joining = joining.select(*whole).toDF(*_SEGMENT, *_MEMBERS)
         forest = joining if forest is None else forest.unionByName(joining)
@@ -138,9 +188,9 @@ def _halve(sequences: DataFrame, levels: list[int], level: int, forest: DataFram
     return _halve(sequences, levels, level - 1, merged.toDF(*_SEGMENT, *_MEMBERS))
 
 
-def _root(sequences: DataFrame) -> DataFrame:
+def _root(ends: DataFrame) -> DataFrame:
     place = F.lit(ROOT), F.array().cast("array<binary>"), F.lit(0).cast("long"), F.lit(0).cast("long")
-    members = sequences.agg(F.min("conv_id"), F.count("*"), F.count_if(F.col("n_turns") == 0)).toDF(*_MEMBERS)
+    members = ends.agg(F.min("conv_id"), F.count("*"), F.count_if(F.col("node") == ROOT)).toDF(*_MEMBERS)
     return members.where("n_convs > 0").select(*place, *_MEMBERS).toDF("node", "cuts", "depth", "tokens", *_MEMBERS)
 
 
@@ -190,14 +240,14 @@ def _graft(nodes: DataFrame, n_levels: int) -> DataFrame:
     )
 
 
-def _last_node(n_levels: int) -> Column:
+def _last_node(start: Column, n_levels: int) -> Column:
     """The name that the cuts give to the end of a whole sequence: one cut for each binary digit 1 of its length."""
 
     def descend(top: Column, half: Column) -> Column:
         remaining = F.col("n_turns") % (2 * half)
         return F.when(remaining >= half, _name(top, _turns_from(F.col("n_turns") - remaining, half))).otherwise(top)
 
-    return F.aggregate(F.lit([1 << level for level in reversed(range(n_levels))]), F.lit(ROOT), descend)
+    return F.aggregate(F.lit([1 << level for level in reversed(range(n_levels))]), start, descend)
 
 
 def _name(top: Column, turns: Column) -> Column:
@@ -208,10 +258,6 @@ def _turns_from(first: int | Column, n: int | Column) -> Column:
     return F.substring("turns", first * _TURN_BYTES + 1, n * _TURN_BYTES)
 
 
-def _bit_length(column: str) -> Column:
-    return F.length(F.bin(column))
-
-
 def _by_node(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, Iterator]]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     return ((node, map(itemgetter(1), group)) for node, group in groupby(rows, itemgetter(0)))

@@ -32,7 +32,7 @@ def by_counting(docs, length):
 
 
 def assert_like_counting(result, docs, length):
-    found = Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect())
+    found = Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), row.kept) for row in result.collect())
     assert found == Counter(by_counting(docs, length))
 
 
