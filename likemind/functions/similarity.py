@@ -58,6 +58,21 @@ class RankMeasure:
         return replace(self, of_ranks=self.of_ranks.rounded())
 
 
+@dataclass(frozen=True)
+class NamedAggregate:
+    """An :data:`AggregateMeasure` that can be reported and rounded like the others."""
+
+    name: str
+    aggregate: AggregateMeasure
+
+    def __call__(self, x: Column, y: Column) -> Column:
+        return self.aggregate(x, y)
+
+    def rounded(self) -> "NamedAggregate":
+        """The same measure at nine decimals."""
+        return replace(self, aggregate=lambda x, y: round_score(self.aggregate(x, y)))
+
+
 AnyMeasure = Measure | RankMeasure | AggregateMeasure
 
 _PRODUCTS = {"sum_xx": "x * x", "sum_yy": "y * y", "sum_xy": "x * y"}
@@ -91,9 +106,11 @@ MEASURES = {
 
 
 def get_measure(measure: str | AnyMeasure) -> AnyMeasure:
-    """Look up a built-in measure by name; a measure of your own is passed through."""
-    if not isinstance(measure, str):
+    """Look up a built-in measure by name. One of your own is passed through; a function goes by its own name."""
+    if isinstance(measure, Measure | RankMeasure | NamedAggregate):
         return measure
+    if callable(measure):
+        return NamedAggregate(getattr(measure, "__name__", "custom"), measure)
     if measure not in MEASURES:
         raise ValueError(f"unknown similarity measure {measure!r}; choose from {', '.join(MEASURES)}")
     return MEASURES[measure]
@@ -109,7 +126,7 @@ def mean_absolute_closeness(x: Column, y: Column) -> Column:
     return 1 / (1 + F.avg(F.abs(x - y)))
 
 
-def of_lists(function: Callable[[np.ndarray, np.ndarray], float | None]) -> AggregateMeasure:
+def of_lists(function: Callable[[np.ndarray, np.ndarray], float | None]) -> NamedAggregate:
     """Make a measure of any Python function of two aligned arrays of ratings; None or NaN means no similarity.
 
     It is called once per pair and holds that pair's whole overlap, so prefer sums or ranks where they will do.
@@ -123,4 +140,4 @@ def of_lists(function: Callable[[np.ndarray, np.ndarray], float | None]) -> Aggr
         overlap = F.sort_array(F.collect_list(F.struct(x.alias("x"), y.alias("y"))))
         return of_each_pair(overlap.x, overlap.y)
 
-    return aggregate
+    return NamedAggregate(getattr(function, "__name__", "custom"), aggregate)

@@ -6,12 +6,13 @@ A pair's own cell counts in the similarities but is never averaged.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.numeric import Scale, clip, weighted_mean
-from likemind.functions.similarity import AnyMeasure, Measure
+from likemind.functions.similarity import AnyMeasure, Measure, get_measure
 from likemind.operators import dense_neighbours
 from likemind.operators.neighbourhoods import PAIR, Neighbourhoods
 from likemind.operators.ordering import top_per_group
@@ -28,10 +29,11 @@ def predict_grid(
     cells: DataFrame,
     pairs: DataFrame,
     by: str,
-    measures: Sequence[Measure],
+    measures: Sequence[AnyMeasure],
     ks: Sequence[int] | None = None,
     *,
     positive_only: bool = True,
+    above: float = 0.0,
     value: str = "rating",
     hot_degree: int = HOT_DEGREE,
     dense: bool = False,
@@ -40,18 +42,25 @@ def predict_grid(
 
     Adds ``measure``, ``k``, ``prediction`` and ``n_neighbours``. Without ``ks`` all neighbours count
     and ``k`` is 0; otherwise the ``k`` most similar do, ties going to the lower id. The prediction is
-    NULL where there is no neighbour or where signed weights cancel out. ``dense`` says that most profiles
-    overlap; the same neighbours are then found by matrix products where the settings allow it.
+    NULL where there is no neighbour or where signed weights cancel out. With ``positive_only``, a similarity
+    must lie ``above`` a limit. ``dense`` says that most profiles overlap; the same neighbours are then found by
+    matrix products where the settings allow it.
     """
+    measures = list(map(get_measure, measures))
     asked = materialize(pairs.select(by, opposite(by)).toDF(*PAIR).dropna().distinct())
     profiles = cells.select(by, opposite(by), "rating", value).toDF(*PAIR, "rating", "value")
-    if dense and ks and positive_only and dense_neighbours.suits(profiles, measures):
+    if above or not all(isinstance(measure, Measure) for measure in measures):
+        listed = _listed_neighbours(Profiles.of(cells, by, value, hot_degree), asked, measures)
+        weighted = listed.where(F.col("weight") > above) if positive_only else listed
+        if ks:
+            weighted = top_per_group(weighted, [*PAIR, "slot"], [F.desc("weight"), "other"], max(ks))
+    elif dense and ks and positive_only and dense_neighbours.suits(profiles, measures):
         weighted = dense_neighbours.nearest(profiles, asked, measures, max(ks))
     else:
         found = Neighbourhoods(Profiles.of(cells, by, value, hot_degree, MAX_ANCHORS), asked, measures, positive_only)
         weighted = found.nearest(max(ks)) if ks else found.everybody().withColumn("rank", F.lit(0))
     each_k = F.explode(F.lit(list(ks or [0])))
-    signed = F.lit([measure.is_signed and not positive_only for measure in measures])[F.col("slot")]
+    signed = F.lit([getattr(each, "is_signed", True) and not positive_only for each in measures])[F.col("slot")]
     mean = F.when(F.sum("n") > 0, weighted_mean(F.col("value"), F.col("weight"), signed))
     means = (
         weighted.withColumn("k", each_k)
@@ -69,33 +78,12 @@ def predict_grid(
 
 
 def predict(
-    cells: DataFrame, pairs: DataFrame, by: str, measure: Measure, k: int | None = None, **options
+    cells: DataFrame, pairs: DataFrame, by: str, measure: AnyMeasure, k: int | None = None, **options
 ) -> DataFrame:
     """Add ``prediction`` and ``n_neighbours`` for one setting of :func:`predict_grid`."""
     return predict_grid(cells, pairs, by, [measure], None if k is None else [k], **options).drop("measure", "k")
 
 
-def predict_under_any(
-    cells: DataFrame, pairs: DataFrame, by: str, measure: AnyMeasure, k: int | None = None, above: float | None = 0.0
-) -> DataFrame:
-    """Like :func:`predict`, but also under a measure that is not stated as sums.
-
-    Each pair's neighbours are listed one by one, and only their similarities are computed. Those ``above`` the
-    given value count, or with ``None`` all of them.
-    """
-    profiles = Profiles.of(cells, by)
-    asked = materialize(pairs.select(by, opposite(by)).toDF(*PAIR).dropna().distinct())
-    others = profiles.cells.selectExpr("subject AS other", "link", "value")
-    candidates = materialize(tiled_join(asked, others, ["link"], HOT_DEGREE))
-    similar = materialize(neighbours(profiles, measure, asked.select("subject"), among=candidates))
-    counting = similar if above is None else similar.where(F.col("similarity") > above)
-    weighted = candidates.join(counting, ["subject", "other"])
-    nearest = weighted if k is None else top_per_group(weighted, PAIR, [F.desc("similarity"), "other"], k)
-    means = nearest.groupBy(*PAIR).agg(weighted_mean(F.col("value"), F.col("similarity"), above is None), F.count("*"))
-    answered = pairs.join(means.toDF(by, opposite(by), "prediction", "n"), ["user", "item"], "left")
-    return answered.select(*pairs.columns, "prediction", F.zeroifnull("n").alias("n_neighbours"))
-
-
 def with_fallback(predictions: DataFrame, cells: DataFrame) -> DataFrame:
     """Give pairs without a prediction the mean of all ``cells`` and flag them as ``was_impossible``."""
     fallback = F.lit(global_mean(cells)).cast("double")
@@ -170,3 +158,17 @@ def predict_from_item_table(
     )
     answered = pairs.join(means, ["user", "item"], "left")
     return answered.select(*pairs.columns, "prediction", F.zeroifnull("n").alias("n_neighbours"))
+
+
+def _listed_neighbours(profiles: Profiles, asked: DataFrame, measures: Sequence[AnyMeasure]) -> DataFrame:
+    """Each pair's neighbours one by one, which suits any measure. Only their similarities are computed."""
+    if any(getattr(measure, "disjoint", None) for measure in measures):
+        raise ValueError("a measure that rates disjoint profiles goes only with others that are stated as sums")
+    others = profiles.cells.selectExpr("subject AS other", "link", "value")
+    candidates = materialize(tiled_join(asked, others, ["link"], profiles.hot_degree))
+    similar = (
+        neighbours(profiles, measure, asked.select("subject"), among=candidates).withColumn("slot", F.lit(slot))
+        for slot, measure in enumerate(measures)
+    )
+    weighted = candidates.join(materialize(reduce(DataFrame.union, similar)), ["subject", "other"])
+    return weighted.selectExpr(*PAIR, "other", "slot", "similarity AS weight", "value", "1 AS n", "0 AS rank")

@@ -90,19 +90,15 @@ class Recommender:
         users: DataFrame | None = None,
         hot_degree: int = HOT_DEGREE,
         value: str = "rating",
-        signed: bool = True,
     ) -> "Recommender":
-        """Compute the similarities that ``users`` (by default all) need, and no others, to average ``value``.
-
-        Without ``signed``, negatively similar items are left out just as such users always are.
-        """
+        """Compute the similarities that ``users`` (by default all) need, and no others, to average ``value``."""
         profiles = Profiles.of(cells, by, value, hot_degree, MAX_ANCHORS if by == "user" else 1)
         own_cells = cells if users is None else cells.join(users, "user", "left_semi")
         subjects = None if users is None else materialize(own_cells.select(by).toDF("subject").distinct())
         if by == "user":
             return cls.user_based(profiles, measure, subjects)
-        similar = materialize(neighbours(profiles, measure, subjects).where(F.lit(signed) | (F.col("similarity") > 0)))
-        can_cancel = signed and (not isinstance(measure, Measure) or measure.is_signed)
+        similar = materialize(neighbours(profiles, measure, subjects))
+        can_cancel = not isinstance(measure, Measure) or measure.is_signed
         return cls.item_based(own_cells.withColumn("rating", F.col(value)), similar, can_cancel)
 
     def scores(self) -> DataFrame:

@@ -12,7 +12,7 @@ from likemind.functions.similarity import PEARSON, AnyMeasure, Measure, get_meas
 from likemind.operators.factorization import Settings
 from likemind.operators.matrix import dense_rows, index_axes, unrated_pairs
 from likemind.operators.overlaps import Profiles, similarities
-from likemind.operators.prediction import DEFAULT_NEIGHBOURS, predict_grid, predict_under_any, with_fallback
+from likemind.operators.prediction import DEFAULT_NEIGHBOURS, predict, predict_grid, with_fallback
 from likemind.operators.rating_metrics import error_summary, for_every
 from likemind.operators.ratings import global_mean, mean_cells
 from likemind.operators.recommendation import recommend
@@ -128,8 +128,8 @@ def joke_custom_similarity_holdout(
     cells = mean_cells(_read_counted(spark, data_dir, output)[0]).withColumn("rating", round_score(F.col("rating")))
     train, test = train_and_test(split_cells(cells, test_size, seed))
     methods = {
-        "user_based": lambda: predict_under_any(train, test, "user", measure, above=SCORE_UNIT),
-        "item_based": lambda: predict_under_any(train, test, "item", measure, above=None),
+        "user_based": lambda: predict(train, test, "user", measure, above=SCORE_UNIT),
+        "item_based": lambda: predict(train, test, "item", measure, positive_only=False),
     }
     rounded = {"prediction": round_score(F.col("prediction")), "error": round_score(F.expr("prediction - rating"))}
     compared = side_by_side(spark, "method", methods).select("method", *CELL, "rating", "n_neighbours", "prediction")

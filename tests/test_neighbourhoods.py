@@ -22,13 +22,7 @@ from likemind.functions.similarity import (
 )
 from likemind.operators import dense_neighbours, overlaps, tile_products
 from likemind.operators.overlaps import HOT_DEGREE, MAX_ANCHORS, Profiles, neighbours, similarities
-from likemind.operators.prediction import (
-    predict,
-    predict_from_item_table,
-    predict_grid,
-    predict_normalised,
-    predict_under_any,
-)
+from likemind.operators.prediction import predict, predict_from_item_table, predict_grid, predict_normalised
 from likemind.operators.recommendation import LONG_LIST, Recommender, recommend
 from likemind.operators.similarity_store import SimilarityStore
 from likemind.plans.movie_neighbours import merge_rating_delivery, movie_similarity_refresh
@@ -335,19 +329,25 @@ def test_popular_and_other_hot_links_add_up_in_sparse_and_dense_tiles(lopsided,
     assert_same_rows(similarities(profiles, measures), similarities(Profiles.of(lopsided, "user"), measures))
 
 
+def msd(x, y):
+    return 1 / (1 + np.mean((x - y) ** 2))
+
+
+def euclid_squared(x, y):
+    return 1 / (1 + F.sum((x - y) ** 2))
+
+
 @pytest.mark.parametrize(
-    ("by", "name", "measure", "k", "above"),
+    ("by", "measures", "ks", "positive_only"),
     [
-        ("user", "spearman", SPEARMAN.rounded(), None, 0.0),
-        ("item", "spearman", SPEARMAN.rounded(), None, None),
-        ("user", "msd", of_lists(lambda x, y: round(1 / (1 + np.mean((x - y) ** 2)), 9)), 3, 0.0),
-        ("item", "euclid_squared", lambda x, y: 1 / (1 + F.sum((x - y) ** 2)), None, None),
-        ("user", "cosine", COSINE.rounded(), 2, 0.0),
+        ("user", [SPEARMAN, of_lists(msd), COSINE], (1, 3), True),
+        ("item", [SPEARMAN, euclid_squared], None, False),
     ],
 )
-def test_predictions_under_any_measure_match_brute_force(spark, lopsided, by, name, measure, k, above):
+def test_predictions_under_any_measure_match_brute_force(spark, lopsided, by, measures, ks, positive_only):
     pairs = list(product([*range(0, 36, 5), 90, None], [*range(3, 28, 4), 99]))
-    found = rows(predict_under_any(lopsided, frame(spark, "user long, item long", pairs), by, measure, k, above))
-    assert len(found) == len(pairs)
-    for user, item, *answer in found:
-        assert answer == pytest.approx(brute_force.predict(LOPSIDED, (user, item), by, name, k, above is not None))
+    asked, rounded = frame(spark, "user long, item long", pairs), [get_measure(each).rounded() for each in measures]
+    found = rows(predict_grid(lopsided, asked, by, rounded, ks, positive_only=positive_only))
+    assert len(found) == len(pairs) * len(measures) * len(ks or [0])
+    for user, item, name, k, *answer in found:
+        assert answer == pytest.approx(brute_force.predict(LOPSIDED, (user, item), by, name, k or None, positive_only))
