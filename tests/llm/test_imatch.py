@@ -46,6 +46,22 @@ def test_the_first_signature_stands_for_the_terms_in_the_band(odd_docs):
     assert {tuple(row.fingerprint) for row in signed if not terms_of(row.text)} == {(0,) * len(SUBSET_SHARES)}
 
 
+def test_every_signature_equals_a_plain_hash_of_its_subset(odd_docs):
+    def mix(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value % 2**64 ^ value % 2**64 >> shift) * factor
+        return value
+
+    everything = build_lexicon(odd_docs, (0.0, 99.0))
+    for row in with_fingerprint(odd_docs, everything, seed=7).collect():
+        digests = (xxhash.xxh64_digest(f"{term} ".encode()) for term in terms_of(row.text))
+        terms = sorted(int.from_bytes(digest, signed=True) for digest in digests)
+        for number, (share, signature) in enumerate(zip(SUBSET_SHARES, row.fingerprint, strict=True), 1):
+            factor = mix(number + (7 << 32)) | 1
+            subset = [term for term in terms if term * factor % 2**64 < share * 2**64]
+            assert (sum(mix(term + place * factor) for place, term in enumerate(subset, 1)) - signature) % 2**64 == 0
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(odd_docs):
     joined, broadcast = (with_fingerprint(odd_docs, build_lexicon(odd_docs, BAND, limit)) for limit in (0, 9_999))
     assert rows(joined.select(odd_docs.columns)) == rows(broadcast)
