@@ -19,6 +19,8 @@ from likemind.storage import materialize, materialize_counted, release
 
 _CELL = ["user", "item"]
 _GROWTH = 8
+# A round costs about the same for any fewer entries than this, so the last few readers read further.
+_ENTRIES_PER_ROUND = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class SharedLists:
             )
             if depth and not n_open:
                 return best
-            reach = max(2 * n, _GROWTH * depth)
+            reach = max(2 * n, _GROWTH * depth, _ENTRIES_PER_ROUND // max(1, n_open))
             read = readers.join(entries.where(F.col("position").between(depth, reach - 1)), "list")
             candidates = read.select(*_CELL, self._bound().alias("bound"))
             asked, n_asked = materialize_counted(

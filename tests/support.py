@@ -44,7 +44,7 @@ def shuffled_rows(spark: SparkSession, action: Callable) -> int:
 
 
 def stages_of(spark: SparkSession, action: Callable) -> list:
-    """The metrics of all stages of an action."""
+    """The metrics of all stages that an action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -54,7 +54,8 @@ def stages_of(spark: SparkSession, action: Callable) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    known = filter(None, map(tracker.getStageInfo, stages))
+    return [store.lastStageAttempt(stage.stageId) for stage in known if stage.numCompletedTasks]
 
 
 def _nulls_first(value) -> tuple:

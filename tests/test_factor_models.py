@@ -149,8 +149,7 @@ def test_a_giant_item_adds_neither_a_stage_nor_a_stored_row_to_the_iterations(sp
     cells, rules = cells_of(spark, brute_force.blockbuster_cells(200, 1)), dict.fromkeys(AXES, Ridge(3, 0.1))
 
     def work(chunk_cells):
-        iterate = partial(BlockedCells(cells, chunk_cells=chunk_cells).alternate, rules, 3, 0)
-        stages = [stage for stage in stages_of(spark, iterate) if stage.numCompleteTasks()]
+        stages = stages_of(spark, partial(BlockedCells(cells, chunk_cells=chunk_cells).alternate, rules, 3, 0))
         return len(stages), sum(stage.outputRecords() for stage in stages)
 
     assert 20 < cells.where("item = -1").count() <= 185

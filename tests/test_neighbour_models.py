@@ -8,14 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from likemind.operators import top_lists as thresholds
 from likemind.operators.neighbour_lists import recommend_from
 from likemind.operators.neighbour_models import FittedNeighbours, NeighbourModel
 from likemind.operators.neighbour_validation import predict_splits
 from likemind.operators.overlaps import HOT_DEGREE, Profiles
+from likemind.operators.top_lists import SharedLists
 from likemind.plans import movie_evaluation, movie_neighbours, neighbour_serving
 from likemind.plans.common import mark_splits
 from likemind.session import concurrently
 from likemind.sources.output import Output
+from likemind.storage import materialize
 from tests import brute_force
 from tests.brute_force import blockbuster_cells
 from tests.support import assert_same_rows, cells_of, frame, rows, stages_of, write_table
@@ -72,6 +75,31 @@ def test_top_lists_from_the_nearest_neighbours_match_brute_force(found_lists, ca
     assert found_lists[case] == top_lists(TABLES[table], model, n)
 
 
+@pytest.mark.parametrize("scale", [None, SCALE])
+def test_lists_are_read_in_rounds_until_the_top_is_certain_among_ties_and_clipped_scores(spark, monkeypatch, scale):
+    monkeypatch.setattr(thresholds, "_ENTRIES_PER_ROUND", 0)
+    rng, n_asked = np.random.default_rng(1), []
+    values, bases = rng.integers(0, 8, (2, 300)) / 2, rng.integers(-2, 6, (30, 2)) / 2
+    bounds = np.clip((bases[:, :, None] + values).max(axis=1), *(scale or (-9, 9)))
+    scores = bounds - (rng.random(bounds.shape) < np.linspace(0, 0.95, 30)[:, None]) / 2
+    schema = "user long, item long, score double, n_neighbours int"
+    known = materialize(frame(spark, schema, [(*pair, score, 1) for pair, score in np.ndenumerate(scores)]))
+    lists = SharedLists(
+        frame(spark, "list long, item long, value double", [(*key, value) for key, value in np.ndenumerate(values)]),
+        frame(spark, "user long, list long, base double", [(*key, base) for key, base in np.ndenumerate(bases)]),
+        scale,
+    )
+
+    def score(asked):
+        n_asked.append(asked.count())
+        return asked.join(known, ["user", "item"])
+
+    none = known.limit(0)
+    found = rows(lists.top(2, none, none.selectExpr("user", "item", "score AS bound"), none, score))
+    assert [row[2] for row in found] == np.argsort(-scores, axis=1, kind="stable")[:, :2].ravel().tolist()
+    assert len(n_asked) > 1 and sum(n_asked) < scores.size / 4
+
+
 def test_target_users_get_their_own_top_lists(spark):
     cells, targets = cells_of(spark, LOPSIDED), frame(spark, "user long", [(0,), (5,), (5,), (17,), (90,), (99,)])
     models = [NeighbourModel("user", "msd", 3), NeighbourModel("item", "pearson", 3)]
