@@ -174,18 +174,23 @@ class RaterRidge(Ridge):
         return np.hstack([vectors, np.sqrt(n) * vectors[:, : self.factors] - implicit_sum, n]), error, penalty
 
 
+@dataclass(frozen=True)
 class RatedRidge(Ridge):
     """The item side of SVD++, which also moves what an item's raters have in common into its implicit factors.
 
-    That is a gradient step on both penalties; dividing by the Hessian's row sum guarantees descent.
+    That is a gradient step on both penalties; dividing by the Hessian's row sum guarantees descent, with any
+    relaxation below 2. The implicit factors bear ``damping`` times the penalty of the others.
     """
 
+    damping: float = 1.0
+
     def solve(self, sums, gram=None, previous=None):
         *_, n, _, pulls = self._fields(sums)
         vectors, error, penalty = super().solve(sums, gram, previous)
         before = 0 if previous is None else previous[:, self.unknowns :]
-        implicit = (pulls[:, :-1] + pulls[:, -1:] * before) / (pulls[:, -1:] + n)
-        return np.hstack([vectors, implicit]), error, penalty + self.penalty * (n * implicit**2).sum()
+        stepped = (pulls[:, :-1] + pulls[:, -1:] * before) / (pulls[:, -1:] + self.damping * n)
+        implicit = before + self.relaxation * (stepped - before)
+        return np.hstack([vectors, implicit]), error, penalty + self.damping * self.penalty * (n * implicit**2).sum()
 
 
 def _widened(vectors: np.ndarray, width: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ class Settings:
         bias_damping: The penalty on a bias, which acts like so many more cells at 0 and keeps those of rare ids small.
         chunk_cells: A user or item with more cells is summed by several tasks. This does not change the model.
         relaxation: With ``gradient_steps``, how a half-step moves a vector; see :class:`Ridge`.
+        implicit_damping: How many times the penalty the implicit factors of SVD++ bear. They add up over all of a
+            user's items, so under the plain penalty they overfit.
     """
 
     factors: int = 50
@@ -40,6 +43,7 @@ class Settings:
     chunk_cells: int = CHUNK_CELLS
     relaxation: float = 1.3
     gradient_steps: int = 3
+    implicit_damping: float = 10.0
 
     def sized(self, factors: int, seed: int) -> "Settings":
         """The same way of fitting, for another number of factors and seed."""
@@ -73,9 +77,9 @@ def fit_with_implicit_feedback(cells: DataFrame, scale: Scale, settings: Setting
     over the root of their number. The penalty is always per cell.
     """
     (mean, centred), width = _centred(cells, scale), settings.factors
-    rules = (settings.ridge(kind, bias_penalty=settings.bias_damping) for kind in (RaterRidge, RatedRidge))
-    per_cell = {axis: replace(rule, flat_penalty=False) for axis, rule in zip(AXES, rules)}
-    users, items = _alternate(centred, per_cell, settings)
+    rule = partial(replace(settings, flat_penalty=False).ridge, bias_penalty=settings.bias_damping)
+    rules = {"user": rule(RaterRidge), "item": rule(RatedRidge, damping=settings.implicit_damping)}
+    users, items = _alternate(centred, rules, settings)
     second = F.slice("vector", width + 2, width)
     users = users.withColumn("own_factors", F.transform(second, lambda x: x / F.sqrt(F.element_at("vector", -1))))
     return _biased_model(users, items.withColumn("implicit_factors", second), width, mean, scale)
