@@ -7,8 +7,8 @@ another, so all go into one table and are halved again together, until every seg
 Equal segments are merged at every step, first within tasks, so a beginning that most conversations share is no hot
 key. Afterwards the totals of the lower forests are grafted onto the tries above them.
 
-A depth of d takes about 2 log d shuffles, in which a turn is 40 bytes. Texts are never shuffled. A conversation
-too long for one row is cut into pages, and its first cuts are made in the far shorter sequence of their digests.
+A depth of d takes about 2 log d shuffles, in which a turn is 40 bytes. Texts are read once and never shuffled.
+A conversation too long for one row is cut into pages, and its first cuts are made in the sequence of their digests.
 """
 
 import hashlib
@@ -68,9 +68,9 @@ class PrefixTrie:
         turns, which end at the root. Without any conversation there is no root either. ``tokens`` gives a turn's
         size from its role and text, by default the text's UTF-8 bytes. ``page_level`` changes only the names.
         """
-        rows = _coded(turns, conv_ids, F.octet_length("text") if tokens is None else tokens)
-        lengths = turns.groupBy(F.col("conv_id").cast("long").alias("long_id")).count()
-        long_ids = materialize(lengths.where(F.col("count") >= 1 << page_level))
+        rows = materialize(_coded(turns, conv_ids, F.octet_length("text") if tokens is None else tokens))
+        lengths = rows.groupBy("conv_id").agg(F.count("turn")).toDF("long_id", "n_turns")
+        long_ids = materialize(lengths.where(F.col("n_turns") >= 1 << page_level))
         is_long, has_long = F.col("conv_id").eqNullSafe(F.col("long_id")), not long_ids.isEmpty()
         sequences, levels = _sequences(rows.join(long_ids, is_long, "left_anti") if has_long else rows)
         level = n_levels = max(levels, default=1)
