@@ -36,7 +36,7 @@ from likemind.operators.solver_blocks import (
     pack_block,
     per_block,
 )
-from likemind.session import concurrently, partitions_for
+from likemind.session import concurrently, partitions_for, planned_once
 from likemind.storage import checkpoint, materialize, release
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ class BlockedCells:
             raise ValueError(f"a fit needs at least one iteration, not {iterations}")
         sums_gram = rules["item"].implicit and self.n_blocks > _DIRECT_GRAM_BLOCKS
         half_steps = product(range(1, iterations + 1), reversed(AXES)) if self.n_cells else []
-        state = _start(self.blocks["user"], rules["user"])
+        state = planned_once(_start(self.blocks["user"], rules["user"]))
         per_query = 1 if sums_gram else 2 * (ITERATIONS_PER_CHECK if tolerance else _ITERATIONS_PER_STORE)
         for steps in batched(half_steps, per_query):
             (iteration, axis), axes = steps[-1], [axis for _, axis in steps]
@@ -147,7 +147,7 @@ class BlockedCells:
         return placed.mapInArrow(_Task(unpack), "number long, factors array<double>")
 
     def _vectors(self, state: DataFrame, axis: str) -> DataFrame:
-        return self._numbered(state, axis).join(self.ids[axis], "number").selectExpr(axis, "factors AS vector")
+        return self.ids[axis].join(self._numbered(state, axis), "number").selectExpr(axis, "factors AS vector")
 
 
 def gram_matrix(table: DataFrame, width: int) -> np.ndarray:

@@ -16,9 +16,14 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark writes a plan out again after every stage, which adds up in the long plans of a factor fit.
     "spark.sql.ui.explainMode": "simple",
+    # Noting the Python line of every column expression costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat their plans by round, fold and iteration, and have far more generated classes than Spark's 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -55,6 +60,18 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(parallelism(frame.sparkSession), *keys)
 
 
+def planned_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but queries that start from them run without adaptive execution. Other queries keep it.
+
+    It plans a query again after every shuffle, which for a long chain of fixed shuffles costs much and changes nothing.
+    """
+    spark = frame.sparkSession
+    fixed = spark.newSession()
+    for name, value in (spark.conf.getAll | {_ADAPTIVE: "false"}).items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    return fixed.range(0).select().unionByName(frame, allowMissingColumns=True)
+
+
 def concurrently(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -18,6 +18,7 @@ from likemind.plans import (
     saved_models,
     scores,
 )
+from likemind.session import planned_once
 from tests.support import assert_same_rows, rows
 
 
@@ -120,3 +121,11 @@ def test_jobs_survive_the_loss_of_everything_an_executor_holds(spark, tiny_dir,
     finally:
         finished.set()
         losses.join()
+
+
+def test_a_query_that_is_planned_once_keeps_the_settings_and_leaves_other_queries_adaptive(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "7"})
+    numbers = spark.range(100).selectExpr("id % 10 AS digit")
+    fixed, adaptive = (table.groupBy("digit").count() for table in (planned_once(numbers), numbers))
+    assert sorted(fixed.collect()) == sorted(adaptive.collect())
+    assert (fixed.rdd.getNumPartitions(), adaptive.rdd.getNumPartitions()) == (7, 1)
