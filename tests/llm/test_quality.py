@@ -65,6 +65,31 @@ def test_ratios_count_all_labelled_rows_however_few_the_solver_sees(examples):
     assert 0 < np.count_nonzero(model.weights) < np.count_nonzero(model.ratios) / 3
 
 
+def test_scores_equal_those_of_a_plain_classifier_on_dense_indicators(spark, examples):
+    docs, labels = examples
+    labelled = docs.join(labels, "doc_id").collect()
+    unseen = [junk(500), prose(501, 80), junk(502) + prose(503, 60), ""]
+    indicators = np.zeros((len(labelled) + len(unseen), 1 << 14))
+    for row, text in zip(indicators, [*(example.text for example in labelled), *unseen]):
+        row[SMALL.features.of(pa.array([text]))[0]] = 1
+    signs = np.array([2.0 * example.quality - 1 for example in labelled])
+    indicators = indicators[:, indicators[: len(signs)].any(axis=0)]
+    good, bad = (indicators[: len(signs)][signs == sign].sum(axis=0) + 1 for sign in (1, -1))
+    scaled = indicators * np.log(good / good.sum() / (bad / bad.sum()))
+    unit = scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-300)
+    training, asked = np.split(np.column_stack([unit, np.ones(len(unit))]), [len(signs)])
+
+    signed, duals = signs[:, None] * training, np.zeros(len(signs))
+    kernel = signed @ signed.T
+    step = 1 / np.linalg.eigvalsh(kernel)[-1]
+    for _ in range(50_000):
+        duals = np.clip(duals - step * (kernel @ duals - 1), 0, SMALL.cost)
+
+    model = fit_quality(docs, labels, Training(SMALL.features, tolerance=1e-7, max_epochs=100_000))
+    found = with_quality(frame(spark, SCHEMA, enumerate(unseen)), model).orderBy("doc_id").collect()
+    np.testing.assert_allclose([row.score for row in found], 1 / (1 + np.exp(-3 * asked @ (duals @ signed))), atol=1e-5)
+
+
 def test_the_model_depends_neither_on_layout_nor_on_broadcast_nor_on_unusable_labels(spark, examples, monkeypatch):
     docs, labels = examples
     plain = fit_quality(docs, labels, SMALL)
