@@ -2,6 +2,12 @@
 
 import random
 import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from likemind.storage import materialize
+from tests.support import stages_of
 
 SCHEMA = "doc_id long, text string, source string"
 # Names that the operators use for columns of their own.
@@ -19,6 +25,17 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(f"{word}." if rng.random() < 0.1 else word for word in words)
 
 
+def noisy_docs(spark: SparkSession) -> DataFrame:
+    """4,000 texts of 2,560 hexadecimal digits, which no shuffle can compress much. Every 40th copies the one before."""
+    digests = "transform(sequence(1, 20), part -> sha2(concat(id - int(id % 40 = 1), ':', part), 512))"
+    return materialize(spark.range(0, 4_000, 1, 4).selectExpr("id AS doc_id", f"array_join({digests}, '') AS text"))
+
+
+def shuffled_share(spark: SparkSession, action: Callable) -> float:
+    """The bytes that an action writes to shuffles, as a share of the texts of :func:`noisy_docs`."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action)) / (4_000 * 2_560)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
