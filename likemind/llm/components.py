@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likemind.llm.lookups import salted_lookup
 from likemind.storage import materialize, materialize_counted, release
 
 TASK_EDGES = 500_000
@@ -36,7 +37,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     labels = materialize(_stars(_ranked(edges, 0).coalesce(1), task_edges).selectExpr("node", "centre AS root"))
     for roots in reversed(passes):
-        joined = roots.join(labels.toDF("root", "final"), "root", "left")
+        finals = materialize(roots.groupBy("root").count().join(labels.toDF("root", "final"), "root", "left"))
+        joined = salted_lookup(roots, finals, "root", "count", "node")
         labels = materialize(joined.select("node", F.coalesce("final", "root").alias("root")))
     return labels
 
