@@ -3,7 +3,8 @@
 The leading bits of a text's hash select a slot of the directory, and the slot names a bucket. A bucket
 that would hold too many bytes is split by one more bit, and the directory doubles when it has no bit left
 for that. Each bucket is thus a range of keys, owned by one task. The owner chains the texts of a hash and
-compares their bytes, so a collision never merges different texts.
+compares their bytes, so a collision never merges different texts. A text whose hash occurs only once has
+nothing to be compared with, so its owner gets just its digest.
 
 No split helps a bucket that one much-copied text fills. Such a bucket gets overflow pages with an owner
 each, and only the pages' distinct texts meet afterwards.
@@ -24,16 +25,19 @@ from pyspark.sql import functions as F
 from likemind.functions.hashing import hash_bucket
 from likemind.llm.arrays import bounds_of, changes, list_array, slices
 from likemind.llm.documents import ROW_KEY, keep_rows, row_key, whole_text
+from likemind.llm.key_filter import KeyFilter
 from likemind.sources.output import Output
-from likemind.storage import materialize
+from likemind.storage import materialize, release
 
 BUCKET_BYTES = 32 << 20
 # The directory, which is planned on one machine and broadcast, never has more than 2 ** MAX_DEPTH slots.
 MAX_DEPTH = 20
 _SPARE_DEPTH = 3
 _MEMBER_BYTES = 64
+_SLICE_BYTES = 8 << 20
 _MEMBERS = pa.list_(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}))
-_ENTRIES = f"hash bigint, bytes bigint, text binary, members array<{ROW_KEY}>"
+_SIZES = "hash bigint, copies bigint, bytes int"
+_ENTRIES = f"hash bigint, digest binary, text binary, members array<{ROW_KEY}>"
 _LINKS = f"page int, hash bigint, link int, text_sha256 string, overflow_text binary, members array<{ROW_KEY}>"
 _LINK = pa.struct(
     {
@@ -59,16 +63,22 @@ def copy_groups(
     """
     spark = docs.sparkSession
     store = Output(spark, index_dir).table if index_dir else lambda _, table: materialize(table)
-    entries = docs.select(row_key(), whole_text()).mapInArrow(lambda batches: _entries(batches, hash_bits), _ENTRIES)
-    slots = grow_directory(*_key_loads(entries, bucket_bytes))
+    hashed = docs.select(whole_text()).mapInArrow(lambda batches: _sizes(batches, hash_bits), _SIZES)
+    sizes = materialize(hashed.groupBy("hash").agg(F.sum("copies").alias("copies"), F.sum("bytes").alias("bytes")))
+    repeated = KeyFilter.of(sizes.where("copies > 1").select("hash"))
+    slots = grow_directory(*_key_loads(repeated.mark(sizes), bucket_bytes))
+    release(sizes)
     directory = store("directory", spark.createDataFrame(slots))
     n_pages = slots["first_page"][-1].as_py() + slots["n_pages"][-1].as_py()
 
     page = F.col("first_page") + hash_bucket(F.col("n_pages"), "members")
+    entries = docs.select(row_key(), whole_text()).mapInArrow(lambda batches: _entries(batches, hash_bits), _ENTRIES)
+    content = "digest", F.when(F.col("may_match"), F.col("text")).otherwise(F.lit(b"")).alias("text"), "members"
     owned = (
-        entries.withColumn("slot", _leading_bits(len(slots).bit_length() - 1))
+        repeated.mark(entries)
+        .withColumn("slot", _leading_bits(len(slots).bit_length() - 1))
         .join(F.broadcast(directory), "slot")
-        .select(page.cast("int").alias("page"), "hash", (F.col("n_pages") > 1).alias("overflows"), "text", "members")
+        .select(page.cast("int").alias("page"), "hash", (F.col("n_pages") > 1).alias("overflows"), *content)
         .repartitionById(n_pages, "page")
         .sortWithinPartitions("hash")
     )
@@ -115,19 +125,31 @@ def grow_directory(loads: np.ndarray, capacity: int) -> pa.Table:
     )
 
 
+def _distinct(batch: pa.RecordBatch, hash_bits: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-cased texts, their hashes, and each row's place among them."""
+    coded = pc.ascii_lower(batch["text"]).cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(text.as_buffer()) for text in coded.dictionary), np.uint64)
+    return coded.dictionary, (hashes << 64 - hash_bits).view(np.int64), coded.indices.to_numpy()
+
+
+def _sizes(batches: Iterable[pa.RecordBatch], hash_bits: int) -> Iterator[pa.RecordBatch]:
+    """What :func:`_entries` will make, in numbers."""
+    for batch in slices(batches, _SLICE_BYTES):
+        texts, hashes, places = _distinct(batch, hash_bits)
+        yield pa.record_batch({"hash": hashes, "copies": np.bincount(places), "bytes": pc.binary_length(texts)})
+
+
 def _entries(batches: Iterable[pa.RecordBatch], hash_bits: int) -> Iterator[pa.RecordBatch]:
     """One entry for each distinct text of a slice, so that copies are combined before the shuffle."""
-    for batch in slices(batches, 8 << 20):
-        coded = pc.ascii_lower(batch["text"]).cast(pa.binary()).dictionary_encode()
-        texts, places = coded.dictionary, coded.indices.to_numpy()
-        hashes = np.fromiter((xxhash.xxh3_64_intdigest(text.as_buffer()) for text in texts), np.uint64)
-        copies = np.bincount(places)
+    for batch in slices(batches, _SLICE_BYTES):
+        texts, hashes, places = _distinct(batch, hash_bits)
+        members = batch["row_key"].take(np.argsort(places, kind="stable"))
         yield pa.record_batch(
             {
-                "hash": (hashes << 64 - hash_bits).view(np.int64),
-                "bytes": pc.binary_length(texts).to_numpy() + _MEMBER_BYTES * copies,
+                "hash": hashes,
+                "digest": [hashlib.sha256(text.as_buffer()).digest() for text in texts],
                 "text": texts,
-                "members": list_array(batch["row_key"].take(np.argsort(places, kind="stable")), bounds_of(copies)),
+                "members": list_array(members, bounds_of(np.bincount(places))),
             }
         )
 
@@ -136,15 +158,16 @@ def _leading_bits(depth: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def _key_loads(entries: DataFrame, bucket_bytes: int) -> tuple[np.ndarray, int]:
+def _key_loads(sizes: DataFrame, bucket_bytes: int) -> tuple[np.ndarray, int]:
     """The bytes in key ranges a few times finer than the buckets will be, and a capacity that MAX_DEPTH allows."""
-    finest = materialize(entries.groupBy(_leading_bits(MAX_DEPTH).alias("range")).agg(F.sum("bytes").alias("bytes")))
+    load = F.expr(f"sum(if(may_match, bytes, 0) + {_MEMBER_BYTES} * copies) AS bytes")
+    finest = materialize(sizes.groupBy(_leading_bits(MAX_DEPTH).alias("range")).agg(load))
     total = finest.agg(F.sum("bytes")).first()[0] or 0
     capacity = max(bucket_bytes, total >> MAX_DEPTH - 1)
     depth = min(MAX_DEPTH, math.ceil(total / capacity).bit_length() + _SPARE_DEPTH)
-    ranges, sizes = finest.groupBy(F.shiftright("range", MAX_DEPTH - depth)).sum("bytes").toArrow().columns
+    ranges, totals = finest.groupBy(F.shiftright("range", MAX_DEPTH - depth)).sum("bytes").toArrow().columns
     loads = np.zeros(1 << depth, np.int64)
-    loads[ranges.to_numpy()] = sizes.to_numpy()
+    loads[ranges.to_numpy()] = totals.to_numpy()
     return loads, capacity
 
 
@@ -154,15 +177,16 @@ def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def links() -> Iterator[tuple]:
         entries = (entry for batch in slices(batches) for entry in zip(*batch.to_pydict().values()))
         for (page, key, overflows), colliding in groupby(entries, lambda entry: entry[:3]):
-            texts, members = [], []
-            for *_, text, rows in colliding:
+            texts, digests, members = [], [], []
+            for *_, digest, text, rows in colliding:
                 if text in texts:
                     members[texts.index(text)] += rows
                 else:
                     texts.append(text)
+                    digests.append(digest)
                     members.append(rows)
-            for link, (text, rows) in enumerate(zip(texts, members)):
-                yield page, key, link, hashlib.sha256(text).hexdigest(), text if overflows else None, rows
+            for link, (text, digest, rows) in enumerate(zip(texts, digests, members)):
+                yield page, key, link, digest.hex(), text if overflows else None, rows
 
     for rows in batched(links(), 2048):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _LINK))

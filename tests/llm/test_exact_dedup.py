@@ -11,7 +11,7 @@ import pytest
 from likemind.llm.exact_dedup import copy_groups, drop_copies, grow_directory
 from likemind.llm.jobs import exact_copy_groups
 from likemind.llm.jobs_sql import EXACT_COPY_GROUPS
-from tests.llm.corpus import ODD_ROWS, fold, nulls_first
+from tests.llm.corpus import ODD_ROWS, fold, noisy_docs, nulls_first, shuffled_share
 from tests.support import assert_same_rows
 
 
@@ -50,6 +50,12 @@ def test_a_much_copied_text_is_spread_over_overflow_pages(spark, output_dir):
     assert spark.read.parquet(f"{output_dir}/directory").where("n_pages > 1").count() == 1
 
 
+def test_a_text_whose_hash_occurs_once_is_not_shuffled(spark):
+    docs, dropped = noisy_docs(spark), []
+    assert shuffled_share(spark, lambda: dropped.extend(copy_groups(docs).where("NOT kept").collect())) < 0.1
+    assert sorted(row[:3] for row in dropped) == [(number, number + 1, 2) for number in range(0, 4_000, 40)]
+
+
 def test_one_whole_row_of_each_group_stays(odd_docs, no_docs):
     kept = drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns
