@@ -73,20 +73,36 @@ class Whitening:
 
     def whitened(self, vector: str | Column) -> Column:
         """One value per component; NULL for a vector that is not usable. Entries beyond those fitted are ignored."""
-        mean, projection = self.mean, self.components.T / np.sqrt(self.variances)
 
         @F.arrow_udf("array<double>")
         def project(vectors: pa.Array) -> pa.Array:
-            return from_matrix((_padded(vectors, len(mean)) - mean) @ projection)
+            return from_matrix(self._project(_padded(vectors, len(self.mean))))
 
         usable = is_usable(vector)
-        given = F.when(usable, F.slice(vector, 1, len(mean))).otherwise(F.array())
+        given = F.when(usable, F.slice(vector, 1, len(self.mean))).otherwise(F.array())
         return F.when(usable, project(given.cast("array<double>")))
 
     def identity_error(self, rows: DataFrame, column: str = "embedding") -> float:
-        """The largest entry by which the covariance of these rows, once whitened, differs from the identity."""
-        n, _, scatter = centred_scatter(rows.where(is_usable(column)).select(self.whitened(column)))
-        return float(np.abs(scatter / max(n, 1) - np.eye(len(scatter))).max(initial=0))
+        """The largest entry by which the covariance of these rows, once whitened, differs from the identity.
+
+        Whitening centres them on the fitted mean, so one pass finds the products and what is left of their own mean.
+        Without usable rows the error is 0.
+        """
+        width, size = len(self.mean), len(self.variances) + 1
+
+        def moments(matrix: np.ndarray) -> np.ndarray:
+            extended = np.column_stack([self._project(matrix), np.ones(len(matrix))])
+            return (extended.T @ extended).ravel()
+
+        vector = F.slice(column, 1, width).cast("array<double>").alias("vector")
+        sums = _total(rows.where(is_usable(column)).select(vector), width, size * size, moments).reshape(size, size)
+        if not (n := sums[-1, -1]):
+            return 0.0
+        covariance = (sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / n) / n
+        return float(np.abs(covariance - np.eye(size - 1)).max(initial=0))
+
+    def _project(self, matrix: np.ndarray) -> np.ndarray:
+        return (matrix - self.mean) @ self.components.T / np.sqrt(self.variances)
 
 
 def scaled_deviation(point: str, n: int, totals: Sequence[int]) -> Column:
