@@ -73,9 +73,14 @@ def with_copies(
     return joined.select("row", *rates.columns, copies.alias("copies"))
 
 
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Emit each row of :func:`with_copies` as often as it ``is_drawn``; one that is not, once with NULL there."""
+    return counted.withColumn("is_drawn", F.explode_outer(F.array_repeat(F.lit(True), F.col("copies").cast("int"))))
+
+
 def repeat(counted: DataFrame) -> DataFrame:
-    """Emit each row of :func:`with_copies` as often as it was drawn, in its own columns."""
-    return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    """Only the copies that were drawn, in their own columns."""
+    return each_copy(counted).where("is_drawn").select("row.*")
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
