@@ -124,6 +124,23 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(F.size(F.array_remove(verdicts, False)), F.size(verdicts)), F.lit(1.0))
 
 
+def compare_versions(frame: DataFrame, lexicon: Lexicon, versions: Sequence[str]) -> DataFrame:
+    """Measure how near each row's ``text`` is to its other ``versions``, such as a revision or a later crawl.
+
+    A version v stands in the column ``v_text``. This adds or replaces ``fingerprint``, and for each version
+    ``v_fingerprint`` and the :func:`likeness` ``near_v``. NULL texts count as empty.
+    """
+    frame = with_fingerprint(frame, lexicon)
+    for version in versions:
+        frame = with_fingerprint(frame, lexicon, f"{version}_text", f"{version}_fingerprint")
+    return frame.withColumns({f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in versions})
+
+
+def as_text(fingerprint: Column | str) -> Column:
+    """A fingerprint's signatures in hexadecimal, joined by hyphens."""
+    return F.lower(F.array_join(F.transform(fingerprint, F.hex), "-"))
+
+
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted terms of all texts together; each text's places in that list, ascending; and their bounds."""
     words = Words.of(pc.utf8_lower(texts), _SEPARATORS)

@@ -1,5 +1,6 @@
 """I-Match lexicons and fingerprints against sets of terms."""
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 import xxhash
 
 from likemind.llm.imatch import SUBSET_SHARES, build_lexicon, distinct_texts, likeness, with_fingerprint
-from likemind.llm.jobs import lexicon_fingerprints
+from likemind.llm.jobs import describe_edits, lexicon_fingerprints
 from tests.llm.corpus import ODD_ROWS, SCHEMA, prose
 from tests.support import frame, rows
 
@@ -124,3 +125,20 @@ def test_the_job_tells_nearly_all_different_texts_apart(spark, tiny_dir):
     pairs = {(row.text, tuple(row.fingerprint)) for row in signed.collect()}
     assert len(pairs) == len({text for text, _ in pairs})
     assert len({fingerprint for _, fingerprint in pairs}) > 0.95 * len(pairs)
+
+
+def test_the_edit_report_tells_an_edit_from_an_unrelated_text(spark):
+    edits = [(number, text, f"{text[:900]} {prose(-1 - number, 40)}", CORPUS[number - 1][1]) for number, text in CORPUS]
+    odd = [(None, None, "", None), (-1, "🙂 é", "🙂 é", ""), (-1, "🙂 é", "🙂 é", "")]
+    table = frame(spark, "doc_id long, text string, edited_text string, next_text string, near_next int", edits + odd)
+    docs = frame(spark, SCHEMA, CORPUS)
+    report = describe_edits(docs, table, BAND).collect()
+    assert Counter(row[:3] for row in report) == Counter(
+        (number, len(text or ""), hashlib.sha256(edit.encode()).hexdigest()) for number, text, edit, _ in edits + odd
+    )
+    for row in report:
+        signatures = zip(row.fingerprint.split("-"), row.edited_fingerprint.split("-"), strict=True)
+        assert row.near_edited == pytest.approx(np.mean([a == b for a, b in signatures if {a, b} != {"0"}] or [1]))
+    assert sum(row.near_edited > row.near_next for row in report) > 0.95 * len(edits)
+    assert {row[-2:] for row in report if row.doc_id in (None, -1)} == {(1, 1), (1, 0)}
+    assert describe_edits(docs, table.where("false"), BAND).collect() == []
