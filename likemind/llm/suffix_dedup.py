@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from likemind.llm import string_merge
 from likemind.llm.arrays import bounds_of, changes, slices
 from likemind.llm.documents import doc_id
+from likemind.llm.key_filter import KeyFilter
 from likemind.operators.ordering import with_position
 from likemind.session import parallelism
 from likemind.storage import materialize, release, scratch_scope
@@ -40,6 +41,7 @@ from likemind.storage import materialize, release, scratch_scope
 LENGTH = 400
 RANGE_SUFFIXES = 65_536
 MAX_RANGES = 1 << 20
+BROADCAST_SPANS = 500_000
 
 _HASHED_BYTES = 8
 # The bytes from an anchor on that all its windows hold, in the first sort. Few suffixes share so many by chance.
@@ -57,13 +59,16 @@ _PASSAGES = "owner_id bigint, owner_hash bigint, start bigint, stop bigint, text
 Suffix = tuple[bytes, bytes, int, int, int]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, range_suffixes: int = RANGE_SUFFIXES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, range_suffixes: int = RANGE_SUFFIXES, broadcast_spans: int = BROADCAST_SPANS
+) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)``: every text's UTF-8 bytes without those in a repeated window.
 
     All occurrences go, in the same text too and overlapping or not, and no window crosses the end of a text.
     ``spans`` lists the maximal removed runs as ascending ``(start, stop)``. ``kept`` is binary, since a cut may
     fall within a character. A NULL text counts as empty, a text shorter than ``length`` stays whole, and a
-    repeated row is a copy like any other. ``range_suffixes`` bounds what one task holds.
+    repeated row is a copy like any other. ``range_suffixes`` bounds what one task holds. Up to ``broadcast_spans``
+    spans are sent to the texts; beyond that, a Bloom filter picks out the texts that go to their spans.
     """
     if not _HASHED_BYTES <= length <= len(_PLACES) - _WINDOWS_PER_STEP:
         raise ValueError(f"windows have {_HASHED_BYTES} to {len(_PLACES) - _WINDOWS_PER_STEP} bytes, not {length}")
@@ -78,12 +83,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, range_suffixes: int =
     spans = materialize(_united(reduce(DataFrame.union, results).where("text IS NULL")))
     release(*results)
     return (
-        texts.join(spans, _OWNER, "left")
+        _with_spans(texts, spans, broadcast_spans)
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("doc_id", F.length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
     )
 
 
+def _with_spans(texts: DataFrame, spans: DataFrame, broadcast_spans: int) -> DataFrame:
+    """Add the ``spans`` of each text's owner, NULL if it has none. Hardly any text without spans is shuffled."""
+    [n_spans] = spans.agg(F.zeroifnull(F.sum(F.size("spans")))).first()
+    if n_spans <= broadcast_spans:
+        return texts.join(F.broadcast(spans), _OWNER, "left")
+    whole, touched = KeyFilter.of(spans.select(*_OWNER)).split(texts)
+    return touched.join(spans, _OWNER, "left").unionByName(whole, allowMissingColumns=True)
+
+
 def _find_repeats(passages: DataFrame, sort: "_Sort") -> DataFrame:
     """Repeated spans, whose ``text`` is NULL, and the passages that have to be sorted again."""
     with scratch_scope():

@@ -15,8 +15,8 @@ from likemind.llm import string_merge, suffix_dedup
 from likemind.llm.documents import read_documents
 from likemind.llm.jobs import repeated_passages
 from likemind.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import ODD_ROWS, prose
-from tests.support import frame
+from tests.llm.corpus import ODD_ROWS, noisy_docs, prose, shuffled_share
+from tests.support import frame, rows
 
 
 def by_counting(docs, length):
@@ -123,3 +123,11 @@ def test_the_job_reports_sizes_and_digests(spark, tiny_dir):
     ]
     assert sorted(map(tuple, repeated_passages(spark, tiny_dir).collect())) == sorted(expected)
     assert any(row[2] for row in expected)
+
+
+def test_without_a_broadcast_only_texts_with_spans_move(spark, odd_docs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result, found = remove_repeats(noisy_docs(spark), broadcast_spans=0), []
+    assert shuffled_share(spark, lambda: found.extend(result.collect())) < 0.1
+    assert sorted((row.doc_id, len(row.kept)) for row in found) == [(n, 2_560 * (n % 40 > 1)) for n in range(4_000)]
+    assert rows(remove_repeats(odd_docs, broadcast_spans=0)) == rows(remove_repeats(odd_docs))
