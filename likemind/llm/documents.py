@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likemind.llm.key_filter import KeyFilter
 from likemind.storage import materialize
 
 BROADCAST_KEYS = 1_000_000
@@ -57,16 +58,19 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, broadcast_keys: int = BROADC
     """The rows of ``docs`` that are ``kept``, with all their columns; repeated rows once.
 
     Of rows that agree in id and text, the one whose other columns come first as JSON text stays.
-    ``verdicts`` has a :func:`row_key` and ``kept`` for every row. Texts are shuffled at most once, and not at all
-    if no row is repeated and the keys of the rows that go are few enough to broadcast.
+    ``verdicts`` has a :func:`row_key` and ``kept`` for every row. No text is shuffled if no row is repeated and
+    the keys of the rows that go are few enough to broadcast. Otherwise a Bloom filter picks out the rows that may go or
+    be repeated, and only those move.
     """
     exceptions = materialize(verdicts.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
     n_dropped, n_repeated = exceptions.selectExpr("count_if(NOT kept)", "count_if(count > 1)").first()
     dropped = exceptions.where("NOT kept").select("row_key")
     keyed, others = docs.select(row_key(), F.struct("*").alias("row")), F.to_json(F.col("row").dropFields("text"))
-    once = keyed.groupBy("row_key").agg(F.min_by("row", others).alias("row")) if n_repeated else keyed
-    lookup = F.broadcast(dropped) if n_dropped <= broadcast_keys else dropped
-    return once.join(lookup, "row_key", "left_anti").select("row.*")
+    if not n_repeated and n_dropped <= broadcast_keys:
+        return keyed.join(F.broadcast(dropped), "row_key", "left_anti").select("row.*")
+    certain, doubtful = KeyFilter.of(exceptions.select("row_key")).split(keyed)
+    once = doubtful.groupBy("row_key").agg(F.min_by("row", others).alias("row")) if n_repeated else doubtful
+    return certain.union(once.join(dropped, "row_key", "left_anti")).select("row.*")
 
 
 def unwrap(frame: DataFrame, added: Mapping[str, Column]) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from likemind.llm.documents import BROADCAST_KEYS, keep_rows, row_key
+from tests.llm.corpus import noisy_docs, shuffled_share
 from tests.support import frame, rows, shuffled_rows
 
 IS_KEPT = "coalesce(length(text), 0) % 2 = 0 OR doc_id <=> 20"
@@ -31,3 +32,12 @@ def test_texts_are_not_shuffled_when_no_row_is_repeated(spark):
 def test_of_rows_that_differ_only_in_other_columns_the_same_one_stays_in_any_order(spark, sources):
     docs = frame(spark, "doc_id long, text string, source string", [(1, "same", source) for source in sources])
     assert rows(keep_rows(docs, verdicts_of(docs))) == [(1, "same", "a")]
+
+
+def test_without_a_broadcast_only_texts_that_go_or_are_repeated_move(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    once = noisy_docs(spark)
+    docs = once.union(once.where("doc_id < 10"))
+    kept = keep_rows(docs, docs.select(row_key(), F.expr("doc_id % 40 > 0 AS kept")), broadcast_keys=0)
+    assert shuffled_share(spark, kept.collect) < 0.05
+    assert rows(kept) == rows(once.where("doc_id % 40 > 0"))
