@@ -55,6 +55,26 @@ def lowest_linked(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     return labels
 
 
+class Forest:
+    """Disjoint sets of nodes numbered from 0, inside a task, to which edges are added many at a time."""
+
+    def __init__(self, n_nodes: int):
+        self._parents = np.arange(n_nodes)
+
+    def roots(self, nodes: np.ndarray) -> np.ndarray:
+        """The lowest node that each one is connected with so far."""
+        roots = self._parents[nodes]
+        while ((above := self._parents[roots]) != roots).any():
+            roots = above
+        self._parents[nodes] = roots
+        return roots
+
+    def unite(self, ends: np.ndarray) -> None:
+        """Add the edges whose ends are the two rows."""
+        roots, places = np.unique(self.roots(ends), return_inverse=True)
+        self._parents[roots] = roots[lowest_linked(places.reshape(ends.shape), len(roots))]
+
+
 def gather(parts: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarray]:
     """Join arrays side by side until they have at least so many columns."""
     held, count = [], 0

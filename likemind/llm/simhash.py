@@ -5,8 +5,8 @@ one bit. Replacing that bit by a wildcard makes the two segments equal, so an eq
 variants finds every link, and the full distance verifies it.
 
 What is joined are blocks: the fingerprints that share a segment's value, at most about ``block_size`` of
-them. A crowd of near copies therefore becomes many small tasks, and each task passes on only as many
-links as keep its fingerprints connected.
+them. A crowd of near copies therefore becomes many small tasks. Each skips the pairs that it has already
+connected, and passes on only as many links as keep its fingerprints connected.
 
 A segment has only about 21 bits, so in a very large corpus many fingerprints share its value by chance.
 The key is then lengthened: the bits outside the segment are cut into d + g pieces, of which g must be equal
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from likemind.functions.hashing import hash_bucket
 from likemind.llm.arrays import Words, bounds_of, flat_lists, owners, ranges, slices
-from likemind.llm.components import TASK_EDGES, connected_components, gather, lowest_linked
+from likemind.llm.components import TASK_EDGES, Forest, connected_components, gather, lowest_linked
 from likemind.llm.documents import ROW_KEY, keep_rows, row_key, whole_text
 from likemind.llm.lookups import salted_lookup
 from likemind.session import spread
@@ -38,6 +38,8 @@ MAX_DISTANCE = 4
 BLOCK_SIZE = 768
 _SEED = 42
 _CHANCE_MEMBERS = 64
+# Comparing so few pairs costs less than looking up which of them are connected.
+_FEW_PAIRS = 8_192
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -201,14 +203,38 @@ def _block_pairs(blocks: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _verify(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    def close_pairs() -> Iterator[np.ndarray]:
-        for batch in batches:
-            sides = (np.split(values, bounds[1:-1]) for values, bounds in map(flat_lists, batch.columns))
-            for left, right in zip(*sides):
-                rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-                yield np.array([left[rows], right[columns]])
-
-    for links in gather(close_pairs(), TASK_EDGES):
+    found = (links for batch in batches for links in _connecting_links(batch, max_distance))
+    for links in gather(found, TASK_EDGES):
         nodes, ends = np.unique(links, return_inverse=True)
         centres = nodes[lowest_linked(ends.reshape(2, -1), len(nodes))]
         yield pa.record_batch({"a": nodes[nodes != centres], "b": centres[nodes != centres]})
+
+
+def _connecting_links(block_pairs: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
+    """Links that connect all that the close pairs of each row's two blocks connect.
+
+    In a crowd, the rows before have soon put most members of two blocks into one component. No link between two of
+    those can add anything, so they are compared only with the members outside it.
+    """
+    (lefts, left_bounds), (rights, right_bounds) = map(flat_lists, block_pairs.columns)
+    coded = pa.array(np.concatenate([lefts, rights])).dictionary_encode()
+    values, left_nodes, right_nodes = coded.dictionary.to_numpy(), *np.split(coded.indices.to_numpy(), [len(lefts)])
+    forest = Forest(len(values))
+    for left, right in zip(np.split(left_nodes, left_bounds[1:-1]), np.split(right_nodes, right_bounds[1:-1])):
+        if len(left) * len(right) <= _FEW_PAIRS:
+            yield values[_close_pairs(values, left, right, max_distance)]
+            continue
+        left_roots, right_roots = forest.roots(left), forest.roots(right)
+        roots, sizes = np.unique_counts(np.concatenate([left_roots, right_roots]))
+        largest = roots[sizes.argmax()]
+        unsettled = (left[left_roots != largest], right), (left[left_roots == largest], right[right_roots != largest])
+        links = np.hstack([_close_pairs(values, *sides, max_distance) for sides in unsettled])
+        forest.unite(links)
+        yield values[links]
+
+
+def _close_pairs(values: np.ndarray, left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    """Two rows of places in ``values``, one from each side, for the fingerprints that are linked."""
+    distances = np.bitwise_count((values[left][:, None] ^ values[right]).view(np.uint64))
+    rows, columns = np.nonzero(distances <= max_distance)
+    return np.array([left[rows], right[columns]])

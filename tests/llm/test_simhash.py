@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from likemind.llm.components import connected_components
+from likemind.llm import simhash as operator
+from likemind.llm.components import Forest, connected_components
 from likemind.llm.documents import read_documents
 from likemind.llm.jobs import simhash_groups
 from likemind.llm.simhash import drop_near_copies, guards_for, near_copy_groups, spanning_links
@@ -63,6 +66,35 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, block_size,
     assert len(links) < 4 * len(values)
 
 
+def test_connected_members_of_a_crowd_are_not_compared_again(monkeypatch):
+    rng, compare, compared = random.Random(0), operator._close_pairs, []
+
+    def counting(values, left, right, distance):
+        compared.append(len(left) * len(right))
+        return compare(values, left, right, distance)
+
+    # A dense core, a fringe that hangs on it by single links or not at all, and a second crowd far away.
+    shapes = [(0, 3, 2_500), (0, 6, 80), (0, 8, 40), (2**62 - 1, 2, 60)]
+    masks = (centre ^ sum(1 << bit for bit in rng.sample(range(62), n)) for centre, n, k in shapes for _ in range(k))
+    values = sorted(set(masks))
+    rng.shuffle(values)
+    pairs = list(combinations_with_replacement([values[start::24] for start in range(24)], 2))
+    rng.shuffle(pairs)
+    monkeypatch.setattr(operator, "_close_pairs", counting)
+    found = operator._verify([pa.record_batch(list(zip(*pairs)), ["left", "right"])], 4)
+    links = [link for batch in found for link in zip(*batch.to_pydict().values())]
+    assert partition(values, links) == partition(values, close_pairs(values, 4))
+    assert sum(compared) < sum(len(left) * len(right) for left, right in pairs) / 3
+
+
+def test_a_forest_joins_what_its_edges_connect():
+    forest, edges = Forest(300), np.random.default_rng(0).integers(300, size=(2, 200))
+    for part in np.array_split(edges, [0, 1, 50, 120], axis=1):
+        forest.unite(part)
+    lowest = {node: min(group) for group in partition(range(300), edges.T.tolist()) for node in group}
+    assert dict(enumerate(forest.roots(np.arange(300)).tolist())) == lowest
+
+
 def test_keys_grow_with_the_corpus():
     assert [guards_for(count, 4) for count in (0, 10**8, 10**10, 10**11)] == [0, 0, 1, 2]
 
