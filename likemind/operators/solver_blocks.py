@@ -4,6 +4,7 @@ Blocks exchange *messages*: rows that hold a matrix of ``values`` for one ``bloc
 one buffer and reads those it receives as one, so its work does not grow with the number of blocks.
 """
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -19,6 +20,8 @@ USERS, ITEMS, OBJECTIVE, PARTNERS, SUMS, GRAM, CELLS = range(7)
 VECTORS = {"user": USERS, "item": ITEMS}
 
 _BATCH_CELLS = 16_384
+# The garbage collector tracks more objects than this for a worker's modules, and far fewer for a task.
+_MODULE_OBJECTS = 30_000
 
 
 class Cells(NamedTuple):
@@ -175,6 +178,18 @@ def per_block(action: Callable[[pa.Table], pa.Table], batches: Iterable[pa.Recor
     """Apply an action to all messages of a partition, which are those for one block."""
     if received := list(batches):
         yield from action(pa.Table.from_batches(received)).combine_chunks().to_batches()
+        _freeze_loaded_modules()
+
+
+def _freeze_loaded_modules() -> None:
+    """Once per worker, take what it has loaded out of the garbage collector's sight.
+
+    Spark's worker runs a full collection after every task, and the next half-step waits for it. Walking through all
+    of NumPy, Arrow and pandas takes longer than solving a small block.
+    """
+    if len(gc.get_objects()) > _MODULE_OBJECTS:
+        gc.collect()
+        gc.freeze()
 
 
 def _select(received: pa.Table, is_chosen: np.ndarray) -> pa.Table:
