@@ -64,7 +64,10 @@ _STRETCH = 12
 _WORD_MATCH, _PROSE_MATCH = 5, 7
 # Zstandard stores a few bytes as they are, whatever it could match. Padding makes it compress them.
 _PADDING = bytes(32)
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
+_SPAN = "kind: string, start: bigint, end: bigint, novelty: double, match_start: bigint"
+_SPANS = pa.list_(
+    pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), novelty=pa.float64(), match_start=pa.int64()))
+)
 
 
 @dataclass(frozen=True)
@@ -94,11 +97,12 @@ class Novelty:
 
 
 def scan_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
-    """``doc_id`` and ``spans``, a list of ``(kind, start, end, novelty)``, for every row. Nothing is shuffled.
+    """``doc_id`` and ``spans``, a list of ``(kind, start, end, novelty, match_start)``, for every row.
 
     A span covers the secret itself, not the name it is assigned to, in code points from 0 with ``end``
-    exclusive. Spans are ordered by start, then as in :data:`KINDS`, and those of different kinds may
-    overlap. ``novelty`` is a novel span's marginal compressed bytes per character. An empty text has no spans.
+    exclusive. ``match_start`` is where the whole match begins, which for an assignment is at the name.
+    Spans are ordered by start, then as in :data:`KINDS`, and those of different kinds may overlap. ``novelty``
+    is a novel span's marginal compressed bytes per character. An empty text has no spans. Nothing is shuffled.
     """
     prose_words = novelty.read_words()
 
@@ -109,8 +113,7 @@ def scan_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
             spans = [scanner.spans(text.as_py()) if look else [] for text, look in zip(batch["text"], is_suspect)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, _SPANS)})
 
-    schema = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
-    return docs.select(doc_id(), whole_text()).mapInArrow(scan, schema)
+    return docs.select(doc_id(), whole_text()).mapInArrow(scan, f"doc_id bigint, spans array<struct<{_SPAN}>>")
 
 
 class _Scanner:
@@ -127,18 +130,19 @@ class _Scanner:
         )
         self.is_common = lru_cache(1 << 16)(lambda stretch: any(self.explains(each, stretch) for each in word_primed))
 
-    def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
+    def spans(self, text: str) -> list[tuple[str, int, int, float | None, int]]:
         found = []
         is_reported = np.zeros(len(text), bool)
         for kind, (pattern, min_length) in PATTERNS.items():
-            for start, end in (match.span(1) for match in re.finditer(pattern, text, re.ASCII)):
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(1)
                 if end - start >= min_length:
-                    found.append((kind, start, end, None))
+                    found.append((kind, start, end, None, match.start()))
                     is_reported[start:end] = True
         found += [span for span in self.novel_spans(text) if not is_reported[span[1] : span[2]].all()]
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
-    def novel_spans(self, text: str) -> Iterator[tuple[str, int, int, float]]:
+    def novel_spans(self, text: str) -> Iterator[tuple[str, int, int, float, int]]:
         next_line = None
         for match in self.candidates.finditer(text):
             (start, end), candidate = match.span(), match[0]
@@ -149,7 +153,7 @@ class _Scanner:
             compressors = _thorough_compressor(self.primer(text, start, end)), self.unprimed_thorough
             marginal, alone = (len(each.compress(candidate.encode())) - self.empty_frame for each in compressors)
             if marginal >= max(self.novelty.min_bytes_per_char * len(candidate), self.novelty.min_unexplained * alone):
-                yield NOVEL, start, end, marginal / len(candidate)
+                yield NOVEL, start, end, marginal / len(candidate), start
                 # A key may go on over many lines, which have no cue of their own.
                 next_line = end + 2 if text.startswith("\r\n", end) else end + text.startswith("\n", end)
 
