@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from likemind.operators import least_squares
+from likemind.operators.factorization import Settings, fit_with_implicit_feedback
 from likemind.storage import materialize
-from tests.support import rows
+from tests import brute_force
+from tests.support import cells_of, rows
 
 
 @pytest.fixture
@@ -35,3 +38,22 @@ def test_storing_a_table_drops_its_shuffle_files_and_keeps_the_session_as_it_is(
     assert not new_shuffle_files()
     assert stored.sparkSession is spark and spark.conf.getAll == settings
     assert rows(stored) == rows(counts) == rows(counts) == [(rest, 250) for rest in range(4)]
+
+
+def test_a_fit_with_large_messages_stores_its_vectors_sooner_and_learns_the_same(spark, monkeypatch):
+    cells, half_steps = cells_of(spark, brute_force.lopsided_cells()), []
+    advance = least_squares.BlockedCells._advance
+
+    def counted(self, state, axes, *rest):
+        half_steps.append(len(axes))
+        return advance(self, state, axes, *rest)
+
+    def fit():
+        model = fit_with_implicit_feedback(cells, (1, 5), Settings(factors=3, tolerance=0.9))
+        return rows(model.users), rows(model.items)
+
+    monkeypatch.setattr(least_squares.BlockedCells, "_advance", counted)
+    at_once = fit()
+    monkeypatch.setattr(least_squares, "_QUERY_BYTES", 1)
+    assert fit() == at_once
+    assert half_steps == [10, 2, 2, 2, 2, 2]
