@@ -1,13 +1,17 @@
 """What long jobs leave on the executors' disks while they run."""
 
+import threading
 import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from likemind import session
 from likemind.operators import least_squares
 from likemind.operators.factorization import Settings, fit_with_implicit_feedback
+from likemind.plans.common import validate
+from likemind.sources.output import Output
 from likemind.storage import materialize
 from tests import brute_force
 from tests.support import cells_of, rows
@@ -57,3 +61,16 @@ def test_a_fit_with_large_messages_stores_its_vectors_sooner_and_learns_the_same
     monkeypatch.setattr(least_squares, "_QUERY_BYTES", 1)
     assert fit() == at_once
     assert half_steps == [10, 2, 2, 2, 2, 2]
+
+
+def test_large_splits_are_validated_one_after_the_other(spark, monkeypatch):
+    cells, threads = cells_of(spark, brute_force.lopsided_cells()), []
+
+    def predict_all(_, test):
+        threads.append(threading.get_ident())
+        return test.selectExpr("*", "'exact' AS model_name", "rating AS prediction")
+
+    monkeypatch.setattr(session, "_CONCURRENT_ROWS", cells.count())
+    errors = validate(cells, predict_all, 10, 2, 42, Output(spark))
+    assert rows(errors.select("split_name", "rmse")) == [("fold0", 0), ("fold1", 0), ("holdout", 0)]
+    assert threads == threads[:1] * 3
