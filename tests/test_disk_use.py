@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from likemind import session
-from likemind.operators import least_squares
+from likemind.operators import least_squares, neighbour_validation
 from likemind.operators.factorization import Settings, fit_with_implicit_feedback
+from likemind.operators.neighbour_models import NeighbourModel
 from likemind.plans.common import validate
 from likemind.sources.output import Output
 from likemind.storage import materialize
 from tests import brute_force
-from tests.support import cells_of, rows
+from tests.support import assert_same_rows, cells_of, rows
 
 
 @pytest.fixture
@@ -74,3 +75,22 @@ def test_large_splits_are_validated_one_after_the_other(spark, monkeypatch):
     errors = validate(cells, predict_all, 10, 2, 42, Output(spark))
     assert rows(errors.select("split_name", "rmse")) == [("fold0", 0), ("fold1", 0), ("holdout", 0)]
     assert threads == threads[:1] * 3
+
+
+@pytest.mark.parametrize("hot_degree", [1_000, 12])
+def test_subjects_that_take_turns_get_the_same_predictions(spark, monkeypatch, hot_degree):
+    cells, asked = cells_of(spark, brute_force.lopsided_cells()), []
+    models = {"msd": NeighbourModel(by="user", measure="msd", k=3)}
+    splits = {f"fold{fold}": F.pmod(F.xxhash64("user", "item"), F.lit(3)) == fold for fold in range(2)}
+    search = neighbour_validation.Neighbourhoods
+
+    def counted(profiles, pairs, measures):
+        asked.append(pairs.count())
+        return search(profiles, pairs, measures)
+
+    monkeypatch.setattr(neighbour_validation, "Neighbourhoods", counted)
+    at_once = neighbour_validation.predict_splits(models, cells, splits, (1, 5), hot_degree)
+    monkeypatch.setattr(neighbour_validation, "_PAIRS_PER_TURN", 1)
+    monkeypatch.setattr(neighbour_validation, "_MAX_TURNS", 2)
+    assert_same_rows(neighbour_validation.predict_splits(models, cells, splits, (1, 5), hot_degree), at_once)
+    assert len(asked) == 3 and asked[0] == asked[1] + asked[2] > max(asked[1:])
