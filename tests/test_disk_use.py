@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from likemind import session
 from likemind.operators import least_squares, neighbour_validation
-from likemind.operators.factorization import Settings, fit_with_implicit_feedback
+from likemind.operators.factorization import Settings, fit_implicit, fit_with_implicit_feedback
 from likemind.operators.neighbour_models import NeighbourModel
 from likemind.plans.common import validate
 from likemind.sources.output import Output
@@ -94,3 +94,10 @@ def test_subjects_that_take_turns_get_the_same_predictions(spark, monkeypatch, h
     monkeypatch.setattr(neighbour_validation, "_MAX_TURNS", 2)
     assert_same_rows(neighbour_validation.predict_splits(models, cells, splits, (1, 5), hot_degree), at_once)
     assert len(asked) == 3 and asked[0] == asked[1] + asked[2] > max(asked[1:])
+
+
+def test_fitting_and_saving_a_model_leaves_no_large_shuffle_behind(spark, new_shuffle_files, output_dir):
+    cells = materialize(spark.range(20_000).selectExpr("id % 2000 AS user", "id % 1999 AS item", "1D AS rating"))
+    model = fit_implicit(cells, Settings(factors=8, iterations=2, tolerance=0)).save(output_dir)
+    assert sum(path.stat().st_size for path in new_shuffle_files()) < 5_000
+    assert (model.users.count(), model.items.count()) == (2_000, 1_999)
