@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from likemind import session
-from likemind.operators import least_squares, neighbour_validation
+from likemind.functions.similarity import SPEARMAN
+from likemind.operators import least_squares, neighbour_validation, overlaps
 from likemind.operators.factorization import Settings, fit_implicit, fit_with_implicit_feedback
 from likemind.operators.neighbour_models import NeighbourModel
 from likemind.plans.common import validate
 from likemind.sources.output import Output
 from likemind.storage import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, cells_of, rows
+from tests.support import assert_same_rows, cells_of, rows, shuffled_rows
 
 
 @pytest.fixture
@@ -101,3 +102,16 @@ def test_fitting_and_saving_a_model_leaves_no_large_shuffle_behind(spark, new_sh
     model = fit_implicit(cells, Settings(factors=8, iterations=2, tolerance=0)).save(output_dir)
     assert sum(path.stat().st_size for path in new_shuffle_files()) < 5_000
     assert (model.users.count(), model.items.count()) == (2_000, 1_999)
+
+
+def test_short_overlaps_are_ranked_in_one_shuffle_and_like_long_ones(spark, monkeypatch):
+    profiles, found = overlaps.Profiles.of(cells_of(spark, brute_force.lopsided_cells()), "user"), []
+
+    def measure():
+        found.append(overlaps.neighbours(profiles, SPEARMAN).toArrow())
+
+    assert shuffled_rows(spark, measure) < profiles.co_ratings().count() + 3 * profiles.cells.count()
+    monkeypatch.setattr(overlaps, "_SORTED_OVERLAP", 1)
+    measure()
+    assert len(found[0]) > 0
+    assert_same_rows(*found)
