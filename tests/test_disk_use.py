@@ -12,6 +12,7 @@ from likemind.functions.similarity import SPEARMAN
 from likemind.operators import least_squares, neighbour_validation, overlaps
 from likemind.operators.factorization import Settings, fit_implicit, fit_with_implicit_feedback
 from likemind.operators.neighbour_models import NeighbourModel
+from likemind.operators.splits import cross_validate
 from likemind.plans.common import validate
 from likemind.sources.output import Output
 from likemind.storage import materialize
@@ -115,3 +116,16 @@ def test_short_overlaps_are_ranked_in_one_shuffle_and_like_long_ones(spark, monk
     measure()
     assert len(found[0]) > 0
     assert_same_rows(*found)
+
+
+def test_large_folds_are_evaluated_one_after_the_other(spark, monkeypatch):
+    threads = []
+
+    def evaluate(_, test):
+        threads.append(threading.get_ident())
+        return test.agg(F.count("*").alias("n_test"))
+
+    monkeypatch.setattr(session, "_CONCURRENT_ROWS", 30)
+    counts = cross_validate(spark.range(30).withColumn("fold", F.col("id") % 3), 3, evaluate)
+    assert rows(counts) == [(0, 10), (1, 10), (2, 10)]
+    assert threads == threads[:1] * 3
