@@ -16,6 +16,27 @@ for _ in range(20):
     print(len(batch), gc.get_freeze_count(), len(gc.get_objects()))
 """
 
+READER = """
+import tracemalloc
+import numpy as np
+import pandas
+import pyarrow as pa
+from likemind.operators.solver_blocks import PARTNERS, Cells, matrix_of, messages
+
+vectors = np.random.default_rng(0).random((100_000, 50))
+parts = [messages(PARTNERS, np.zeros(10_000), key, vectors[key * 10_000 :][:10_000]) for key in reversed(range(10))]
+received, cells = pa.concat_tables(parts), Cells(np.full(10_000, 10), np.arange(100_000), np.ones(100_000))
+tracemalloc.start()
+batches = cells.batches(matrix_of(received, PARTNERS, 100_000))
+assert all((padded == vectors.reshape(-1, 10, 50)[rows]).all() for rows, padded, *_ in batches)
+print((tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()) / vectors.nbytes)
+"""
+
+
+def test_a_block_copies_the_vectors_of_its_partners_only_once():
+    printed = subprocess.check_output([sys.executable, "-c", READER], cwd=Path(__file__).parents[1], timeout=120)
+    assert float(printed) < 1.5
+
 
 def test_a_worker_freezes_its_modules_once_and_the_garbage_of_later_tasks_never():
     printed = subprocess.check_output([sys.executable, "-c", WORKER], cwd=Path(__file__).parents[1], timeout=120)
