@@ -7,8 +7,10 @@ import pytest
 
 from likemind.functions.networks import plain_network
 from likemind.operators import image_training
+from likemind.operators.classifiers import NetworkTraining, fit_network
 from likemind.operators.image_training import Checkpoint, Schedule
-from tests.support import frame, shuffled_rows
+from likemind.storage import materialize
+from tests.support import frame, shuffled_rows, stages_of
 
 
 def test_an_epoch_moves_models_but_no_images(spark):
@@ -19,3 +21,13 @@ def test_an_epoch_moves_models_but_no_images(spark):
     epoch = partial(image_training._train_epoch, start, *image_training._deal(train, schedule), 0, schedule)
     assert shuffled_rows(spark, lambda: results.append(epoch())) == 5
     assert results[0][0].updates == 3 and results[0][1] == pytest.approx(np.log(2), abs=2)
+
+
+def test_a_network_among_many_takes_its_steps_without_a_shuffle(spark):
+    table = spark.range(20_000).selectExpr("id", "int(id % 2) AS label", "array(id % 2 + randn(1)) AS features")
+    fit = partial(fit_network, materialize(table), NetworkTraining([3], max_iterations=10))
+    alone, among_many = (stages_of(spark, partial(fit, is_one_of_many=shares)) for shares in (False, True))
+    n_shuffles = [sum(stage.shuffleWriteRecords() > 0 for stage in stages) for stages in (among_many, alone)]
+    # Both shuffle to set the fit up, but only one of them in each of its ten steps too.
+    assert n_shuffles[0] <= n_shuffles[1] - 10
+    assert 2 * sum(stage.numTasks() for stage in among_many) < sum(stage.numTasks() for stage in alone)
