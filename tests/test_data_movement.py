@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 
 from likemind.functions.networks import plain_network
-from likemind.operators import image_training
+from likemind.functions.similarity import EUCLID_SQUARED, PEARSON
+from likemind.operators import image_training, overlaps, recommendation
 from likemind.operators.classifiers import NetworkTraining, fit_network
 from likemind.operators.image_training import Checkpoint, Schedule
+from likemind.operators.overlaps import Profiles
+from likemind.operators.recommendation import Recommender
 from likemind.storage import materialize
-from tests.support import frame, shuffled_rows, stages_of
+from tests.support import assert_same_rows, cells_of, frame, shuffled_rows, stages_of
 
 
 def test_an_epoch_moves_models_but_no_images(spark):
@@ -31,3 +34,36 @@ def test_a_network_among_many_takes_its_steps_without_a_shuffle(spark):
     # Both shuffle to set the fit up, but only one of them in each of its ten steps too.
     assert n_shuffles[0] <= n_shuffles[1] - 10
     assert 2 * sum(stage.numTasks() for stage in among_many) < sum(stage.numTasks() for stage in alone)
+
+
+@pytest.fixture
+def sparse_cells(spark):
+    """300 users with six of 200 items each; every third also has item 0."""
+    rng = np.random.default_rng(1)
+    items = {user: [*1 + rng.choice(200, 6, replace=False), *[0] * (user % 3 == 0)] for user in range(300)}
+    cells = {(user, int(item)): float(rng.integers(1, 6)) for user in items for item in items[user]}
+    return materialize(cells_of(spark, cells))
+
+
+@pytest.mark.parametrize("hot_degree", [1_000, 50])
+def test_the_pairs_of_a_large_sparse_table_travel_packed(spark, monkeypatch, sparse_cells, hot_degree):
+    def measure(found: list, profiles: Profiles) -> None:
+        found.append(overlaps.similarities(profiles, [PEARSON], skip_anchors=True).toArrow())
+
+    measure(found := [], Profiles.of(sparse_cells, "user", hot_degree=hot_degree))
+    monkeypatch.setattr(overlaps, "_SMALL_TABLE", 0)
+    profiles = Profiles.of(sparse_cells, "user", hot_degree=hot_degree)
+    assert shuffled_rows(spark, partial(measure, found, profiles)) <= 2 * sparse_cells.count() < len(found[0]) / 2
+    assert_same_rows(*found)
+
+
+def test_the_sums_of_paths_stay_with_their_user(spark, monkeypatch, configure, sparse_cells):
+    recommender, found = Recommender.fit(sparse_cells, "item", EUCLID_SQUARED), []
+    expected = recommender.top(3).toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(recommendation, "_FEW_OFFERS", 0)
+    monkeypatch.setattr(recommendation, "SUMMED_ROWS", 10_000)
+    stages = stages_of(spark, lambda: found.append(recommender.top(3).toArrow()))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < recommender.scores().count() / 3
+    assert max(stage.numTasks() for stage in stages) > 8
+    assert_same_rows(*found, expected)
