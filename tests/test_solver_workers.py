@@ -32,6 +32,33 @@ assert all((padded == vectors.reshape(-1, 10, 50)[rows]).all() for rows, padded,
 print((tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()) / vectors.nbytes)
 """
 
+HALF_STEP = """
+import tracemalloc
+import numpy as np
+import pandas
+import pyarrow as pa
+from likemind.functions.ridge import Ridge
+from likemind.operators.solver_blocks import PARTNERS, HalfStep, messages, pack_block, per_half_step
+
+cell, no, rule = np.arange(200_000), np.zeros(200_000, bool), Ridge(50, 0.1)
+own = {"block": 0 * cell, "number": cell // 100, "draw": cell // 100, "is_giant": no, "rating": 1.0 + cell % 5}
+packed = pack_block(pa.table(own | {"partner": cell, "to": cell % 100, "to_giant": no}))
+
+def received():
+    for key in reversed(range(100)):
+        yield from messages(PARTNERS, np.zeros(2_000), key, np.random.default_rng(key).random((2_000, 50))).to_batches()
+    yield from packed.to_batches()
+
+tracemalloc.start()
+step = HalfStep("user", rule, rule, None, 0)
+sent = [
+    sum(value.as_buffer().size for kind, value in zip(batch["kind"], batch["values"]) if kind.as_py() == PARTNERS)
+    for batch in per_half_step(step, received())
+]
+held = tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()
+print(*np.array([held, max(sent), sum(sent)]) / (200_000 * 50 * 8))
+"""
+
 
 def test_a_block_copies_the_vectors_of_its_partners_only_once():
     printed = subprocess.check_output([sys.executable, "-c", READER], cwd=Path(__file__).parents[1], timeout=120)
@@ -43,3 +70,9 @@ def test_a_worker_freezes_its_modules_once_and_the_garbage_of_later_tasks_never(
     n_rows, frozen, tracked = zip(*(map(int, line.split()) for line in printed.splitlines()))
     assert set(n_rows) == {2}
     assert max(frozen) == frozen[0] > 5 * max(tracked)
+
+
+def test_a_half_step_holds_neither_all_that_it_receives_nor_all_that_it_sends():
+    printed = subprocess.check_output([sys.executable, "-c", HALF_STEP], cwd=Path(__file__).parents[1], timeout=120)
+    held, largest_batch, sent = map(float, printed.split())
+    assert held < 1.8 and largest_batch < 0.1 and sent == 1
