@@ -4,12 +4,15 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from likemind.functions.networks import plain_network
 from likemind.functions.similarity import EUCLID_SQUARED, PEARSON
-from likemind.operators import image_training, overlaps, recommendation
+from likemind.operators import image_training, neighbour_validation, overlaps, recommendation
 from likemind.operators.classifiers import NetworkTraining, fit_network
 from likemind.operators.image_training import Checkpoint, Schedule
+from likemind.operators.neighbour_models import NeighbourModel
+from likemind.operators.neighbour_validation import predict_splits
 from likemind.operators.overlaps import Profiles
 from likemind.operators.recommendation import Recommender
 from likemind.storage import materialize
@@ -67,3 +70,15 @@ def test_the_sums_of_paths_stay_with_their_user(spark, monkeypatch, configure, s
     assert max(stage.shuffleWriteRecords() for stage in stages) < recommender.scores().count() / 3
     assert max(stage.numTasks() for stage in stages) > 8
     assert_same_rows(*found, expected)
+
+
+@pytest.mark.parametrize("pairs_per_turn", [1, 10**9])
+def test_a_validation_predicts_the_same_from_packed_pairs(spark, monkeypatch, sparse_cells, pairs_per_turn):
+    splits = {f"fold{fold}": F.expr(f"pmod(xxhash64(user, item), 3) = {fold}") for fold in range(2)}
+    predict = partial(predict_splits, {"msd": NeighbourModel("user", "msd", k=3)}, sparse_cells, splits, (1, 5), 50)
+    expected = predict().toArrow()
+    monkeypatch.setattr(overlaps, "_SMALL_TABLE", 0)
+    monkeypatch.setattr(neighbour_validation, "_PAIRS_PER_TURN", pairs_per_turn)
+    monkeypatch.setattr(neighbour_validation, "_MAX_TURNS", 2)
+    monkeypatch.delattr(Profiles, "co_ratings")
+    assert_same_rows(predict(), expected)
