@@ -28,6 +28,14 @@ def cells_of(spark: SparkSession, cells: dict, id_type: str = "long") -> DataFra
     return materialize(frame(spark, schema, [(*pair, rating) for pair, rating in cells.items()]))
 
 
+def circle_cells(n_circles: int, size: int) -> dict:
+    """Circles of ``size`` users who each rate ten of their circle's ``size`` items. Ids do not give a circle away."""
+    rng = np.random.default_rng(2)
+    users, items = (rng.permutation(n_circles * size).reshape(n_circles, size).tolist() for _ in range(2))
+    pairs = [(user, item) for ours, own in zip(users, items) for user in ours for item in rng.choice(own, 10, False)]
+    return {(user, int(item)): float(rng.integers(1, 6)) for user, item in pairs}
+
+
 def write_table(folder: str, name: str, values, file_name: str | None = None) -> None:
     """Write tuples as one of the input tables; trailing columns that are left out are NULL."""
     pq.write_table(_arrow_table(SCHEMAS[name], values), Path(folder, f"{file_name or name}.parquet"))
