@@ -82,3 +82,11 @@ def test_a_validation_predicts_the_same_from_packed_pairs(spark, monkeypatch, sp
     monkeypatch.setattr(neighbour_validation, "_MAX_TURNS", 2)
     monkeypatch.delattr(Profiles, "co_ratings")
     assert_same_rows(predict(), expected)
+
+
+def test_only_users_with_a_long_list_move_their_sums(spark, configure, sparse_cells):
+    recommender, found = Recommender.fit(sparse_cells, "item", EUCLID_SQUARED), []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sums = recommender.sums_off_lists(frame(spark, "source long", [(7,)]))
+    stages = stages_of(spark, lambda: found.append(sums.toArrow()))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(found[0]) / 2

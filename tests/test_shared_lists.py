@@ -6,6 +6,8 @@ import pytest
 
 from likemind.functions.similarity import EUCLID_SQUARED, PEARSON
 from likemind.operators import recommendation
+from likemind.operators.neighbour_lists import recommend_from
+from likemind.operators.neighbour_models import NeighbourModel
 from likemind.operators.recommendation import Recommender
 from tests import brute_force
 from tests.support import assert_same_rows, cells_of, circle_cells, rows, stages_of
@@ -38,3 +40,14 @@ def test_lists_summed_at_homes_match_brute_force(spark, monkeypatch, many_offers
     recommender = replace(Recommender.fit(cells_of(spark, cells, "string"), by, measure.rounded()), long_list=long_list)
     expected = brute_force.recommend(cells, by, measure.name, 3)
     assert rows(recommender.top(3)) == [pytest.approx(row, abs=2e-9) for row in expected]
+
+
+def test_nearest_neighbour_lists_are_the_same_from_homes(spark, many_offers):
+    """Two blockbusters give some users the list of a crowd as well."""
+    blockbusters = {(user, -step): 1.0 + user * step % 5 for step in (2, 3) for user in range(42) if user % step}
+    cells = cells_of(spark, circle_cells(3, 14) | blockbusters)
+    fitted = NeighbourModel("user", "pearson", k=3).fit(cells, (1, 5), hot_degree=15)
+    assert fitted.crowd_similarities is not None
+    expected = recommend_from(fitted, 3).toArrow()
+    many_offers()
+    assert_same_rows(recommend_from(fitted, 3), expected)
