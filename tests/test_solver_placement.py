@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from likemind.operators import least_squares
+from likemind.operators import factorization, least_squares
 from likemind.operators.communities import lay_out, with_part
 from likemind.operators.factorization import Settings
 from likemind.operators.least_squares import AXES, BlockedCells
@@ -29,3 +29,13 @@ def test_a_giant_community_and_those_without_one_are_spread_evenly(spark):
     placed = with_part(members, "id", lay_out(members.withColumn("load", F.lit(1))), 8, "part")
     sizes = dict(placed.groupBy("part").count().collect())
     assert [sizes[part] for part in range(8)] == pytest.approx([1_000] * 8, rel=0.1)
+
+
+def test_wide_vectors_get_smaller_blocks(spark, monkeypatch):
+    cells, blocks = cells_of(spark, circle_cells(4, 25)), []
+    monkeypatch.setattr(least_squares, "_BLOCK_VALUES", 10_000)
+    monkeypatch.setattr(BlockedCells, "alternate", lambda blocked, *_: blocks.append(blocked.n_blocks))
+    for factors in (9, 49):
+        settings = Settings(factors)
+        factorization._alternate(cells, dict.fromkeys(AXES, settings.ridge(bias_penalty=3.0)), settings)
+    assert blocks == [1, 5]
