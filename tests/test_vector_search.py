@@ -207,3 +207,24 @@ def test_a_second_lookup_leaves_the_index_alone_until_the_model_changes(spark, d
     assert (rows(look_up()), index_files()) == (first, written)
     save_model(4)
     assert (len(first), len(rows(look_up()))) == (4, 5)
+
+
+def test_short_vectors_have_next_to_no_products_finished():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 20))
+    queries, points = np.split(centres[rng.integers(40, size=20_200)] + rng.normal(size=(20_200, 20)), [200])
+    scores = all_scores(DotProduct(), queries, points)
+    shard, floors = Shard(DotProduct(), points), np.sort(scores)[:, -10]
+    assert shard.top(queries, 10, floors).tolist() == best_of(scores, 10, set())
+    assert shard.full_products < 0.001 * scores.size
+
+
+@settings(max_examples=60, deadline=None, derandomize=True)
+@given(st.integers(0, 10**6), st.sampled_from(GEOMETRIES), st.sampled_from([1e-5, 0.2, 1, 1e4]), st.integers(1, 40))
+def test_halves_of_long_vectors_rule_out_no_best_point_at_any_scale_or_rank(seed, geometry, size, rank):
+    rng = np.random.default_rng(seed)
+    points = size * rng.integers(-2, 3, (400, rank)) @ rng.integers(-1, 2, (rank, 40)).astype(float)
+    queries = np.vstack([points[:4], np.zeros(40), rng.normal(size=(4, 40))])
+    excluded = set(map(tuple, rng.integers(0, (9, 400), (300, 2)).tolist()))
+    found = Shard(geometry, points, 32).top(queries, 3, np.full(9, -np.inf), np.array(sorted(excluded)).T)
+    assert found.tolist() == best_of(all_scores(geometry, queries, points), 3, excluded)
