@@ -1,5 +1,7 @@
 """Where the factor solver puts users and items, and what that saves."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,12 +20,24 @@ def test_vectors_stay_in_the_block_of_their_community(spark, monkeypatch):
         blocked = BlockedCells(cells, chunk_cells=500)
         stages = stages_of(spark, lambda blocked=blocked: fits.append(blocked.alternate(rules, 2, 0)))
         moved.append(max(stage.shuffleWriteBytes() for stage in stages) / (320 * 51 * 8))
-    # A half-step carries the vectors of both sides on. By hash, it also sends each to nearly all three other blocks.
-    assert moved[1] < 3 < 4.5 < moved[0]
+    # A half-step carries no vectors on. By hash, it sends each to nearly all three other blocks.
+    assert moved[1] < 1 < 2.5 < moved[0]
     for by_hash, by_community in zip(*fits):
         assert_same_rows(by_hash, by_community)
 
 
+def test_further_iterations_move_neither_the_cells_nor_the_vectors_that_a_block_keeps(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "_COMMUNITY_CELLS", 0)
+    blocked = BlockedCells(cells_of(spark, circle_cells(16, 20)), chunk_cells=500)
+    rules, cached = dict.fromkeys(AXES, Settings().ridge(bias_penalty=3.0)), spark.sparkContext._jsc.getPersistentRDDs
+    n_cached, moved = len(cached()), []
+    for iterations in (1, 4):
+        stages = stages_of(spark, partial(blocked.alternate, rules, iterations, 0))
+        moved.append(sum(stage.shuffleWriteBytes() for stage in stages) / (320 * 51 * 8))
+    assert (moved[1] - moved[0]) / 6 < 1
+    assert len(cached()) <= n_cached
+
+
 def test_a_giant_community_and_those_without_one_are_spread_evenly(spark):
     members = spark.range(8_000).selectExpr("id", "if(id < 2000, NULL, if(id < 6000, 0, id % 100)) AS community")
     placed = with_part(members, "id", lay_out(members.withColumn("load", F.lit(1))), 8, "part")
