@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from likemind.functions.networks import plain_network
@@ -15,6 +16,7 @@ from likemind.operators.neighbour_models import NeighbourModel
 from likemind.operators.neighbour_validation import predict_splits
 from likemind.operators.overlaps import Profiles
 from likemind.operators.recommendation import Recommender
+from likemind.operators.tile_products import TileSums
 from likemind.storage import materialize
 from tests.support import assert_same_rows, cells_of, frame, shuffled_rows, stages_of
 
@@ -60,6 +62,26 @@ def test_the_pairs_of_a_large_sparse_table_travel_packed(spark, monkeypatch, spa
     assert_same_rows(*found)
 
 
+@pytest.fixture
+def second_hit_cells(spark, sparse_cells):
+    """Item -1 has 20 raters: too few to serve as an anchor beside item 0, but enough to be hot."""
+    return materialize(sparse_cells.union(cells_of(spark, {(user, -1): 1.0 + user % 4 for user in range(0, 40, 2)})))
+
+
+@pytest.mark.parametrize("skip_anchors", [True, False])
+def test_pairs_stay_packed_beside_a_few_hot_ones(spark, monkeypatch, second_hit_cells, skip_anchors):
+    def measure() -> DataFrame:
+        profiles = Profiles.of(second_hit_cells, "user", hot_degree=18)
+        assert profiles.n_hot > profiles.n_anchors
+        return overlaps.similarities(profiles, [PEARSON, EUCLID_SQUARED], skip_anchors=skip_anchors)
+
+    expected = measure().toArrow()
+    monkeypatch.setattr(overlaps, "_SMALL_TABLE", 0)
+    monkeypatch.delattr(Profiles, "co_ratings")
+    monkeypatch.delattr(TileSums, "over")
+    assert_same_rows(measure(), expected)
+
+
 def test_the_sums_of_paths_stay_with_their_user(spark, monkeypatch, configure, sparse_cells):
     recommender, found = Recommender.fit(sparse_cells, "item", EUCLID_SQUARED), []
     expected = recommender.top(3).toArrow()
