@@ -17,6 +17,8 @@ from likemind.operators.neighbour_validation import predict_splits
 from likemind.operators.overlaps import Profiles
 from likemind.operators.recommendation import Recommender
 from likemind.operators.tile_products import TileSums
+from likemind.plans import rating_files
+from likemind.sources.delimited import write_csv
 from likemind.storage import materialize
 from tests.support import assert_same_rows, cells_of, frame, shuffled_rows, stages_of
 
@@ -112,3 +114,19 @@ def test_only_users_with_a_long_list_move_their_sums(spark, configure, sparse_ce
     sums = recommender.sums_off_lists(frame(spark, "source long", [(7,)]))
     stages = stages_of(spark, lambda: found.append(sums.toArrow()))
     assert max(stage.shuffleWriteRecords() for stage in stages) < len(found[0]) / 2
+
+
+def test_text_ids_travel_as_numbers_and_come_back_as_they_were(spark, monkeypatch, data_dir, sparse_cells):
+    named, id_types = sparse_cells.selectExpr("concat('0', user) AS user", "concat('é ', item) AS item", "rating"), []
+    write_csv(named, f"{data_dir}/csv")
+
+    def recommend(cells: DataFrame, *settings) -> DataFrame:
+        id_types.extend(dict(cells.dtypes)[axis] for axis in ("user", "item"))
+        return recommendation.recommend(cells, *settings)
+
+    monkeypatch.setattr(rating_files, "recommend", recommend)
+    found = rating_files.recommend_from_rating_files(spark, f"{data_dir}/csv", n=3, users=["07", "012", "7"])
+    expected = recommendation.recommend(named, "item", EUCLID_SQUARED, 3).where("user IN ('07', '012')")
+    expected = expected.selectExpr("user AS user_name", "rank", "item AS item_name", "score")
+    assert_same_rows(found.where("method = 'item_based'").drop("method"), expected)
+    assert set(id_types) == {"bigint"}
