@@ -84,6 +84,16 @@ def test_pairs_stay_packed_beside_a_few_hot_ones(spark, monkeypatch, second_hit_
     assert_same_rows(measure(), expected)
 
 
+def test_the_raters_of_an_anchor_are_not_multiplied_for_the_sake_of_a_lesser_hit(spark, monkeypatch, second_hit_cells):
+    subjects, measures = frame(spark, "subject long", [(user,) for user in range(12)]), [PEARSON]
+    expected = overlaps.similarities(Profiles.of(second_hit_cells, "user"), measures, subjects, min_common=2)
+    monkeypatch.setattr(overlaps, "POPULAR_ONE_IN", 4)
+    monkeypatch.delattr(TileSums, "over")
+    profiles = Profiles.of(second_hit_cells, "user", hot_degree=18)
+    assert profiles.n_hot > profiles.n_popular == 1
+    assert_same_rows(overlaps.similarities(profiles, measures, subjects, min_common=2), expected)
+
+
 def test_the_sums_of_paths_stay_with_their_user(spark, monkeypatch, configure, sparse_cells):
     recommender, found = Recommender.fit(sparse_cells, "item", EUCLID_SQUARED), []
     expected = recommender.top(3).toArrow()
