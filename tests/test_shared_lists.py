@@ -42,6 +42,26 @@ def test_lists_summed_at_homes_match_brute_force(spark, monkeypatch, many_offers
     assert rows(recommender.top(3)) == [pytest.approx(row, abs=2e-9) for row in expected]
 
 
+@pytest.mark.parametrize(("measure", "n"), [(EUCLID_SQUARED, 3), (PEARSON, 2)])
+def test_a_blockbusters_list_is_looked_into_at_home(spark, monkeypatch, many_offers, measure, n):
+    """Users have either of two blockbusters or none, and one user has both."""
+    blockbusters = {(user, -1 - user % 2): 1.0 + user * 7 % 5 for user in range(120) if user % 5} | {(1, -1): 2.0}
+    cells, looked_up, with_longest = circle_cells(3, 40) | blockbusters, [], Recommender._with_longest
+
+    def counted(self, sums, *rest):
+        looked_up.append(sums.count())
+        return with_longest(self, sums, *rest)
+
+    many_offers()
+    monkeypatch.setattr(Recommender, "_with_longest", counted)
+    recommender = replace(Recommender.fit(cells_of(spark, cells), "item", measure.rounded()), long_list=60)
+    expected = [pytest.approx(row, abs=2e-9) for row in brute_force.recommend(cells, "item", measure.name, n)]
+    for most_offers in (10**6, 0):
+        monkeypatch.setattr(recommendation, "_LOOKED_UP_OFFERS", most_offers)
+        assert rows(recommender.top(n)) == expected
+    assert looked_up[0] < looked_up[1] / 2
+
+
 def test_nearest_neighbour_lists_are_the_same_from_homes(spark, many_offers):
     """Two blockbusters give some users the list of a crowd as well."""
     blockbusters = {(user, -step): 1.0 + user * step % 5 for step in (2, 3) for user in range(42) if user % step}
