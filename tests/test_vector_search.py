@@ -11,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 
 from likemind.functions.geometry import Distance, DotProduct
 from likemind.functions.scan import Shard, rounded
-from likemind.operators import vector_index
+from likemind.operators import vector_index, vector_search
 from likemind.operators.vector_index import SHARD_ROWS, IndexStore, VectorIndex, k_means
 from likemind.operators.vector_search import count_ahead, nearest, nearest_in
 from likemind.plans.saved_models import (
@@ -228,3 +228,24 @@ def test_halves_of_long_vectors_rule_out_no_best_point_at_any_scale_or_rank(seed
     excluded = set(map(tuple, rng.integers(0, (9, 400), (300, 2)).tolist()))
     found = Shard(geometry, points, 32).top(queries, 3, np.full(9, -np.inf), np.array(sorted(excluded)).T)
     assert found.tolist() == best_of(all_scores(geometry, queries, points), 3, excluded)
+
+
+@pytest.mark.parametrize("geometry", GEOMETRIES[1:])
+def test_queries_go_no_further_than_the_layers_of_long_vectors(spark, monkeypatch, geometry):
+    rng, visits, route = np.random.default_rng(11), [], vector_search._Index.route
+    points, queries = rng.normal(size=(2_000, 20)) * rng.lognormal(0, 0.6, (2_000, 1)), rng.normal(0, 0.02, (60, 20))
+    points[:3], queries[0] = 0, 0
+    scores = all_scores(geometry, queries, points)
+    excluded = {(query, int(point)) for query, point in enumerate(scores.argmax(axis=1))}
+
+    def counted(*arguments, **options):
+        routed = route(*arguments, **options)
+        visits.append(sum(routed.demand.values()))
+        return routed
+
+    monkeypatch.setattr(vector_search._Index, "route", counted)
+    asking = frame(spark, "query long, vector array<double>", enumerate(queries))
+    offered = frame(spark, "point long, vector array<double>", enumerate(points))
+    found = rows(nearest(asking, offered, geometry, 3, frame(spark, "query long, point long", excluded), 500))
+    assert [row[2] for row in found] == np.ravel(best_of(scores, 3, excluded)).tolist()
+    assert sum(visits) < 2 * len(queries)
