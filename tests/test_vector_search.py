@@ -249,3 +249,25 @@ def test_queries_go_no_further_than_the_layers_of_long_vectors(spark, monkeypatc
     found = rows(nearest(asking, offered, geometry, 3, frame(spark, "query long, point long", excluded), 500))
     assert [row[2] for row in found] == np.ravel(best_of(scores, 3, excluded)).tolist()
     assert sum(visits) < 2 * len(queries)
+
+
+def copies_per_query(monkeypatch, n_queries: int) -> list[float]:
+    """Gains an entry for each pass of a search: the mean number of shards that a query is sent to."""
+    copies, visit = [], vector_search._Index.visit
+
+    def counted(index, visits, *arguments, **options):
+        copies.append(sum(index.shards[region] * n for region, n in visits.demand.items()) / n_queries)
+        return visit(index, visits, *arguments, **options)
+
+    monkeypatch.setattr(vector_search._Index, "visit", counted)
+    return copies
+
+
+def test_an_exact_search_by_cosine_sends_a_query_to_few_shards(spark, monkeypatch):
+    points, geometry = np.random.default_rng(12).normal(size=(1_200, 20)), DotProduct(-1, 1)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    table = frame(spark, "point long, vector array<double>", enumerate(points))
+    copies = copies_per_query(monkeypatch, 50)
+    found = rows(nearest(table.where("point < 50").toDF("query", "vector"), table, geometry, 5, shard_rows=300))
+    assert [row[2] for row in found] == np.ravel(best_of(all_scores(geometry, points[:50], points), 5, set())).tolist()
+    assert sum(copies) <= 2 * 1_200 / 300
