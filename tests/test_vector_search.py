@@ -271,3 +271,14 @@ def test_an_exact_search_by_cosine_sends_a_query_to_few_shards(spark, monkeypatc
     found = rows(nearest(table.where("point < 50").toDF("query", "vector"), table, geometry, 5, shard_rows=300))
     assert [row[2] for row in found] == np.ravel(best_of(all_scores(geometry, points[:50], points), 5, set())).tolist()
     assert sum(copies) <= 2 * 1_200 / 300
+
+
+def test_ranking_sends_a_target_to_no_more_shards_than_the_points_fill(spark, monkeypatch):
+    queries, points = np.split(np.random.default_rng(13).normal(size=(1_240, 20)), [40])
+    scores, copies = all_scores(DotProduct(), queries, points), copies_per_query(monkeypatch, 40)
+    targets = [(query, query, vector, scores[query, query]) for query, vector in enumerate(queries)]
+    asking = frame(spark, "query long, point long, vector array<double>, floor double", targets)
+    offered = frame(spark, "point long, vector array<double>", enumerate(points))
+    counts = count_ahead(asking, offered, DotProduct(), shard_rows=300)
+    assert rows(counts) == [(query, query, (own > own[query]).sum()) for query, own in enumerate(scores)]
+    assert copies == [1_200 / 300]
